@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.jobs.tables import EXAMPLE_COLUMNS, load_pair_files, set_aside_for_training
@@ -11,11 +11,12 @@ from starcast.models.recommendations import recommend
 from starcast.models.trees import PRODUCTION_TREES, RatingModel, TreeSettings
 from starcast.operators import profiles
 from starcast.operators.baseline import baseline_predictions
-from starcast.operators.errors import rmse
+from starcast.operators.errors import error_distribution, rmse
 from starcast.operators.features import FeatureTables
-from starcast.operators.pairs import PAIR, PAIR_ROW, rated_pairs, unrated_pairs
+from starcast.operators.pairs import PAIR, PAIR_ROW, labelled_pairs, rated_pairs, unrated_pairs
 from starcast.sources import prediction_csv
 from starcast.sources.inputs import InputFolder, open_lines, open_pairs
+from starcast.sources.pair_files import read_pair_csv
 from starcast.sources.schemas import BUSINESSES, TRAIN_PAIRS, USERS
 from starcast.sources.store import Replace, Store
 from starcast.workspace import concurrently, materialize
@@ -134,6 +135,26 @@ def predict_baseline(
     return scored
 
 
+def evaluate_prediction_file(spark: SparkSession, predictions: str, test_file: str) -> DataFrame:
+    """RMSE and error distribution of a written prediction CSV, against the CSV that was scored.
+
+    Rows are matched by position, since pairs may repeat. Files that don't list the same pairs in
+    the same order are refused.
+    """
+    written, asked = concurrently(
+        spark,
+        lambda: read_pair_csv(spark, predictions, "prediction"),
+        lambda: labelled_pairs(read_pair_csv(spark, test_file)),
+    )
+    ids = "struct(user_id, business_id)"
+    rows = asked.selectExpr("line_no", "label", f"{ids} AS asked").join(
+        written.selectExpr("line_no", "double(prediction)", f"{ids} AS written"), "line_no", "full"
+    )
+    complaint = F.format_string("Row %d names different pairs in the two files.", "line_no")
+    matched = rows.where(F.isnull(F.assert_true(F.equal_null("asked", "written"), complaint)))
+    return error_distribution(matched).select("bucket", "pairs", "share", "total_pairs", "rmse")
+
+
 def publish_recommendations(
     model: RatingModel, inputs: InputFolder, path: str, tables: FeatureTables | None = None
 ) -> Store:

@@ -14,11 +14,11 @@ from starcast.workspace import checkpoint
 
 # Every tree level is a Spark job. Tasks below the first size cost more to schedule than they save,
 # and tasks above the second no longer cache comfortably.
-MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 # Each task carries the trees grown since the last checkpoint, so frequent ones pay for themselves.
-_TREES_PER_CHECKPOINT = 3
+_TREES_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)

@@ -4,9 +4,10 @@ Each join first checks whether a side is within Spark's broadcast limit, which m
 Beyond that limit, hot keys are spread over many tasks. The result is the same either way.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +15,20 @@ from pyspark.sql import functions as F
 from starcast.operators.records import stack
 from starcast.workspace import materialize
 
-# Keys above this share of the rows are salted. At most 1 / HOT_SHARE keys are ever listed.
-HOT_SHARE = 0.005
+# A key is hot if it alone would fill more than this part of an average partition.
+HOT_LOAD = 0.25
+# The most keys that are salted. Any other has under 1 / MAX_HOT_KEYS of the rows, and is joined
+# as usual, with Spark's adaptive skew handling.
+MAX_HOT_KEYS = 1000
 # The rows that each side contributes to one tile of a many-to-many join.
 TILE_ROWS = 1000
 
 Key = str | tuple[str, ...]
 
 _SALT = "_salt"
+_TRACKED_KEYS = 10 * MAX_HOT_KEYS
+# Pieces fall into partitions by hash, and only small ones even out.
+_PIECES_PER_PARTITION = 32
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -37,42 +44,59 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class Salting:
-    """How to join on ``columns`` so that each hot key, known by its hash, lands in many tasks."""
+    """How to join on ``columns`` so that hot keys land in many tasks.
+
+    ``salts`` maps the hash of each hot key to the number of pieces that it is cut into.
+    """
 
     columns: tuple[str, ...]
-    hot_hashes: tuple[int, ...] = ()
-    salts: int = 1
+    salts: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def detect(cls, facts: DataFrame, keys: Sequence[Key]) -> list["Salting"]:
         """Find the hot values of several keys in one pass over ``facts``, with bounded sketches."""
-        hashes = {f"key_{number}": F.xxhash64(*_columns(key)) for number, key in enumerate(keys)}
-        frequent = facts.withColumns(hashes).freqItems(list(hashes), HOT_SHARE).first()
-        salts = shuffle_partitions(facts)
-        return [cls(_columns(key), tuple(hot), salts) for key, hot in zip(keys, frequent)]
+        partitions = shuffle_partitions(facts)
+        sketches = [
+            F.expr(f"approx_top_k({_hash(_columns(key))}, {MAX_HOT_KEYS}, {_TRACKED_KEYS})")
+            for key in keys
+        ]
+        row_count, *frequent = facts.coalesce(partitions).agg(F.count("*"), *sketches).first()
+        even_share = row_count / partitions
+
+        def salts(counts: list) -> dict[int, int]:
+            loads = {key_hash: count / even_share for key_hash, count in counts}
+            return {
+                key_hash: math.ceil(load * _PIECES_PER_PARTITION)
+                for key_hash, load in loads.items()
+                if load > HOT_LOAD
+            }
+
+        return [cls(_columns(key), salts(counts)) for key, counts in zip(keys, frequent)]
 
     @property
     def join_columns(self) -> list[str]:
         """What to join ``spread`` facts and a ``replicated`` table on."""
-        return [*self.columns, _SALT] if self.hot_hashes else list(self.columns)
+        return [*self.columns, _SALT] if self.salts else list(self.columns)
 
     def spread(self, facts: DataFrame, by: Sequence[str]) -> DataFrame:
         """Give each row of a hot key one salt. It comes from the row, so a retried task agrees."""
-        if not self.hot_hashes:
+        if not self.salts:
             return facts
-        salt = F.pmod(F.hash(*by), F.lit(self.salts))
-        return facts.withColumn(_SALT, F.when(self._is_hot(), salt).otherwise(0))
+        return facts.withColumn(_SALT, F.pmod(F.hash(*by), self._salt_count()))
 
     def replicated(self, table: DataFrame) -> DataFrame:
         """Copy each row of a hot key once per salt."""
-        if not self.hot_hashes:
+        if not self.salts:
             return table
-        last_salt = F.when(self._is_hot(), self.salts - 1).otherwise(0)
-        return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
 
-    def _is_hot(self) -> Column:
-        hashes = ", ".join(f"{value}L" for value in self.hot_hashes)
-        return F.expr(f"xxhash64({', '.join(self.columns)}) IN ({hashes})")
+    def _salt_count(self) -> Column:
+        key_hash = _hash(self.columns)
+        hot = ", ".join(f"{value}L" for value in self.salts)
+        counts = ", ".join(map(str, self.salts.values()))
+        # The set test is constant-time, which spares ordinary keys the search through the map.
+        count = f"map_from_arrays(array({hot}), array({counts}))[{key_hash}]"
+        return F.expr(f"if({key_hash} IN ({hot}), {count}, 1)")
 
 
 def lookup(
@@ -94,7 +118,7 @@ def lookup(
         joined = salting.spread(joined, spread_by).join(
             salting.replicated(table), salting.join_columns, how
         )
-        if salting.hot_hashes:
+        if salting.salts:
             joined = joined.drop(_SALT)
     return joined
 
@@ -210,3 +234,7 @@ def common_members(
 
 def _columns(key: Key) -> tuple[str, ...]:
     return (key,) if isinstance(key, str) else tuple(key)
+
+
+def _hash(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(columns)})"

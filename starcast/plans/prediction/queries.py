@@ -14,6 +14,7 @@ from starcast.jobs.tables import scoring_examples
 from starcast.models import blending, diagnostics
 from starcast.models.neural import NeuralModel
 from starcast.models.trees import PRODUCTION_TREES, SHORT_TREES, training_layout
+from starcast.models.tuning import search_space
 from starcast.operators import errors, profiles
 from starcast.operators.pairs import PAIR_ROW, labelled_pairs, rated_pairs
 from starcast.sources.inputs import InputFolder
@@ -120,7 +121,8 @@ def tune_model_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def adaptive_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a search over all tree settings, in which trials learn from earlier ones."""
     _, training = _prepare(spark, data_dir)
-    return tuning.trial_report(tuning.search_settings(training.examples, scratch_path(spark, "search")))
+    path, space = scratch_path(spark, "search"), search_space(SHORT_TREES.tree_count)
+    return tuning.trial_report(tuning.search_settings(training.examples, path, space))
 
 
 def neural_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """One way to open the inputs, whether they are Parquet tables or raw JSON-lines and CSV files."""
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from starcast.sources.json_records import read_record_file
 from starcast.sources.line_numbers import read_lines
 from starcast.sources.pair_files import read_pair_csv
 from starcast.sources.schemas import JSON_LINES, RECORD_TABLES, TEST_PAIRS, Table
+from starcast.workspace import map_concurrently
 
 
 class SiteRecords(NamedTuple):
@@ -25,16 +25,12 @@ class SiteRecords(NamedTuple):
 class InputFolder:
     """A folder that holds each input as ``<table>.parquet`` or else as the table's raw file.
 
-    ``source_names`` maps a column to the name that the raw JSON files use for it, if that differs.
     Tables are opened on first use, so a folder only needs those that a job reads.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, source_names: Mapping[str, str] | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._source_names = source_names
         self._opened: dict[str, DataFrame] = {}
 
     def parquet_path(self, table: Table) -> str:
@@ -49,7 +45,7 @@ class InputFolder:
 
     def site(self) -> SiteRecords:
         """All five record tables."""
-        return SiteRecords(*map(self.read, RECORD_TABLES))
+        return SiteRecords(*map_concurrently(self.spark, self.read, RECORD_TABLES))
 
     def _open(self, table: Table) -> DataFrame:
         parquet = self.parquet_path(table)
@@ -63,7 +59,7 @@ class InputFolder:
             )
         if table.file_name.endswith(".csv"):
             return read_pair_csv(self.spark, found[0])
-        return read_record_file(self.spark, found[0], table, self._source_names)
+        return read_record_file(self.spark, found[0], table)
 
 
 def open_pairs(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reading JSON lines against the declared schemas of the record files."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starcast.functions import json_values
 from starcast.sources import schemas
 from starcast.sources.line_numbers import POSITION, number_rows, with_position
-from starcast.sources.schemas import RECORD_TABLES, Table
+from starcast.sources.schemas import RECORD_TABLES, Field, Table
 from starcast.workspace import materialize
 
 OK = "ok"
@@ -27,15 +27,12 @@ _READERS = {
 }
 
 
-def read_record_file(
-    spark: SparkSession, path: str, table: Table, source_names: Mapping[str, str] | None = None
-) -> DataFrame:
+def read_record_file(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Parse a JSON-lines file, once, into the columns of ``table``.
 
     A line that isn't exactly one JSON object stops the job. Blank lines and extra fields are
     ignored. An absent or mistyped field becomes null, so that its record is later set aside as
-    incomplete if the field is required. ``source_names`` gives the file's own name for any column
-    that it calls differently.
+    incomplete if the field is required. A field is also found under its ``other_names``.
     """
     lines = with_position(spark.read.text(path)).transform(json_values.accept_repeated_keys)
     line = F.col("value")
@@ -43,7 +40,7 @@ def read_record_file(
     records = (
         lines.where(~line.rlike(_ONLY_WHITE_SPACE))
         .withColumn("members", F.coalesce(_members(line), F.raise_error(complaint)))
-        .select(*POSITION, *_typed_fields(table, source_names or {}))
+        .select(*POSITION, *_typed_fields(table, _member_by_any_name))
     )
     return number_rows(records) if table.numbered else materialize(records.drop(*POSITION))
 
@@ -60,7 +57,7 @@ def classify_lines(lines: DataFrame, tables: Sequence[Table] = RECORD_TABLES) ->
     file_name, raw_line = F.col("file_name"), F.col("raw_line")
     is_ok = F.col("status") == OK
     records = {
-        table.name: F.when(file_name == table.file_name, F.struct(*_typed_fields(table, {})))
+        table.name: F.when(file_name == table.file_name, F.struct(*_typed_fields(table, _member)))
         for table in tables
     }
     status = (
@@ -104,11 +101,19 @@ def _members(line: Column) -> Column:
     return json_values.as_members(json_values.parse_json(line))
 
 
-def _typed_fields(table: Table, source_names: Mapping[str, str]) -> list[Column]:
-    def member(name: str) -> Column:
-        return F.try_element_at("members", F.lit(source_names.get(name, name)))
+def _member(field: Field) -> Column:
+    return F.try_element_at("members", F.lit(field.name))
 
-    return [_READERS[field.kind](member(field.name)).alias(field.name) for field in table.fields]
+
+def _member_by_any_name(field: Field) -> Column:
+    if field.other_names is None:
+        return _member(field)
+    others = F.map_filter("members", lambda name, _: name.rlike(rf"\A(?:{field.other_names})\z"))
+    return F.coalesce(_member(field), F.get(F.map_values(others), 0))
+
+
+def _typed_fields(table: Table, member: Callable[[Field], Column]) -> list[Column]:
+    return [_READERS[field.kind](member(field)).alias(field.name) for field in table.fields]
 
 
 def _record_status(table: Table) -> Column:

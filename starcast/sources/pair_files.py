@@ -14,18 +14,18 @@ _ID_COLUMNS = ("user_id", "business_id")
 _COLUMNS = (*_ID_COLUMNS, "stars")
 
 
-def read_pair_csv(spark: SparkSession, path: str) -> DataFrame:
-    """One CSV file, or parts that share a header, as ``line_no``, the two ids and ``stars`` text.
+def read_pair_csv(spark: SparkSession, path: str, value: str = "stars") -> DataFrame:
+    """One CSV file, or parts that share a header, as ``line_no``, the two ids and ``value`` text.
 
-    ``stars`` is null throughout if the header doesn't name it.
+    Rows are numbered from 1 without gaps. ``value`` is null throughout if the header lacks it.
     """
     scan = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
     absent = [name for name in _ID_COLUMNS if name not in scan.columns]
     if absent:
         raise ValueError(f"The header of {path} lacks {' and '.join(absent)}.")
-    stars = F.col("stars") if "stars" in scan.columns else F.lit(None).cast("string")
-    pairs = with_position(scan.select(*_ID_COLUMNS, stars.alias("stars"), "_metadata"))
-    return number_rows(pairs.select(*POSITION, *_COLUMNS))
+    text = F.col(value) if value in scan.columns else F.lit(None).cast("string")
+    pairs = with_position(scan.select(*_ID_COLUMNS, text.alias(value), "_metadata"))
+    return number_rows(pairs.select(*POSITION, *_ID_COLUMNS, value))
 
 
 def parse_pair_lines(lines: DataFrame) -> DataFrame:

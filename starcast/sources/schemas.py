@@ -21,11 +21,12 @@ class Need(Enum):
 
 @dataclass(frozen=True)
 class Field:
-    """One field of an input table."""
+    """One field of an input table. ``other_names`` is a pattern for what some exports call it."""
 
     name: str
     kind: str
     need: Need = Need.VALUE
+    other_names: str | None = None
 
     @property
     def sql_type(self) -> str:
@@ -75,7 +76,7 @@ USERS = Table(
         Field("cool", INTEGER),
         Field("useful", INTEGER),
         Field("elite", JSON_TEXT, Need.PRESENCE),
-        Field("member_since", STRING, Need.PRESENCE),
+        Field("member_since", STRING, Need.PRESENCE, other_names=r"\w+_since"),
         Field("compliment_funny", INTEGER),
         Field("compliment_cool", INTEGER),
         Field("compliment_photos", INTEGER),
@@ -108,7 +109,7 @@ BUSINESSES = Table(
 
 CHECKINS = Table(
     "checkins",
-    (Field("business_id", STRING), Field("time_slots", COUNTS)),
+    (Field("business_id", STRING), Field("time_slots", COUNTS, other_names="time")),
     file_name="checkin.json",
     key="business_id",
 )

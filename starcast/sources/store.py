@@ -112,6 +112,8 @@ class Store:
         key = change.key if isinstance(change, Upsert) else None
         if change.table in self.tables and not isinstance(change, Replace):
             stored = self.tables[change.table]
+            if stored["key"] not in (None, key):
+                raise ValueError(f"{change.table} can only be upserted by {stored['key']}.")
             rows = rows.select(*StructType.fromJson(stored["schema"]).names)
             folders = stored["folders"]
         if key and len(folders) >= MAX_UPSERT_FOLDERS:

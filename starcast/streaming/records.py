@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starcast.jobs.deliveries import route_lines
+from starcast.jobs.deliveries import stage_routed_lines
 from starcast.operators import activity, attributes, profiles
 from starcast.operators.records import complete_rows, rejected_rows, stack
 from starcast.sources.json_records import classify_lines
@@ -119,7 +119,7 @@ def route_json_lines(lines: DataFrame, path: str, interval: str | None = None) -
     """Append ok records to one typed table per file, and all other lines to ``quarantine``."""
 
     def route(store: Store, batch: DataFrame) -> Store:
-        return store.stage(*route_lines(materialize(classify_lines(batch))))
+        return stage_routed_lines(store, materialize(classify_lines(batch)))
 
     return [write_to_store(lines, path, "json_lines", route, interval=interval)]
 
