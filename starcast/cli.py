@@ -66,7 +66,8 @@ ARGUMENTS = {
 def predict(spark: SparkSession, args: Namespace) -> None:
     """Train, score and write the CSV: one file if the output ends in .csv, else a folder."""
     inputs, single_file = InputFolder(spark, args.folder), args.output.endswith(".csv")
-    prediction.predict_ratings(inputs, args.test_file, args.output, _trees(spark, args), single_file)
+    settings = _trees(spark, args)
+    prediction.predict_ratings(inputs, args.test_file, args.output, settings, single_file)
 
 
 def baseline(spark: SparkSession, args: Namespace) -> None:
@@ -145,6 +146,11 @@ def apply_delivery(spark: SparkSession, args: Namespace) -> None:
     deliveries.apply_delivery(open_lines(spark, args.delivery), args.store)
 
 
+def rescore(spark: SparkSession, args: Namespace) -> None:
+    """Update a feature store's predictions, scoring only the pairs that deliveries affected."""
+    prediction.rescore(RatingModel.load(spark, args.model), spark, args.store)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep stored tables current while records arrive."""
     table, maintain = RECORD_STREAMS[args.kind]
@@ -190,6 +196,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     load_pairs: ("pair_files", "store"),
     ingest: ("delivery", "store", "--strict"),
     apply_delivery: ("delivery", "store"),
+    rescore: ("model", "store"),
     stream: ("kind", "source", "store", "--interval"),
     stream_scores: ("source", "model", "features", "store", "--interval"),
     stream_errors: ("source", "folder", "store", "--interval"),

@@ -38,11 +38,12 @@ def encode_attribute(value: Column) -> Column:
     Booleans give 1 or 0, affirming words 1, numbers and strings of digits their number. All else
     gives 0, an absent attribute too. Strings aren't trimmed and nested values aren't opened.
     """
-    number = finite_or_null(F.try_variant_get(value, "$", "double"))
+    affirmations = ["true", *[f'"{word}"' for word in AFFIRMING_WORDS]]
     encoded = let(
-        as_string(value),
-        lambda text: F.when(text.isNull() | _is_one_of(text, _DIGITS), number).when(
-            _is_one_of(text, *AFFIRMING_WORDS), 1.0
+        F.to_json(value),
+        lambda json: F.when(_is_one_of(json, *affirmations), 1.0).when(
+            _is_one_of(json, f"-?{_DIGITS}.*", f'"{_DIGITS}"'),
+            finite_or_null(F.btrim(json, F.lit('"')).try_cast("double")),
         ),
     )
     return F.coalesce(encoded, F.lit(0.0))

@@ -4,7 +4,7 @@ Values are held as variants, which keep the number ``7`` and the string ``"7"``
 functions give null for a value of another JSON type; they never convert it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,17 +25,31 @@ def accept_repeated_keys(frame: DataFrame) -> DataFrame:
 
 
 def parse_json(text: Column, options: Mapping[str, str] = STANDARD_JSON) -> Column:
-    """The variant for text that is exactly one JSON value; otherwise null.
+    """The variant for text that is exactly one JSON value; otherwise null."""
+    return _parse_whole(text, "variant", ("", ""), F.to_json, options)
 
-    Spark's parsers stop after the first value and ignore the rest. The text is therefore read as
-    ``[text, seal]``: the seal, a hash of the text, comes second only if nothing was left over.
+
+def parse_object(text: Column, names: Iterable[str]) -> Column:
+    """A struct of variants for text that is exactly one JSON object; otherwise null.
+
+    An absent member is null, which differs from a member that holds JSON's null. Members other
+    than ``names`` are checked but not built.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    return let(
-        F.from_json(sealed, "array<variant>", dict(options)),
-        lambda items: F.when(_cast(F.get(items, 1), "bigint") == seal, F.get(items, 0)),
-    )
+    members = ", ".join(f"`{name}` variant" for name in names)
+    layout = f"struct<{members}, _seal string>"
+    return _parse_whole(text, layout, ('{"_seal":', "}"), lambda item: item["_seal"])
+
+
+def array_length(text: Column) -> Column:
+    """The number of elements if ``text`` is exactly one JSON array; otherwise null."""
+    elements = _parse_whole(text, "array<string>", ("[", "]"), lambda item: F.get(item, 0))
+    return F.array_size(elements).cast("bigint")
+
+
+def distinct_strings(text: Column) -> Column:
+    """The distinct string elements if ``text`` is exactly one JSON array; otherwise null."""
+    strings = F.transform(_cast(parse_json(text), "array<variant>"), as_string)
+    return F.array_distinct(F.array_compact(strings))
 
 
 def json_kind(value: Column) -> Column:
@@ -57,13 +71,13 @@ def as_string(value: Column) -> Column:
 
 def as_integer(value: Column) -> Column:
     """An integer literal that fits 64 bits; ``7.0`` isn't one."""
-    return F.when(_is_integer(value), _cast(value, "bigint"))
+    # Going through text is several times faster than Spark's cast from a variant.
+    return F.when(_is_integer(value), F.to_json(value).try_cast("bigint"))
 
 
 def as_number(value: Column) -> Column:
     """Any finite JSON number, as a double."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, finite_or_null(_cast(value, "double")))
+    return finite_or_null(F.to_json(value).try_cast("double"))
 
 
 def as_timestamp(value: Column) -> Column:
@@ -71,11 +85,6 @@ def as_timestamp(value: Column) -> Column:
     return as_string(value).try_cast("timestamp_ntz")
 
 
-def as_elements(value: Column) -> Column:
-    """The elements of a JSON array, as variants."""
-    return _cast(value, "array<variant>")
-
-
 def as_members(value: Column) -> Column:
     """The top-level members of a JSON object, as a map from name to variant."""
     return _cast(value, "map<string,variant>")
@@ -84,7 +93,7 @@ def as_members(value: Column) -> Column:
 def as_counts(value: Column) -> Column:
     """A JSON object, possibly empty, that holds nothing but integers."""
     only_integers = F.forall(F.map_values(as_members(value)), _is_integer)
-    return F.when(only_integers, _cast(value, "map<string,bigint>"))
+    return F.when(only_integers, F.from_json(F.to_json(value), "map<string,bigint>", STANDARD_JSON))
 
 
 def as_json_text(value: Column) -> Column:
@@ -92,14 +101,26 @@ def as_json_text(value: Column) -> Column:
     return F.when(~F.is_variant_null(value), F.to_json(value))
 
 
-def array_length(text: Column) -> Column:
-    """The number of elements if ``text`` is a JSON array; null for anything else."""
-    return F.array_size(as_elements(parse_json(text))).cast("bigint")
-
+def _parse_whole(
+    text: Column,
+    sql_type: str,
+    seal_wrapper: tuple[str, str],
+    read_seal: Callable[[Column], Column],
+    options: Mapping[str, str] = STANDARD_JSON,
+) -> Column:
+    """Parse ``text`` as ``sql_type``, giving null if anything follows the value.
 
-def distinct_strings(text: Column) -> Column:
-    """The distinct string elements if ``text`` is a JSON array; null for anything else."""
-    return F.array_distinct(F.array_compact(F.transform(as_elements(parse_json(text)), as_string)))
+    Spark's parsers stop after the first value and ignore the rest. The text is therefore read as
+    ``[text, seal]``. The seal is a hash of the text, wrapped to have the same type, and it comes
+    second only if nothing was left over.
+    """
+    before, after = seal_wrapper
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(f",{before}"), seal, F.lit(f"{after}]"))
+    return let(
+        F.from_json(sealed, f"array<{sql_type}>", dict(options)),
+        lambda items: F.when(read_seal(F.get(items, 1)) == seal, F.get(items, 0)),
+    )
 
 
 def _is_integer(value: Column) -> Column:

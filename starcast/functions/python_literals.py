@@ -17,10 +17,12 @@ _PYTHON_STRINGS = {
     "allowNonNumericNumbers": "false",
 }
 
-_STRING = r"""[uU]?(?:'(?:[^'\\\n]++|\\.)*+'|"(?:[^"\\\n]++|\\.)*+")"""
-_WORD_OR_BARE_KEY = r"[\w.+-]++(?:\s*+:)?"
+_STRING = r"""(?:'(?:[^'\\\n]++|\\.)*+'|"(?:[^"\\\n]++|\\.)*+")"""
 _TRAILING_COMMA = r",\s*+[}\]]"
-_TOKEN = rf"{_STRING}|{_WORD_OR_BARE_KEY}|{_TRAILING_COMMA}|\S"
+# Strings and punctuation mean the same in JSON, so a whole run of them is one token.
+_PLAIN_RUN = rf"(?:[uU](?={_STRING}))?(?:{_STRING}|(?!{_TRAILING_COMMA})[{{}}\[\]:,\s])++"
+_WORD_OR_BARE_KEY = r"[\w.+-]++(?:\s*+:)?"
+_TOKEN = rf"{_PLAIN_RUN}|{_WORD_OR_BARE_KEY}|{_TRAILING_COMMA}|\S"
 _CONSTANT = "True|False|None"
 _NUMBER = r"[+-]?(?!0+[1-9][0-9]*\z)(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
@@ -50,8 +52,8 @@ def _respell(text: Column, piece: str, rewrite: Callable[[Column], Column], glue
 def _json_token(token: Column) -> Column:
     """The JSON spelling of one token, or ``?``, which no JSON text can hold outside a string."""
     return (
-        F.when(token.rlike(r"\A[{}\[\]:,]\z|\A['\"][\s\S]"), token)
-        .when(token.rlike(r"\A[uU]['\"]|\A,"), F.substr(token, F.lit(2)))
+        F.when(token.rlike(rf"\A(?:[uU]['\"]|{_TRAILING_COMMA})"), F.substr(token, F.lit(2)))
+        .when(token.rlike(r"\A(?:[{}\[\]:,\s]|['\"][\s\S])"), token)
         .when(token == "True", "true")
         .when(token == "False", "false")
         .when(token == "None", "null")

@@ -6,7 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.jobs.tables import EXAMPLE_COLUMNS, load_pair_files, set_aside_for_training
+from starcast.jobs.tables import (
+    EXAMPLE_COLUMNS,
+    load_pair_files,
+    set_aside_for_training,
+    stored_space,
+)
 from starcast.models.recommendations import recommend
 from starcast.models.trees import PRODUCTION_TREES, RatingModel, TreeSettings
 from starcast.operators import profiles
@@ -18,7 +23,7 @@ from starcast.sources import prediction_csv
 from starcast.sources.inputs import InputFolder, open_lines, open_pairs
 from starcast.sources.pair_files import read_pair_csv
 from starcast.sources.schemas import BUSINESSES, TRAIN_PAIRS, USERS
-from starcast.sources.store import Replace, Store
+from starcast.sources.store import Replace, Store, Upsert
 from starcast.workspace import concurrently, materialize
 
 # Rows that a job can't use are published in a store beside its output, under this suffix.
@@ -92,7 +97,9 @@ def train_model(
     )
 
 
-def score_pair_files(model_path: str, inputs: InputFolder, pair_files: str, output: str) -> DataFrame:
+def score_pair_files(
+    model_path: str, inputs: InputFolder, pair_files: str, output: str
+) -> DataFrame:
     """Score CSV files of pairs with a saved model, and write the predictions of each separately.
 
     Nothing is fitted: trees, global mean and vocabulary are the saved ones. Files with a bad header
@@ -114,6 +121,30 @@ def score_pair_files(model_path: str, inputs: InputFolder, pair_files: str, outp
     return scored
 
 
+def rescore(model: RatingModel, spark: SparkSession, path: str) -> Store:
+    """Bring the ``predictions`` of a feature store up to date with its examples.
+
+    Only the ``pairs_to_rescore`` are scored, unless the stored predictions come from another model
+    or there are none yet.
+    """
+    store = Store.open(spark, path)
+    model.check_space(stored_space(store))
+    examples = store.read("scoring_examples")
+
+    def predictions(rows: DataFrame) -> DataFrame:
+        return model.score(rows).select(*PAIR_ROW, "prediction")
+
+    if "predictions" not in store.tables or store.properties["scored_by"] != model.trees.uid:
+        change = Replace("predictions", predictions(examples))
+    elif "pairs_to_rescore" in store.tables:
+        pending = examples.join(store.read("pairs_to_rescore"), "line_no", "left_semi")
+        change = Upsert("predictions", predictions(pending), "line_no")
+    else:
+        return store
+    store = store.stage(change).without("pairs_to_rescore")
+    return store.with_properties(scored_by=model.trees.uid).publish()
+
+
 def score_baseline(inputs: InputFolder, pairs: DataFrame, mu: float | None = None) -> DataFrame:
     """Add the baseline's ``raw_score`` and ``prediction``. Pass ``mu`` if it is already known."""
     businesses = inputs.read(BUSINESSES)

@@ -83,7 +83,8 @@ def build_business_features(inputs: InputFolder, path: str) -> Store:
 
 def publish_feature_tables(tables: FeatureTables, path: str) -> Store:
     """Publish ``user_features`` and ``business_features``, ready for scoring streams."""
-    store = Store.open(tables.users.sparkSession, path).with_properties(space=tables.space.to_dict())
+    store = Store.open(tables.users.sparkSession, path)
+    store = store.with_properties(space=tables.space.to_dict())
     return store.stage(
         Replace("user_features", tables.users), Replace("business_features", tables.businesses)
     ).publish()
@@ -100,16 +101,15 @@ def build_training_examples(inputs: InputFolder, path: str) -> Store:
 def build_scoring_examples(
     inputs: InputFolder, pairs: DataFrame, path: str, space: FeatureSpace | None = None
 ) -> Store:
-    """Publish ``scoring_examples``, one vector per pair. Pass the model's ``space`` if there is one."""
+    """Publish ``scoring_examples``, one vector per pair, in a saved model's ``space`` if given."""
     tables = FeatureTables.build(inputs.site(), space)
-    examples = Replace("scoring_examples", scoring_examples(tables, pairs))
-    return _with_space(inputs, path, tables.space).stage(examples).publish()
+    return _publish_scoring_examples(_with_space(inputs, path, tables.space), tables, pairs)
 
 
 def build_feature_store(
     inputs: InputFolder, pairs: DataFrame, path: str, space: FeatureSpace | None = None
 ) -> Store:
-    """Publish ``scoring_examples`` with the profiles and activity that deliveries are merged into."""
+    """Publish ``scoring_examples`` with the profiles and activity that deliveries update."""
     site = inputs.site()
     with_profiles = [
         Replace("user_profiles", profiles.user_profiles(site.users)),
@@ -122,8 +122,7 @@ def build_feature_store(
         lambda: space or FeatureSpace.fit(site.businesses),
     )
     store = store.with_properties(space=space.to_dict())
-    examples = scoring_examples(derive_feature_tables(store), pairs)
-    return store.stage(Replace("scoring_examples", examples)).publish()
+    return _publish_scoring_examples(store, derive_feature_tables(store), pairs)
 
 
 def load_pair_files(lines: DataFrame, path: str) -> Store:
@@ -156,13 +155,23 @@ def read_feature_tables(store: Store) -> FeatureTables:
     )
 
 
-def derive_feature_tables(store: Store) -> FeatureTables:
-    """Features from the current profiles and activity of a ``build_feature_store`` store."""
+def derive_feature_tables(store: Store, needed_by: DataFrame | None = None) -> FeatureTables:
+    """Features from the current profiles and activity of a ``build_feature_store`` store.
+
+    With ``needed_by``, a stored table of pairs, only their users and businesses are worked out.
+    """
+
+    def read(table: str, key: str) -> DataFrame:
+        if needed_by is None:
+            return store.read(table)
+        return store.read(table).join(needed_by.select(key).distinct(), key, "left_semi")
+
     space = stored_space(store)
+    described = read("business_profiles", "business_id")
     return FeatureTables(
         space,
-        user_features(store.read("user_profiles")),
-        business_features(store.read("business_profiles"), store.read("business_activity"), space),
+        user_features(read("user_profiles", "user_id")),
+        business_features(described, read("business_activity", "business_id"), space),
     )
 
 
@@ -189,6 +198,12 @@ def _publish(inputs: InputFolder, path: str, table: Replace, *sources: Table) ->
     return Store.open(inputs.spark, path).stage(table, *set_aside(inputs, *sources)).publish()
 
 
+def _publish_scoring_examples(store: Store, tables: FeatureTables, pairs: DataFrame) -> Store:
+    """Predictions for the earlier examples are withdrawn along with them."""
+    store = store.stage(Replace("scoring_examples", scoring_examples(tables, pairs)))
+    return store.without("predictions", "pairs_to_rescore").publish()
+
+
 def _with_space(inputs: InputFolder, path: str, space: FeatureSpace) -> Store:
     return Store.open(inputs.spark, path).with_properties(space=space.to_dict())
 

@@ -91,7 +91,9 @@ def _business_offsets(
         if seen["largest_gap"] <= tolerance * penalty:
             return state.select("business_id", "rating_count", "offset")
         step = seen["gap_gap"] / seen["curvature"]
-        next_gap_gap = seen["gap_gap"] - 2 * step * seen["gap_effect"] + step**2 * seen["effect_effect"]
+        next_gap_gap = (
+            seen["gap_gap"] - 2 * step * seen["gap_effect"] + step**2 * seen["effect_effect"]
+        )
         gap = f"(gap - {step!r}D * effect)"
         state = state.selectExpr(
             "business_id",

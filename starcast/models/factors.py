@@ -22,7 +22,7 @@ _INITIAL_SPREAD = 0.5
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """The length of the factor vectors, the ridge penalties, and how often both sides are solved."""
+    """The length of the factor vectors, the ridge penalties, and how often each side is solved."""
 
     rank: int = 4
     offset_penalty: float = 5.0

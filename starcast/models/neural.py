@@ -43,7 +43,8 @@ class NeuralModel:
             seed=settings.seed,
         )
         star = F.round(clip_rating(F.col("label"))) - MIN_RATING
-        return cls(Pipeline(stages=[scaler, network]).fit(_compressed(laid_out).withColumn("star", star)))
+        rows = _compressed(laid_out).withColumn("star", star)
+        return cls(Pipeline(stages=[scaler, network]).fit(rows))
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add ``prediction``."""

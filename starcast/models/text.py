@@ -52,7 +52,7 @@ class TopicSettings:
 def tip_sentiment(
     reviews: DataFrame, tips: DataFrame, settings: SentimentSettings = SentimentSettings()
 ) -> DataFrame:
-    """Learn stars from the wording of reviews, then average the predicted stars of each business's tips.
+    """Learn stars from the wording of reviews, and average what each business's tips predict.
 
     ``review_stars``, the mean stars of the business's own reviews, is there for comparison.
     """
@@ -140,7 +140,11 @@ def _mean_mixtures(weights: DataFrame, theme_words: list[list[str]]) -> DataFram
     mixture = "transform(sums, weight -> coalesce(try_divide(weight, total), 1 / size(sums)))"
     main_topic = "if(total > 0, int(array_position(sums, array_max(sums))) - 1, NULL)"
     return totals.selectExpr(
-        "kind", "entity_id", "text_count", f"{mixture} AS topic_mixture", f"{main_topic} AS main_topic"
+        "kind",
+        "entity_id",
+        "text_count",
+        f"{mixture} AS topic_mixture",
+        f"{main_topic} AS main_topic",
     ).withColumn("main_topic_words", F.get(F.lit(theme_words), "main_topic"))
 
 

@@ -117,6 +117,11 @@ class RatingModel:
         saved = {"trees": folder, "space": self.space.to_dict(), "settings": asdict(self.settings)}
         store.with_properties(**saved).publish()
 
+    def check_space(self, space: FeatureSpace) -> None:
+        """Refuse stored features that were built with another global mean or vocabulary."""
+        if space != self.space:
+            raise ValueError("The features don't use the model's global mean and vocabulary.")
+
     def score(self, examples: DataFrame) -> DataFrame:
         """Add ``raw_score`` and the clipped ``prediction`` to examples built in ``self.space``."""
         return score_with_trees(self.trees, examples)

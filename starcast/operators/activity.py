@@ -31,7 +31,7 @@ _ADDITIVE_COLUMNS = (
 
 
 def checkin_summary(checkins: DataFrame) -> DataFrame:
-    """Total check-ins and their mean per slot present, from each business's last complete record."""
+    """Total check-ins and mean per slot present, from each business's last complete record."""
     total = F.expr("aggregate(map_values(time_slots), 0L, (total, count) -> total + count)")
     return current_rows(
         checkins,
@@ -106,7 +106,7 @@ def tipper_totals(tips: DataFrame) -> DataFrame:
 
 
 def tip_totals(tippers: DataFrame, is_new_user: Column | None = None) -> DataFrame:
-    """Add up ``tipper_totals`` per business, counting as users the rows that are ``is_new_user``."""
+    """Add up ``tipper_totals`` per business. ``is_new_user`` limits which rows count as users."""
     users = F.count("*") if is_new_user is None else F.count_if(is_new_user)
     return tippers.groupBy("business_id").agg(
         *[F.sum(name).alias(name) for name in ("tip_count", "tip_total_likes", "tip_total_length")],

@@ -45,9 +45,10 @@ def with_attribute_count(profiles: DataFrame) -> DataFrame:
 
 
 def attribute_frequency(profiles: DataFrame) -> DataFrame:
-    """How many profiles have each attribute, whatever its value, and their share of all profiles."""
+    """How many profiles have each attribute, whatever its value, and their share of them all."""
     profile_count = profiles.agg(F.count("*")).scalar()
-    counts = attribute_values(profiles).groupBy("attribute").agg(F.count("*").alias("business_count"))
+    by_name = attribute_values(profiles).groupBy("attribute")
+    counts = by_name.agg(F.count("*").alias("business_count"))
     return counts.withColumn("share", F.try_divide("business_count", profile_count))
 
 
@@ -104,7 +105,7 @@ def encoding_gaps(profiles: DataFrame, min_support: float = MIN_SUPPORT) -> Data
 
 
 def rating_lift(profiles: DataFrame, rated: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Per vocabulary name, the ratings of businesses where it is ``nonzero``, ``zero`` or ``absent``.
+    """Per vocabulary name, the ratings where it is ``nonzero``, ``zero`` or ``absent``.
 
     Ratings are summed per business first, so a much-rated business costs no more than any other.
     """

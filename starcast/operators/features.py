@@ -189,8 +189,10 @@ def unpack_vector(examples: DataFrame, space: FeatureSpace) -> DataFrame:
     columns, start = [], 0
     for name in FEATURE_COLUMNS:
         width = len(space.names([name]))
-        value = f"slice(features, {start + 1}, {width})" if name == ATTRIBUTES else f"features[{start}]"
-        columns.append(f"{value} AS {name}")
+        if name == ATTRIBUTES:
+            columns.append(f"slice(features, {start + 1}, {width}) AS {name}")
+        else:
+            columns.append(f"features[{start}] AS {name}")
         start += width
     kept = [name for name in examples.columns if name != "features"]
     return examples.withColumn("features", vector_to_array("features")).selectExpr(*kept, *columns)

@@ -72,8 +72,9 @@ def totals_before(events: DataFrame, key: str, time: str) -> DataFrame:
     )
 
     def earlier(name: str, group: list[str], order: str):
-        window = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(name).over(window), F.lit(0))
+        ordered = Window.partitionBy(*group).orderBy(order)
+        total = F.sum(name).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+        return F.coalesce(total, F.lit(0))
 
     # Only a slice's last key can continue, so both broadcasts hold a few rows per slice.
     last_keys = sliced.groupBy("slice").agg(F.max(key).alias(key)).select(key)
@@ -83,11 +84,9 @@ def totals_before(events: DataFrame, key: str, time: str) -> DataFrame:
         .agg(*sums)
         .select(key, "slice", *[earlier(n, [key], "slice").alias(f"carried_{n}") for n in measures])
     )
-    return sliced.join(F.broadcast(carried), [key, "slice"], "left").select(
-        key,
-        time,
-        *[
-            (earlier(name, [key, "slice"], time) + F.coalesce(f"carried_{name}", F.lit(0))).alias(name)
-            for name in measures
-        ],
-    )
+    totals = {
+        name: earlier(name, [key, "slice"], time) + F.coalesce(f"carried_{name}", F.lit(0))
+        for name in measures
+    }
+    continued = sliced.join(F.broadcast(carried), [key, "slice"], "left")
+    return continued.withColumns(totals).select(key, time, *measures)

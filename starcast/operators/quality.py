@@ -38,6 +38,8 @@ LOOKUP_NAMES = (
     "tip_statistics",
 )
 
+_KEEP_NULLS = {"ignoreNullFields": "false"}
+
 
 class CheckedRows:
     """One input table with the independent checks that apply to it."""
@@ -59,7 +61,7 @@ class CheckedRows:
             .select(
                 F.lit(self._table.name).alias("table_name"),
                 "check_name",
-                F.to_json(F.struct(*self._rows.columns), {"ignoreNullFields": "false"}).alias("row"),
+                F.to_json(F.struct(*self._rows.columns), _KEEP_NULLS).alias("row"),
             )
         )
 
@@ -121,7 +123,7 @@ def unknown_ids(site: SiteRecords, train_pairs: DataFrame, test_pairs: DataFrame
         {
             **named_in,
             "records": stack(*[rows.select(table.key) for rows, table in described]),
-            "profiles": stack(*[complete_rows(*source).select(source[1].key) for source in described]),
+            "profiles": stack(*[_usable_ids(rows, table) for rows, table in described]),
         }
     )
     return mentions.where(
@@ -133,7 +135,7 @@ def lookup_coverage(site: SiteRecords, pair_tables: Mapping[str, DataFrame]) ->
     """For each pair table and each of the five lookups, how often it falls back to defaults."""
     lookups = dict(zip(LOOKUP_NAMES, RECORD_TABLES, strict=True))
     known_ids = {
-        name: complete_rows(records, table).select(table.key)
+        name: _usable_ids(records, table)
         for (name, table), records in zip(lookups.items(), site, strict=True)
     }
 
@@ -159,6 +161,10 @@ def lookup_coverage(site: SiteRecords, pair_tables: Mapping[str, DataFrame]) ->
     return mentions.agg(report.alias("report")).select(F.inline("report"))
 
 
+def _usable_ids(records: DataFrame, table: Table) -> DataFrame:
+    return complete_rows(records, table).select(table.key)
+
+
 def _count_mentions(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Per ``kind`` and ``entity_id``, null included, how many rows of each source name it.
 
@@ -169,7 +175,9 @@ def _count_mentions(sources: Mapping[str, DataFrame]) -> DataFrame:
         ids = ", ".join(f"'{_kind(key)}', {key}" for key in PAIR if key in rows.columns)
         return rows.selectExpr(f"explode(map({ids})) AS (kind, entity_id)", f"{number} AS source")
 
-    counts = [F.expr(f"count_if(source = {number}) AS {name}") for number, name in enumerate(sources)]
+    counts = [
+        F.expr(f"count_if(source = {number}) AS {name}") for number, name in enumerate(sources)
+    ]
     rows = stack(*[mentions(number, rows) for number, rows in enumerate(sources.values())])
     return rows.groupBy("kind", "entity_id").agg(*counts)
 

@@ -30,9 +30,13 @@ def approx_distinct_tippers(tips: DataFrame) -> DataFrame:
         F.coalesce(F.sum("tip_count"), F.lit(0)).alias("tip_count"),
         F.hll_union_agg("users").alias("users"),
     )
-    return stack(
-        per_business.withColumn("grain", F.lit("business")), overall.withColumn("grain", F.lit("all"))
-    ).select("grain", "business_id", "tip_count", F.hll_sketch_estimate("users").alias("approx_users"))
+    sketches = stack(
+        per_business.withColumn("grain", F.lit("business")),
+        overall.withColumn("grain", F.lit("all")),
+    )
+    return sketches.select(
+        "grain", "business_id", "tip_count", F.hll_sketch_estimate("users").alias("approx_users")
+    )
 
 
 def hot_ids(pairs: DataFrame, min_share: float = HOT_ID_SHARE) -> DataFrame:

@@ -12,7 +12,8 @@ WITH RECURSIVE links AS (
     FROM nodes
     UNION ALL
     SELECT own.step + 1, own.user_id, own.anchor, count(friend_id), count(friend.anchor),
-           coalesce(own.anchor, (mu + coalesce(sum(friend.prior_stars), 0)) / (1 + count(friend_id)))
+           coalesce(own.anchor,
+                    (mu + coalesce(sum(friend.prior_stars), 0)) / (1 + count(friend_id)))
     FROM steps AS own
     JOIN nodes ON nodes.user_id = own.user_id
     LEFT JOIN links ON links.user_id = own.user_id

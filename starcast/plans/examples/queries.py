@@ -43,7 +43,9 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         TRAIN_PAIRS.name: rated_pairs(inputs.read(TRAIN_PAIRS)),
         TEST_PAIRS.name: unlabelled_pairs(inputs.read(TEST_PAIRS)),
     }
-    pairs = stack(*[rows.withColumn("pair_table", F.lit(name)) for name, rows in pair_tables.items()])
+    pairs = stack(
+        *[rows.withColumn("pair_table", F.lit(name)) for name, rows in pair_tables.items()]
+    )
     return feature_statistics.summarize_features(
         features.examples(pairs), features.space, list(pair_tables)
     )

@@ -17,7 +17,8 @@ WITH all_checkins AS (
            count(DISTINCT [user_id]) AS users
     FROM (SELECT business_id, user_id, likes, text FROM complete_tips
           UNION ALL
-          SELECT record_id, if(json_type(record, 'user_id') = 'VARCHAR', record ->> 'user_id', NULL),
+          SELECT record_id,
+                 if(json_type(record, 'user_id') = 'VARCHAR', record ->> 'user_id', NULL),
                  (record ->> 'likes')::BIGINT, record ->> 'text'
           FROM delivered_records WHERE file_name = 'tip.json')
     GROUP BY business_id

@@ -18,7 +18,8 @@ from starcast.workspace import scratch_path
 def ingest_json_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every delivered JSON line, read back from the typed tables and quarantine."""
     lines = InputFolder(spark, data_dir).read(JSON_LINES)
-    return deliveries.ingested_lines(deliveries.ingest_delivery(lines, scratch_path(spark, "ingest")))
+    store = deliveries.ingest_delivery(lines, scratch_path(spark, "ingest"))
+    return deliveries.ingested_lines(store)
 
 
 def read_pair_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,8 @@ def read_pair_files(spark: SparkSession, data_dir: str) -> DataFrame:
     store = tables.load_pair_files(lines, scratch_path(spark, "pair_files"))
     unread = store.read("quarantined_files").where("NOT is_header AND trim(raw_line) != ''")
     return stack(
-        store.read("pairs"), unread.select("line_no", "file_name", F.lit(BAD_HEADER).alias("status"))
+        store.read("pairs"),
+        unread.select("line_no", "file_name", F.lit(BAD_HEADER).alias("status")),
     )
 
 

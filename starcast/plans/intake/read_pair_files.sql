@@ -1,7 +1,7 @@
 WITH split AS (
     SELECT line_no, file_name, raw_line,
            list_transform(regexp_extract_all(raw_line || ',', '("[^"]*"|[^,]*),', 1),
-                          lambda field: nullif(regexp_replace(field, '^"(.*)"$', '\1'), '')) AS fields
+                          lambda text: nullif(regexp_replace(text, '^"(.*)"$', '\1'), '')) AS fields
     FROM csv_lines
 ), headed AS (
     SELECT *, first(fields) OVER in_file AS header

@@ -6,7 +6,8 @@ WITH vectors AS (
         ON entry.attributes = merged.attributes AND entry.attribute = word.attribute
     GROUP BY business_id
 ), of_users AS (
-    SELECT user_id, outcome != 'kept' AS user_changed, COLUMNS(* EXCLUDE (user_id, outcome)) AS 'u_\0'
+    SELECT user_id, outcome != 'kept' AS user_changed,
+           COLUMNS(* EXCLUDE (user_id, outcome)) AS 'u_\0'
     FROM upsert_user_profiles
 ), filled AS (
     SELECT test_pairs.line_no, user_id, business_id,

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from starcast.functions.ratings import written_rating
 from starcast.jobs import prediction, tuning
+from starcast.jobs.deliveries import apply_delivery
 from starcast.jobs.prediction import TrainingData
-from starcast.jobs.tables import scoring_examples
+from starcast.jobs.tables import build_feature_store, scoring_examples
 from starcast.models import blending, diagnostics
 from starcast.models.neural import NeuralModel
 from starcast.models.trees import PRODUCTION_TREES, SHORT_TREES, training_layout
@@ -19,8 +20,8 @@ from starcast.operators import errors, profiles
 from starcast.operators.pairs import PAIR_ROW, labelled_pairs, rated_pairs
 from starcast.sources.inputs import InputFolder
 from starcast.sources.prediction_csv import with_written_prediction
-from starcast.sources.schemas import BUSINESSES, CSV_LINES, TEST_PAIRS
-from starcast.workspace import materialize, scratch_path
+from starcast.sources.schemas import BUSINESSES, CSV_LINES, JSON_LINES, TEST_PAIRS
+from starcast.workspace import concurrently, materialize, scratch_path
 
 
 def predict_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +45,21 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction.score_pair_files(model_path, inputs, inputs.parquet_path(CSV_LINES), output)
 
 
+def rescore_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test pair's stored prediction before and after a delivery, which rescores only some."""
+    inputs, training = _prepare(spark, data_dir)
+    path, pairs = scratch_path(spark, "feature_store"), inputs.read(TEST_PAIRS)
+    model, _ = concurrently(
+        spark,
+        lambda: training.fit(SHORT_TREES),
+        lambda: build_feature_store(inputs, pairs, path, training.tables.space),
+    )
+    before = prediction.rescore(model, spark, path).read("predictions")
+    apply_delivery(inputs.read(JSON_LINES), path)
+    after = prediction.rescore(model, spark, path).read("predictions")
+    return after.join(before.selectExpr("line_no", "prediction AS earlier_prediction"), "line_no")
+
+
 def top_businesses_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten open, unrated businesses of their home city that each user would rate highest."""
     inputs, training = _prepare(spark, data_dir)

@@ -18,10 +18,8 @@ def input_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_record_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a later record displaced earlier ones, and whether they disagreed."""
-    inputs = InputFolder(spark, data_dir)
-    return stack(
-        *[quality.conflicting_versions(inputs.read(table), table) for table in quality.VERSIONED_TABLES]
-    )
+    inputs, versioned = InputFolder(spark, data_dir), quality.VERSIONED_TABLES
+    return stack(*[quality.conflicting_versions(inputs.read(table), table) for table in versioned])
 
 
 def unknown_id_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,9 +60,9 @@ def stream_monthly_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's error by month of posting, kept current while reviews arrive."""
     inputs, path = InputFolder(spark, data_dir), scratch_path(spark, "review_stream")
     reviews = _stream(spark, data_dir, REVIEWS)
-    await_all(scoring.monitor_monthly_error(reviews, inputs.read(USERS), inputs.read(BUSINESSES), path))
-    months = Store.open(spark, path).read("monthly_error")
-    return months.select("month_start", "review_count", "rmse", "large_errors")
+    users, businesses = inputs.read(USERS), inputs.read(BUSINESSES)
+    await_all(scoring.monitor_monthly_error(reviews, users, businesses, path))
+    return Store.open(spark, path).read("monthly_error").select(*scoring.MONTHLY_ERROR_COLUMNS)
 
 
 def _stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reading JSON lines against the declared schemas of the record files."""
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -16,6 +17,8 @@ from starcast.workspace import materialize
 OK = "ok"
 BLANK = "blank"
 
+# How many of a file's first lines show what it calls its fields.
+_NAMING_LINES = 100
 _ONLY_WHITE_SPACE = r"\A[ \t\r\n]*\z"
 _READERS = {
     schemas.STRING: json_values.as_string,
@@ -32,15 +35,18 @@ def read_record_file(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
     A line that isn't exactly one JSON object stops the job. Blank lines and extra fields are
     ignored. An absent or mistyped field becomes null, so that its record is later set aside as
-    incomplete if the field is required. A field is also found under its ``other_names``.
+    incomplete if the field is required. A file may call a field by one of its ``other_names``.
     """
-    lines = with_position(spark.read.text(path)).transform(json_values.accept_repeated_keys)
+    scan = json_values.accept_repeated_keys(spark.read.text(path))
+    names = _names_in_file(scan, table)
     line = F.col("value")
     complaint = F.concat(F.lit("Malformed JSON line in "), "split.file_path", F.lit(": "), line)
+    members = F.coalesce(json_values.parse_object(line, names.values()), F.raise_error(complaint))
     records = (
-        lines.where(~line.rlike(_ONLY_WHITE_SPACE))
-        .withColumn("members", F.coalesce(_members(line), F.raise_error(complaint)))
-        .select(*POSITION, *_typed_fields(table, _member_by_any_name))
+        with_position(scan)
+        .where(~line.rlike(_ONLY_WHITE_SPACE))
+        .withColumn("members", members)
+        .select(*POSITION, *_typed_fields(table, names))
     )
     return number_rows(records) if table.numbered else materialize(records.drop(*POSITION))
 
@@ -56,8 +62,9 @@ def classify_lines(lines: DataFrame, tables: Sequence[Table] = RECORD_TABLES) ->
     """
     file_name, raw_line = F.col("file_name"), F.col("raw_line")
     is_ok = F.col("status") == OK
+    names = {field.name: field.name for table in tables for field in table.fields}
     records = {
-        table.name: F.when(file_name == table.file_name, F.struct(*_typed_fields(table, _member)))
+        table.name: F.when(file_name == table.file_name, F.struct(*_typed_fields(table, names)))
         for table in tables
     }
     status = (
@@ -69,8 +76,8 @@ def classify_lines(lines: DataFrame, tables: Sequence[Table] = RECORD_TABLES) ->
         status = status.when(file_name == table.file_name, _record_status(table))
     record_id = F.coalesce(*[f"{table.name}.{table.key}" for table in tables])
     return (
-        lines.transform(json_values.accept_repeated_keys)
-        .withColumn("members", _members(raw_line))
+        json_values.accept_repeated_keys(lines)
+        .withColumn("members", json_values.parse_object(raw_line, names))
         .withColumns(records)
         .withColumn("status", status)
         .select(
@@ -97,29 +104,34 @@ def quarantined_lines(classified: DataFrame) -> DataFrame:
     )
 
 
-def _members(line: Column) -> Column:
-    return json_values.as_members(json_values.parse_json(line))
+def _names_in_file(scan: DataFrame, table: Table) -> dict[str, str]:
+    """What the file calls each field, read off its first lines as off a header."""
+    used = set()
+    if any(field.other_names for field in table.fields):
+        first_lines = scan.select(F.json_object_keys("value").alias("names")).take(_NAMING_LINES)
+        used = {name for line in first_lines for name in line.names or []}
 
+    def name_of(field: Field) -> str:
+        if field.other_names is None or field.name in used:
+            return field.name
+        return min(filter(re.compile(field.other_names).fullmatch, used), default=field.name)
 
-def _member(field: Field) -> Column:
-    return F.try_element_at("members", F.lit(field.name))
+    return {field.name: name_of(field) for field in table.fields}
 
 
-def _member_by_any_name(field: Field) -> Column:
-    if field.other_names is None:
-        return _member(field)
-    others = F.map_filter("members", lambda name, _: name.rlike(rf"\A(?:{field.other_names})\z"))
-    return F.coalesce(_member(field), F.get(F.map_values(others), 0))
-
-
-def _typed_fields(table: Table, member: Callable[[Field], Column]) -> list[Column]:
-    return [_READERS[field.kind](member(field)).alias(field.name) for field in table.fields]
+def _typed_fields(table: Table, names: Mapping[str, str]) -> list[Column]:
+    return [
+        _READERS[field.kind](F.col(f"members.{names[field.name]}")).alias(field.name)
+        for field in table.fields
+    ]
 
 
 def _record_status(table: Table) -> Column:
-    expected = F.lit([field.name for field in table.used_fields])
-    lacks_field = F.size(F.array_except(expected, F.map_keys("members"))) > 0
-    lacks_value = reduce(
-        or_, [F.isnull(f"{table.name}.{field.name}") for field in table.required_fields]
+    def any_null(struct: str, fields: Sequence[Field]) -> Column:
+        return reduce(or_, [F.isnull(f"{struct}.{field.name}") for field in fields])
+
+    return (
+        F.when(any_null("members", table.used_fields), "missing_field")
+        .when(any_null(table.name, table.required_fields), "bad_value")
+        .otherwise(OK)
     )
-    return F.when(lacks_field, "missing_field").when(lacks_value, "bad_value").otherwise(OK)

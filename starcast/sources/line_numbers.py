@@ -38,7 +38,8 @@ def number_rows(positioned: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, folder or glob as ``line_no``, ``file_name`` and ``raw_line``."""
     # Paths are percent-encoded, and URL decoding alone would turn a plus sign into a space.
-    encoded_name = F.replace(F.substring_index("split.file_path", "/", -1), F.lit("+"), F.lit("%2B"))
+    path_end = F.substring_index("split.file_path", "/", -1)
+    encoded_name = F.replace(path_end, F.lit("+"), F.lit("%2B"))
     lines = with_position(spark.read.text(path)).select(
         *POSITION, F.url_decode(encoded_name).alias("file_name"), F.col("value").alias("raw_line")
     )

@@ -80,12 +80,24 @@ class Store:
         base, *upserts = map(reader.parquet, paths)
         return replace_by_key(base, _newest_rows(upserts, entry["key"]), entry["key"])
 
-    def stage(self, *changes: Change) -> "Store":
-        """Write changes to different tables side by side. Only the returned store sees them."""
-        entries = map_concurrently(self.spark, self._write, changes)
+    def includes(self, table: str, source: str) -> bool:
+        """Whether ``table`` has taken a change from ``source`` since it was last replaced."""
+        return table in self.tables and source in self.tables[table]["sources"]
+
+    def stage(self, *changes: Change, source: str | None = None) -> "Store":
+        """Write changes to different tables side by side. Only the returned store sees them.
+
+        The tables remember ``source``, a name for where the changes came from.
+        """
+        entries = map_concurrently(self.spark, lambda change: self._write(change, source), changes)
         written = {change.table: entry for change, entry in zip(changes, entries, strict=True)}
         return replace(self, tables={**self.tables, **written})
 
+    def without(self, *tables: str) -> "Store":
+        """Stage leaving tables out of the next version. Their files stay for earlier versions."""
+        kept = {name: entry for name, entry in self.tables.items() if name not in tables}
+        return replace(self, tables=kept)
+
     def with_properties(self, **properties: Any) -> "Store":
         """Stage small JSON values that belong with the tables."""
         return replace(self, properties={**self.properties, **properties})
@@ -107,20 +119,25 @@ class Store:
         """The full path of a folder of this store."""
         return f"{self.root}/{folder}"
 
-    def _write(self, change: Change) -> dict:
-        rows, folders = change.rows, []
+    def _write(self, change: Change, source: str | None) -> dict:
         key = change.key if isinstance(change, Upsert) else None
+        rows, folders, sources = change.rows, [], []
         if change.table in self.tables and not isinstance(change, Replace):
             stored = self.tables[change.table]
             if stored["key"] not in (None, key):
                 raise ValueError(f"{change.table} can only be upserted by {stored['key']}.")
             rows = rows.select(*StructType.fromJson(stored["schema"]).names)
-            folders = stored["folders"]
+            folders, sources = stored["folders"], stored["sources"]
         if key and len(folders) >= MAX_UPSERT_FOLDERS:
             rows, folders = replace_by_key(self.read(change.table), rows, key), []
         folder = self.new_folder(change.table)
         rows.write.parquet(self.path_of(folder))
-        return {"schema": rows.schema.jsonValue(), "key": key, "folders": [*folders, folder]}
+        return {
+            "schema": rows.schema.jsonValue(),
+            "key": key,
+            "folders": [*folders, folder],
+            "sources": [*sources, source] if source else sources,
+        }
 
 
 def _newest_rows(upserts: list[DataFrame], key: str) -> DataFrame:

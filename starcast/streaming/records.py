@@ -49,10 +49,11 @@ def maintain_tip_statistics(
     def upsert(store: Store, changed: DataFrame) -> Store:
         return store.stage(Upsert("tip_statistics", changed, "business_id"))
 
-    rejected = rejected_rows(tips, TIPS).writeStream.option("path", f"{path}/{REJECTED_TIPS_FOLDER}")
+    rejected = rejected_rows(tips, TIPS).writeStream.format("parquet")
+    rejected = rejected.option("path", f"{path}/{REJECTED_TIPS_FOLDER}")
     return [
         write_to_store(statistics, path, "tip_statistics", upsert, "update", interval),
-        start(rejected.format("parquet"), path, "rejected_tips", interval),
+        start(rejected, path, "rejected_tips", interval),
     ]
 
 
@@ -91,8 +92,8 @@ def maintain_vocabulary(
         )
         profile_count = store.read("business_profiles").count()
         share = F.try_divide("business_count", F.lit(profile_count))
-        vocabulary = attributes.index_vocabulary(store.read("attribute_counts").withColumn("share", share))
-        store = store.stage(Replace("attribute_vocabulary", vocabulary))
+        frequency = store.read("attribute_counts").withColumn("share", share)
+        store = store.stage(Replace("attribute_vocabulary", attributes.index_vocabulary(frequency)))
         names = sorted(row.attribute for row in store.read("attribute_vocabulary").collect())
         return store.with_properties(
             profile_count=profile_count,
@@ -104,7 +105,7 @@ def maintain_vocabulary(
 
 
 def attribute_support(store: Store) -> DataFrame:
-    """Every name in use under ``maintain_vocabulary``, with its index if it is in the vocabulary."""
+    """Every name that ``maintain_vocabulary`` finds in use, with its vocabulary index, if any."""
     indexes = store.read("attribute_vocabulary").select("attribute", "idx")
     profile_count = F.lit(store.properties["profile_count"]).cast("bigint")
     return (
@@ -115,7 +116,9 @@ def attribute_support(store: Store) -> DataFrame:
     )
 
 
-def route_json_lines(lines: DataFrame, path: str, interval: str | None = None) -> list[StreamingQuery]:
+def route_json_lines(
+    lines: DataFrame, path: str, interval: str | None = None
+) -> list[StreamingQuery]:
     """Append ok records to one typed table per file, and all other lines to ``quarantine``."""
 
     def route(store: Store, batch: DataFrame) -> Store:
@@ -129,7 +132,8 @@ def _newer_than_stored(store: Store, name: str, arrived: DataFrame, table: Table
         return arrived
     stored = store.read(name).selectExpr(table.key, "line_no AS stored_line_no")
     compared = arrived.join(stored, table.key, "left")
-    return compared.where("stored_line_no IS NULL OR line_no > stored_line_no").drop("stored_line_no")
+    newer = compared.where("stored_line_no IS NULL OR line_no > stored_line_no")
+    return newer.drop("stored_line_no")
 
 
 def _changed_counts(before: Store, newer: DataFrame) -> DataFrame:
@@ -141,7 +145,7 @@ def _changed_counts(before: Store, newer: DataFrame) -> DataFrame:
     terms = [names(newer, +1)]
     if "business_profiles" in before.tables:
         stored = before.read("business_profiles")
-        terms.append(names(stored.join(newer.select("business_id"), "business_id", "left_semi"), -1))
+        terms.append(names(stored.join(newer, "business_id", "left_semi"), -1))
         if "attribute_counts" not in before.tables:
             terms.append(names(stored, +1))
     changes = stack(*terms).groupBy("attribute").agg(F.sum("change").alias("change"))

@@ -54,7 +54,8 @@ def write_to_store(
         else:
             stage_batch(store, batch).with_properties(**{progress: batch_id}).publish()
 
-    return start(stream.writeStream.outputMode(output_mode).foreachBatch(apply), path, name, interval)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
+    return start(writer, path, name, interval)
 
 
 def start(writer: DataStreamWriter, path: str, name: str, interval: str | None) -> StreamingQuery:
@@ -64,7 +65,7 @@ def start(writer: DataStreamWriter, path: str, name: str, interval: str | None)
     has processed what has arrived.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{path}/_progress/{name}").trigger(**trigger).start()
+    return writer.trigger(**trigger).start(checkpointLocation=f"{path}/_progress/{name}")
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

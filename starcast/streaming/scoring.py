@@ -19,6 +19,8 @@ from starcast.workspace import concurrently, materialize
 # A prediction this many stars off, or more, is a large error.
 LARGE_ERROR = 2.0
 
+MONTHLY_ERROR_COLUMNS = ("month_start", "review_count", "rmse", "large_errors")
+
 _MONTH_TOTALS = ("review_count", "squared_error", "large_errors")
 
 
@@ -32,8 +34,7 @@ def score_arriving_pairs(
     spark = pairs.sparkSession
     model = RatingModel.load(spark, model_path)
     tables = read_feature_tables(Store.open(spark, features_path))
-    if tables.space != model.space:
-        raise ValueError("The stored features don't use the model's global mean and vocabulary.")
+    model.check_space(tables.space)
 
     def append(store: Store, batch: DataFrame) -> Store:
         scored = model.score(tables.examples(batch))

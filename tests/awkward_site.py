@@ -78,6 +78,7 @@ class _Site:
         names = self.random.sample(["WiFi", "wifi", "Open 24.7", "Étage", "Kids"], 3)
         bag = {name: self.pick(ATTRIBUTE_VALUES) for name in [*names, self.pick(USER_IDS)]}
         longitude = self.pick([179.999, -179.999, 179.99, 179.995])
+        few_categories = ",".join(self.random.choices("AB Cd", k=3))
         return business(
             self.business_id(),
             review_count=self.mostly(self.pick([0, 5, 40]), None),
@@ -87,7 +88,7 @@ class _Site:
             city=self.mostly(self.pick(["Oldtown", " oldtown ", "Newtown"]), None, ""),
             latitude=self.mostly(self.pick([10.0, 10.004, 10.01]), None, 91.0, float("nan")),
             longitude=longitude,
-            categories=self.mostly(",".join(self.random.choices("AB Cd", k=3)), None, "A,B,C,d,e,f,g"),
+            categories=self.mostly(few_categories, None, "A,B,C,d,e,f,g"),
         )
 
     def checkin(self) -> dict:
@@ -148,6 +149,7 @@ class _Site:
             "padded.csv": "user_id, business_id",
             "headless.csv": "",
         }
-        rows = ["u1,b1,4.0", '"u,1","b1"," 5 "', "u1", ",,", "", "  ", "3,b2,u2,x,y", 'u1, b1,"4,0"']
+        rows = ["u1,b1,4.0", '"u,1","b1"," 5 "', 'u1, b1,"4,0"']
+        rows += ["u1", ",,", "", "  ", "3,b2,u2,x,y"]
         body = [delivered(self.pick(["hot.csv", *headers]), self.pick(rows)) for _ in range(90)]
         return [delivered(*header) for header in headers.items()] + body

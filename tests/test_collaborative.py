@@ -53,7 +53,7 @@ def overlaps(ratings) -> list[tuple]:
 def test_leaving_out_prolific_raters_changes_no_similarity(spark, prolific):
     rated, expected = by_business(random_ratings()), []
     for a, b in combinations(sorted(rated), 2):
-        common = np.array([(rated[a][user], rated[b][user]) for user in rated[a] if user in rated[b]])
+        common = np.array([(rated[a][u], rated[b][u]) for u in rated[a] if u in rated[b]])
         if len(common) >= 3 and common.std(axis=0).all():
             expected.append((a, b, len(common), float(np.corrcoef(common.T)[0, 1])))
     ratings = frame(spark, random_ratings(), MATRIX)
@@ -85,7 +85,8 @@ def test_sketches_of_large_businesses_find_nine_in_ten_and_all_twins(spark):
         for user in range(first, first + 600)
     ]
     expected = set(overlaps(ratings))
-    found = set(map(tuple, similarity.overlapping_businesses(frame(spark, ratings, MATRIX)).collect()))
+    result = similarity.overlapping_businesses(frame(spark, ratings, MATRIX))
+    found = set(map(tuple, result.collect()))
     assert found <= expected and len(found) >= 0.9 * len(expected)
     assert {row for row in expected if row[3] == 1} <= found
 

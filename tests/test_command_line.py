@@ -28,7 +28,10 @@ def raw(data_dir, tmp_path_factory) -> Path:
 
     for table in RECORD_TABLES:
         nested = [field.name for field in table.fields if field.kind == JSON_TEXT]
-        records = [row | {n: json.loads(row[n] or "null") for n in nested} for row in rows_of(table.name)]
+        records = [
+            row | {name: json.loads(row[name] or "null") for name in nested}
+            for row in rows_of(table.name)
+        ]
         write_lines(folder / table.file_name, [json.dumps(row, default=str) for row in records])
     for name in ("train", "test"):
         with open(folder / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
@@ -69,17 +72,18 @@ def test_predict_writes_one_line_per_pair_in_order_and_beats_the_mean(spark, run
 def test_the_baseline_file_and_its_evaluation_match_sql(spark, run, raw, database, tmp_path):
     output = str(tmp_path / "baseline")
     run("baseline", raw, raw / "test.csv", output)
+    evaluation = evaluate_prediction_file(spark, output, str(raw / "test.csv"))
     assert_same_rows(
-        evaluate_prediction_file(spark, output, str(raw / "test.csv")).select("bucket", "pairs", "share"),
+        evaluation.select("bucket", "pairs", "share"),
         database.execute(equivalent_sql("baseline_error_histogram")).fetchall(),
     )
     with pytest.raises(Exception, match="different pairs"):
         run("evaluate", output, raw / "train.csv")
 
 
-def test_tune_train_score_and_recommend_hand_on_their_results(spark, run, data_root, tmp_path, capsys):
+def test_each_model_command_feeds_the_next(spark, run, data_root, tmp_path, capsys):
     folder = data_root / "sf0.001"
-    tuned, model, scores, lists = (tmp_path / name for name in ("tuned", "model", "scores", "lists"))
+    tuned, model, scores, lists = map(tmp_path.joinpath, ("tuned", "model", "scores", "lists"))
     run("tune", folder, tuned, "--trees", 1)
     run("train", folder, model, "--tuned", tuned, "--trees", 3)
     assert re.search(r"tree_count +\| 3", capsys.readouterr().out)

@@ -13,6 +13,8 @@ from starcast.sources.schemas import BUSINESSES, RECORD_TABLES, TRAIN_PAIRS
 from tests.builders import business, executed_plan, frame, pair, tip, user, write_lines
 from tests.compare import assert_same_rows
 
+SCORED = "label double, prediction double"
+
 MU = 3.45
 USER_BLOCKS = {
     "u1": [4.2, 20, 5, 1, 2, 10, 2, 10, 1, 2, 3, 4, 5, 6, 3, math.log(11), 2, 0.25, 0.5],
@@ -25,7 +27,14 @@ BUSINESS_BLOCKS = {
     "b9": [0, MU, 0, 0, 0, 0, 0, 69, 69, 69, 20, 69, 20, 0, 0, 0, 0, 0, 0],
     "b8": [0, MU] + [0] * 17,
 }
-RATINGS = [("u1", "b1", 5)] * 2 + [("u2", "b2", 2), ("u9", "b1", 4), ("u1", "b9", 3), ("u9", "b8", 1)]
+RATINGS = [
+    ("u1", "b1", 5),
+    ("u1", "b1", 5),
+    ("u2", "b2", 2),
+    ("u9", "b1", 4),
+    ("u1", "b9", 3),
+    ("u9", "b8", 1),
+]
 
 
 @pytest.fixture(scope="module")
@@ -33,13 +42,14 @@ def raw_inputs(spark, tmp_path_factory) -> InputFolder:
     compliments = ("funny", "cool", "photos", "writer", "hot", "note")
     b1 = {"WiFi": "free", "Price": "2", "Parking": "{'lot': True}", "Kids": True}
     b2 = "{'WiFi': 'no', 'Price': 3, 'Alcohol': 'full_bar', 'Kids': False}"
+    b5 = {"WiFi": "paid", "Parking": None}
     files = {
         "business.json": [
             business("b1", review_count=10, stars=4.0, attributes=b1),
             business("b2", review_count=30, stars=3.0, is_open=0, attributes=b2),
             business("b3", review_count=0, stars=5.0),
             business("b4", review_count=10, stars=2.0, attributes="None"),
-            business("b5", review_count=20, stars=4.5, attributes={"WiFi": "paid", "Parking": None}),
+            business("b5", review_count=20, stars=4.5, attributes=b5),
             business("b6", review_count=5, stars=1.0, attributes={}),
             business("b7", review_count=25, stars=4.0, attributes="{broken"),
             business("b1", review_count=None, stars=None),
@@ -61,7 +71,7 @@ def raw_inputs(spark, tmp_path_factory) -> InputFolder:
             {"business_id": "b1", "time_slots": {"Mon-9": 4, "Fri-20": 16}},
             {"business_id": "b9", "time_slots": {"Sat-1": 69}},
         ],
-        "photo.json": [{"business_id": name, "photo_id": None} for name in ("b1", "b1", "b1", "b2")],
+        "photo.json": [{"business_id": name, "photo_id": None} for name in ["b1"] * 3 + ["b2"]],
         "tip.json": [
             tip("b1", "u1", likes=1, text="good"),
             tip("b1", "u1", likes=0, text="ok place"),
@@ -105,7 +115,8 @@ def test_unusable_rows_are_set_aside_with_their_reason(stored):
 def test_pairs_without_stars_get_the_training_features(spark, raw_inputs, stored, tmp_path):
     training = stored.read("training_examples")
     pairs = training.select("line_no", "user_id", "business_id")
-    scoring = table_jobs.build_scoring_examples(raw_inputs, pairs, tmp_path).read("scoring_examples")
+    store = table_jobs.build_scoring_examples(raw_inputs, pairs, tmp_path)
+    scoring = store.read("scoring_examples")
     assert sorted(scoring.drop("label").collect()) == sorted(training.drop("label").collect())
     assert scoring.where("label IS NOT NULL").isEmpty()
 
@@ -129,7 +140,10 @@ def test_statistics_of_no_examples(spark):
 
 
 def test_replaced_records_count_in_the_mean_but_not_in_the_profile(spark):
-    versions = [business("b", review_count=10, stars=2.0), business("b", review_count=30, stars=4.0)]
+    versions = [
+        business("b", review_count=10, stars=2.0),
+        business("b", review_count=30, stars=4.0),
+    ]
     records = frame(spark, versions, BUSINESSES)
     assert profiles.global_mean(records) == 3.5
     assert_same_rows(profiles.business_profiles(records), [("b", 2, 30, 4.0, 1, None)])
@@ -156,18 +170,19 @@ def test_a_space_saved_with_other_features_is_refused():
 
 def test_errors_fall_into_five_buckets_even_empty_ones(spark):
     scored = [(3, 3), (3, 3), (2, 3), (4, 3), (5, 1), (1, 1), (None, 2)]
-    rows = errors.error_distribution(frame(spark, scored, "label double, prediction double")).collect()
-    assert [(row.pairs, row.squared_error) for row in rows] == [(3, 0), (2, 2), (0, 0), (0, 0), (1, 16)]
+    rows = errors.error_distribution(frame(spark, scored, SCORED)).collect()
+    assert [row.pairs for row in rows] == [3, 2, 0, 0, 1]
+    assert [row.squared_error for row in rows] == [0, 2, 0, 0, 16]
     assert {(row.total_pairs, row.rmse) for row in rows} == {(6, math.sqrt(3))}
 
 
 def test_errors_of_no_rated_pairs_are_null(spark):
-    rows = errors.error_distribution(frame(spark, [], "label double, prediction double"), 3.0)
+    rows = errors.error_distribution(frame(spark, [], SCORED), 3.0)
     assert_same_rows(rows.drop("bucket"), [(0, 0.0, 0, None, None, None)] * 5)
 
 
 def test_the_top_calibration_band_includes_five(spark):
-    scored = frame(spark, [(2, 1), (3, 1.5), (4, 4.5), (5, 5)], "label double, prediction double")
+    scored = frame(spark, [(2, 1), (3, 1.5), (4, 4.5), (5, 5)], SCORED)
     assert [row.pairs for row in errors.calibration(scored).collect()] == [1, 1, 0, 0, 0, 0, 0, 2]
 
 

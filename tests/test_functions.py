@@ -121,7 +121,8 @@ def test_python_expressions_are_never_evaluated(spark):
     assert set(as_python(spark, parse_python_literal, texts)) == {"unreadable"}
 
 
-SCALARS = st.none() | st.booleans() | st.integers(-(10**9), 10**9) | st.floats(-1e9, 1e9) | st.text()
+NUMBERS = st.integers(-(10**9), 10**9) | st.floats(-1e9, 1e9)
+SCALARS = st.none() | st.booleans() | NUMBERS | st.text()
 VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner) | st.dictionaries(st.text(), inner))
 
 
@@ -139,8 +140,8 @@ def test_a_very_long_literal_is_read_whole(spark):
 
 def test_attribute_values_become_numbers(spark):
     counted = {"true": 1, '"YES"': 1, '"beer_and_wine"': 1, '"02"': 2, "2.5": 2.5, "-1": -1}
-    zeros = ["false", "null", '"2.5"', '"-1"', '" yes"', '"yes\\n"', '"2\\n"', '"²"', '""', '"paid"']
-    zeros += ["\"u'free'\"", '{"x": 1}', "[1]", "1e999", None]
+    zeros = ["false", "null", *map(json.dumps, ["2.5", "-1", " yes", "yes\n", "2\n", "²", ""])]
+    zeros += ['"paid"', "\"u'free'\"", '{"x": 1}', "[1]", "1e999", None]
     cases = {**counted, **dict.fromkeys(zeros, 0)}
     check(spark, lambda text: attributes.encode_attribute(json_values.parse_json(text)), cases)
 

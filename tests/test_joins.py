@@ -61,7 +61,7 @@ def test_pinned_facts_are_spread_and_never_shuffled_again(spark, facts, table):
 @pytest.mark.usefixtures("either_scale")
 def test_a_tiled_join_gives_every_combination_once_and_spreads_them(spark):
     def side(name: str, lonely: str) -> DataFrame:
-        key = f"CASE WHEN id < 150 THEN 'hot' WHEN id < 200 THEN '{lonely}' ELSE string(id % 40) END"
+        key = f"if(id < 150, 'hot', if(id < 200, '{lonely}', string(id % 40)))"
         return spark.range(300).selectExpr(f"nullif({key}, '7') AS key", f"id AS {name}")
 
     left, right = side("a", "only left"), side("b", "only right")
@@ -74,16 +74,16 @@ def test_a_tiled_join_gives_every_combination_once_and_spreads_them(spark):
 def test_common_members_are_the_intersection_of_the_two_lists(spark):
     generator = random.Random(1)
     sizes = [60, 0, 1, 5, 5, 20]
-    left, right = ({n: generator.sample(range(60), size) for n, size in enumerate(sizes)} for _ in "ab")
+    left = {owner: generator.sample(range(60), size) for owner, size in enumerate(sizes)}
+    right = {owner: generator.sample(range(60), size) for owner, size in enumerate(sizes)}
     pairs = [(a, b) for a in range(7) for b in range(7)]
 
     def listed(lists: dict, key: str) -> DataFrame:
         rows = [(owner, member, -owner) for owner in lists for member in lists[owner]]
         return frame(spark, rows, f"{key} int, member int, of_{key} int")
 
-    found = common_members(
-        frame(spark, pairs, "a int, b int"), listed(left, "a"), listed(right, "b"), ("a", "b"), "member"
-    )
+    asked = frame(spark, pairs, "a int, b int")
+    found = common_members(asked, listed(left, "a"), listed(right, "b"), ("a", "b"), "member")
     assert_same_rows(
         found.select("a", "b", "member", "of_a", "of_b"),
         [(a, b, m, -a, -b) for a, b in pairs for m in {*left.get(a, ())} & {*right.get(b, ())}],

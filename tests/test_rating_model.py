@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from starcast.jobs import prediction, tables, tuning
+from starcast.jobs import deliveries, prediction, tables, tuning
 from starcast.models import blending, diagnostics
 from starcast.models.neural import NeuralModel
 from starcast.models.recommendations import recommend
@@ -20,7 +20,7 @@ from starcast.operators.features import FeatureSpace
 from starcast.operators.pairs import labelled_pairs, rated_pairs
 from starcast.plans.catalog import equivalent_sql
 from starcast.sources.inputs import InputFolder
-from starcast.sources.schemas import BUSINESSES, TEST_PAIRS, TRAIN_PAIRS
+from starcast.sources.schemas import BUSINESSES, JSON_LINES, TEST_PAIRS, TRAIN_PAIRS
 from starcast.sources.store import Store
 from starcast.streaming.runner import await_all, read_stream
 from starcast.streaming.scoring import score_arriving_pairs
@@ -105,7 +105,8 @@ def test_the_trees_beat_the_mean(model, asked, check_predictions):
 
 def test_the_stored_order_of_examples_does_not_change_the_model(model, training, asked):
     shuffled = materialize(training.examples.repartition(5, "user_id"))
-    assert_same_rows(scores(RatingModel.fit(shuffled, model.space, FEW_TREES), asked), scores(model, asked))
+    refitted = RatingModel.fit(shuffled, model.space, FEW_TREES)
+    assert_same_rows(scores(refitted, asked), scores(model, asked))
 
 
 def test_training_needs_examples(training):
@@ -156,8 +157,23 @@ def test_streamed_scores_equal_batch_scores(spark, model, model_path, training,
         score_arriving_pairs(stream, model_path, features, path)
 
 
+def test_rescoring_after_two_deliveries_equals_scoring_everything(spark, inputs, model, tmp_path):
+    tables.build_feature_store(inputs, inputs.read(TEST_PAIRS), tmp_path, model.space)
+    first = prediction.rescore(model, spark, tmp_path).read("predictions")
+    for file_name in ("user.json", "business.json"):
+        lines = inputs.read(JSON_LINES).where(F.col("file_name") == file_name)
+        deliveries.apply_delivery(lines, tmp_path)
+    store = prediction.rescore(model, spark, tmp_path)
+    updated = store.read("predictions")
+    everything = scores(model, store.read("scoring_examples"))
+    assert_same_rows(updated.select("line_no", "prediction"), everything)
+    assert 0 < updated.exceptAll(first).count() < len(everything)
+    assert prediction.rescore(model, spark, tmp_path) == store
+
+
 def test_the_error_curve_equals_adding_up_single_trees(model, training, rated):
-    curve = sorted(diagnostics.error_curve(model.trees, training.examples, rated, every=2).collect())
+    result = diagnostics.error_curve(model.trees, training.examples, rated, every=2)
+    curve = sorted(result.collect())
     for part, examples in (("train", training.examples), ("test", rated)):
         for number, tree in enumerate(model.trees.trees):
             examples = tree.transform(examples, {tree.predictionCol: f"tree_{number}"})
@@ -257,7 +273,8 @@ def test_the_network_beats_the_mean(training, asked, check_predictions):
 
 @pytest.mark.parametrize(("label", "weight"), [(3.5, 0.25), (2.0, 0.0), (9.0, 1.0)])
 def test_the_best_weight_has_the_least_error_within_bounds(spark, label, weight):
-    held_back = frame(spark, [(label, 3.0, 5.0)], "label double, tree_prediction double, other double")
+    schema = "label double, tree_prediction double, other double"
+    held_back = frame(spark, [(label, 3.0, 5.0)], schema)
     assert held_back.select(blending.best_weight(held_back, [F.lit(1.0)])).first()[0] == weight
 
 
@@ -272,7 +289,8 @@ def test_the_ensemble_mixes_with_one_weight(model, training, asked, check_predic
 
 
 def test_the_hybrid_trusts_more_neighbours_more(training, asked, check_predictions, database):
-    rows = blending.blend_with_neighbours(training.examples, asked.drop("label"), FEW_TREES).collect()
+    unlabelled = asked.drop("label")
+    rows = blending.blend_with_neighbours(training.examples, unlabelled, FEW_TREES).collect()
     check_predictions(rows)
     by_neighbours = database.execute(equivalent_sql("neighbour_predictions")).fetchall()
     assert_same_rows([row[:5] for row in rows], by_neighbours)
@@ -302,7 +320,8 @@ def test_the_grid_stores_its_best_setting(spark, training, tmp_path):
 
 def test_a_resumed_search_equals_an_unbroken_one(training, tmp_path):
     def search(name: str, trials: int) -> Store:
-        return tuning.search_settings(training.examples, tmp_path / name, search_space(2), trials, 2)
+        path, space = tmp_path / name, search_space(2)
+        return tuning.search_settings(training.examples, path, space, trials, at_once=2)
 
     first_wave = search("resumed", 2).tables["trials"]["folders"]
     resumed = search("resumed", 4)
@@ -314,7 +333,8 @@ def test_proposals_move_towards_good_trials():
     space = search_space(100)
 
     def distance_from_best(settings: TreeSettings) -> float:
-        return sum((span.position_of(getattr(settings, name)) - 0.8) ** 2 for name, span in space.items())
+        point = [span.position_of(getattr(settings, name)) for name, span in space.items()]
+        return sum((position - 0.8) ** 2 for position in point)
 
     blind = [propose_settings(trial_no, [], space) for trial_no in range(40)]
     finished = [(settings, distance_from_best(settings)) for settings in blind[:4]]

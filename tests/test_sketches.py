@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from starcast.jobs.prediction import TrainingData
 from starcast.operators import sketches
 from starcast.plans.catalog import equivalent_sql, named_queries
 from starcast.sources.schemas import TIPS
@@ -54,14 +55,15 @@ def test_an_id_right_at_the_share_survives_a_long_tail_in_many_partitions(spark)
     assert_same_rows(sketches.hot_ids(pairs), [("user", "borderline", 200, 200_000)])
 
 
-def test_quantile_cuts_are_real_values_near_their_rank(spark, data_dir, database):
-    values = database.execute(equivalent_sql("feature_values")).df().query("pair_table == 'train_pairs'")
-    columns = {key: np.sort(group.value) for key, group in values.groupby(["idx", "feature"])}
+def test_quantile_cuts_are_real_values_near_their_rank(spark, data_dir, inputs):
+    training = TrainingData.build(inputs)
+    values = np.sort([row.features.toArray() for row in training.examples.collect()], axis=0)
+    columns = dict(zip(enumerate(training.tables.space.names()), values.T))
     cuts = sorted(QUERIES["approx_feature_quantiles"](spark, data_dir).collect())
     assert [cut[:2] for cut in cuts] == [(i, n) for i in range(len(columns)) for n in range(1, 32)]
     for idx, cut_no, feature, cut_value in cuts:
         column = columns[idx, feature]
-        below, at_or_below = (np.searchsorted(column, cut_value, side) for side in ("left", "right"))
+        below, at_or_below = (column < cut_value).sum(), (column <= cut_value).sum()
         assert below < at_or_below
         assert below <= (cut_no / 32 + 0.005) * len(column) + 1
         assert at_or_below >= (cut_no / 32 - 0.005) * len(column) - 1

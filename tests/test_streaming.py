@@ -27,7 +27,7 @@ def database(awkward_dir):
 
 @pytest.fixture
 def run_with_stops(spark, awkward_dir, tmp_path) -> Callable:
-    """Feed three pieces. One run dies before it publishes, one right after, and the last finishes."""
+    """Feed three pieces. One run dies before it publishes, one right after, and one finishes."""
     publish = Store.publish
 
     def die_before(_store):
@@ -67,14 +67,16 @@ def test_tip_statistics(spark, run_with_stops, database):
     store = run_with_stops(TIPS, records.maintain_tip_statistics)
     assert_matches_sql(store.read("tip_statistics"), database, equivalent_sql("tip_statistics"))
     rejected = spark.read.parquet(store.path_of(records.REJECTED_TIPS_FOLDER)).count()
-    assert rejected + count(database, equivalent_sql("complete_tips")) == count(database, "FROM tips")
+    complete = count(database, equivalent_sql("complete_tips"))
+    assert rejected + complete == count(database, "FROM tips")
 
 
 def test_user_profiles(run_with_stops, database):
     store = run_with_stops(USERS, records.maintain_user_profiles)
     assert_matches_sql(store.read("user_profiles"), database, equivalent_sql("user_profiles"))
     complete = count(database, equivalent_sql("complete_users"))
-    assert store.read("rejected_site_users").count() + complete == count(database, "FROM site_users")
+    rejected = store.read("rejected_site_users").count()
+    assert rejected + complete == count(database, "FROM site_users")
 
 
 def test_attribute_vocabulary(run_with_stops, database):
@@ -90,9 +92,10 @@ def test_json_lines(run_with_stops, database):
 def test_monthly_error(spark, awkward_dir, run_with_stops, database):
     users, businesses = map(InputFolder(spark, awkward_dir).read, (USERS, BUSINESSES))
     store = run_with_stops(
-        REVIEWS, lambda reviews, path: scoring.monitor_monthly_error(reviews, users, businesses, path)
+        REVIEWS,
+        lambda reviews, path: scoring.monitor_monthly_error(reviews, users, businesses, path),
     )
-    months = store.read("monthly_error").select("month_start", "review_count", "rmse", "large_errors")
+    months = store.read("monthly_error").select(*scoring.MONTHLY_ERROR_COLUMNS)
     assert_matches_sql(months, database, equivalent_sql("stream_monthly_error"))
 
 

@@ -18,8 +18,8 @@ def review(number: int, business_id: str, text: str | None, stars: float = 3.0)
 
 def test_tip_sentiment_follows_review_stars(spark, data_dir, database):
     rows = queries.tip_sentiment_features(spark, data_dir).collect()
-    exact_counts = [row[:2] for row in database.execute(equivalent_sql("tip_statistics")).fetchall()]
-    assert_same_rows([row[:2] for row in rows], exact_counts)
+    exact = database.execute(equivalent_sql("tip_statistics")).fetchall()
+    assert_same_rows([row[:2] for row in rows], [row[:2] for row in exact])
     assert all(1 <= row.tip_sentiment <= 5 for row in rows)
     busy = [row[2:] for row in rows if row.tip_count >= 10 and row.review_stars is not None]
     assert np.corrcoef(np.array(busy).T)[0, 1] > 0.5
@@ -53,8 +53,8 @@ def test_planted_themes_are_recovered(spark):
     ]
     tips = [tip("mute", None, text="unheard")]
     settings = TopicSettings(topics=2, max_text_share=0.9, batch_share=0.5, listed_words=5)
-    rows = topic_mixtures(frame(spark, reviews, REVIEWS), frame(spark, tips, TIPS), settings).collect()
-    found = {row.entity_id: row for row in rows if row.kind == "business"}
+    result = topic_mixtures(frame(spark, reviews, REVIEWS), frame(spark, tips, TIPS), settings)
+    found = {row.entity_id: row for row in result.collect() if row.kind == "business"}
     for name, words in themes.items():
         assert set(found[name].main_topic_words) == set(words.split())
         assert max(found[name].topic_mixture) > 0.9
