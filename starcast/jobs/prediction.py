@@ -111,9 +111,10 @@ def score_pair_files(
         lambda: RatingModel.load(spark, model_path),
         lambda: load_pair_files(open_lines(spark, pair_files), _beside(inputs, output).root),
     )
-    bad_files = loaded.read("quarantined_files").where("is_header").count()
-    if bad_files:
-        log.warning("%d pair file(s) have a bad header; see %s.", bad_files, loaded.root)
+    bad_headers = loaded.read("quarantined_files").where("is_header")
+    count, example = bad_headers.agg(F.count("*"), F.min("file_name")).first()
+    if count:
+        log.warning("Bad header in %d file(s), such as %s; see %s.", count, example, loaded.root)
     examples = FeatureTables.build(inputs.site(), model.space).examples(loaded.read("pairs"))
     scored = model.score(examples).select("line_no", "file_name", *PAIR, "raw_score", "prediction")
     scored = materialize(scored)

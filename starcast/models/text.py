@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starcast.functions.arithmetic import is_finite
 from starcast.functions.ratings import FALLBACK_MEAN_RATING, clip_rating
 from starcast.operators.activity import distinct_reviews
-from starcast.operators.joins import shuffle_partitions
+from starcast.operators.joins import partitions_for
 from starcast.operators.records import complete_rows, stack
 from starcast.sources.schemas import TIPS
 from starcast.workspace import materialize
@@ -98,8 +98,18 @@ def topic_mixtures(
         complete_rows(tips, TIPS).select(*columns),
     )
     # A fixed layout makes the fit's mini-batches, and with them the themes, repeatable.
-    ordered = texts.repartition(shuffle_partitions(texts), *columns).sortWithinPartitions(*columns)
+    ordered = texts.repartition(partitions_for(texts), *columns).sortWithinPartitions(*columns)
     documents = materialize(ordered.select("user_id", "business_id", _words().alias("words")))
+    weighted, theme_words = _fit_themes(documents, settings)
+    owners = "explode(map('user', user_id, 'business', business_id)) AS (kind, entity_id)"
+    owned = weighted.selectExpr(owners, "weights").where(F.isnotnull("entity_id"))
+    words = F.lit(theme_words).cast("array<array<string>>")
+    mixtures = _mean_mixtures(owned, settings.topics)
+    return mixtures.withColumn("main_topic_words", F.get(words, "main_topic"))
+
+
+def _fit_themes(documents: DataFrame, settings: TopicSettings) -> tuple[DataFrame, list[list[str]]]:
+    """The documents with their ``weights`` of the themes, and each theme's leading words."""
     counter = CountVectorizer(
         inputCol="words",
         outputCol="counts",
@@ -109,8 +119,8 @@ def topic_mixtures(
     ).fit(documents)
     vocabulary = counter.vocabulary
     if not vocabulary:
-        raise ValueError("The texts share too few words to learn themes from.")
-    counted = counter.transform(documents).drop("words")
+        return documents.withColumn("weights", F.lit([0.0] * settings.topics)), []
+    counted = counter.transform(documents)
     themes = LDA(
         featuresCol="counts",
         k=settings.topics,
@@ -123,29 +133,24 @@ def topic_mixtures(
         [vocabulary[term] for term in theme.termIndices]
         for theme in sorted(themes.describeTopics(settings.listed_words).collect())
     ]
-    weights = themes.transform(counted).select(
-        F.expr("explode(map('user', user_id, 'business', business_id)) AS (kind, entity_id)"),
-        vector_to_array("topicDistribution").alias("weights"),
-    )
-    return _mean_mixtures(weights.where(F.isnotnull("entity_id")), theme_words)
+    weighted = themes.transform(counted).withColumn("weights", vector_to_array("topicDistribution"))
+    return weighted, theme_words
 
 
-def _mean_mixtures(weights: DataFrame, theme_words: list[list[str]]) -> DataFrame:
-    sums = [f"sum(weights[{topic}])" for topic in range(len(theme_words))]
-    totals = weights.groupBy("kind", "entity_id").agg(
+def _mean_mixtures(owned: DataFrame, topics: int) -> DataFrame:
+    sums = [f"sum(weights[{topic}])" for topic in range(topics)]
+    totals = owned.groupBy("kind", "entity_id").agg(
         F.count("*").alias("text_count"),
         F.expr(f"array({', '.join(sums)}) AS sums"),
         F.expr(f"{' + '.join(sums)} AS total"),
     )
-    mixture = "transform(sums, weight -> coalesce(try_divide(weight, total), 1 / size(sums)))"
-    main_topic = "if(total > 0, int(array_position(sums, array_max(sums))) - 1, NULL)"
     return totals.selectExpr(
         "kind",
         "entity_id",
         "text_count",
-        f"{mixture} AS topic_mixture",
-        f"{main_topic} AS main_topic",
-    ).withColumn("main_topic_words", F.get(F.lit(theme_words), "main_topic"))
+        f"transform(sums, sum -> coalesce(try_divide(sum, total), 1 / {topics})) AS topic_mixture",
+        "if(total > 0, int(array_position(sums, array_max(sums))) - 1, NULL) AS main_topic",
+    )
 
 
 def _words() -> Column:

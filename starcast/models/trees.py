@@ -57,19 +57,20 @@ PRODUCTION_TREES = TreeSettings()
 SHORT_TREES = TreeSettings(tree_count=20)
 
 
-def training_layout(examples: DataFrame, *kept: str) -> DataFrame:
+def training_layout(examples: DataFrame, *kept: str, concurrent_fits: int = 1) -> DataFrame:
     """``label``, ``features`` and ``kept`` in even, ordered partitions, ready for repeated fits.
 
     The layout follows ``line_no``, so row samples don't depend on how the input happens to be
     stored and are drawn alike when a lost partition is rebuilt. The checkpoint also keeps the
-    feature plan out of the thousands of tasks that a fit sends.
+    feature plan out of the thousands of tasks that a fit sends. Fits that run side by side share
+    the cores, and get fewer partitions each.
     """
     rows = examples.select("line_no", "label", "features", *kept)
     row_count = rows.count()
     if row_count == 0:
         raise ValueError("There are no rated examples to learn from.")
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, row_count // MIN_ROWS_PER_TASK)
+    worthwhile = min(cores // concurrent_fits, row_count // MIN_ROWS_PER_TASK)
     partitions = max(2, worthwhile, math.ceil(row_count / MAX_ROWS_PER_TASK))
     return checkpoint(rows.repartition(partitions, "line_no").sortWithinPartitions("line_no"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.arithmetic import finite_or_null, floored_ratio
-from starcast.operators.records import complete_rows, current_rows, side_by_side, stack
+from starcast.operators.records import complete_rows, current_rows, side_by_side, stack, with_stored
 from starcast.sources.schemas import CHECKINS, PHOTOS, TIPS
 
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
@@ -141,11 +141,11 @@ def business_activity(checkins: DataFrame, photos: DataFrame, tippers: DataFrame
 
 def flag_new_tippers(tippers: DataFrame, known: DataFrame) -> DataFrame:
     """Add ``is_new`` to ``tipper_totals``: whether ``known`` lacks that business and user."""
-    seen = known.selectExpr("business_id AS seen_business", "user_id AS seen_user")
-    same_tipper = F.expr("business_id = seen_business AND user_id <=> seen_user")
-    return tippers.join(seen, same_tipper, "left").select(
-        *tippers.columns, F.isnull("seen_business").alias("is_new")
-    )
+    # Inside a struct, the null user equals itself.
+    tipper = "struct(business_id, user_id) AS tipper"
+    seen = known.selectExpr(tipper, "true AS seen")
+    compared = with_stored(tippers.selectExpr("*", tipper), seen, "tipper")
+    return compared.select(*tippers.columns, F.isnull("seen").alias("is_new"))
 
 
 def merge_activity(

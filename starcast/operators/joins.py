@@ -37,9 +37,12 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return int(str(size)) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def shuffle_partitions(frame: DataFrame) -> int:
-    """The number of partitions that a shuffle starts with in ``frame``'s session."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def partitions_for(frame: DataFrame) -> int:
+    """The tasks to give ``frame``: the session's shuffle partitions, or fewer if it is small."""
+    spark = frame.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return cores if cores < configured and fits_broadcast(frame) else configured
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,7 @@ class Salting:
     @classmethod
     def detect(cls, facts: DataFrame, keys: Sequence[Key]) -> list["Salting"]:
         """Find the hot values of several keys in one pass over ``facts``, with bounded sketches."""
-        partitions = shuffle_partitions(facts)
+        partitions = partitions_for(facts)
         sketches = [
             F.expr(f"approx_top_k({_hash(_columns(key))}, {MAX_HOT_KEYS}, {_TRACKED_KEYS})")
             for key in keys
@@ -145,7 +148,7 @@ def pinned(facts: DataFrame, key: str, spread_by: Sequence[str]) -> Iterator[Pin
     salting = Salting((key,)) if fits_broadcast(facts) else Salting.detect(facts, [key])[0]
     laid_out = (
         salting.spread(facts, spread_by)
-        .repartition(shuffle_partitions(facts), *salting.join_columns)
+        .repartition(partitions_for(facts), *salting.join_columns)
         .sortWithinPartitions(*salting.join_columns)
         .persist()
     )
@@ -172,7 +175,7 @@ def tiled_join(
     partition count is fixed, since a small input says little about the size of the output.
     """
     columns = list(_columns(key))
-    partitions = shuffle_partitions(left)
+    partitions = partitions_for(left)
     if fits_broadcast(right):
         return left.repartition(partitions, *columns, left_id).join(F.broadcast(right), columns)
 

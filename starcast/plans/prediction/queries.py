@@ -27,14 +27,15 @@ from starcast.workspace import concurrently, materialize, scratch_path
 def predict_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job, from the inputs to the prediction CSV; returns what it wrote, by line."""
     inputs = InputFolder(spark, data_dir)
-    output = scratch_path(spark, "predictions")
-    scored = prediction.predict_ratings(inputs, inputs.parquet_path(TEST_PAIRS), output)
+    test_file, output = inputs.parquet_path(TEST_PAIRS), scratch_path(spark, "predictions")
+    scored = prediction.predict_ratings(inputs, test_file, output, PRODUCTION_TREES)
     return with_written_prediction(scored)
 
 
 def train_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the production model, and describe it as loaded back."""
-    return prediction.train_model(InputFolder(spark, data_dir), scratch_path(spark, "model"))
+    model_path = scratch_path(spark, "model")
+    return prediction.train_model(InputFolder(spark, data_dir), model_path, PRODUCTION_TREES)
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +118,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_source_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error after retraining without the features of each input file."""
     inputs, training = _prepare(spark, data_dir)
-    laid_out, test = training_layout(training.examples), _test_examples(inputs, training)
-    return diagnostics.source_ablation(laid_out, test, training.tables.space, SHORT_TREES)
+    test = _test_examples(inputs, training)
+    return diagnostics.source_ablation(training.examples, test, training.tables.space, SHORT_TREES)
 
 
 def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starcast.jobs.deliveries import stage_routed_lines
 from starcast.operators import activity, attributes, profiles
-from starcast.operators.records import complete_rows, rejected_rows, stack
+from starcast.operators.records import complete_rows, rejected_rows, stack, with_stored
 from starcast.sources.json_records import classify_lines
 from starcast.sources.schemas import BUSINESSES, TIPS, USERS, Table
 from starcast.sources.store import Append, Replace, Store, Upsert
@@ -131,7 +131,7 @@ def _newer_than_stored(store: Store, name: str, arrived: DataFrame, table: Table
     if name not in store.tables:
         return arrived
     stored = store.read(name).selectExpr(table.key, "line_no AS stored_line_no")
-    compared = arrived.join(stored, table.key, "left")
+    compared = with_stored(materialize(arrived), stored, table.key)
     newer = compared.where("stored_line_no IS NULL OR line_no > stored_line_no")
     return newer.drop("stored_line_no")
 
@@ -151,9 +151,8 @@ def _changed_counts(before: Store, newer: DataFrame) -> DataFrame:
     changes = stack(*terms).groupBy("attribute").agg(F.sum("change").alias("change"))
     if "attribute_counts" not in before.tables:
         return changes.withColumnRenamed("change", "business_count")
-    return changes.join(before.read("attribute_counts"), "attribute", "left").selectExpr(
-        "attribute", "coalesce(business_count, 0) + change AS business_count"
-    )
+    counts = with_stored(materialize(changes), before.read("attribute_counts"), "attribute")
+    return counts.selectExpr("attribute", "coalesce(business_count, 0) + change AS business_count")
 
 
 def _set_aside(batch: DataFrame, table: Table) -> Append:

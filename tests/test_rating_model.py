@@ -209,7 +209,7 @@ def test_importance_equals_masking_by_hand(spark, training, rated):
 
 def test_ablation_drops_each_group_in_turn(training, rated):
     space, settings = training.tables.space, TreeSettings(tree_count=2, max_depth=5)
-    result = diagnostics.source_ablation(training_layout(training.examples), rated, space, settings)
+    result = diagnostics.source_ablation(training.examples, rated, space, settings)
     rows = {row.variant: row for row in result.collect()}
     assert {name: len(space.names()) - row.feature_count for name, row in rows.items()} == {
         "all": 0,

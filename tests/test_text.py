@@ -61,6 +61,12 @@ def test_planted_themes_are_recovered(spark):
     assert found["mute"][2:] == (1, [0.5, 0.5], None, None)
 
 
+def test_texts_without_a_common_word_give_even_mixtures(spark):
+    reviews, tips = frame(spark, [], REVIEWS), frame(spark, [tip("b", text="alone")], TIPS)
+    result = topic_mixtures(reviews, tips, TopicSettings(topics=2))
+    assert_same_rows(result, [("business", "b", 1, [0.5, 0.5], None, None)])
+
+
 def test_every_author_and_business_of_the_shared_tables_gets_a_mixture(spark, data_dir, database):
     rows = queries.review_topic_features(spark, data_dir).collect()
     expected = database.execute(
