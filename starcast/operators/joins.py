@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.records import stack
+from starcast.operators.records import Key, key_columns, stack
 from starcast.workspace import materialize
 
 # A key is hot if it alone would fill more than this part of an average partition.
@@ -23,8 +23,6 @@ MAX_HOT_KEYS = 1000
 # The rows that each side contributes to one tile of a many-to-many join.
 TILE_ROWS = 1000
 
-Key = str | tuple[str, ...]
-
 _SALT = "_salt"
 _TRACKED_KEYS = 10 * MAX_HOT_KEYS
 # Pieces fall into partitions by hash, and only small ones even out.
@@ -60,7 +58,7 @@ class Salting:
         """Find the hot values of several keys in one pass over ``facts``, with bounded sketches."""
         partitions = partitions_for(facts)
         sketches = [
-            F.expr(f"approx_top_k({_hash(_columns(key))}, {MAX_HOT_KEYS}, {_TRACKED_KEYS})")
+            F.expr(f"approx_top_k({_hash(key_columns(key))}, {MAX_HOT_KEYS}, {_TRACKED_KEYS})")
             for key in keys
         ]
         row_count, *frequent = facts.coalesce(partitions).agg(F.count("*"), *sketches).first()
@@ -74,7 +72,7 @@ class Salting:
                 if load > HOT_LOAD
             }
 
-        return [cls(_columns(key), salts(counts)) for key, counts in zip(keys, frequent)]
+        return [cls(key_columns(key), salts(counts)) for key, counts in zip(keys, frequent)]
 
     @property
     def join_columns(self) -> list[str]:
@@ -117,7 +115,7 @@ def lookup(
     saltings = dict(zip(at_risk, Salting.detect(facts, at_risk))) if at_risk else {}
     joined = facts
     for key, table in tables.items():
-        salting = saltings.get(key, Salting(_columns(key)))
+        salting = saltings.get(key, Salting(key_columns(key)))
         joined = salting.spread(joined, spread_by).join(
             salting.replicated(table), salting.join_columns, how
         )
@@ -174,7 +172,7 @@ def tiled_join(
     ``left_id`` and ``right_id``, and every pairing of two blocks is a join key of its own. The
     partition count is fixed, since a small input says little about the size of the output.
     """
-    columns = list(_columns(key))
+    columns = list(key_columns(key))
     partitions = partitions_for(left)
     if fits_broadcast(right):
         return left.repartition(partitions, *columns, left_id).join(F.broadcast(right), columns)
@@ -235,9 +233,5 @@ def common_members(
     )
 
 
-def _columns(key: Key) -> tuple[str, ...]:
-    return (key,) if isinstance(key, str) else tuple(key)
-
-
 def _hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(columns)})"

@@ -9,7 +9,7 @@ from starcast.functions.dates import parse_day
 from starcast.functions.json_values import accept_repeated_keys, array_length
 from starcast.functions.ratings import MAX_RATING, MIN_RATING, parse_rating
 from starcast.operators.joins import lookup
-from starcast.operators.pairs import PAIR, with_both_ids
+from starcast.operators.pairs import PAIR, labelled_pairs, with_both_ids
 from starcast.operators.records import complete_rows, is_complete, stack
 from starcast.sources.inputs import SiteRecords
 from starcast.sources.schemas import (
@@ -25,6 +25,7 @@ from starcast.sources.schemas import (
     Field,
     Table,
 )
+from starcast.workspace import materialize
 
 CHECKED_TABLES = (TRAIN_PAIRS, TEST_PAIRS, USERS, BUSINESSES, CHECKINS, TIPS)
 VERSIONED_TABLES = (USERS, BUSINESSES, CHECKINS)
@@ -131,6 +132,53 @@ def unknown_ids(site: SiteRecords, train_pairs: DataFrame, test_pairs: DataFrame
     ).select("kind", "entity_id", *named_in, (F.col("records") > 0).alias("was_rejected"))
 
 
+def near_miss_ids(pairs: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Unknown ids in pairs that differ from a profile's id only in outer spaces or letter case.
+
+    Such pairs are scored as cold starts, though they probably mean that profile. ``suggested_id``
+    is null if several profiles fit.
+    """
+    profiles = stack(_usable_ids(users, USERS), _usable_ids(businesses, BUSINESSES))
+    mentions = _count_mentions({"pair_rows": pairs, "profiles": profiles})
+    mentions = materialize(mentions.withColumn("loose_id", F.lower(F.trim("entity_id"))))
+    fitting = (
+        mentions.where(F.col("profiles") > 0)
+        .groupBy("kind", "loose_id")
+        .agg(F.count("*").alias("fitting_profiles"), F.min("entity_id").alias("first_id"))
+    )
+    unknown = mentions.where(F.col("profiles") == 0)
+    return lookup(unknown, {("kind", "loose_id"): fitting}, "inner", ["entity_id"]).selectExpr(
+        "kind",
+        "entity_id",
+        "pair_rows",
+        "fitting_profiles",
+        "if(fitting_profiles = 1, first_id, NULL) AS suggested_id",
+    )
+
+
+def repeated_pairs(train_pairs: DataFrame, test_pairs: DataFrame) -> DataFrame:
+    """The pairs that occur more than once, within or across the two tables, with their ratings.
+
+    A pair in both tables flatters the test error, and ratings that disagree show the noise that no
+    model can remove.
+    """
+    rows = stack(
+        labelled_pairs(train_pairs).withColumn("is_train", F.lit(True)),
+        labelled_pairs(test_pairs).withColumn("is_train", F.lit(False)),
+    )
+    return (
+        with_both_ids(rows)
+        .groupBy(*PAIR)
+        .agg(
+            F.count_if("is_train").alias("train_rows"),
+            F.count_if(~F.col("is_train")).alias("test_rows"),
+            F.min("label").alias("lowest_rating"),
+            F.max("label").alias("highest_rating"),
+        )
+        .where("train_rows + test_rows > 1")
+    )
+
+
 def lookup_coverage(site: SiteRecords, pair_tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each pair table and each of the five lookups, how often it falls back to defaults."""
     lookups = dict(zip(LOOKUP_NAMES, RECORD_TABLES, strict=True))

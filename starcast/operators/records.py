@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 
 from starcast.sources.schemas import COUNTS, NUMBER, Field, Table
 
+# One column name, or several.
+Key = str | tuple[str, ...]
+
+
+def key_columns(key: Key) -> tuple[str, ...]:
+    """The names that make up a key."""
+    return (key,) if isinstance(key, str) else key
+
 
 def is_complete(table: Table) -> Column:
     """Whether no required field is null, NaN, infinite or a map with a null count."""
@@ -65,11 +73,12 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def side_by_side(key: str, *tables: DataFrame) -> DataFrame:
+def side_by_side(key: Key, *tables: DataFrame) -> DataFrame:
     """The full outer join of tables that are unique in ``key``, with one shuffle for them all."""
     rows = stack(*tables)
-    values = [F.expr(f"any_value({name}, true) AS {name}") for name in rows.columns if name != key]
-    return rows.groupBy(key).agg(*values)
+    others = [name for name in rows.columns if name not in key_columns(key)]
+    values = [F.expr(f"any_value({name}, true) AS {name}") for name in others]
+    return rows.groupBy(*key_columns(key)).agg(*values)
 
 
 def _has_value(field: Field) -> Column:

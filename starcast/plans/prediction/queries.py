@@ -12,7 +12,7 @@ from starcast.jobs import prediction, tuning
 from starcast.jobs.deliveries import apply_delivery
 from starcast.jobs.prediction import TrainingData
 from starcast.jobs.tables import build_feature_store, scoring_examples
-from starcast.models import blending, diagnostics
+from starcast.models import blending, diagnostics, feature_trials
 from starcast.models.neural import NeuralModel
 from starcast.models.trees import PRODUCTION_TREES, SHORT_TREES, training_layout
 from starcast.models.tuning import search_space
@@ -118,8 +118,15 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_source_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error after retraining without the features of each input file."""
     inputs, training = _prepare(spark, data_dir)
-    test = _test_examples(inputs, training)
-    return diagnostics.source_ablation(training.examples, test, training.tables.space, SHORT_TREES)
+    test, space = _test_examples(inputs, training), training.tables.space
+    return feature_trials.source_ablation(training.examples, test, space, SHORT_TREES)
+
+
+def candidate_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test error after retraining with location, time, taste, tip or friend features added."""
+    inputs, training = _prepare(spark, data_dir)
+    test, space = _test_examples(inputs, training), training.tables.space
+    return feature_trials.candidate_gain(training.examples, test, inputs.site(), space, SHORT_TREES)
 
 
 def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from starcast.jobs import tables
 from starcast.operators import quality, sketches
 from starcast.operators.records import stack
 from starcast.sources.inputs import InputFolder
-from starcast.sources.schemas import TEST_PAIRS, TRAIN_PAIRS
+from starcast.sources.schemas import BUSINESSES, TEST_PAIRS, TRAIN_PAIRS, USERS
 from starcast.workspace import scratch_path
 
 
@@ -28,6 +28,19 @@ def unknown_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unknown_ids(inputs.site(), inputs.read(TRAIN_PAIRS), inputs.read(TEST_PAIRS))
 
 
+def near_miss_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown ids in the pairs that would find a profile but for spaces or letter case."""
+    inputs = InputFolder(spark, data_dir)
+    pairs = stack(inputs.read(TRAIN_PAIRS), inputs.read(TEST_PAIRS))
+    return quality.near_miss_ids(pairs, inputs.read(USERS), inputs.read(BUSINESSES))
+
+
+def repeated_pair_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs that occur more than once in training and test, and how far their ratings disagree."""
+    inputs = InputFolder(spark, data_dir)
+    return quality.repeated_pairs(inputs.read(TRAIN_PAIRS), inputs.read(TEST_PAIRS))
+
+
 def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each of the five lookups misses, for training and for test pairs."""
     inputs = InputFolder(spark, data_dir)

@@ -10,17 +10,17 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from starcast.jobs import deliveries, prediction, tables, tuning
-from starcast.models import blending, diagnostics
+from starcast.models import blending, diagnostics, feature_trials
 from starcast.models.neural import NeuralModel
 from starcast.models.recommendations import recommend
 from starcast.models.trees import PRODUCTION_TREES, RatingModel, TreeSettings, training_layout
 from starcast.models.tuning import Folds, propose_settings, search_space
 from starcast.operators import errors
-from starcast.operators.features import FeatureSpace
+from starcast.operators.features import FeatureSpace, FeatureTables
 from starcast.operators.pairs import labelled_pairs, rated_pairs
 from starcast.plans.catalog import equivalent_sql
-from starcast.sources.inputs import InputFolder
-from starcast.sources.schemas import BUSINESSES, JSON_LINES, TEST_PAIRS, TRAIN_PAIRS
+from starcast.sources.inputs import InputFolder, SiteRecords
+from starcast.sources.schemas import BUSINESSES, JSON_LINES, RECORD_TABLES, TEST_PAIRS, TRAIN_PAIRS
 from starcast.sources.store import Store
 from starcast.streaming.runner import await_all, read_stream
 from starcast.streaming.scoring import score_arriving_pairs
@@ -209,7 +209,7 @@ def test_importance_equals_masking_by_hand(spark, training, rated):
 
 def test_ablation_drops_each_group_in_turn(training, rated):
     space, settings = training.tables.space, TreeSettings(tree_count=2, max_depth=5)
-    result = diagnostics.source_ablation(training.examples, rated, space, settings)
+    result = feature_trials.source_ablation(training.examples, rated, space, settings)
     rows = {row.variant: row for row in result.collect()}
     assert {name: len(space.names()) - row.feature_count for name, row in rows.items()} == {
         "all": 0,
@@ -223,6 +223,22 @@ def test_ablation_drops_each_group_in_turn(training, rated):
     assert rows["all"].test_rmse < rows["no_user"].test_rmse
 
 
+def test_a_candidate_that_explains_the_ratings_shows_its_gain(spark):
+    """No user has a profile, so only their other ratings reveal that each always gives the same."""
+    given = [pair(f"u{u}", f"b{b}", 1 + u % 5) for u in range(30) for b in range(6)]
+    site = SiteRecords(*[frame(spark, [], table) for table in RECORD_TABLES])
+    features = FeatureTables.build(site)
+    examples = materialize(features.examples(rated_pairs(frame(spark, given, TRAIN_PAIRS))))
+    train, test = examples.where("business_id != 'b0'"), examples.where("business_id = 'b0'")
+    settings = TreeSettings(tree_count=1, max_depth=3, feature_share=1.0)
+    result = feature_trials.candidate_gain(train, test, site, features.space, settings)
+    rows = {row.variant: row for row in result.collect()}
+    helpful = {name for name, row in rows.items() if row.test_rmse < 1}
+    assert helpful == {"with_own_ratings", "with_all"}
+    assert rows["current"][1:4] == (34, 150, 30)
+    assert (rows["with_own_ratings"].feature_count, rows["with_all"].feature_count) == (38, 50)
+
+
 def test_segments_add_up_to_the_overall_errors(model, rated, database):
     scored = model.score(rated)
     segments = errors.error_by_segment(scored, model.space.mu).toPandas()
