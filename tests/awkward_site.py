@@ -1,6 +1,7 @@
 """A small made-up site in which one user, one business and one file each hold a third of the rows.
 
-Its records are deliberately dirty: null, repeated, mistyped and cut off.
+Its records are deliberately dirty: null, repeated, mistyped and cut off. Most ratings follow the
+user's and the business's usual stars, so there is something to learn.
 """
 
 import json
@@ -15,7 +16,7 @@ USER_IDS = [f"u{number}" for number in range(40)]
 BUSINESS_IDS = [f"b{number}" for number in range(30)] + ["B0", "é", "😀"]
 
 ATTRIBUTE_VALUES = [True, False, None, 2, -1.5, "YES", " yes", "02", "2.5", "", "{'a': 1}", [1], {}]
-STARS = ["1.0", "2", "3.0", " 4.0 ", "5.0", "4.5"] * 4 + ["0", "6.0", "four", "NaN", "4,0", None]
+ODD_STARS = ["2", " 4.0 ", "4.5", "0", "6.0", "four", "NaN", "4,0", None]
 TEXTS = ["", "fine", "Not good.\nAt all", "é😀!", "é", 'a "quote", too', None]
 
 
@@ -44,6 +45,10 @@ def _stored_form(record: dict) -> dict:
     return {**record, **{name: json.dumps(record[name]) for name in as_text}}
 
 
+def _usual_stars(entity_id: str | None) -> float:
+    return random.Random(entity_id or "").choice([1.5, 2.675, 3.125, 4.5])
+
+
 class _Site:
     def __init__(self, generator: random.Random):
         self.random = generator
@@ -63,9 +68,10 @@ class _Site:
 
     def user(self) -> dict:
         friends = ["u0", *self.random.choices([*USER_IDS, "stranger", None, 7], k=4)]
+        user_id = self.user_id()
         return user(
-            self.user_id(),
-            average_stars=self.mostly(self.pick([1.0, 2.675, 3.125, 4.9]), None, float("nan")),
+            user_id,
+            average_stars=self.mostly(_usual_stars(user_id), None, float("nan")),
             review_count=self.pick([0, 3, 9, 10, 100]),
             fans=self.mostly(self.random.randrange(5), None),
             useful=self.random.randrange(9),
@@ -79,10 +85,11 @@ class _Site:
         bag = {name: self.pick(ATTRIBUTE_VALUES) for name in [*names, self.pick(USER_IDS)]}
         longitude = self.pick([179.999, -179.999, 179.99, 179.995])
         few_categories = ",".join(self.random.choices("AB Cd", k=3))
+        business_id = self.business_id()
         return business(
-            self.business_id(),
+            business_id,
             review_count=self.mostly(self.pick([0, 5, 40]), None),
-            stars=self.mostly(self.pick([0.5, 3.0, 4.5]), None, float("inf")),
+            stars=self.mostly(round(2 * _usual_stars(business_id)) / 2, 0.5, None, float("inf")),
             is_open=self.pick([0, 1, 1]),
             attributes=self.mostly(self.pick([bag, repr(bag)]), None, "None", "{'a': 1 + 1}", [1]),
             city=self.mostly(self.pick(["Oldtown", " oldtown ", "Newtown"]), None, ""),
@@ -112,11 +119,10 @@ class _Site:
         )
 
     def pair(self) -> dict:
-        return pair(
-            self.mostly(self.user_id(), None, " u1", "U1", "stranger"),
-            self.mostly(self.business_id(), None, "only-visited", "only-tipped", "nowhere"),
-            self.pick(STARS),
-        )
+        user_id = self.mostly(self.user_id(), None, " u1", "U1", "stranger")
+        business_id = self.mostly(self.business_id(), None, "only-visited", "only-tipped", " b0")
+        rating = min(max(round(_usual_stars(user_id) + _usual_stars(business_id) - 3), 1), 5)
+        return pair(user_id, business_id, self.mostly(float(rating), *ODD_STARS))
 
     def reviews(self, count: int) -> list[dict]:
         written = [
