@@ -19,7 +19,7 @@ from starcast.sources.inputs import InputFolder, open_lines, open_pairs
 from starcast.sources.store import Store
 from starcast.streaming import records, scoring
 from starcast.streaming.runner import await_all, read_stream
-from starcast.workspace import discard_scratch
+from starcast.workspace import scratch_scope
 
 TABLE_JOBS = {
     "user-profiles": tables.build_user_profiles,
@@ -224,11 +224,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in a session of its own."""
     args = parse_arguments(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    with build_session(settings=dict(setting.split("=", 1) for setting in args.conf)) as spark:
-        try:
-            args.command(spark, args)
-        finally:
-            discard_scratch(spark)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    with build_session(settings=settings) as spark, scratch_scope(spark):
+        args.command(spark, args)
 
 
 def _trees(spark: SparkSession, args: Namespace) -> TreeSettings:

@@ -47,19 +47,20 @@ def partitions_for(frame: DataFrame) -> int:
 class Salting:
     """How to join on ``columns`` so that hot keys land in many tasks.
 
-    ``salts`` maps the hash of each hot key to the number of pieces that it is cut into.
+    ``salts`` maps the ``key_hash`` of each hot key to the number of pieces that it is cut into.
     """
 
     columns: tuple[str, ...]
+    key_hash: str = ""
     salts: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def detect(cls, facts: DataFrame, keys: Sequence[Key]) -> list["Salting"]:
         """Find the hot values of several keys in one pass over ``facts``, with bounded sketches."""
         partitions = partitions_for(facts)
+        hashes = [_hash_sql(facts, key) for key in keys]
         sketches = [
-            F.expr(f"approx_top_k({_hash(key_columns(key))}, {MAX_HOT_KEYS}, {_TRACKED_KEYS})")
-            for key in keys
+            F.expr(f"approx_top_k({sql}, {MAX_HOT_KEYS}, {_TRACKED_KEYS})") for sql in hashes
         ]
         row_count, *frequent = facts.coalesce(partitions).agg(F.count("*"), *sketches).first()
         even_share = row_count / partitions
@@ -72,7 +73,7 @@ class Salting:
                 if load > HOT_LOAD
             }
 
-        return [cls(key_columns(key), salts(counts)) for key, counts in zip(keys, frequent)]
+        return list(map(cls, map(key_columns, keys), hashes, map(salts, frequent)))
 
     @property
     def join_columns(self) -> list[str]:
@@ -92,12 +93,11 @@ class Salting:
         return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
 
     def _salt_count(self) -> Column:
-        key_hash = _hash(self.columns)
         hot = ", ".join(f"{value}L" for value in self.salts)
         counts = ", ".join(map(str, self.salts.values()))
         # The set test is constant-time, which spares ordinary keys the search through the map.
-        count = f"map_from_arrays(array({hot}), array({counts}))[{key_hash}]"
-        return F.expr(f"if({key_hash} IN ({hot}), {count}, 1)")
+        count = f"map_from_arrays(array({hot}), array({counts}))[{self.key_hash}]"
+        return F.expr(f"if({self.key_hash} IN ({hot}), {count}, 1)")
 
 
 def lookup(
@@ -233,5 +233,8 @@ def common_members(
     )
 
 
-def _hash(columns: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(columns)})"
+def _hash_sql(facts: DataFrame, key: Key) -> str:
+    """Hashes depend on types, so both sides of a join hash the key in the types of ``facts``."""
+    types = dict(facts.dtypes)
+    values = ", ".join(f"try_cast({name} AS {types[name]})" for name in key_columns(key))
+    return f"xxhash64({values})"

@@ -14,7 +14,7 @@ from starcast.operators.records import complete_rows, rejected_rows, stack, with
 from starcast.sources.json_records import classify_lines
 from starcast.sources.schemas import BUSINESSES, TIPS, USERS, Table
 from starcast.sources.store import Append, Replace, Store, Upsert
-from starcast.streaming.runner import start, write_to_store
+from starcast.streaming.runner import progress_property, start, write_to_store
 from starcast.workspace import materialize
 
 REJECTED_TIPS_FOLDER = "rejected_tip_stream"
@@ -27,8 +27,12 @@ def maintain_tip_statistics(
 
     The state is one small row per business, and one key per business and user rather than a set
     of users, so a hot business is spread over all state partitions. Rejected tips are appended to
-    the Parquet folder ``REJECTED_TIPS_FOLDER``.
+    the Parquet folder ``REJECTED_TIPS_FOLDER``. The stream counts from nothing, so it refuses a
+    table that a batch job built.
     """
+    found = Store.open(tips.sparkSession, path)
+    if "tip_statistics" in found.tables and progress_property("tips") not in found.properties:
+        raise FileExistsError(f"{path} holds tip statistics that this stream didn't count.")
     usable = complete_rows(tips, TIPS)
     amounts = usable.selectExpr(
         "business_id", "likes", "length(text) AS length", "int(user_id IS NULL) AS anonymous"
@@ -52,7 +56,7 @@ def maintain_tip_statistics(
     rejected = rejected_rows(tips, TIPS).writeStream.format("parquet")
     rejected = rejected.option("path", f"{path}/{REJECTED_TIPS_FOLDER}")
     return [
-        write_to_store(statistics, path, "tip_statistics", upsert, "update", interval),
+        write_to_store(statistics, path, "tips", upsert, "update", interval),
         start(rejected, path, "rejected_tips", interval),
     ]
 
@@ -78,11 +82,14 @@ def maintain_vocabulary(
     """Upsert into ``business_profiles``, and publish ``attribute_vocabulary`` with every batch.
 
     ``attribute_counts`` is kept by differences: a replacing record withdraws the names of the one
-    it replaces, and no other profile is parsed again. The store's ``vocabulary_changed`` property
-    tells whether the last batch changed the names, which calls for a new model.
+    it replaces, and the other profiles are parsed again only if another job has changed them. The
+    store's ``vocabulary_changed`` property tells whether the last batch changed the names, which
+    calls for a new model.
     """
 
     def upsert(before: Store, batch: DataFrame) -> Store:
+        if before.properties.get("counted_profiles") != before.tables.get("business_profiles"):
+            before = before.without("attribute_counts")
         arrived = profiles.business_profiles(batch)
         newer = materialize(_newer_than_stored(before, "business_profiles", arrived, BUSINESSES))
         store = before.stage(
@@ -96,6 +103,7 @@ def maintain_vocabulary(
         store = store.stage(Replace("attribute_vocabulary", attributes.index_vocabulary(frequency)))
         names = sorted(row.attribute for row in store.read("attribute_vocabulary").collect())
         return store.with_properties(
+            counted_profiles=store.tables["business_profiles"],
             profile_count=profile_count,
             vocabulary=names,
             vocabulary_changed=names != before.properties.get("vocabulary"),

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from starcast.sources import filesystem
 from starcast.sources.schemas import Table
 from starcast.sources.store import Store
+from starcast.workspace import scratch_scope
 
 # A backlog is worked off in batches of this size, so a stop loses little work.
 MAX_BYTES_PER_BATCH = 64 * 2**30
@@ -44,20 +45,26 @@ def write_to_store(
     is recognised and not applied again.
     """
     spark = stream.sparkSession
-    progress = f"last_batch_of_{name}"
+    progress = progress_property(name)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         store = Store.open(spark, path)
         if batch_id <= store.properties.get(progress, -1):
             # Stateful operators only commit their state once the batch has been computed.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with scratch_scope(spark):
             stage_batch(store, batch).with_properties(**{progress: batch_id}).publish()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
     return start(writer, path, name, interval)
 
 
+def progress_property(name: str) -> str:
+    """The store property that holds the last batch published by the query called ``name``."""
+    return f"last_batch_of_{name}"
+
+
 def start(writer: DataStreamWriter, path: str, name: str, interval: str | None) -> StreamingQuery:
     """Start a query that keeps its progress under ``path``, and so resumes where it stopped.
 

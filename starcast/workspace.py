@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,7 +15,7 @@ from starcast.sources import filesystem
 
 MAX_CONCURRENT_ACTIONS = 8
 
-_RUN_FOLDER = f"starcast-{uuid.uuid4().hex}"
+_scratch_folder = ContextVar("scratch_folder", default=f"starcast-{uuid.uuid4().hex}")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,12 +33,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path inside this run's own part of the shared folder."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_scratch_folder.get()}/{purpose}-{uuid.uuid4().hex}"
 
 
-def discard_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this run made. Frames that read from it stop working."""
-    filesystem.remove_own(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the block a scratch folder of its own, and remove that folder when the block ends.
+
+    Frames made inside the block may read from it, and then stop working outside.
+    """
+    name = f"starcast-{uuid.uuid4().hex}"
+    outer = _scratch_folder.set(name)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(outer)
+        filesystem.remove_own(spark, f"{shared_folder(spark)}/{name}")
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -65,6 +77,9 @@ def map_concurrently(spark: SparkSession, action: Callable[[Any], Any], items: I
     """Apply a Spark action to each item side by side and return the results in order."""
     shared_folder(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        # Wrapping per item gives each thread its own copy of the caller's job group and tags.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        # Each action gets its own copy of the caller's scratch scope, job group and tags.
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]

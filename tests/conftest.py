@@ -5,7 +5,7 @@ import pytest
 
 from starcast.session import build_session
 from starcast.sources.inputs import InputFolder
-from starcast.workspace import discard_scratch
+from starcast.workspace import scratch_scope
 from tests.awkward_site import write_awkward_site
 from tests.builders import open_database, settings
 
@@ -17,11 +17,9 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("starcast-tests", "local[*]", local)
-    session.sparkContext.setLogLevel("OFF")
-    yield session
-    discard_scratch(session)
-    session.stop()
+    with build_session("starcast-tests", "local[*]", local) as session, scratch_scope(session):
+        session.sparkContext.setLogLevel("OFF")
+        yield session
 
 
 @pytest.fixture(scope="session")

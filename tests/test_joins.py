@@ -42,6 +42,13 @@ def test_a_lookup_spreads_hot_and_null_keys_evenly(facts, table):
     assert largest_task_share(lookup(facts, {"key": table})) < 1.5 / 8
 
 
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_a_hot_key_matches_across_integer_widths(spark):
+    facts = spark.range(1000).selectExpr("id AS line_no", "7L AS key")
+    table = spark.range(10).selectExpr("int(id) AS key", "id AS value")
+    assert lookup(facts, {"key": table}, "inner").count() == 1000
+
+
 def test_a_small_table_is_broadcast_without_salting(facts, table):
     plan = executed_plan(lookup(facts, {"key": table}))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan

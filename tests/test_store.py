@@ -61,6 +61,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark, rows):
         assert Path(urlparse(file).path).is_relative_to(shared)
 
 
+def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark, rows):
+    kept = workspace.materialize(rows(("a", 1)))
+    with workspace.scratch_scope(spark):
+        [inner] = workspace.map_concurrently(spark, workspace.materialize, [kept])
+        files = [Path(urlparse(file).path) for file in inner.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert kept.count() == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

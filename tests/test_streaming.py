@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starcast.jobs.deliveries import ingestion_summary
-from starcast.jobs.tables import build_business_profiles
+from starcast.jobs.tables import build_business_profiles, build_tip_statistics
 from starcast.plans.catalog import equivalent_sql
 from starcast.sources.inputs import InputFolder
 from starcast.sources.schemas import BUSINESSES, JSON_LINES, REVIEWS, TIPS, USERS, Table
@@ -113,3 +113,16 @@ def test_the_vocabulary_continues_from_batch_profiles_and_reports_changes(spark,
     assert changes == [True, False]
     support = records.attribute_support(Store.open(spark, path))
     assert_same_rows(support, [("Kept", 1, 2, 0), ("New", 1, 2, 1)])
+
+    build_business_profiles(InputFolder(spark, tmp_path), path)
+    write_parquet(tmp_path / "arrivals" / "more.parquet", [business("b3")], BUSINESSES)
+    await_all(records.maintain_vocabulary(arrivals, path))
+    support = records.attribute_support(Store.open(spark, path))
+    assert_same_rows(support, [("Kept", 1, 3, 0), ("Old", 1, 3, 1)])
+
+
+def test_the_tip_stream_refuses_statistics_it_did_not_count(spark, awkward_dir, tmp_path):
+    inputs = InputFolder(spark, awkward_dir)
+    path = build_tip_statistics(inputs, tmp_path).root
+    with pytest.raises(FileExistsError):
+        records.maintain_tip_statistics(read_stream(spark, inputs.parquet_path(TIPS), TIPS), path)
