@@ -1,0 +1,50 @@
+"""Fitted trees as plain arrays, for the two jobs that need more of them than one score per row."""
+
+import re
+
+import numpy as np
+from pyspark.ml.regression import GBTRegressionModel
+
+_TREE_HEADING = re.compile(r"\n\s*Tree \d+ .*")
+_NODE = re.compile(r"^( +)(?:(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)|Predict: (\S+))", re.M)
+_NO_CONDITION = (0, -np.inf, np.inf)
+
+
+def leaf_table(trees: GBTRegressionModel) -> dict[str, np.ndarray]:
+    """One row per leaf, by tree and then by Spark's leaf index. The settings bound its size.
+
+    ``tree`` is the leaf's tree and ``score`` what it adds to a prediction. A vector ends in the
+    leaf if ``low < vector[feature] <= high`` holds in every column of those three. The model's
+    description is the only public view of its nodes, and gives their numbers in full.
+    """
+    leaves = [
+        (tree, value * weight, path)
+        for tree, (description, weight) in enumerate(
+            zip(_TREE_HEADING.split(trees.toDebugString)[1:], trees.treeWeights, strict=True)
+        )
+        for value, path in _leaves_of(description)
+    ]
+    tree, score, paths = zip(*leaves)
+    depth = max(1, *map(len, paths))
+    conditions = np.array([path + [_NO_CONDITION] * (depth - len(path)) for path in paths])
+    return {
+        "tree": np.array(tree),
+        "score": np.array(score),
+        "feature": conditions[..., 0].astype(int),
+        "low": conditions[..., 1],
+        "high": conditions[..., 2],
+    }
+
+
+def _leaves_of(description: str) -> list[tuple[float, list[tuple]]]:
+    """Each leaf's value and the conditions above it, which are the less indented lines."""
+    conditions, leaves = {}, []
+    for indent, feature, comparison, threshold, value in _NODE.findall(description):
+        conditions = {level: test for level, test in conditions.items() if level < len(indent)}
+        if value:
+            leaves.append((float(value), list(conditions.values())))
+        elif comparison == "<=":
+            conditions[len(indent)] = (int(feature), -np.inf, float(threshold))
+        else:
+            conditions[len(indent)] = (int(feature), float(threshold), np.inf)
+    return leaves

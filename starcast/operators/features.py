@@ -172,10 +172,12 @@ def business_features(
     return filled.withColumns(intensity).selectExpr("business_id", "has_profile", *BUSINESS_COLUMNS)
 
 
-def feature_array() -> Column:
-    """The ``FEATURE_COLUMNS`` as one array, with the attributes spread out in their place."""
-    place = FEATURE_COLUMNS.index(ATTRIBUTES)
-    before, after = ", ".join(FEATURE_COLUMNS[:place]), ", ".join(FEATURE_COLUMNS[place + 1 :])
+def feature_array(columns: Sequence[str] = FEATURE_COLUMNS) -> Column:
+    """Feature columns as one array, with the attributes spread out in their place."""
+    if ATTRIBUTES not in columns:
+        return F.array(*columns)
+    place = columns.index(ATTRIBUTES)
+    before, after = ", ".join(columns[:place]), ", ".join(columns[place + 1 :])
     return F.expr(f"concat(array({before}), {ATTRIBUTES}, array({after}))")
 
 
