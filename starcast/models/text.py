@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from starcast.functions.arithmetic import is_finite
 from starcast.functions.ratings import FALLBACK_MEAN_RATING, clip_rating
 from starcast.operators.activity import distinct_reviews
-from starcast.operators.joins import partitions_for
 from starcast.operators.records import complete_rows, stack
+from starcast.operators.sizing import across_cores, partitions_for
 from starcast.sources.schemas import TIPS
 from starcast.workspace import materialize
 
@@ -59,7 +59,7 @@ def tip_sentiment(
     usable = reviews.where(F.isnotnull("text") & is_finite(F.col("stars")))
     once = distinct_reviews(usable, "business_id", "stars", "text")
     lessons = materialize(_phrase_vectors(once).select("business_id", "stars", "phrases"))
-    scored = _phrase_vectors(complete_rows(tips, TIPS))
+    scored = _phrase_vectors(complete_rows(across_cores(tips), TIPS))
     if lessons.isEmpty():
         scored = scored.withColumn("prediction", F.lit(FALLBACK_MEAN_RATING))
     else:
@@ -90,19 +90,21 @@ def topic_mixtures(
     """Learn themes from all texts, and give each user and business the mean mixture of theirs.
 
     A mixture sums to 1. Texts without a known word don't shift it; if there are only such texts,
-    all themes weigh the same and there is no main one.
+    all themes weigh the same and there is no main one. A text that its author repeats at a business
+    counts each time in the mixtures, but is learned from once.
     """
     columns = ("user_id", "business_id", "text")
     texts = stack(
         distinct_reviews(reviews.where(F.isnotnull("text")), *columns).select(*columns),
         complete_rows(tips, TIPS).select(*columns),
     )
+    once = texts.groupBy(*columns).agg(F.count("*").alias("repeats"))
     # A fixed layout makes the fit's mini-batches, and with them the themes, repeatable.
-    ordered = texts.repartition(partitions_for(texts), *columns).sortWithinPartitions(*columns)
-    documents = materialize(ordered.select("user_id", "business_id", _words().alias("words")))
+    ordered = once.repartition(partitions_for(texts), *columns).sortWithinPartitions(*columns)
+    documents = materialize(ordered.withColumn("words", _words()).drop("text"))
     weighted, theme_words = _fit_themes(documents, settings)
     owners = "explode(map('user', user_id, 'business', business_id)) AS (kind, entity_id)"
-    owned = weighted.selectExpr(owners, "weights").where(F.isnotnull("entity_id"))
+    owned = weighted.selectExpr(owners, "repeats", "weights").where(F.isnotnull("entity_id"))
     words = F.lit(theme_words).cast("array<array<string>>")
     mixtures = _mean_mixtures(owned, settings.topics)
     return mixtures.withColumn("main_topic_words", F.get(words, "main_topic"))
@@ -138,9 +140,9 @@ def _fit_themes(documents: DataFrame, settings: TopicSettings) -> tuple[DataFram
 
 
 def _mean_mixtures(owned: DataFrame, topics: int) -> DataFrame:
-    sums = [f"sum(weights[{topic}])" for topic in range(topics)]
+    sums = [f"sum(repeats * weights[{topic}])" for topic in range(topics)]
     totals = owned.groupBy("kind", "entity_id").agg(
-        F.count("*").alias("text_count"),
+        F.sum("repeats").alias("text_count"),
         F.expr(f"array({', '.join(sums)}) AS sums"),
         F.expr(f"{' + '.join(sums)} AS total"),
     )

@@ -10,6 +10,7 @@ from starcast.sources.schemas import CHECKINS, PHOTOS, TIPS
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 WEEKEND = ("Sat", "Sun")
 
+TIP_SUMS = ("tip_count", "tip_total_likes", "tip_total_length")
 TIP_STATISTICS = (
     "tip_count",
     "tip_avg_likes",
@@ -21,13 +22,7 @@ ACTIVITY_STATISTICS = ("checkin_total", "checkin_avg", "photo_count", *TIP_STATI
 
 _SLOT_NAME = rf"\A({'|'.join(WEEKDAYS)})-([01]?[0-9]|2[0-3])\z"
 _CHECKIN_COLUMNS = ("slot_count", "checkin_total", "checkin_avg")
-_ADDITIVE_COLUMNS = (
-    "photo_count",
-    "tip_count",
-    "tip_total_likes",
-    "tip_total_length",
-    "tip_unique_users",
-)
+_ADDITIVE_COLUMNS = ("photo_count", *TIP_SUMS, "tip_unique_users")
 
 
 def checkin_summary(checkins: DataFrame) -> DataFrame:
@@ -89,27 +84,25 @@ def photo_counts(photos: DataFrame) -> DataFrame:
     return counted.agg(F.count("*").alias("photo_count"))
 
 
+def tip_sums() -> list[Column]:
+    """Aggregates named by ``TIP_SUMS``: the number of tips, their likes and their code points."""
+    measures = (F.count("*"), F.sum("likes"), F.sum(F.length("text")))
+    return [measure.alias(name) for measure, name in zip(measures, TIP_SUMS, strict=True)]
+
+
 def tipper_totals(tips: DataFrame) -> DataFrame:
-    """Count, likes and text length in code points of the complete tips, per business and user.
+    """The ``tip_sums`` of the complete tips, per business and user.
 
     Grouping by user first spreads a hot business, and makes the null user one user.
     """
-    return (
-        complete_rows(tips, TIPS)
-        .groupBy("business_id", "user_id")
-        .agg(
-            F.count("*").alias("tip_count"),
-            F.sum("likes").alias("tip_total_likes"),
-            F.sum(F.length("text")).alias("tip_total_length"),
-        )
-    )
+    return complete_rows(tips, TIPS).groupBy("business_id", "user_id").agg(*tip_sums())
 
 
 def tip_totals(tippers: DataFrame, is_new_user: Column | None = None) -> DataFrame:
     """Add up ``tipper_totals`` per business. ``is_new_user`` limits which rows count as users."""
     users = F.count("*") if is_new_user is None else F.count_if(is_new_user)
     return tippers.groupBy("business_id").agg(
-        *[F.sum(name).alias(name) for name in ("tip_count", "tip_total_likes", "tip_total_length")],
+        *[F.sum(name).alias(name) for name in TIP_SUMS],
         users.alias("tip_unique_users"),
     )
 

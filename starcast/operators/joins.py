@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.records import Key, key_columns, stack
+from starcast.operators.sizing import fits_broadcast, partitions_for
 from starcast.workspace import materialize
 
 # A key is hot if it alone would fill more than this part of an average partition.
@@ -29,20 +30,6 @@ _TRACKED_KEYS = 10 * MAX_HOT_KEYS
 _PIECES_PER_PARTITION = 32
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def partitions_for(frame: DataFrame) -> int:
-    """The tasks to give ``frame``: the session's shuffle partitions, or fewer if it is small."""
-    spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    return cores if cores < configured and fits_broadcast(frame) else configured
-
-
 @dataclass(frozen=True)
 class Salting:
     """How to join on ``columns`` so that hot keys land in many tasks.

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions import json_values
+from starcast.operators.sizing import across_cores
 from starcast.sources import schemas
 from starcast.sources.line_numbers import POSITION, number_rows, with_position
 from starcast.sources.schemas import RECORD_TABLES, Field, Table
@@ -76,7 +77,7 @@ def classify_lines(lines: DataFrame, tables: Sequence[Table] = RECORD_TABLES) ->
         status = status.when(file_name == table.file_name, _record_status(table))
     record_id = F.coalesce(*[f"{table.name}.{table.key}" for table in tables])
     return (
-        json_values.accept_repeated_keys(lines)
+        json_values.accept_repeated_keys(across_cores(lines))
         .withColumn("members", json_values.parse_object(raw_line, names))
         .withColumns(records)
         .withColumn("status", status)

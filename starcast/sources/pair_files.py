@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starcast.functions.csv_fields import split_csv_line
 from starcast.functions.ratings import parse_rating
 from starcast.operators.joins import lookup
+from starcast.operators.sizing import across_cores
 from starcast.sources.line_numbers import POSITION, number_rows, with_position
 
 BAD_HEADER = "bad_header"
@@ -34,7 +35,8 @@ def parse_pair_lines(lines: DataFrame) -> DataFrame:
     Empty lines are skipped and repeats stay. ``status`` is ``bad_header`` (the file doesn't name
     both ids; its values are null), ``unlabelled``, ``bad_label`` or ``labelled``.
     """
-    rows = lookup(lines.where(F.trim("raw_line") != ""), {"file_name": _layouts(lines)})
+    filled = across_cores(lines).where(F.trim("raw_line") != "")
+    rows = lookup(filled, {"file_name": _layouts(lines)})
     rows = rows.where(F.col("line_no") > F.col("header_line_no"))
     rows = rows.withColumn("fields", F.when(F.col("readable"), split_csv_line(F.col("raw_line"))))
     rows = rows.withColumns({name: F.get("fields", f"{name}_index") for name in _COLUMNS})

@@ -14,7 +14,7 @@ from starcast.operators.records import complete_rows, rejected_rows, stack, with
 from starcast.sources.json_records import classify_lines
 from starcast.sources.schemas import BUSINESSES, TIPS, USERS, Table
 from starcast.sources.store import Append, Replace, Store, Upsert
-from starcast.streaming.runner import progress_property, start, write_to_store
+from starcast.streaming.runner import flag_new_groups, progress_property, start, write_to_store
 from starcast.workspace import materialize
 
 REJECTED_TIPS_FOLDER = "rejected_tip_stream"
@@ -33,30 +33,28 @@ def maintain_tip_statistics(
     found = Store.open(tips.sparkSession, path)
     if "tip_statistics" in found.tables and progress_property("tips") not in found.properties:
         raise FileExistsError(f"{path} holds tip statistics that this stream didn't count.")
-    usable = complete_rows(tips, TIPS)
-    amounts = usable.selectExpr(
-        "business_id", "likes", "length(text) AS length", "int(user_id IS NULL) AS anonymous"
+    # Each tip goes into two groups: that of its business, and that of its business and user.
+    twice = (
+        complete_rows(tips, TIPS)
+        .withColumn("per_user", F.explode(F.lit([False, True])))
+        .withColumn("user_id", F.expr("if(per_user, user_id, NULL)"))
     )
-    first_visits = usable.select("business_id", "user_id").dropna().dropDuplicates()
-    totals = (
-        stack(amounts, first_visits)
-        .groupBy("business_id")
-        .agg(
-            F.count("likes").alias("tip_count"),
-            F.sum("likes").alias("tip_total_likes"),
-            F.sum("length").alias("tip_total_length"),
-            (F.count("user_id") + F.max("anonymous")).alias("tip_unique_users"),
-        )
-    )
-    statistics = activity.with_tip_averages(totals).select("business_id", *activity.TIP_STATISTICS)
+    groups = flag_new_groups(twice, ["business_id", "per_user", "user_id"], *activity.tip_sums())
 
-    def upsert(store: Store, changed: DataFrame) -> Store:
+    def upsert(store: Store, changed_groups: DataFrame) -> Store:
+        totals = changed_groups.groupBy("business_id").agg(
+            *[F.expr(f"sum(if(per_user, 0, {name})) AS {name}") for name in activity.TIP_SUMS],
+            F.expr("count_if(per_user AND is_new) AS tip_unique_users"),
+        )
+        if "tip_statistics" in store.tables:
+            totals = _add_known_users(materialize(totals), store.read("tip_statistics"))
+        changed = activity.with_tip_averages(totals).select("business_id", *activity.TIP_STATISTICS)
         return store.stage(Upsert("tip_statistics", changed, "business_id"))
 
     rejected = rejected_rows(tips, TIPS).writeStream.format("parquet")
     rejected = rejected.option("path", f"{path}/{REJECTED_TIPS_FOLDER}")
     return [
-        write_to_store(statistics, path, "tips", upsert, "update", interval),
+        write_to_store(groups, path, "tips", upsert, "update", interval),
         start(rejected, path, "rejected_tips", interval),
     ]
 
@@ -135,6 +133,12 @@ def route_json_lines(
     return [write_to_store(lines, path, "json_lines", route, interval=interval)]
 
 
+def _add_known_users(totals: DataFrame, stored: DataFrame) -> DataFrame:
+    known = stored.selectExpr("business_id", "tip_unique_users AS known_users")
+    users = F.expr("tip_unique_users + coalesce(known_users, 0)")
+    return with_stored(totals, known, "business_id").withColumn("tip_unique_users", users)
+
+
 def _newer_than_stored(store: Store, name: str, arrived: DataFrame, table: Table) -> DataFrame:
     if name not in store.tables:
         return arrived

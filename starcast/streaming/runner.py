@@ -1,9 +1,10 @@
 """Reading tables as streams, and applying each micro-batch to a store exactly once."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starcast.sources import filesystem
@@ -31,6 +32,18 @@ def read_stream(
     return reader.parquet(path)
 
 
+def flag_new_groups(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate for update mode, with ``is_new`` true in the first batch that a group occurs in.
+
+    This does the work of ``dropDuplicates``, which would send all copies of a row to one task; an
+    aggregation collapses them before the shuffle. In a stream, the current timestamp is the batch's
+    own, and a replayed batch gets the same one.
+    """
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    timed = stream.withColumn("batch_time", F.current_timestamp())
+    return timed.groupBy(*keys).agg(*aggregates, is_new)
+
+
 def write_to_store(
     stream: DataFrame,
     path: str,

@@ -13,7 +13,7 @@ from starcast.operators.history import dated_ratings
 from starcast.operators.pairs import PAIR_ROW
 from starcast.operators.records import stack
 from starcast.sources.store import Append, Replace, Store
-from starcast.streaming.runner import write_to_store
+from starcast.streaming.runner import flag_new_groups, write_to_store
 from starcast.workspace import concurrently, materialize
 
 # A prediction this many stars off, or more, is a large error.
@@ -53,7 +53,7 @@ def monitor_monthly_error(
 ) -> list[StreamingQuery]:
     """Keep ``monthly_error``, the baseline's error on the reviews posted in each month.
 
-    Every review id seen stays in the state, so copies count once however far apart they arrive.
+    Every review seen stays in the state, so copies count once however far apart they arrive.
     Months keep their sums, so a late review corrects its own month.
     """
     user_averages = profiles.user_profiles(users).select("user_id", "average_stars")
@@ -67,7 +67,8 @@ def monitor_monthly_error(
 
     def add_to_months(store: Store, batch: DataFrame) -> Store:
         # Reading a stateful batch twice would run its state store twice.
-        scored = baseline_predictions(materialize(batch), *baseline, spread_by=["review_id"])
+        unseen = materialize(batch.where("is_new"))
+        scored = baseline_predictions(unseen, *baseline, spread_by=["review_id"])
         error = F.abs(F.col("label") - written_rating(F.col("prediction")))
         amounts = scored.select(
             F.trunc(F.to_date("posted_at"), "month").alias("month_start"),
@@ -82,5 +83,6 @@ def monitor_monthly_error(
         merged = months.selectExpr("*", "sqrt(squared_error / review_count) AS rmse")
         return store.stage(Replace("monthly_error", merged))
 
-    unseen = dated_ratings(reviews).dropDuplicates(["review_id"])
-    return [write_to_store(unseen, path, "monthly_error", add_to_months, interval=interval)]
+    ratings = dated_ratings(reviews)
+    sightings = flag_new_groups(ratings, ratings.columns)
+    return [write_to_store(sightings, path, "monthly_error", add_to_months, "update", interval)]

@@ -3,6 +3,7 @@
 import csv
 import json
 import re
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,8 @@ import pytest
 
 from starcast import cli
 from starcast.jobs.prediction import SET_ASIDE_SUFFIX, evaluate_prediction_file
+from starcast.jobs.tuning import best_settings
+from starcast.models.trees import RatingModel
 from starcast.plans.catalog import equivalent_sql
 from starcast.sources.schemas import JSON_TEXT, RECORD_TABLES
 from starcast.sources.store import Store
@@ -41,7 +44,7 @@ def raw(data_dir, tmp_path_factory) -> Path:
     return folder
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def run(spark):
     def run_command(*words) -> None:
         args = cli.parse_arguments(list(map(str, words)))
@@ -50,6 +53,18 @@ def run(spark):
     return run_command
 
 
+@pytest.fixture(scope="module")
+def small(data_root) -> Path:
+    return data_root / "sf0.001"
+
+
+@pytest.fixture(scope="module")
+def model(run, small, tmp_path_factory) -> Path:
+    path = tmp_path_factory.mktemp("model")
+    run("train", small, path, "--trees", 2)
+    return path
+
+
 def read_csv(path: Path) -> list[dict]:
     return list(csv.DictReader(path.read_text("utf-8").splitlines()))
 
@@ -81,16 +96,41 @@ def test_the_baseline_file_and_its_evaluation_match_sql(spark, run, raw, databas
         run("evaluate", output, raw / "train.csv")
 
 
-def test_each_model_command_feeds_the_next(spark, run, data_root, tmp_path, capsys):
-    folder = data_root / "sf0.001"
-    tuned, model, scores, lists = map(tmp_path.joinpath, ("tuned", "model", "scores", "lists"))
-    run("tune", folder, tuned, "--trees", 1)
-    run("train", folder, model, "--tuned", tuned, "--trees", 3)
-    assert re.search(r"tree_count +\| 3", capsys.readouterr().out)
-    run("score", model, folder, folder / "csv_lines.parquet", scores)
-    assert list(scores.glob("file_name=*/part-*"))
-    run("recommend", model, folder, lists)
-    assert Store.open(spark, lists).read("recommendations").count() > 0
+def test_train_takes_the_settings_that_a_search_stored(spark, run, small, tmp_path):
+    run("tune", small, tmp_path, "--trees", 1)
+    run("search", small, tmp_path, "--trees", 2, "--trials", 2)
+    run("train", small, tmp_path / "model", "--tuned", tmp_path, "--trees", 3)
+    trained = RatingModel.load(spark, tmp_path / "model").settings
+    assert trained == replace(best_settings(spark, tmp_path), tree_count=3)
+
+
+def test_a_saved_model_scores_files_and_recommends(spark, run, small, model, tmp_path):
+    run("score", model, small, small / "csv_lines.parquet", tmp_path / "scores")
+    assert list(tmp_path.glob("scores/file_name=*/part-*"))
+    run("recommend", model, small, tmp_path / "lists")
+    assert Store.open(spark, tmp_path / "lists").read("recommendations").count() > 0
+
+
+def test_stored_and_streamed_predictions_agree(spark, run, small, model, tmp_path):
+    pairs = small / "test_pairs.parquet"
+    stored, features, streamed = map(tmp_path.joinpath, ("stored", "features", "streamed"))
+    run("build-feature-store", small, pairs, stored, "--model", model)
+    run("rescore", model, stored)
+    run("publish-features", small, features, "--model", model)
+    run("stream-scores", pairs, model, features, streamed)
+    expected = Store.open(spark, stored).read("predictions")
+    arrived = Store.open(spark, streamed).read("predictions")
+    assert_same_rows(arrived.select(*expected.columns), expected)
+
+
+def test_loads_and_streams_share_a_store(spark, run, small, tmp_path):
+    run("load-pairs", small / "csv_lines.parquet", tmp_path)
+    run("ingest", small / "json_lines.parquet", tmp_path)
+    run("stream", "users", small / "site_users.parquet", tmp_path)
+    run("stream-errors", small / "reviews.parquet", small, tmp_path)
+    store = Store.open(spark, tmp_path)
+    for table in ("pairs", "quarantine", "user_profiles", "monthly_error"):
+        assert not store.read(table).isEmpty()
 
 
 def test_a_folder_of_delivered_files_updates_a_built_table(spark, run, raw, tmp_path):

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from starcast.operators.history import totals_before
 from starcast.operators.joins import common_members, lookup, pinned, tiled_join
+from starcast.operators.sizing import across_cores
+from starcast.workspace import materialize
 from tests.builders import executed_plan, frame
 from tests.compare import assert_same_rows
 
@@ -49,6 +51,15 @@ def test_a_hot_key_matches_across_integer_widths(spark):
     assert lookup(facts, {"key": table}, "inner").count() == 1000
 
 
+def test_one_sizeable_file_is_dealt_out_but_a_tiny_one_is_not(spark):
+    def in_one_file(rows: int) -> DataFrame:
+        return materialize(spark.range(0, rows, 1, 1).selectExpr("md5(string(id)) AS text"))
+
+    cores = spark.sparkContext.defaultParallelism
+    assert largest_task_share(across_cores(in_one_file(ROWS))) == pytest.approx(1 / cores, rel=0.01)
+    assert largest_task_share(across_cores(in_one_file(10))) == 1
+
+
 def test_a_small_table_is_broadcast_without_salting(facts, table):
     plan = executed_plan(lookup(facts, {"key": table}))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan

@@ -13,6 +13,7 @@ from starcast.jobs import deliveries, prediction, tables, tuning
 from starcast.models import blending, diagnostics, feature_trials
 from starcast.models.neural import NeuralModel
 from starcast.models.recommendations import recommend
+from starcast.models.stages import rating_estimator
 from starcast.models.trees import PRODUCTION_TREES, RatingModel, TreeSettings, training_layout
 from starcast.models.tuning import Folds, propose_settings, search_space
 from starcast.operators import errors
@@ -103,6 +104,11 @@ def test_the_trees_beat_the_mean(model, asked, check_predictions):
     check_predictions(model.score(asked).collect())
 
 
+def test_the_spark_ml_stages_go_from_pairs_to_predictions(inputs, check_predictions):
+    fitted = rating_estimator(inputs.site(), FEW_TREES).fit(rated_pairs(inputs.read(TRAIN_PAIRS)))
+    check_predictions(fitted.transform(inputs.read(TEST_PAIRS)).collect())
+
+
 def test_the_stored_order_of_examples_does_not_change_the_model(model, training, asked):
     shuffled = materialize(training.examples.repartition(5, "user_id"))
     refitted = RatingModel.fit(shuffled, model.space, FEW_TREES)

@@ -27,7 +27,7 @@ def database(awkward_dir):
 
 @pytest.fixture
 def run_with_stops(spark, awkward_dir, tmp_path) -> Callable:
-    """Feed three pieces. One run dies before it publishes, one right after, and one finishes."""
+    """Feed three pieces. Runs die just before or after they publish, until the last finishes."""
     publish = Store.publish
 
     def die_before(_store):
@@ -48,7 +48,7 @@ def run_with_stops(spark, awkward_dir, tmp_path) -> Callable:
         def resume():
             await_all(start(read_stream(spark, str(arrivals), table, files_per_batch=1), path))
 
-        for fault in (die_before, die_after):
+        for fault in (die_after, die_before, die_after):
             with pytest.MonkeyPatch.context() as patch:
                 patch.setattr(Store, "publish", fault)
                 with pytest.raises(StreamingQueryException, match="InterruptedError"):
