@@ -106,6 +106,7 @@ def score_pair_files(
     are logged and quarantined beside the output. Returns the scored pairs.
     """
     spark = inputs.spark
+    prediction_csv.check_replaceable(spark, output)
     model, loaded = concurrently(
         spark,
         lambda: RatingModel.load(spark, model_path),
@@ -135,7 +136,7 @@ def rescore(model: RatingModel, spark: SparkSession, path: str) -> Store:
     def predictions(rows: DataFrame) -> DataFrame:
         return model.score(rows).select(*PAIR_ROW, "prediction")
 
-    if "predictions" not in store.tables or store.properties["scored_by"] != model.trees.uid:
+    if "predictions" not in store.tables or store.properties.get("scored_by") != model.trees.uid:
         change = Replace("predictions", predictions(examples))
     elif "pairs_to_rescore" in store.tables:
         pending = examples.join(store.read("pairs_to_rescore"), "line_no", "left_semi")

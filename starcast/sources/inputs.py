@@ -70,10 +70,13 @@ def open_pairs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def open_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Numbered lines from text files, or from a Parquet table if the path ends in ``.parquet``."""
+    """Numbered lines from text files, or from a Parquet table if the path ends in ``.parquet``.
+
+    Each of the five record files may also come as a folder of parts.
+    """
     if _is_parquet(path):
         return spark.read.schema(JSON_LINES.schema).parquet(path)
-    return read_lines(spark, path)
+    return read_lines(spark, path, parted=[table.file_name for table in RECORD_TABLES])
 
 
 def _is_parquet(path: str) -> bool:

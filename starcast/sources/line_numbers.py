@@ -1,5 +1,10 @@
 """Numbering the rows of raw files in file order, although Spark reads their splits in parallel."""
 
+import posixpath
+import re
+from collections.abc import Sequence
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,12 +40,19 @@ def number_rows(positioned: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, folder or glob as ``line_no``, ``file_name`` and ``raw_line``."""
+def read_lines(spark: SparkSession, path: str, parted: Sequence[str] = ()) -> DataFrame:
+    """The lines of a file, folder or glob as ``line_no``, ``file_name`` and ``raw_line``.
+
+    A file is named by its path below the deepest folder that all the files share, so equal names in
+    different folders stay apart. The parts in a folder named as one of ``parted`` are one file.
+    """
+    scan = spark.read.text(path, recursiveFileLookup=True)
+    shared_start = urlparse(posixpath.commonprefix(scan.inputFiles())).path
+    shared_folder = shared_start[: shared_start.rfind("/") + 1]
+    own_name = F.regexp_extract("split.file_path", f"{re.escape(shared_folder)}(.*)", 1)
+    parent = F.split_part("split.file_path", F.lit("/"), F.lit(-2))
+    name = F.when(parent.isin(*parted), parent).otherwise(own_name)
     # Paths are percent-encoded, and URL decoding alone would turn a plus sign into a space.
-    path_end = F.substring_index("split.file_path", "/", -1)
-    encoded_name = F.replace(path_end, F.lit("+"), F.lit("%2B"))
-    lines = with_position(spark.read.text(path)).select(
-        *POSITION, F.url_decode(encoded_name).alias("file_name"), F.col("value").alias("raw_line")
-    )
+    file_name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name")
+    lines = with_position(scan).select(*POSITION, file_name, F.col("value").alias("raw_line"))
     return number_rows(lines)
