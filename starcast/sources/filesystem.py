@@ -35,10 +35,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file; fails if it exists."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; fails if it exists."""
     system, location = _resolve(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
 
@@ -53,6 +58,13 @@ def rename(spark: SparkSession, source: str, target: str, overwrite: bool = Fals
     context.rename(location, hadoop.Path(target), options)
 
 
+def make_transient_folder(spark: SparkSession, path: str) -> None:
+    """Create a uniquely named folder that goes, with its content, when the application exits."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a uniquely named folder that this run created. Not for paths that users name."""
     system, location = _resolve(spark, path)

@@ -1,11 +1,11 @@
 """Intermediate results on shared storage, so that losing an executor never loses work."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,25 +15,32 @@ from starcast.sources import filesystem
 
 MAX_CONCURRENT_ACTIONS = 8
 
-_scratch_folder = ContextVar("scratch_folder", default=f"starcast-{uuid.uuid4().hex}")
+_RUN_NAME = f"starcast-{uuid.uuid4().hex}"
+_scope_name = ContextVar("scope_name", default="unscoped")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may do without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="starcast-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    """The session's checkpoint folder or, where it has none, its warehouse folder."""
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
+
+
+@cache
+def run_folder(spark: SparkSession) -> str:
+    """This run's own part of the shared folder, which is removed when the application exits."""
+    folder = f"{shared_folder(spark)}/{_RUN_NAME}"
+    filesystem.make_transient_folder(spark, folder)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside this run's own part of the shared folder."""
-    return f"{shared_folder(spark)}/{_scratch_folder.get()}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path inside the current scratch scope."""
+    return f"{run_folder(spark)}/{_scope_name.get()}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -42,13 +49,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Frames made inside the block may read from it, and then stop working outside.
     """
-    name = f"starcast-{uuid.uuid4().hex}"
-    outer = _scratch_folder.set(name)
+    name = f"scope-{uuid.uuid4().hex}"
+    folder = f"{run_folder(spark)}/{name}"
+    outer = _scope_name.set(name)
     try:
         yield
     finally:
-        _scratch_folder.reset(outer)
-        filesystem.remove_own(spark, f"{shared_folder(spark)}/{name}")
+        _scope_name.reset(outer)
+        filesystem.remove_own(spark, folder)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -64,7 +72,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Cut the lineage of ``frame``, keeping its partitions and their row order."""
-    shared_folder(frame.sparkSession)
+    run_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
@@ -75,7 +83,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
 
 def map_concurrently(spark: SparkSession, action: Callable[[Any], Any], items: Iterable) -> list:
     """Apply a Spark action to each item side by side and return the results in order."""
-    shared_folder(spark)
+    run_folder(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         # Each action gets its own copy of the caller's scratch scope, job group and tags.
         futures = [

@@ -2,28 +2,35 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from starcast.session import build_session
 from starcast.sources.inputs import InputFolder
-from starcast.workspace import scratch_scope
 from tests.awkward_site import write_awkward_site
 from tests.builders import open_database, settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
+    """One session for the whole run. Only the fixture that starts it stops it."""
+    if running := SparkSession.getActiveSession():
+        yield running
+        return
     local = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
     }
-    with build_session("starcast-tests", "local[*]", local) as session, scratch_scope(session):
+    with build_session("starcast-tests", "local[*]", local) as session:
         session.sparkContext.setLogLevel("OFF")
         yield session
 
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

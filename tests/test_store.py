@@ -71,7 +71,10 @@ def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark, rows):
     assert kept.count() == 1
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+@pytest.mark.parametrize("master", ["yarn", "local[2]"])
+def test_the_warehouse_stands_in_for_a_missing_checkpoint_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///w"})
+    assert workspace.shared_folder(session) == "hdfs:///w"
+    session.conf["spark.checkpoint.dir"] = "hdfs:///c"
+    assert workspace.shared_folder(session) == "hdfs:///c"
