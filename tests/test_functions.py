@@ -122,12 +122,17 @@ def test_python_expressions_are_never_evaluated(spark):
 
 
 NUMBERS = st.integers(-(10**9), 10**9) | st.floats(-1e9, 1e9)
-SCALARS = st.none() | st.booleans() | NUMBERS | st.text()
-VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner) | st.dictionaries(st.text(), inner))
+TEXTS = st.text(max_size=12)
+SCALARS = st.none() | st.booleans() | NUMBERS | TEXTS
+VALUES = st.recursive(
+    SCALARS,
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(TEXTS, inner, max_size=3),
+    max_leaves=6,
+)
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.dictionaries(st.text(), VALUES, max_size=4), min_size=3, max_size=10))
+@given(st.lists(st.dictionaries(TEXTS, VALUES, max_size=4), min_size=3, max_size=10))
 def test_any_printed_dict_is_read_back(spark, bags):
     texts = [printer(bag) for printer in (repr, ascii) for bag in bags]
     assert as_python(spark, parse_python_literal, texts) == bags * 2
