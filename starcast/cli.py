@@ -2,9 +2,11 @@
 
 import argparse
 import logging
+import re
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,7 @@ from starcast.plans.catalog import named_queries
 from starcast.session import build_session
 from starcast.sources import schemas
 from starcast.sources.inputs import InputFolder, open_lines, open_pairs
+from starcast.sources.json_records import OtherNames
 from starcast.sources.store import Store
 from starcast.streaming import records, scoring
 from starcast.streaming.runner import await_all, read_stream
@@ -65,14 +68,14 @@ ARGUMENTS = {
 
 def predict(spark: SparkSession, args: Namespace) -> None:
     """Train, score and write the CSV: one file if the output ends in .csv, else a folder."""
-    inputs, single_file = InputFolder(spark, args.folder), args.output.endswith(".csv")
+    inputs, single_file = _inputs(spark, args), args.output.endswith(".csv")
     settings = _trees(spark, args)
     prediction.predict_ratings(inputs, args.test_file, args.output, settings, single_file)
 
 
 def baseline(spark: SparkSession, args: Namespace) -> None:
     """Write the prediction CSV from stored averages alone."""
-    inputs, single_file = InputFolder(spark, args.folder), args.output.endswith(".csv")
+    inputs, single_file = _inputs(spark, args), args.output.endswith(".csv")
     prediction.predict_baseline(inputs, args.test_file, args.output, single_file)
 
 
@@ -83,32 +86,32 @@ def evaluate(spark: SparkSession, args: Namespace) -> None:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Fit the model and save it with all that scoring needs."""
-    inputs = InputFolder(spark, args.folder)
+    inputs = _inputs(spark, args)
     prediction.train_model(inputs, args.model, _trees(spark, args)).show(truncate=0, vertical=True)
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score pair files with a saved model, writing the predictions of each separately."""
-    inputs = InputFolder(spark, args.folder)
+    inputs = _inputs(spark, args)
     prediction.score_pair_files(args.model, inputs, args.pair_files, args.output)
 
 
 def recommend(spark: SparkSession, args: Namespace) -> None:
     """Store each user's ten best unvisited businesses."""
     model = RatingModel.load(spark, args.model)
-    prediction.publish_recommendations(model, InputFolder(spark, args.folder), args.store)
+    prediction.publish_recommendations(model, _inputs(spark, args), args.store)
 
 
 def tune(spark: SparkSession, args: Namespace) -> None:
     """Cross-validate a grid of depths and learning rates, and store the best settings."""
-    examples = prediction.TrainingData.build(InputFolder(spark, args.folder)).examples
+    examples = prediction.TrainingData.build(_inputs(spark, args)).examples
     base = replace(SHORT_TREES, tree_count=args.trees or SHORT_TREES.tree_count)
     tuning.tune_grid(examples, args.store, base).read("grid_results").orderBy("cv_rmse").show()
 
 
 def search(spark: SparkSession, args: Namespace) -> None:
     """Search all settings adaptively, resuming from the stored trials, and store the best."""
-    examples = prediction.TrainingData.build(InputFolder(spark, args.folder)).examples
+    examples = prediction.TrainingData.build(_inputs(spark, args)).examples
     space = search_space(args.trees or SHORT_TREES.tree_count)
     store = tuning.search_settings(examples, args.store, space, args.trials)
     tuning.trial_report(store).show(args.trials)
@@ -116,18 +119,18 @@ def search(spark: SparkSession, args: Namespace) -> None:
 
 def build(spark: SparkSession, args: Namespace) -> None:
     """Reduce the inputs to a stored table."""
-    TABLE_JOBS[args.table](InputFolder(spark, args.folder), args.store)
+    TABLE_JOBS[args.table](_inputs(spark, args), args.store)
 
 
 def build_feature_store(spark: SparkSession, args: Namespace) -> None:
     """Store scoring examples with the profiles and activity that deliveries update."""
-    inputs, pairs = InputFolder(spark, args.folder), open_pairs(spark, args.test_file)
+    inputs, pairs = _inputs(spark, args), open_pairs(spark, args.test_file)
     tables.build_feature_store(inputs, pairs, args.store, _saved_space(spark, args))
 
 
 def publish_features(spark: SparkSession, args: Namespace) -> None:
     """Store the features of all users and businesses, for stream-scores."""
-    site = InputFolder(spark, args.folder).site()
+    site = _inputs(spark, args).site()
     tables.publish_feature_tables(FeatureTables.build(site, _saved_space(spark, args)), args.store)
 
 
@@ -138,12 +141,13 @@ def load_pairs(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load a delivery into typed tables, and quarantine its bad lines."""
-    deliveries.ingest_delivery(open_lines(spark, args.delivery), args.store, args.strict)
+    lines = open_lines(spark, args.delivery)
+    deliveries.ingest_delivery(lines, args.store, args.strict, _other_names(args))
 
 
 def apply_delivery(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery into the stored profiles, activity and scoring examples."""
-    deliveries.apply_delivery(open_lines(spark, args.delivery), args.store)
+    deliveries.apply_delivery(open_lines(spark, args.delivery), args.store, _other_names(args))
 
 
 def rescore(spark: SparkSession, args: Namespace) -> None:
@@ -154,6 +158,8 @@ def rescore(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep stored tables current while records arrive."""
     table, maintain = RECORD_STREAMS[args.kind]
+    if table is schemas.JSON_LINES:
+        maintain = partial(maintain, other_names=_other_names(args))
     await_all(maintain(read_stream(spark, args.source, table), args.store, args.interval))
 
 
@@ -168,7 +174,7 @@ def stream_scores(spark: SparkSession, args: Namespace) -> None:
 def stream_errors(spark: SparkSession, args: Namespace) -> None:
     """Follow the baseline's monthly error as reviews arrive."""
     reviews = read_stream(spark, args.source, schemas.REVIEWS)
-    profiles = map(InputFolder(spark, args.folder).read, (schemas.USERS, schemas.BUSINESSES))
+    profiles = map(_inputs(spark, args).read, (schemas.USERS, schemas.BUSINESSES))
     await_all(scoring.monitor_monthly_error(reviews, *profiles, args.store, args.interval))
 
 
@@ -210,6 +216,14 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     parser.add_argument(
         "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )
+    parser.add_argument(
+        "--field",
+        action="append",
+        default=[],
+        type=_field_name,
+        metavar="FILE:FIELD=NAME",
+        help="what a JSON file calls a declared field, such as checkin.json:time_slots=time",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, arguments in COMMANDS.items():
         name, summary = command.__name__.replace("_", "-"), command.__doc__
@@ -229,6 +243,23 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.command(spark, args)
 
 
+def _field_name(option: str) -> tuple[str, str, str]:
+    if parts := re.fullmatch(r"([^:]+):(\w+)=(.+)", option):
+        return parts.groups()
+    raise argparse.ArgumentTypeError(f"{option} isn't of the form FILE:FIELD=NAME")
+
+
+def _other_names(args: Namespace) -> OtherNames:
+    names: dict[str, dict[str, str]] = {}
+    for file_name, declared, other in args.field:
+        names.setdefault(file_name, {})[declared] = other
+    return names
+
+
+def _inputs(spark: SparkSession, args: Namespace) -> InputFolder:
+    return InputFolder(spark, args.folder, _other_names(args))
+
+
 def _trees(spark: SparkSession, args: Namespace) -> TreeSettings:
     settings = tuning.best_settings(spark, args.tuned) if args.tuned else PRODUCTION_TREES
     return replace(settings, tree_count=args.trees or settings.tree_count)

@@ -4,7 +4,7 @@ Values are held as variants, which keep the number ``7`` and the string ``"7"``
 functions give null for a value of another JSON type; they never convert it.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,15 +29,17 @@ def parse_json(text: Column, options: Mapping[str, str] = STANDARD_JSON) -> Colu
     return _parse_whole(text, "variant", ("", ""), F.to_json, options)
 
 
-def parse_object(text: Column, names: Iterable[str]) -> Column:
+def parse_object(text: Column, names: Sequence[str]) -> Column:
     """A struct of variants for text that is exactly one JSON object; otherwise null.
 
-    An absent member is null, which differs from a member that holds JSON's null. Members other
-    than ``names`` are checked but not built.
+    The member called exactly ``names[i]`` is the field ``member_i``. An absent member is null,
+    which differs from a member that holds JSON's null. Other members are checked but not built.
     """
-    members = ", ".join(f"`{name}` variant" for name in names)
-    layout = f"struct<{members}, _seal string>"
-    return _parse_whole(text, layout, ('{"_seal":', "}"), lambda item: item["_seal"])
+    quoted = ", ".join(f"`{name.replace('`', '``')}` variant" for name in names)
+    numbered = ", ".join(f"member_{place} variant" for place in range(len(names)))
+    layout = f"struct<{quoted}, _seal string>"
+    parsed = _parse_whole(text, layout, ('{"_seal":', "}"), lambda item: item["_seal"])
+    return parsed.cast(f"struct<{numbered}, _seal string>")
 
 
 def array_length(text: Column) -> Column:

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.sources import filesystem
-from starcast.sources.json_records import read_record_file
+from starcast.sources.json_records import OtherNames, read_record_file
 from starcast.sources.line_numbers import read_lines
 from starcast.sources.pair_files import read_pair_csv
 from starcast.sources.schemas import JSON_LINES, RECORD_TABLES, TEST_PAIRS, Table
@@ -26,10 +26,12 @@ class InputFolder:
     """A folder that holds each input as ``<table>.parquet`` or else as the table's raw file.
 
     Tables are opened on first use, so a folder only needs those that a job reads.
+    ``other_names`` says what its JSON files call fields, if not by their declared names.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, other_names: OtherNames | None = None):
         self.spark = spark
+        self.other_names = other_names
         self.path = str(path)
         self._opened: dict[str, DataFrame] = {}
 
@@ -59,7 +61,7 @@ class InputFolder:
             )
         if table.file_name.endswith(".csv"):
             return read_pair_csv(self.spark, found[0])
-        return read_record_file(self.spark, found[0], table)
+        return read_record_file(self.spark, found[0], table, self.other_names)
 
 
 def open_pairs(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Reading JSON lines against the declared schemas of the record files."""
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -12,14 +11,17 @@ from starcast.functions import json_values
 from starcast.operators.sizing import across_cores
 from starcast.sources import schemas
 from starcast.sources.line_numbers import POSITION, number_rows, with_position
-from starcast.sources.schemas import RECORD_TABLES, Field, Table
+from starcast.sources.schemas import RECORD_TABLES, REVIEWS, Field, Table
 from starcast.workspace import materialize
 
 OK = "ok"
 BLANK = "blank"
+QUARANTINE = "quarantine"
+
+# What an export calls declared fields, per file: {"checkin.json": {"time_slots": "time"}}. Each line
+# is resolved alone. The declared name counts if the line has it, even as null; else the other does.
+OtherNames = Mapping[str, Mapping[str, str]]
 
-# How many of a file's first lines show what it calls its fields.
-_NAMING_LINES = 100
 _ONLY_WHITE_SPACE = r"\A[ \t\r\n]*\z"
 _READERS = {
     schemas.STRING: json_values.as_string,
@@ -31,108 +33,131 @@ _READERS = {
 }
 
 
-def read_record_file(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_record_file(
+    spark: SparkSession, path: str, table: Table, other_names: OtherNames | None = None
+) -> DataFrame:
     """Parse a JSON-lines file, once, into the columns of ``table``.
 
     A line that isn't exactly one JSON object stops the job. Blank lines and extra fields are
     ignored. An absent or mistyped field becomes null, so that its record is later set aside as
-    incomplete if the field is required. A file may call a field by one of its ``other_names``.
+    incomplete if the field is required.
     """
     scan = json_values.accept_repeated_keys(spark.read.text(path))
-    names = _names_in_file(scan, table)
-    line = F.col("value")
+    members, line = _Members([table], other_names or {}), F.col("value")
     complaint = F.concat(F.lit("Malformed JSON line in "), "split.file_path", F.lit(": "), line)
-    members = F.coalesce(json_values.parse_object(line, names.values()), F.raise_error(complaint))
     records = (
         with_position(scan)
         .where(~line.rlike(_ONLY_WHITE_SPACE))
-        .withColumn("members", members)
-        .select(*POSITION, *_typed_fields(table, names))
+        .withColumn("members", F.coalesce(members.parse(line), F.raise_error(complaint)))
+        .select(*POSITION, *members.typed_fields(table))
     )
     return number_rows(records) if table.numbered else materialize(records.drop(*POSITION))
 
 
-def classify_lines(lines: DataFrame, tables: Sequence[Table] = RECORD_TABLES) -> DataFrame:
+def classify_lines(
+    lines: DataFrame, tables: Sequence[Table] = RECORD_TABLES, other_names: OtherNames | None = None
+) -> DataFrame:
     """Judge and parse interleaved lines (``line_no``, ``file_name``, ``raw_line``) in one pass.
 
     ``status`` is the first that applies of ``unknown_file``, ``blank``, ``malformed`` (not exactly
     one JSON object), ``missing_field`` (a used field is absent), ``bad_value`` (a required field
     is null or mistyped) and ``ok``. An ok line gets its ``record_id`` and a struct named after
-    its table; the others keep their ``raw_line``. Materialize the result before filtering it, or
-    Spark repeats the parsing inside the filter.
+    its table, and is ``mapped`` if a field came under its other name. The others keep their
+    ``raw_line``. The result is stored by ``route``, so each table's records can be read alone.
     """
     file_name, raw_line = F.col("file_name"), F.col("raw_line")
     is_ok = F.col("status") == OK
-    names = {field.name: field.name for table in tables for field in table.fields}
+    members = _Members(tables, other_names or {})
+
+    def by_file(value_of: Callable[[Table], Column]) -> Column:
+        return F.coalesce(*[F.when(file_name == t.file_name, value_of(t)) for t in tables])
+
     records = {
-        table.name: F.when(file_name == table.file_name, F.struct(*_typed_fields(table, names)))
+        table.name: F.when(file_name == table.file_name, F.struct(*members.typed_fields(table)))
         for table in tables
     }
     status = (
         F.when(~file_name.isin([table.file_name for table in tables]), "unknown_file")
         .when(raw_line.rlike(_ONLY_WHITE_SPACE), BLANK)
         .when(F.isnull("members"), "malformed")
+        .otherwise(by_file(members.record_status))
     )
-    for table in tables:
-        status = status.when(file_name == table.file_name, _record_status(table))
-    record_id = F.coalesce(*[f"{table.name}.{table.key}" for table in tables])
-    return (
+    classified = (
         json_values.accept_repeated_keys(across_cores(lines))
-        .withColumn("members", json_values.parse_object(raw_line, names))
+        .withColumn("members", members.parse(raw_line))
         .withColumns(records)
         .withColumn("status", status)
         .select(
             "line_no",
             "file_name",
             "status",
-            F.when(is_ok, record_id).alias("record_id"),
+            F.when(is_ok, by_file(lambda t: F.col(t.name)[t.key])).alias("record_id"),
             F.when(~is_ok, raw_line).alias("raw_line"),
+            (is_ok & by_file(members.uses_other_name)).alias("mapped"),
             *records,
+            F.when(is_ok, file_name).otherwise(QUARANTINE).alias("route"),
         )
     )
+    return materialize(classified, "route")
 
 
-def accepted_records(classified: DataFrame, table: Table) -> DataFrame:
+def accepted_records(classified: DataFrame, table: Table, *extra_columns: str) -> DataFrame:
     """The ok records of one file, with ``line_no`` and the columns of its table."""
-    wanted = (F.col("status") == OK) & (F.col("file_name") == table.file_name)
-    return classified.where(wanted).select("line_no", f"{table.name}.*")
+    of_file = classified.where(F.col("route") == table.file_name)
+    return of_file.select("line_no", f"{table.name}.*", *extra_columns)
 
 
 def quarantined_lines(classified: DataFrame) -> DataFrame:
     """The lines that aren't ok, with their text and status."""
-    return classified.where(F.col("status") != OK).select(
+    return classified.where(F.col("route") == QUARANTINE).select(
         "line_no", "file_name", "status", "raw_line"
     )
 
 
-def _names_in_file(scan: DataFrame, table: Table) -> dict[str, str]:
-    """What the file calls each field, read off its first lines as off a header."""
-    used = set()
-    if any(field.other_names for field in table.fields):
-        first_lines = scan.select(F.json_object_keys("value").alias("names")).take(_NAMING_LINES)
-        used = {name for line in first_lines for name in line.names or []}
-
-    def name_of(field: Field) -> str:
-        if field.other_names is None or field.name in used:
-            return field.name
-        return min(filter(re.compile(field.other_names).fullmatch, used), default=field.name)
-
-    return {field.name: name_of(field) for field in table.fields}
-
+class _Members:
+    """Reads the fields of ``tables`` from the column ``members``, which ``parse`` makes."""
+
+    def __init__(self, tables: Sequence[Table], other_names: OtherNames):
+        self._others = {
+            (file_name, declared): other
+            for file_name, names in other_names.items()
+            for declared, other in names.items()
+        }
+        known = {(t.file_name, field.name) for t in (*RECORD_TABLES, REVIEWS) for field in t.fields}
+        if unknown := self._others.keys() - known:
+            raise ValueError(f"These aren't declared fields of a JSON file: {sorted(unknown)}.")
+        spellings = [self._spellings(table, field) for table in tables for field in table.fields]
+        self._names = sorted(set().union(*spellings))
+
+    def parse(self, line: Column) -> Column:
+        return json_values.parse_object(line, self._names)
+
+    def typed_fields(self, table: Table) -> list[Column]:
+        return [_READERS[f.kind](self._value(table, f)).alias(f.name) for f in table.fields]
+
+    def record_status(self, table: Table) -> Column:
+        absent = [self._value(table, field).isNull() for field in table.used_fields]
+        unusable = [F.isnull(f"{table.name}.{field.name}") for field in table.required_fields]
+        return (
+            F.when(reduce(or_, absent), "missing_field")
+            .when(reduce(or_, unusable), "bad_value")
+            .otherwise(OK)
+        )
 
-def _typed_fields(table: Table, names: Mapping[str, str]) -> list[Column]:
-    return [
-        _READERS[field.kind](F.col(f"members.{names[field.name]}")).alias(field.name)
-        for field in table.fields
-    ]
+    def uses_other_name(self, table: Table) -> Column:
+        tests = [
+            f"{declared} IS NULL AND {other} IS NOT NULL"
+            for declared, *others in (self._places(table, field) for field in table.fields)
+            for other in others
+        ]
+        return F.expr(" OR ".join(tests) or "false")
 
+    def _value(self, table: Table, field: Field) -> Column:
+        return F.expr(f"coalesce({', '.join(self._places(table, field))})")
 
-def _record_status(table: Table) -> Column:
-    def any_null(struct: str, fields: Sequence[Field]) -> Column:
-        return reduce(or_, [F.isnull(f"{struct}.{field.name}") for field in fields])
+    def _places(self, table: Table, field: Field) -> list[str]:
+        return [f"members.member_{self._names.index(n)}" for n in self._spellings(table, field)]
 
-    return (
-        F.when(any_null("members", table.used_fields), "missing_field")
-        .when(any_null(table.name, table.required_fields), "bad_value")
-        .otherwise(OK)
-    )
+    def _spellings(self, table: Table, field: Field) -> list[str]:
+        other = self._others.get((table.file_name, field.name))
+        return [field.name] if other is None else [field.name, other]

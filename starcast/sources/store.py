@@ -7,6 +7,7 @@ any point. Nothing is overwritten or deleted.
 
 import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Any
@@ -84,12 +85,12 @@ class Store:
         """Whether ``table`` has taken a change from ``source`` since it was last replaced."""
         return table in self.tables and source in self.tables[table]["sources"]
 
-    def stage(self, *changes: Change, source: str | None = None) -> "Store":
+    def stage(self, *changes: Change, sources: Sequence[str] = ()) -> "Store":
         """Write changes to different tables side by side. Only the returned store sees them.
 
-        The tables remember ``source``, a name for where the changes came from.
+        The tables remember ``sources``, names for where the changes came from.
         """
-        entries = map_concurrently(self.spark, lambda change: self._write(change, source), changes)
+        entries = map_concurrently(self.spark, lambda change: self._write(change, sources), changes)
         written = {change.table: entry for change, entry in zip(changes, entries, strict=True)}
         return replace(self, tables={**self.tables, **written})
 
@@ -119,7 +120,7 @@ class Store:
         """The full path of a folder of this store."""
         return f"{self.root}/{folder}"
 
-    def _write(self, change: Change, source: str | None) -> dict:
+    def _write(self, change: Change, new_sources: Sequence[str]) -> dict:
         key = change.key if isinstance(change, Upsert) else None
         rows, folders, sources = change.rows, [], []
         if change.table in self.tables and not isinstance(change, Replace):
@@ -136,7 +137,7 @@ class Store:
             "schema": rows.schema.jsonValue(),
             "key": key,
             "folders": [*folders, folder],
-            "sources": [*sources, source] if source else sources,
+            "sources": [*sources, *new_sources],
         }
 
 

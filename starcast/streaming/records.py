@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starcast.jobs.deliveries import stage_routed_lines
 from starcast.operators import activity, attributes, profiles
 from starcast.operators.records import complete_rows, rejected_rows, stack, with_stored
-from starcast.sources.json_records import classify_lines
+from starcast.sources.json_records import OtherNames, classify_lines
 from starcast.sources.schemas import BUSINESSES, TIPS, USERS, Table
 from starcast.sources.store import Append, Replace, Store, Upsert
 from starcast.streaming.runner import flag_new_groups, progress_property, start, write_to_store
@@ -123,12 +123,12 @@ def attribute_support(store: Store) -> DataFrame:
 
 
 def route_json_lines(
-    lines: DataFrame, path: str, interval: str | None = None
+    lines: DataFrame, path: str, interval: str | None = None, other_names: OtherNames | None = None
 ) -> list[StreamingQuery]:
     """Append ok records to one typed table per file, and all other lines to ``quarantine``."""
 
     def route(store: Store, batch: DataFrame) -> Store:
-        return stage_routed_lines(store, materialize(classify_lines(batch)))
+        return stage_routed_lines(store, classify_lines(batch, other_names=other_names))
 
     return [write_to_store(lines, path, "json_lines", route, interval=interval)]
 

@@ -59,14 +59,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         filesystem.remove_own(spark, folder)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``frame`` once into a scratch table, for results that several steps read.
 
-    Later reads prune columns, and joins are planned from the table's real size.
+    Later reads prune columns, and joins are planned from the table's real size. A filter on the
+    ``partition_by`` columns, which should have few values, reads only the files that it needs.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by or None)
     return spark.read.schema(frame.schema).parquet(path)
 
 
