@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from starcast.jobs import deliveries, prediction, tables, tuning
-from starcast.models.trees import PRODUCTION_TREES, SHORT_TREES, RatingModel, TreeSettings
+from starcast.models.trees import PRODUCTION_TREES, RatingModel, TreeSettings
 from starcast.models.tuning import search_space
 from starcast.operators.features import FeatureSpace, FeatureTables
 from starcast.plans.catalog import named_queries
@@ -57,7 +57,7 @@ ARGUMENTS = {
     "kind": {"choices": list(RECORD_STREAMS)},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
     "--model": {"help": "use this saved model's global mean and vocabulary"},
-    "--trees": {"type": int, "help": "number of trees"},
+    "--trees": {"type": int, "help": "number of trees, if not 500; for search, the most to try"},
     "--tuned": {"metavar": "STORE", "help": "use the best settings that tune or search stored"},
     "--trials": {"type": int, "default": tuning.SEARCH_TRIALS, "help": "total number of trials"},
     "--strict": {"action": "store_true", "help": "stop on a bad line and publish nothing"},
@@ -105,14 +105,14 @@ def recommend(spark: SparkSession, args: Namespace) -> None:
 def tune(spark: SparkSession, args: Namespace) -> None:
     """Cross-validate a grid of depths and learning rates, and store the best settings."""
     examples = prediction.TrainingData.build(_inputs(spark, args)).examples
-    base = replace(SHORT_TREES, tree_count=args.trees or SHORT_TREES.tree_count)
+    base = replace(PRODUCTION_TREES, tree_count=args.trees or PRODUCTION_TREES.tree_count)
     tuning.tune_grid(examples, args.store, base).read("grid_results").orderBy("cv_rmse").show()
 
 
 def search(spark: SparkSession, args: Namespace) -> None:
     """Search all settings adaptively, resuming from the stored trials, and store the best."""
     examples = prediction.TrainingData.build(_inputs(spark, args)).examples
-    space = search_space(args.trees or SHORT_TREES.tree_count)
+    space = search_space(args.trees or PRODUCTION_TREES.tree_count)
     store = tuning.search_settings(examples, args.store, space, args.trials)
     tuning.trial_report(store).show(args.trials)
 

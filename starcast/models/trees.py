@@ -1,7 +1,7 @@
 """The rating model: squared-error gradient-boosted trees over the feature vector."""
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,11 @@ _TREES_PER_CHECKPOINT = 5
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How the trees are grown. The defaults are the production model's."""
+    """How the trees are grown. The defaults are the production model's.
+
+    Spark samples rows per partition, so ``partitions`` shapes the model like any other setting. At
+    0 it follows from the number of examples alone, never from the machine.
+    """
 
     tree_count: int = 500
     max_depth: int = 7
@@ -33,6 +37,7 @@ class TreeSettings:
     min_rows_per_leaf: int = 3
     max_bins: int = 32
     seed: int = 42
+    partitions: int = 0
 
     def estimator(self) -> GBTRegressor:
         """The Spark ML estimator with these settings."""
@@ -57,22 +62,24 @@ PRODUCTION_TREES = TreeSettings()
 SHORT_TREES = TreeSettings(tree_count=20)
 
 
-def training_layout(examples: DataFrame, *kept: str, concurrent_fits: int = 1) -> DataFrame:
+def training_layout(examples: DataFrame, *kept: str, partitions: int = 0) -> DataFrame:
     """``label``, ``features`` and ``kept`` in even, ordered partitions, ready for repeated fits.
 
     The layout follows ``line_no``, so row samples don't depend on how the input happens to be
     stored and are drawn alike when a lost partition is rebuilt. The checkpoint also keeps the
-    feature plan out of the thousands of tasks that a fit sends. Fits that run side by side share
-    the cores, and get fewer partitions each.
+    feature plan out of the thousands of tasks that a fit sends.
     """
     rows = examples.select("line_no", "label", "features", *kept)
-    row_count = rows.count()
-    if row_count == 0:
+    if rows.isEmpty():
         raise ValueError("There are no rated examples to learn from.")
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores // concurrent_fits, row_count // MIN_ROWS_PER_TASK)
-    partitions = max(2, worthwhile, math.ceil(row_count / MAX_ROWS_PER_TASK))
-    return checkpoint(rows.repartition(partitions, "line_no").sortWithinPartitions("line_no"))
+    dealt = rows.repartition(partitions or default_partitions(rows.count()), "line_no")
+    return checkpoint(dealt.sortWithinPartitions("line_no"))
+
+
+def default_partitions(row_count: int) -> int:
+    """Tasks grow in number and in size together, within the limits on a task's rows."""
+    balanced = min(round(math.sqrt(row_count / 1000)), row_count // MIN_ROWS_PER_TASK)
+    return max(2, balanced, math.ceil(row_count / MAX_ROWS_PER_TASK))
 
 
 def fit_trees(laid_out: DataFrame, settings: TreeSettings) -> GBTRegressionModel:
@@ -95,8 +102,10 @@ class RatingModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, space: FeatureSpace, settings: TreeSettings) -> "RatingModel":
-        """Learn ``label`` from the ``features`` of all examples."""
-        return cls(space, settings, fit_trees(training_layout(examples), settings))
+        """Learn ``label`` from the ``features`` of all examples, and note the partitions used."""
+        partitions = settings.partitions or default_partitions(examples.count())
+        trees = fit_trees(training_layout(examples, partitions=partitions), settings)
+        return cls(space, replace(settings, partitions=partitions), trees)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RatingModel":

@@ -1,7 +1,8 @@
 """The rating model, its baseline and alternatives, and reports on how good they are.
 
-The prediction job, the training job and the error curve grow the 500 production trees. The other
-queries compare or inspect models, and grow the same kind of model with ``SHORT_TREES``.
+The prediction job, the training job and the error curve grow the 500 production trees, and the
+adaptive search may try as many. The other queries compare or inspect models, and grow the same kind
+of model with ``SHORT_TREES``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,13 +140,14 @@ def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_model_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated error for each tree depth and learning rate of a grid."""
     _, training = _prepare(spark, data_dir)
-    return tuning.tune_grid(training.examples, scratch_path(spark, "grid")).read("grid_results")
+    store = tuning.tune_grid(training.examples, scratch_path(spark, "grid"), SHORT_TREES)
+    return store.read("grid_results")
 
 
 def adaptive_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a search over all tree settings, in which trials learn from earlier ones."""
     _, training = _prepare(spark, data_dir)
-    path, space = scratch_path(spark, "search"), search_space(SHORT_TREES.tree_count)
+    path, space = scratch_path(spark, "search"), search_space(PRODUCTION_TREES.tree_count)
     return tuning.trial_report(tuning.search_settings(training.examples, path, space))
 
 

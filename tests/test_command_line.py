@@ -96,12 +96,17 @@ def test_the_baseline_file_and_its_evaluation_match_sql(spark, run, raw, databas
         run("evaluate", output, raw / "train.csv")
 
 
-def test_train_takes_the_settings_that_a_search_stored(spark, run, small, tmp_path):
+def test_train_takes_the_settings_that_a_search_stored(spark, run, small, tmp_path, monkeypatch):
     run("tune", small, tmp_path, "--trees", 1)
+    asked = []
+    monkeypatch.setattr(cli.prediction, "predict_ratings", lambda *given: asked.append(given[3]))
+    run("predict", small, "test.csv", "out.csv", "--tuned", tmp_path)
+    assert asked == [best_settings(spark, tmp_path)] and asked[0].tree_count == 500
+
     run("search", small, tmp_path, "--trees", 2, "--trials", 2)
     run("train", small, tmp_path / "model", "--tuned", tmp_path, "--trees", 3)
     trained = RatingModel.load(spark, tmp_path / "model").settings
-    assert trained == replace(best_settings(spark, tmp_path), tree_count=3)
+    assert trained == replace(best_settings(spark, tmp_path), tree_count=3, partitions=2)
 
 
 def test_a_saved_model_scores_files_and_recommends(spark, run, small, model, tmp_path):
@@ -145,3 +150,9 @@ def test_a_named_query_runs_on_raw_files(spark, run, raw, database, tmp_path):
     run("query", "photo_counts", raw, "--save", tmp_path / "counts")
     expected = database.execute(equivalent_sql("photo_counts")).fetchall()
     assert_same_rows(spark.read.parquet(str(tmp_path / "counts")), expected)
+
+
+def test_field_names_can_be_mapped_on_the_command_line(spark, run, tmp_path):
+    write_lines(tmp_path / "checkin.json", [{"business_id": "b", "time": {"Mon-9": 2}}])
+    run("--field", "checkin.json:time_slots=time", "build", "checkin-summary", tmp_path, tmp_path)
+    assert Store.open(spark, tmp_path).read("checkin_summary").first().checkin_total == 2

@@ -26,7 +26,7 @@ from starcast.sources.store import Store
 from starcast.streaming.runner import await_all, read_stream
 from starcast.streaming.scoring import score_arriving_pairs
 from starcast.workspace import materialize
-from tests.builders import frame, pair, write_lines, write_parquet
+from tests.builders import frame, pair, settings, write_lines, write_parquet
 from tests.compare import assert_same_rows
 
 FEW_TREES = TreeSettings(tree_count=6)
@@ -115,6 +115,17 @@ def test_the_stored_order_of_examples_does_not_change_the_model(model, training,
     assert_same_rows(scores(refitted, asked), scores(model, asked))
 
 
+def test_cores_and_broadcast_limits_do_not_change_the_model(spark, training, asked, monkeypatch):
+    four_times = F.expr("explode(sequence(line_no * 4, line_no * 4 + 3))")
+    copies = training.examples.withColumn("line_no", four_times)
+    results = []
+    for cores, limit in ((2, "-1"), (64, "1g")):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            results.append(scores(RatingModel.fit(copies, training.tables.space, FEW_TREES), asked))
+    assert_same_rows(*results)
+
+
 def test_training_needs_examples(training):
     with pytest.raises(ValueError, match="no rated examples"):
         training_layout(training.examples.where("false"))
@@ -351,6 +362,13 @@ def test_a_resumed_search_equals_an_unbroken_one(training, tmp_path):
     assert_same_rows(tuning.trial_report(resumed), tuning.trial_report(search("unbroken", 4)))
 
 
+def test_the_search_can_reach_the_production_model():
+    for name, span in search_space(PRODUCTION_TREES.tree_count).items():
+        wanted = getattr(PRODUCTION_TREES, name)
+        assert 0 <= span.position_of(wanted) <= 1
+        assert span.value_at(span.position_of(wanted)) == wanted
+
+
 def test_proposals_move_towards_good_trials():
     space = search_space(100)
 
