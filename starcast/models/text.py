@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF, NGram, Normalizer
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, NGram, Normalizer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +15,17 @@ from starcast.functions.arithmetic import is_finite
 from starcast.functions.ratings import FALLBACK_MEAN_RATING, clip_rating
 from starcast.operators.activity import distinct_reviews
 from starcast.operators.records import complete_rows, stack
-from starcast.operators.sizing import across_cores, partitions_for
+from starcast.operators.sizing import across_cores
 from starcast.sources.schemas import TIPS
-from starcast.workspace import materialize
+from starcast.workspace import checkpoint, materialize
 
 # A run of letters, marks and digits in any script, or a single symbol such as an emoji.
 WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 HASH_BUCKETS = 2**17
 
+# Just above the least that the fit accepts, so that even a short text can have one clear theme.
+_CONCENTRATION = 1.1
+
 
 @dataclass(frozen=True)
 class SentimentSettings:
@@ -33,18 +37,18 @@ class SentimentSettings:
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """Latent Dirichlet allocation, fitted online.
+    """Latent Dirichlet allocation over hashed words, with every text in every iteration.
 
     Words found in more than ``max_text_share`` of the texts say nothing about a theme. Leaving
-    them out needs no stop-word list, and so works in any language.
+    them out needs no stop-word list, and so works in any language. The fit starts from random
+    values that are drawn per partition, so ``texts_per_partition`` is one of its settings.
     """
 
     topics: int = 8
-    vocabulary_size: int = 20_000
     min_texts: int = 2
     max_text_share: float = 0.2
-    iterations: int = 20
-    batch_share: float = 0.1
+    iterations: int = 30
+    texts_per_partition: int = 10_000
     listed_words: int = 8
     seed: int = 42
 
@@ -98,10 +102,10 @@ def topic_mixtures(
         distinct_reviews(reviews.where(F.isnotnull("text")), *columns).select(*columns),
         complete_rows(tips, TIPS).select(*columns),
     )
-    once = texts.groupBy(*columns).agg(F.count("*").alias("repeats"))
-    # A fixed layout makes the fit's mini-batches, and with them the themes, repeatable.
-    ordered = once.repartition(partitions_for(texts), *columns).sortWithinPartitions(*columns)
-    documents = materialize(ordered.withColumn("words", _words()).drop("text"))
+    once = materialize(texts.groupBy(*columns).agg(F.count("*").alias("repeats")))
+    partitions = once.count() // settings.texts_per_partition + 1
+    ordered = once.repartition(partitions, *columns).sortWithinPartitions(*columns)
+    documents = checkpoint(ordered.withColumn("words", _words()).drop("text"))
     weighted, theme_words = _fit_themes(documents, settings)
     owners = "explode(map('user', user_id, 'business', business_id)) AS (kind, entity_id)"
     owned = weighted.selectExpr(owners, "repeats", "weights").where(F.isnotnull("entity_id"))
@@ -112,31 +116,44 @@ def topic_mixtures(
 
 def _fit_themes(documents: DataFrame, settings: TopicSettings) -> tuple[DataFrame, list[list[str]]]:
     """The documents with their ``weights`` of the themes, and each theme's leading words."""
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="counts",
-        vocabSize=settings.vocabulary_size,
-        minDF=settings.min_texts,
-        maxDF=max(settings.max_text_share * documents.count(), settings.min_texts),
-    ).fit(documents)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
+    hashed = _hashed(documents, "words")
+    used = hashed.select(F.explode(F.unwrap_udt("counts").indices).alias("bucket"))
+    frequencies = used.groupBy("bucket").count().toArrow()
+    texts_with = np.bincount(frequencies["bucket"], frequencies["count"], HASH_BUCKETS)
+    most_texts = max(settings.max_text_share * documents.count(), settings.min_texts)
+    is_telling = (settings.min_texts <= texts_with) & (texts_with <= most_texts)
+    if not is_telling.any():
         return documents.withColumn("weights", F.lit([0.0] * settings.topics)), []
-    counted = counter.transform(documents)
-    themes = LDA(
-        featuresCol="counts",
+    counted = ElementwiseProduct(
+        scalingVec=Vectors.dense(is_telling), inputCol="counts", outputCol="features"
+    ).transform(hashed)
+    learner = LDA(
+        optimizer="em",
         k=settings.topics,
         maxIter=settings.iterations,
-        subsamplingRate=settings.batch_share,
-        learningOffset=1.0,
+        docConcentration=[_CONCENTRATION],
+        topicConcentration=_CONCENTRATION,
         seed=settings.seed,
-    ).fit(counted)
-    theme_words = [
-        [vocabulary[term] for term in theme.termIndices]
-        for theme in sorted(themes.describeTopics(settings.listed_words).collect())
-    ]
+    )
+    themes = learner.fit(counted).toLocal()
     weighted = themes.transform(counted).withColumn("weights", vector_to_array("topicDistribution"))
-    return weighted, theme_words
+    leading = sorted(themes.describeTopics(settings.listed_words).collect())
+    buckets = [[bucket for bucket in theme.termIndices if is_telling[bucket]] for theme in leading]
+    word_of = _commonest_words(documents, sum(buckets, []))
+    return weighted, [[word_of[bucket] for bucket in theme] for theme in buckets]
+
+
+def _commonest_words(documents: DataFrame, buckets: list[int]) -> dict[int, str]:
+    """The word that each of a few hash ``buckets`` mostly stands for."""
+    uses = documents.select(F.explode("words").alias("word")).groupBy("word").count()
+    hashed = _hashed(uses.withColumn("words", F.array("word")), "words")
+    placed = hashed.withColumn("bucket", F.unwrap_udt("counts").indices[0])
+    commonest = F.expr("min_by(word, struct(-count, word))")
+    return dict(placed.where(F.col("bucket").isin(buckets)).groupBy("bucket").agg(commonest).collect())
+
+
+def _hashed(texts: DataFrame, terms: str) -> DataFrame:
+    return HashingTF(inputCol=terms, outputCol="counts", numFeatures=HASH_BUCKETS).transform(texts)
 
 
 def _mean_mixtures(owned: DataFrame, topics: int) -> DataFrame:
@@ -167,10 +184,5 @@ def _phrase_vectors(texts: DataFrame) -> DataFrame:
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(
         texts.withColumn("words", _words())
     )
-    shares = PipelineModel(
-        [
-            HashingTF(inputCol="terms", outputCol="counts", numFeatures=HASH_BUCKETS),
-            Normalizer(p=1.0, inputCol="counts", outputCol="phrases"),
-        ]
-    )
-    return shares.transform(paired.withColumn("terms", F.concat("words", "pairs")))
+    counted = _hashed(paired.withColumn("terms", F.concat("words", "pairs")), "terms")
+    return Normalizer(p=1.0, inputCol="counts", outputCol="phrases").transform(counted)

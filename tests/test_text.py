@@ -7,7 +7,7 @@ from starcast.models.text import TopicSettings, tip_sentiment, topic_mixtures
 from starcast.plans.activity import queries
 from starcast.plans.catalog import equivalent_sql
 from starcast.sources.schemas import REVIEWS, TIPS
-from tests.builders import frame, tip
+from tests.builders import frame, settings, tip
 from tests.compare import assert_same_rows
 
 
@@ -52,8 +52,8 @@ def test_planted_themes_are_recovered(spark):
         for number, name in enumerate(list(themes) * 100)
     ]
     tips = [tip("mute", None, text="unheard")]
-    settings = TopicSettings(topics=2, max_text_share=0.9, batch_share=0.5, listed_words=5)
-    result = topic_mixtures(frame(spark, reviews, REVIEWS), frame(spark, tips, TIPS), settings)
+    two = TopicSettings(topics=2, max_text_share=0.9, listed_words=5)
+    result = topic_mixtures(frame(spark, reviews, REVIEWS), frame(spark, tips, TIPS), two)
     found = {row.entity_id: row for row in result.collect() if row.kind == "business"}
     for name, words in themes.items():
         assert set(found[name].main_topic_words) == set(words.split())
@@ -61,6 +61,21 @@ def test_planted_themes_are_recovered(spark):
     assert found["mute"][2:] == (1, [0.5, 0.5], None, None)
 
 
+def test_rare_words_count_and_the_machine_does_not(spark, monkeypatch):
+    """The last two texts share only a word that is rarer than 25,000 others."""
+    texts = [" ".join(f"w{word}" for word in range(n % 50, 25_000, 50)) for n in range(150)]
+    reviews = [review(n, f"b{n}", text) for n, text in enumerate([*texts, "seldom", "seldom"])]
+    tables = frame(spark, reviews, REVIEWS), frame(spark, [], TIPS)
+    results = []
+    for cores, limit in ((2, "1g"), (64, "-1")):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            few = TopicSettings(topics=3, iterations=3, texts_per_partition=60)
+            results.append(topic_mixtures(*tables, few).collect())
+    assert_same_rows(*results)
+    assert all(row.main_topic is not None for row in results[0])
+
+
 def test_texts_without_a_common_word_give_even_mixtures(spark):
     reviews, tips = frame(spark, [], REVIEWS), frame(spark, [tip("b", text="alone")], TIPS)
     result = topic_mixtures(reviews, tips, TopicSettings(topics=2))
