@@ -162,9 +162,7 @@ def derive_feature_tables(store: Store, needed_by: DataFrame | None = None) -> F
     """
 
     def read(table: str, key: str) -> DataFrame:
-        if needed_by is None:
-            return store.read(table)
-        return store.read(table).join(needed_by.select(key).distinct(), key, "left_semi")
+        return store.read(table, None if needed_by is None else needed_by.select(key).distinct())
 
     space = stored_space(store)
     described = read("business_profiles", "business_id")

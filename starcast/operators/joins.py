@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.records import Key, key_columns, stack
+from starcast.operators.records import Key, key_columns, stack, with_keys
 from starcast.operators.sizing import fits_broadcast, partitions_for
 from starcast.workspace import materialize
 
@@ -96,12 +96,16 @@ def lookup(
     """Join ``facts`` to each of ``tables``, which have one row, or a bounded few, per key.
 
     A null key matches nothing, and is spread like any other if it is frequent. ``spread_by`` names
-    columns of ``facts`` that tell the rows of one key apart.
+    columns of ``facts`` that tell the rows of one key apart. A large table is first narrowed to the
+    keys of small ``facts``, which Spark can't broadcast for a left join, so that it isn't shuffled.
     """
-    at_risk = [] if fits_broadcast(facts) else [k for k in tables if not fits_broadcast(tables[k])]
-    saltings = dict(zip(at_risk, Salting.detect(facts, at_risk))) if at_risk else {}
+    are_few = fits_broadcast(facts)
+    large = [key for key, table in tables.items() if not fits_broadcast(table)]
+    saltings = dict(zip(large, Salting.detect(facts, large))) if large and not are_few else {}
     joined = facts
     for key, table in tables.items():
+        if are_few and key in large and how == "left":
+            table = with_keys(table, F.broadcast(facts.select(*key_columns(key))))
         salting = saltings.get(key, Salting(key_columns(key)))
         joined = salting.spread(joined, spread_by).join(
             salting.replicated(table), salting.join_columns, how
@@ -213,6 +217,9 @@ def common_members(
 
     def walk(route: Column, own: str, shorter: DataFrame, other: str, longer: DataFrame):
         walked = tiled_join(routed.where(route).drop("_walk_left"), shorter, own, other, member)
+        if not fits_broadcast(longer):
+            # Finding the hot keys takes a pass of its own.
+            walked = materialize(walked)
         return lookup(walked, {(other, member): longer}, "inner", [own])
 
     return walk(F.col("_walk_left"), left_key, left, right_key, right).unionByName(

@@ -59,13 +59,18 @@ def replace_by_key(stored: DataFrame, newer: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(newer).select(*stored.columns)
 
 
+def with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``table`` that agree with some row of ``keys`` in all of its columns."""
+    return table.join(keys, keys.columns, "left_semi").select(table.columns)
+
+
 def with_stored(arrived: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The left join of newly arrived rows with a much larger table, both unique in ``key``.
 
     Spark can't broadcast the left side of a left join, so it would shuffle the whole table. Picking
     the matching rows first lets it broadcast the arrived keys, if they are within its limit.
     """
-    return arrived.join(stored.join(arrived.select(key), key, "left_semi"), key, "left")
+    return arrived.join(with_keys(stored, arrived.select(key)), key, "left")
 
 
 def stack(*frames: DataFrame) -> DataFrame:

@@ -11,11 +11,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Keys too rare to be salted can still make a partition uneven.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Exact distinct counts keep their keys for good, so streaming state belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site per column expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -15,6 +15,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def matches(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
     """The paths that a glob pattern matches, in name order; with ``last``, only that many."""
     system, location = _resolve(spark, pattern)

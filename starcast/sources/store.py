@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starcast.operators.records import latest_per_key, replace_by_key
+from starcast.operators.records import latest_per_key, replace_by_key, with_keys
 from starcast.sources import filesystem
 from starcast.workspace import map_concurrently
 
 # An upsert writes only its own rows, until this many folders would have to be merged on reading.
 MAX_UPSERT_FOLDERS = 16
+# The newest folders are then folded into one. An older folder joins them only if it is at most so
+# many times their size, so a large table is rewritten only after upserts of comparable size.
+FOLD_RATIO = 2
 
 
 @dataclass(frozen=True)
@@ -69,17 +72,15 @@ class Store:
         listing = json.loads(filesystem.read_text(spark, newest[0])) if newest else {}
         return cls(spark, str(root), **listing)
 
-    def read(self, table: str) -> DataFrame:
-        """The rows that ``table`` has in this version."""
+    def read(self, table: str, keys: DataFrame | None = None) -> DataFrame:
+        """The rows that ``table`` has in this version; with ``keys``, only the rows of those keys.
+
+        Each folder is narrowed to the keys before any are merged, so a small batch of keys costs a
+        scan of the table and no shuffle of it.
+        """
         if table not in self.tables:
             raise KeyError(f"{self.root} holds no table {table}; it has {sorted(self.tables)}.")
-        entry = self.tables[table]
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        paths = [self.path_of(folder) for folder in entry["folders"]]
-        if entry["key"] is None or len(paths) == 1:
-            return reader.parquet(*paths)
-        base, *upserts = map(reader.parquet, paths)
-        return replace_by_key(base, _newest_rows(upserts, entry["key"]), entry["key"])
+        return self._merged(self.tables[table], keys)
 
     def includes(self, table: str, source: str) -> bool:
         """Whether ``table`` has taken a change from ``source`` since it was last replaced."""
@@ -129,16 +130,39 @@ class Store:
                 raise ValueError(f"{change.table} can only be upserted by {stored['key']}.")
             rows = rows.select(*StructType.fromJson(stored["schema"]).names)
             folders, sources = stored["folders"], stored["sources"]
-        if key and len(folders) >= MAX_UPSERT_FOLDERS:
-            rows, folders = replace_by_key(self.read(change.table), rows, key), []
-        folder = self.new_folder(change.table)
-        rows.write.parquet(self.path_of(folder))
-        return {
+        entry = {
             "schema": rows.schema.jsonValue(),
             "key": key,
-            "folders": [*folders, folder],
+            "folders": [*folders, self._written(change.table, rows)],
             "sources": [*sources, *new_sources],
         }
+        is_due = key and len(entry["folders"]) > MAX_UPSERT_FOLDERS
+        return self._folded(change.table, entry) if is_due else entry
+
+    def _folded(self, table: str, entry: dict) -> dict:
+        folders = entry["folders"]
+        sizes = [filesystem.size_in_bytes(self.spark, self.path_of(folder)) for folder in folders]
+        first = len(folders) - 2
+        while first and sizes[first - 1] <= FOLD_RATIO * sum(sizes[first:]):
+            first -= 1
+        folded = self._written(table, self._merged({**entry, "folders": folders[first:]}))
+        return {**entry, "folders": [*folders[:first], folded]}
+
+    def _written(self, table: str, rows: DataFrame) -> str:
+        folder = self.new_folder(table)
+        rows.write.parquet(self.path_of(folder))
+        return folder
+
+    def _merged(self, entry: dict, keys: DataFrame | None = None) -> DataFrame:
+        def scan(*folders: str) -> DataFrame:
+            reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
+            rows = reader.parquet(*map(self.path_of, folders))
+            return rows if keys is None else with_keys(rows, keys)
+
+        if entry["key"] is None or len(entry["folders"]) == 1:
+            return scan(*entry["folders"])
+        base, *upserts = map(scan, entry["folders"])
+        return replace_by_key(base, _newest_rows(upserts, entry["key"]), entry["key"])
 
 
 def _newest_rows(upserts: list[DataFrame], key: str) -> DataFrame:

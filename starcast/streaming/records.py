@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starcast.jobs.deliveries import stage_routed_lines
 from starcast.operators import activity, attributes, profiles
-from starcast.operators.records import complete_rows, rejected_rows, stack, with_stored
+from starcast.operators.records import complete_rows, rejected_rows, stack
 from starcast.sources.json_records import OtherNames, classify_lines
 from starcast.sources.schemas import BUSINESSES, TIPS, USERS, Table
 from starcast.sources.store import Append, Replace, Store, Upsert
@@ -47,7 +47,7 @@ def maintain_tip_statistics(
             F.expr("count_if(per_user AND is_new) AS tip_unique_users"),
         )
         if "tip_statistics" in store.tables:
-            totals = _add_known_users(materialize(totals), store.read("tip_statistics"))
+            totals = _add_known_users(materialize(totals), store)
         changed = activity.with_tip_averages(totals).select("business_id", *activity.TIP_STATISTICS)
         return store.stage(Upsert("tip_statistics", changed, "business_id"))
 
@@ -64,7 +64,8 @@ def maintain_user_profiles(
 ) -> list[StreamingQuery]:
     """Upsert into ``user_profiles``. A record that arrives after a higher ``line_no`` never wins.
 
-    The stored table is the only state, so the stream can continue one that a batch job built.
+    The stored table is the only state, so the stream can continue one that a batch job built. A
+    delivery comes after the whole record table, so no streamed record replaces a delivered one.
     """
 
     def upsert(store: Store, batch: DataFrame) -> Store:
@@ -90,12 +91,14 @@ def maintain_vocabulary(
             before = before.without("attribute_counts")
         arrived = profiles.business_profiles(batch)
         newer = materialize(_newer_than_stored(before, "business_profiles", arrived, BUSINESSES))
+        changes = materialize(_profile_changes(before, newer))
         store = before.stage(
             Upsert("business_profiles", newer, BUSINESSES.key),
-            Upsert("attribute_counts", _changed_counts(before, newer), "attribute"),
+            Upsert("attribute_counts", _changed_counts(before, changes), "attribute"),
             _set_aside(batch, BUSINESSES),
         )
-        profile_count = store.read("business_profiles").count()
+        counted = before.properties["profile_count"] if "attribute_counts" in before.tables else 0
+        profile_count = counted + (changes.agg(F.sum("change")).first()[0] or 0)
         share = F.try_divide("business_count", F.lit(profile_count))
         frequency = store.read("attribute_counts").withColumn("share", share)
         store = store.stage(Replace("attribute_vocabulary", attributes.index_vocabulary(frequency)))
@@ -133,38 +136,48 @@ def route_json_lines(
     return [write_to_store(lines, path, "json_lines", route, interval=interval)]
 
 
-def _add_known_users(totals: DataFrame, stored: DataFrame) -> DataFrame:
+def _add_known_users(totals: DataFrame, store: Store) -> DataFrame:
+    stored = store.read("tip_statistics", totals.select("business_id"))
     known = stored.selectExpr("business_id", "tip_unique_users AS known_users")
     users = F.expr("tip_unique_users + coalesce(known_users, 0)")
-    return with_stored(totals, known, "business_id").withColumn("tip_unique_users", users)
+    return totals.join(known, "business_id", "left").withColumn("tip_unique_users", users)
 
 
 def _newer_than_stored(store: Store, name: str, arrived: DataFrame, table: Table) -> DataFrame:
+    """A stored profile without a ``line_no`` was delivered, and comes after every line."""
     if name not in store.tables:
         return arrived
-    stored = store.read(name).selectExpr(table.key, "line_no AS stored_line_no")
-    compared = with_stored(materialize(arrived), stored, table.key)
-    newer = compared.where("stored_line_no IS NULL OR line_no > stored_line_no")
-    return newer.drop("stored_line_no")
+    arrived = materialize(arrived)
+    stored = store.read(name, arrived.select(table.key)).select(table.key, "line_no")
+    is_later = F.expr(f"stored_id = {table.key} AND coalesce(stored_line_no >= line_no, true)")
+    return arrived.join(stored.toDF("stored_id", "stored_line_no"), is_later, "left_anti")
 
 
-def _changed_counts(before: Store, newer: DataFrame) -> DataFrame:
-    """The new ``business_count`` of each attribute that ``newer`` adds or withdraws."""
-
-    def names(rows: DataFrame, change: int) -> DataFrame:
-        return attributes.attribute_values(rows).select("attribute", F.lit(change).alias("change"))
-
-    terms = [names(newer, +1)]
+def _profile_changes(before: Store, newer: DataFrame) -> DataFrame:
+    """The profiles that start or cease to count, with a ``change`` of 1 or -1."""
+    terms = [(newer, 1)]
     if "business_profiles" in before.tables:
-        stored = before.read("business_profiles")
-        terms.append(names(stored.join(newer, "business_id", "left_semi"), -1))
+        terms.append((before.read("business_profiles", newer.select("business_id")), -1))
         if "attribute_counts" not in before.tables:
-            terms.append(names(stored, +1))
-    changes = stack(*terms).groupBy("attribute").agg(F.sum("change").alias("change"))
+            terms.append((before.read("business_profiles"), 1))
+    return stack(*[rows.withColumn("change", F.lit(change)) for rows, change in terms])
+
+
+def _changed_counts(before: Store, changed_profiles: DataFrame) -> DataFrame:
+    """The new ``business_count`` of each attribute that the profiles add or withdraw."""
+
+    def names(change: int) -> DataFrame:
+        values = attributes.attribute_values(changed_profiles.where(F.col("change") == change))
+        return values.select("attribute", F.lit(change).alias("business_count"))
+
+    def added_up(*terms: DataFrame) -> DataFrame:
+        return stack(*terms).groupBy("attribute").agg(F.expr("sum(business_count) business_count"))
+
+    changes = added_up(names(1), names(-1))
     if "attribute_counts" not in before.tables:
-        return changes.withColumnRenamed("change", "business_count")
-    counts = with_stored(materialize(changes), before.read("attribute_counts"), "attribute")
-    return counts.selectExpr("attribute", "coalesce(business_count, 0) + change AS business_count")
+        return changes
+    changes = materialize(changes)
+    return added_up(changes, before.read("attribute_counts", changes.select("attribute")))
 
 
 def _set_aside(batch: DataFrame, table: Table) -> Append:

@@ -14,6 +14,13 @@ from starcast.workspace import scratch_scope
 
 # A backlog is worked off in batches of this size, so a stop loses little work.
 MAX_BYTES_PER_BATCH = 64 * 2**30
+# Exact distinct counts keep their keys for good, so streaming state belongs on disk.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_stream(
@@ -55,7 +62,7 @@ def write_to_store(
     """Start a query that publishes what ``stage_batch`` stages for each micro-batch.
 
     The batch number is published with the batch's rows. If Spark replays a batch after a stop, it
-    is recognised and not applied again.
+    is recognised and not applied again. State goes to RocksDB, unless the session names a store.
     """
     spark = stream.sparkSession
     progress = progress_property(name)
@@ -70,7 +77,15 @@ def write_to_store(
             stage_batch(store, batch).with_properties(**{progress: batch_id}).publish()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
-    return start(writer, path, name, interval)
+    unset = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, STATE_ON_DISK[key])
+    try:
+        return start(writer, path, name, interval)
+    finally:
+        # A started query has its own copy of the settings.
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def progress_property(name: str) -> str:

@@ -37,7 +37,7 @@ def score_arriving_pairs(
     model.check_space(tables.space)
 
     def append(store: Store, batch: DataFrame) -> Store:
-        scored = model.score(tables.examples(batch))
+        scored = model.score(tables.examples(materialize(batch)))
         columns = (*PAIR_ROW, "user_known", "business_known", "prediction")
         return store.stage(Append("predictions", scored.select(*columns)))
 

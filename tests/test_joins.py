@@ -8,7 +8,7 @@ from starcast.operators.history import totals_before
 from starcast.operators.joins import common_members, lookup, pinned, tiled_join
 from starcast.operators.sizing import across_cores
 from starcast.workspace import materialize
-from tests.builders import executed_plan, frame
+from tests.builders import executed_plan, frame, shuffled_rows
 from tests.compare import assert_same_rows
 
 ROWS = 30_000
@@ -119,3 +119,11 @@ def test_running_totals_cross_slices_and_skip_ties(spark):
     }
     assert_same_rows(totals, expected)
     assert largest_task_share(totals.where("key = 'b'")) < 1
+
+
+def test_a_small_batch_does_not_shuffle_a_large_table(spark):
+    table = materialize(spark.range(500_000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    batch = frame(spark, [(1, 7), (2, 7), (3, -1), (4, None)], "line_no long, key long")
+    joined = joins.lookup(batch, {"key": table})
+    assert shuffled_rows(joined) < 10
+    assert [row.value is None for row in joined.orderBy("line_no").collect()] == [0, 0, 1, 1]

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from starcast import workspace
 from starcast.sources import store as store_module
 from starcast.sources.store import Append, Replace, Store, Upsert
-from tests.builders import frame
+from tests.builders import frame, shuffled_rows
 from tests.compare import assert_same_rows
 
 
@@ -49,6 +49,18 @@ def test_upserts_replace_whole_rows_before_and_after_folding(spark, tmp_path, ro
         assert len(store.tables["t"]["folders"]) <= 3
 
 
+def test_small_upserts_and_reads_never_rewrite_or_shuffle_a_large_table(spark, tmp_path, rows):
+    large = spark.range(400_000).selectExpr("md5(string(id)) AS id", "0 AS value")
+    store = Store.open(spark, tmp_path).stage(Replace("t", large)).stage(Upsert("t", large, "id"))
+    large_folders = store.tables["t"]["folders"]
+    for number in range(32):
+        store = store.stage(Upsert("t", rows((f"k{number % 20}", number)), "id"))
+    assert store.tables["t"]["folders"][:2] == large_folders
+    wanted = store.read("t", rows(("k1", 0), ("k15", 0), ("none", 0)).select("id"))
+    assert shuffled_rows(wanted) < 10
+    assert_same_rows(wanted, [("k1", 21), ("k15", 15)])
+
+
 def test_a_keyed_table_refuses_appends(spark, tmp_path, rows):
     store = Store.open(spark, tmp_path).stage(Upsert("t", rows(("a", 1)), "id"))
     with pytest.raises(ValueError, match="upserted by id"):

@@ -8,15 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starcast.jobs.deliveries import ingestion_summary
-from starcast.jobs.tables import build_business_profiles, build_tip_statistics
+from starcast.jobs.deliveries import apply_delivery, ingestion_summary
+from starcast.jobs.tables import build_business_profiles, build_tip_statistics, build_user_profiles
 from starcast.plans.catalog import equivalent_sql
 from starcast.sources.inputs import InputFolder
 from starcast.sources.schemas import BUSINESSES, JSON_LINES, REVIEWS, TIPS, USERS, Table
 from starcast.sources.store import Store
 from starcast.streaming import records, scoring
 from starcast.streaming.runner import await_all, read_stream
-from tests.builders import business, open_database, write_parquet
+from tests.builders import business, delivered, frame, open_database, tip, user, write_parquet
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
@@ -126,3 +126,24 @@ def test_the_tip_stream_refuses_statistics_it_did_not_count(spark, awkward_dir,
     path = build_tip_statistics(inputs, tmp_path).root
     with pytest.raises(FileExistsError):
         records.maintain_tip_statistics(read_stream(spark, inputs.parquet_path(TIPS), TIPS), path)
+
+
+def test_a_delivered_profile_comes_after_every_streamed_line(spark, tmp_path):
+    write_parquet(tmp_path / "site_users.parquet", [user("u1"), user("u2")], USERS)
+    path = build_user_profiles(InputFolder(spark, tmp_path), tmp_path / "store").root
+    apply_delivery(frame(spark, [delivered("user.json", user("u1", fans=1))], JSON_LINES), path)
+    later = [user("u1", line_no=50, fans=2), user("u2", line_no=51, fans=2)]
+    write_parquet(tmp_path / "arrivals" / "later.parquet", later, USERS)
+    arrivals = read_stream(spark, str(tmp_path / "arrivals"), USERS)
+    await_all(records.maintain_user_profiles(arrivals, path))
+    stored = Store.open(spark, path).read("user_profiles")
+    assert_same_rows(stored.select("user_id", "fans"), [("u1", 1), ("u2", 2)])
+
+
+def test_state_is_kept_on_disk_whatever_session_starts_the_stream(spark, tmp_path):
+    write_parquet(tmp_path / "arrivals" / "tips.parquet", [tip("b")], TIPS)
+    tips = read_stream(spark, str(tmp_path / "arrivals"), TIPS)
+    queries = records.maintain_tip_statistics(tips, str(tmp_path / "store"))
+    await_all(queries)
+    assert "rocksdbSstFileSize" in queries[0].lastProgress.stateOperators[0].customMetrics
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
