@@ -62,7 +62,7 @@ def test_leaving_out_prolific_raters_changes_no_similarity(spark, prolific):
 
 @pytest.mark.usefixtures("either_scale")
 def test_leaving_out_prolific_raters_loses_no_overlap(spark):
-    found = similarity.overlapping_businesses(frame(spark, random_ratings(), MATRIX), prolific=3)
+    found = similarity.overlapping_businesses(frame(spark, random_ratings(), MATRIX))
     assert_same_rows(found, overlaps(random_ratings()))
 
 
@@ -77,7 +77,36 @@ def test_a_user_who_rates_everything_does_not_pair_everything(spark):
     assert similarity.pearson_similarity(ratings).count() == 100_000
 
 
-def test_sketches_of_large_businesses_find_nine_in_ten_and_all_twins(spark):
+def test_several_users_who_rate_everything_bring_no_candidates(spark):
+    """Each business has ten raters: two who rate everything, and eight shared with one other."""
+    raters = "explode(transform(sequence(0, 9), n -> n || if(n < 2, '', '-' || (id div 2))))"
+    ratings = materialize(
+        spark.range(200_000).selectExpr(f"{raters} AS user_id", "string(id) AS business_id")
+    )
+    assert similarity.overlap_candidates(ratings).count() == 8 * 100_000
+    assert similarity.overlapping_businesses(ratings).where("jaccard = 1").count() == 100_000
+
+
+@pytest.mark.parametrize("prolific", [0, 10])
+def test_close_ratings_keep_their_digits(spark, prolific):
+    given = {"a": [4.1, 4.1001, 4.1003, 4.1002], "b": [3.0002, 3.0001, 3.0007, 3.0001]}
+    rows = [(f"u{n}", name, rating) for name in given for n, rating in enumerate(given[name])]
+    ratings = frame(spark, [*rows, ("outlier", "a", 1e6)], MATRIX)
+    [found] = similarity.pearson_similarity(ratings, prolific).collect()
+    assert found.similarity == pytest.approx(np.corrcoef(*given.values())[0, 1], abs=1e-10)
+
+
+def test_similarities_can_be_limited_to_some_businesses(spark):
+    ratings, asked = frame(spark, random_ratings(), MATRIX), ("b3", "b17")
+    everything = similarity.pearson_similarity(ratings).collect()
+    involving = frame(spark, zip(asked), "business_id string")
+    assert_same_rows(
+        similarity.pearson_similarity(ratings, 10, involving),
+        [row for row in everything if set(row[:2]) & set(asked)],
+    )
+
+
+def test_large_businesses_at_the_threshold_are_all_found(spark):
     ratings = [
         (f"u{group}-{user}", f"b{group}-{name}", 3.0)
         for group in range(40)
@@ -86,9 +115,7 @@ def test_sketches_of_large_businesses_find_nine_in_ten_and_all_twins(spark):
     ]
     expected = set(overlaps(ratings))
     result = similarity.overlapping_businesses(frame(spark, ratings, MATRIX))
-    found = set(map(tuple, result.collect()))
-    assert found <= expected and len(found) >= 0.9 * len(expected)
-    assert {row for row in expected if row[3] == 1} <= found
+    assert_same_rows(result, expected)
 
 
 def test_similar_businesses_on_the_shared_tables(spark, data_dir, database):
