@@ -50,9 +50,17 @@ class FeatureSpace:
     vocabulary: tuple[str, ...]
 
     @classmethod
-    def fit(cls, businesses: DataFrame, min_support: float = attributes.MIN_SUPPORT):
-        """Learn the global mean rating and the attribute vocabulary from business records."""
-        current = profiles.business_profiles(businesses)
+    def fit(
+        cls,
+        businesses: DataFrame,
+        min_support: float = attributes.MIN_SUPPORT,
+        current: DataFrame | None = None,
+    ) -> "FeatureSpace":
+        """Learn the global mean rating and the attribute vocabulary from business records.
+
+        Pass their profiles as ``current`` if those are already at hand.
+        """
+        current = profiles.business_profiles(businesses) if current is None else current
         return cls(
             *concurrently(
                 businesses.sparkSession,
@@ -104,15 +112,16 @@ class FeatureTables:
     @classmethod
     def build(cls, site: SiteRecords, space: FeatureSpace | None = None) -> "FeatureTables":
         """Derive the tables from raw records. Pass a saved ``space`` to fit nothing anew."""
-        space = space or FeatureSpace.fit(site.businesses)
+        current = profiles.business_profiles(site.businesses)
+        if space is None:
+            current = materialize(current)
+            space = FeatureSpace.fit(site.businesses, current=current)
         tippers = activity.tipper_totals(site.tips)
         return cls(
             space,
             user_features(profiles.user_profiles(site.users)),
             business_features(
-                profiles.business_profiles(site.businesses),
-                activity.business_activity(site.checkins, site.photos, tippers),
-                space,
+                current, activity.business_activity(site.checkins, site.photos, tippers), space
             ),
         )
 
