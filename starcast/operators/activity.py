@@ -25,14 +25,18 @@ _CHECKIN_COLUMNS = ("slot_count", "checkin_total", "checkin_avg")
 _ADDITIVE_COLUMNS = ("photo_count", *TIP_SUMS, "tip_unique_users")
 
 
+def checkin_total() -> Column:
+    """The check-ins of all ``time_slots`` of a record; 0 if it has none."""
+    return F.expr("aggregate(map_values(time_slots), 0L, (total, count) -> total + count)")
+
+
 def checkin_summary(checkins: DataFrame) -> DataFrame:
     """Total check-ins and mean per slot present, from each business's last complete record."""
-    total = F.expr("aggregate(map_values(time_slots), 0L, (total, count) -> total + count)")
     return current_rows(
         checkins,
         CHECKINS,
         F.size("time_slots").cast("bigint").alias("slot_count"),
-        total.alias("checkin_total"),
+        checkin_total().alias("checkin_total"),
     ).select(
         "business_id",
         "slot_count",

@@ -124,6 +124,6 @@ def test_running_totals_cross_slices_and_skip_ties(spark):
 def test_a_small_batch_does_not_shuffle_a_large_table(spark):
     table = materialize(spark.range(500_000).selectExpr("id AS key", "md5(string(id)) AS value"))
     batch = frame(spark, [(1, 7), (2, 7), (3, -1), (4, None)], "line_no long, key long")
-    joined = joins.lookup(batch, {"key": table})
+    joined = lookup(batch, {"key": table})
     assert shuffled_rows(joined) < 10
     assert [row.value is None for row in joined.orderBy("line_no").collect()] == [0, 0, 1, 1]
