@@ -132,7 +132,8 @@ def _fit_themes(documents: DataFrame, settings: TopicSettings) -> tuple[DataFram
         k=settings.topics,
         maxIter=settings.iterations,
         docConcentration=[_CONCENTRATION],
-        topicConcentration=_CONCENTRATION,
+        # Unused buckets mustn't add to the prior, or it outweighs a small corpus.
+        topicConcentration=1 + (_CONCENTRATION - 1) * is_telling.mean(),
         seed=settings.seed,
     )
     themes = learner.fit(counted).toLocal()
