@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.common.arrays import from_lists
+from starcast.llm.common.logistic import sigmoid
 from starcast.llm.common.ngrams import ngram_counts
 from starcast.llm.common.rows import Passengers, sample_per_class
 from starcast.llm.common.runtime import map_columns, map_groups, stored
@@ -130,7 +131,7 @@ def _has_letter():
 
 
 def _confidence(margin: float) -> float:
-    return (1 + float(np.tanh(_CONFIDENCE_SLOPE * margin / 2))) / 2
+    return float(sigmoid(_CONFIDENCE_SLOPE * margin))
 
 
 def _by_family(languages: Sequence[str], families: Mapping[str, str]) -> list[list[str]]:

@@ -7,28 +7,25 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from starcast.llm.common.arrays import owners_of, to_lists
+from starcast.llm.common.arrays import from_lists, offsets_of, owners_of
+from starcast.llm.common.logistic import fit_logistic, sigmoid
 from starcast.llm.common.ngrams import ngram_counts
 from starcast.llm.common.rows import sample_per_class
-from starcast.llm.common.runtime import map_batches, map_columns, stored
+from starcast.llm.common.runtime import map_columns, map_groups, stored
 from starcast.llm.common.texts import Texts
 from starcast.operators.sizing import across_cores
 from starcast.sources import filesystem
 
 NGRAM_SIZES = range(4, 8)
 HASH_BITS = 22
-# The training sample is bounded, and so is the number of tasks that are worth giving it.
-TRAINING_TASKS = 8
+# The sample is dealt into shards of about so many texts. Each is counted, and fitted, by one task.
+SHARD_ROWS = 4000
 
 # A clean text may use an n-gram so many times as often as clean texts do on average.
 _ALLOWANCE = 3
-_EXAMPLES = StructType().add("toxic", "integer").add("features", VectorUDT())
 
 
 @dataclass(frozen=True)
@@ -70,8 +67,9 @@ class Ngrams:
             offsets, hashes, counts = ngram_counts(texts, NGRAM_SIZES, HASH_BITS, wanted)
             places = np.searchsorted(self.hashes, hashes)
             usual = self.clean_rates[places] * np.repeat(np.diff(texts.offsets), np.diff(offsets))
-            excess = np.log2(np.maximum((1 + counts) / (1 + _ALLOWANCE * usual), 1))
-            yield rows, offsets, places, self.ratios[places] * excess
+            excess = np.log2((1 + counts) / (1 + _ALLOWANCE * usual))
+            kept = excess > 0
+            yield rows, offsets_of(kept)[offsets], places[kept], (self.ratios[places] * excess)[kept]
 
 
 @dataclass(frozen=True)
@@ -102,7 +100,7 @@ class ToxicityModel:
         for rows, offsets, places, values in self.ngrams.vectors(column):
             owners = owners_of(np.diff(offsets))
             margins[rows] += np.bincount(owners, self.weights[places] * values, len(offsets) - 1)
-        return pa.array((1 + np.tanh(margins / 2)) / 2)
+        return pa.array(sigmoid(margins))
 
 
 def train_toxicity(
@@ -110,7 +108,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit on the texts of ``docs`` that ``labels`` marks with a ``toxic`` of 0 or 1.
 
-    Logistic regression weighs the scaled n-grams, with the two classes counting equally.
+    Logistic regression weighs the scaled n-grams, with the two classes counting equally. It is
+    fitted on each shard of the sample, and the weights are averaged.
 
     Other labels, and labels without a document, are ignored. An id or a text that is labelled both
     ways counts once, as toxic. Without examples of both classes, every text gets the same score:
@@ -118,23 +117,23 @@ def train_toxicity(
     """
     sample = stored(_labelled_sample(docs, labels, settings.rows_per_class))
     toxic, clean = sample.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
+    shards = (toxic + clean) // SHARD_ROWS + 1
+    sample = sample.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)))
     ngrams = Ngrams(*np.zeros((3, 0)))
     if toxic and clean:
         ngrams = typical_ngrams(sample, toxic, clean, settings)
     if not len(ngrams.hashes):
         return ToxicityModel(ngrams, np.zeros(0), float(np.log((toxic + 1) / (clean + 1))))
 
-    examples = stored(map_batches(sample, partial(_examples, ngrams), _EXAMPLES))
-    class_weight = F.when(F.col("toxic") == 1, 1 / toxic).otherwise(1 / clean) * (toxic + clean) / 2
-    regression = LogisticRegression(
-        labelCol="toxic",
-        weightCol="weight",
-        regParam=settings.penalty / (toxic + clean),
-        standardization=False,
-        maxIter=60,
-        tol=1e-4,
-    ).fit(examples.withColumn("weight", class_weight))
-    return ToxicityModel(ngrams, regression.coefficients.toArray(), regression.intercept)
+    importance = (toxic + clean) / 2 / np.array([clean, toxic])
+    if toxic <= SHARD_ROWS // 4:
+        # Few toxic texts would leave a shard too little to learn from, so each gets them all.
+        own_or_all = f"explode(if(toxic = 1, sequence(0L, {shards - 1}), array(shard)))"
+        sample, importance[1] = sample.withColumn("shard", F.expr(own_or_all)), importance[1] / shards
+    fit = partial(_fit_shard, ngrams, importance, settings.penalty)
+    fitted = map_groups(sample, "shard", fit, "shard long, weights array<double>").toArrow()
+    weights = from_lists(fitted.sort_by("shard")["weights"])[1].reshape(len(fitted), -1).mean(axis=0)
+    return ToxicityModel(ngrams, weights[:-1], float(weights[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -150,7 +149,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
 def typical_ngrams(sample: DataFrame, toxic: int, clean: int, settings: ToxicitySettings) -> Ngrams:
     """The n-grams that set the sample's toxic texts apart most surely, by chi-squared."""
     clean_bytes = sample.where("toxic = 0").agg(F.sum(F.octet_length("text"))).first()[0]
-    counts = map_batches(sample, _tallies, "hash long, toxic long, clean long, clean_uses long")
+    counts = map_groups(sample, "shard", _tallies, "hash long, toxic int, clean int, clean_uses int")
     totals = counts.groupBy("hash").sum(*counts.columns[1:]).toDF(*counts.columns)
     in_toxic, in_clean = F.col("toxic") / toxic, F.col("clean") / clean
     in_any = (F.col("toxic") + F.col("clean")) / (toxic + clean)
@@ -180,34 +179,27 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_class: int) ->
         .agg(F.max("text").alias("text"), F.max("toxic").alias("toxic"))
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
-        .coalesce(TRAINING_TASKS)
     )
 
 
-def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per n-gram of a partition: the toxic and the clean texts with it, and its uses in those."""
-    tallies = np.zeros((3, 2**HASH_BITS), np.uint32)
-    for batch in batches:
-        labels = batch["toxic"].to_numpy()
-        for rows, texts in Texts.slices(batch["text"]):
-            offsets, hashes, counts = ngram_counts(texts, NGRAM_SIZES, HASH_BITS)
-            is_toxic = np.repeat(labels[rows] == 1, np.diff(offsets))
-            for tally, amounts in zip(tallies, (is_toxic, ~is_toxic, counts * ~is_toxic)):
-                np.add.at(tally, hashes, amounts.astype(np.uint32))
-    for seen in np.array_split(np.flatnonzero(tallies.any(axis=0)), 16):
-        columns = [seen, *tallies[:, seen].astype(np.int64)]
-        yield pa.record_batch(columns, ["hash", "toxic", "clean", "clean_uses"])
-
-
-def _examples(ngrams: Ngrams, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, offsets, places, values in ngrams.vectors(batch["text"]):
-            count = len(offsets) - 1
-            sparse_parts = [
-                np.zeros(count, np.int8),
-                np.full(count, len(ngrams.hashes), np.int32),
-                to_lists(offsets, places.astype(np.int32)),
-                to_lists(offsets, values),
-            ]
-            vectors = pa.StructArray.from_arrays(sparse_parts, VectorUDT.sqlType().names)
-            yield pa.record_batch([batch["toxic"][rows], vectors], _EXAMPLES.names)
+def _tallies(shard: pa.Table) -> pa.Table:
+    """Per n-gram of a shard: the toxic and the clean texts with it, and its uses in clean ones."""
+    tallies = np.zeros((3, 2**HASH_BITS), np.int32)
+    labels = shard["toxic"].to_numpy()
+    for rows, texts in Texts.slices(shard["text"]):
+        offsets, hashes, counts = ngram_counts(texts, NGRAM_SIZES, HASH_BITS)
+        is_toxic = np.repeat(labels[rows] == 1, np.diff(offsets))
+        for tally, amounts in zip(tallies, (is_toxic, ~is_toxic, counts * ~is_toxic)):
+            np.add.at(tally, hashes, amounts.astype(np.int32))
+    seen = np.flatnonzero(tallies.any(axis=0))
+    return pa.table([seen, *tallies[:, seen]], ["hash", "toxic", "clean", "clean_uses"])
+
+
+def _fit_shard(ngrams: Ngrams, importance: np.ndarray, penalty: float, shard: pa.Table) -> pa.Table:
+    shard = shard.sort_by("text")
+    parts = [(np.diff(offsets), *rest) for _, offsets, *rest in ngrams.vectors(shard["text"])]
+    labels = shard["toxic"].to_numpy()
+    weights = fit_logistic(
+        *map(np.concatenate, zip(*parts)), labels, importance[labels], len(ngrams.hashes), penalty
+    )
+    return pa.table({"shard": shard["shard"][:1], "weights": [weights]})

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from starcast.llm import toxicity
 from starcast.llm.common.ngrams import ngram_counts
 from starcast.llm.common.rows import sample_per_class
 from starcast.llm.common.texts import Texts
@@ -66,6 +67,15 @@ def test_every_odd_text_gets_a_score_and_the_end_of_a_long_one_counts(spark, tox
     assert len(clean) == len(texts) - 1 and 0 <= min(clean) <= max(clean) < 0.7 <= toxic <= 1
 
 
+@pytest.mark.parametrize("every", [4, 25])
+def test_weights_averaged_over_shards_separate_the_classes(spark, monkeypatch, every):
+    monkeypatch.setattr(toxicity, "SHARD_ROWS", 250)
+    docs = corpus.documents(spark, [(n, remark(n, n % every == 0)) for n in range(1500)])
+    labels = frame(spark, [(n, int(n % every == 0)) for n in range(1000)], LABELS)
+    kept = drop_toxic(docs.where("doc_id >= 1000"), train_toxicity(docs, labels))
+    assert_same_rows(kept.select("doc_id"), [(n,) for n in range(1000, 1500) if n % every])
+
+
 def test_a_saved_toxicity_model_scores_alike(spark, toxicity_model, tmp_path):
     toxicity_model.save(spark, str(tmp_path / "model.json"))
     loaded = ToxicityModel.load(spark, str(tmp_path / "model.json"))
