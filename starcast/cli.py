@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from starcast.jobs import deliveries, prediction, tables, tuning
+from starcast.jobs import deliveries, prediction, promotion, tables, tuning
 from starcast.models.trees import PRODUCTION_TREES, RatingModel, TreeSettings
 from starcast.models.tuning import search_space
 from starcast.operators.features import FeatureSpace, FeatureTables
@@ -102,6 +102,19 @@ def recommend(spark: SparkSession, args: Namespace) -> None:
     prediction.publish_recommendations(model, _inputs(spark, args), args.store)
 
 
+def evaluate_lists(spark: SparkSession, args: Namespace) -> None:
+    """Print how well recommendations find the businesses that a test file shows users to like."""
+    model, inputs = RatingModel.load(spark, args.model), _inputs(spark, args)
+    store = prediction.publish_list_evaluation(model, inputs, args.test_file, args.store)
+    store.read("list_evaluation_summary").show()
+
+
+def retrain(spark: SparkSession, args: Namespace) -> None:
+    """Merge a delivery into a feature store, refit, and serve the new model if it is better."""
+    inputs, lines = _inputs(spark, args), open_lines(spark, args.delivery)
+    promotion.retrain_and_promote(inputs, lines, args.test_file, args.model, args.store).show()
+
+
 def tune(spark: SparkSession, args: Namespace) -> None:
     """Cross-validate a grid of depths and learning rates, and store the best settings."""
     examples = prediction.TrainingData.build(_inputs(spark, args)).examples
@@ -194,6 +207,8 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     train: ("folder", "model", "--trees", "--tuned"),
     score: ("model", "folder", "pair_files", "output"),
     recommend: ("model", "folder", "store"),
+    evaluate_lists: ("model", "folder", "test_file", "store"),
+    retrain: ("model", "folder", "delivery", "test_file", "store"),
     tune: ("folder", "store", "--trees"),
     search: ("folder", "store", "--trees", "--trials"),
     build: ("table", "folder", "store"),

@@ -12,7 +12,7 @@ from starcast.jobs.tables import (
     set_aside_for_training,
     stored_space,
 )
-from starcast.models.recommendations import recommend
+from starcast.models.recommendations import Candidates, evaluate_lists, recommend
 from starcast.models.trees import PRODUCTION_TREES, RatingModel, TreeSettings
 from starcast.operators import profiles
 from starcast.operators.baseline import baseline_predictions
@@ -42,8 +42,13 @@ class TrainingData:
     @classmethod
     def build(cls, inputs: InputFolder) -> "TrainingData":
         """Fit the global mean and the vocabulary, and make an example of every rated pair."""
-        tables = FeatureTables.build(inputs.site()).materialized()
-        examples = tables.examples(rated_pairs(inputs.read(TRAIN_PAIRS)))
+        return cls.of(FeatureTables.build(inputs.site()), inputs.read(TRAIN_PAIRS))
+
+    @classmethod
+    def of(cls, tables: FeatureTables, pairs: DataFrame) -> "TrainingData":
+        """Make an example of every rated pair from the given feature tables."""
+        tables = tables.materialized()
+        examples = tables.examples(rated_pairs(pairs))
         return cls(tables, materialize(examples.select(*EXAMPLE_COLUMNS)))
 
     def fit(self, settings: TreeSettings) -> RatingModel:
@@ -201,5 +206,28 @@ def publish_recommendations(
     return Store.open(inputs.spark, path).stage(Replace("recommendations", lists)).publish()
 
 
+def publish_list_evaluation(
+    model: RatingModel,
+    inputs: InputFolder,
+    test_file: str,
+    path: str,
+    tables: FeatureTables | None = None,
+) -> Store:
+    """Judge recommendations by the ratings in ``test_file``, beside the most reviewed businesses.
+
+    Publishes ``list_evaluation`` per user, and the means over users as ``list_evaluation_summary``.
+    """
+    tables = tables or FeatureTables.build(inputs.site(), model.space)
+    candidates = Candidates.find(rated_pairs(inputs.read(TRAIN_PAIRS)), inputs.read(BUSINESSES))
+    held_out = rated_pairs(open_pairs(inputs.spark, test_file))
+    per_user = Replace("list_evaluation", evaluate_lists(model, tables, candidates, held_out))
+    store = Store.open(inputs.spark, path).stage(per_user)
+    measures = ("model_hits", "model_ndcg", "popular_hits", "popular_ndcg")
+    summary = store.read("list_evaluation").agg(
+        F.count("*").alias("users"), *[F.avg(name).alias(f"mean_{name}") for name in measures]
+    )
+    return store.stage(Replace("list_evaluation_summary", summary)).publish()
+
+
 def _beside(inputs: InputFolder, output: str) -> Store:
     return Store.open(inputs.spark, output.rstrip("/") + SET_ASIDE_SUFFIX)

@@ -155,16 +155,19 @@ def read_feature_tables(store: Store) -> FeatureTables:
     )
 
 
-def derive_feature_tables(store: Store, needed_by: DataFrame | None = None) -> FeatureTables:
+def derive_feature_tables(
+    store: Store, needed_by: DataFrame | None = None, space: FeatureSpace | None = None
+) -> FeatureTables:
     """Features from the current profiles and activity of a ``build_feature_store`` store.
 
     With ``needed_by``, a stored table of pairs, only their users and businesses are worked out.
+    With ``space``, it takes the place of the store's own global mean and vocabulary.
     """
 
     def read(table: str, key: str) -> DataFrame:
         return store.read(table, None if needed_by is None else needed_by.select(key).distinct())
 
-    space = stored_space(store)
+    space = space or stored_space(store)
     described = read("business_profiles", "business_id")
     return FeatureTables(
         space,
@@ -173,6 +176,15 @@ def derive_feature_tables(store: Store, needed_by: DataFrame | None = None) -> F
     )
 
 
+def move_to_space(store: Store, space: FeatureSpace) -> Store:
+    """Rebuild a feature store's examples for a model with another global mean or vocabulary."""
+    if stored_space(store) == space:
+        return store
+    moved = store.with_properties(space=space.to_dict())
+    pairs = store.read("scoring_examples").select(*PAIR_ROW)
+    return _publish_scoring_examples(moved, derive_feature_tables(moved), pairs)
+
+
 def scoring_examples(tables: FeatureTables, pairs: DataFrame) -> DataFrame:
     """The stored form of unlabelled examples."""
     return tables.examples(unlabelled_pairs(pairs)).select(*EXAMPLE_COLUMNS)

@@ -10,6 +10,14 @@ from starcast.operators.records import complete_rows, stack
 from starcast.sources.schemas import TIPS
 from starcast.workspace import concurrently, materialize
 
+PRIOR_FEATURES = (
+    "user_prior_count",
+    "user_prior_mean",
+    "business_prior_count",
+    "business_prior_mean",
+    "business_prior_tips",
+)
+
 
 def dated_ratings(reviews: DataFrame) -> DataFrame:
     """The reviews that have a time and finite stars, with the stars as ``label``. Copies stay."""
@@ -17,8 +25,11 @@ def dated_ratings(reviews: DataFrame) -> DataFrame:
     return usable.selectExpr("review_id", "user_id", "business_id", "posted_at", "stars AS label")
 
 
-def point_in_time_features(reviews: DataFrame, tips: DataFrame) -> DataFrame:
-    """For each dated review, the rating averages and tip count from strictly before it."""
+def point_in_time_features(reviews: DataFrame, tips: DataFrame, *extra: str) -> DataFrame:
+    """For each dated review, the rating averages and tip count from strictly before it.
+
+    ``extra`` are further SQL expressions over the review's ids and ``posted_at``.
+    """
     ratings = materialize(
         distinct_reviews(dated_ratings(reviews), "user_id", "business_id", "posted_at", "label")
     )
@@ -51,6 +62,7 @@ def point_in_time_features(reviews: DataFrame, tips: DataFrame) -> DataFrame:
         "business_prior_count",
         "try_divide(business_prior_sum, business_prior_count) AS business_prior_mean",
         "business_prior_tips",
+        *extra,
     )
 
 

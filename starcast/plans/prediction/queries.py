@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import written_rating
-from starcast.jobs import prediction, tuning
+from starcast.jobs import prediction, promotion, tuning
 from starcast.jobs.deliveries import apply_delivery
 from starcast.jobs.prediction import TrainingData
 from starcast.jobs.tables import build_feature_store, scoring_examples
 from starcast.models import blending, diagnostics, feature_trials
+from starcast.models.backtest import yearly_backtest
+from starcast.models.explanations import shapley_parts
 from starcast.models.neural import NeuralModel
 from starcast.models.trees import PRODUCTION_TREES, SHORT_TREES, training_layout
 from starcast.models.tuning import search_space
@@ -21,7 +23,7 @@ from starcast.operators import errors, profiles
 from starcast.operators.pairs import PAIR_ROW, labelled_pairs, rated_pairs
 from starcast.sources.inputs import InputFolder
 from starcast.sources.prediction_csv import with_written_prediction
-from starcast.sources.schemas import BUSINESSES, CSV_LINES, JSON_LINES, TEST_PAIRS
+from starcast.sources.schemas import BUSINESSES, CSV_LINES, JSON_LINES, REVIEWS, TEST_PAIRS, TIPS
 from starcast.workspace import concurrently, materialize, scratch_path
 
 
@@ -62,6 +64,19 @@ def rescore_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.join(before.selectExpr("line_no", "prediction AS earlier_prediction"), "line_no")
 
 
+def retrain_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model and one refitted after a delivery, and which of them is served afterwards."""
+    inputs, training = _prepare(spark, data_dir)
+    model, store = scratch_path(spark, "model"), scratch_path(spark, "feature_store")
+    concurrently(
+        spark,
+        lambda: training.fit(SHORT_TREES).save(spark, model),
+        lambda: build_feature_store(inputs, inputs.read(TEST_PAIRS), store, training.tables.space),
+    )
+    lines, test_file = inputs.read(JSON_LINES), inputs.parquet_path(TEST_PAIRS)
+    return promotion.retrain_and_promote(inputs, lines, test_file, model, store)
+
+
 def top_businesses_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten open, unrated businesses of their home city that each user would rate highest."""
     inputs, training = _prepare(spark, data_dir)
@@ -70,6 +85,27 @@ def top_businesses_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("recommendations")
 
 
+def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each user's top ten, and the ten most reviewed, find what they liked in the test."""
+    inputs, training = _prepare(spark, data_dir)
+    model, path = training.fit(SHORT_TREES), scratch_path(spark, "list_evaluation")
+    test_file = inputs.parquet_path(TEST_PAIRS)
+    store = prediction.publish_list_evaluation(model, inputs, test_file, path, training.tables)
+    return store.read("list_evaluation")
+
+
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each test pair, what each of the six groups of features adds to its score."""
+    inputs, training = _prepare(spark, data_dir)
+    return shapley_parts(training.fit(SHORT_TREES), training.examples, _asked(inputs, training))
+
+
+def backtest_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year by year, the error on that year's reviews of trees that knew only the past."""
+    inputs = InputFolder(spark, data_dir)
+    return yearly_backtest(inputs.read(REVIEWS), inputs.read(TIPS), SHORT_TREES)
+
+
 def baseline_prediction_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction CSV from stored averages alone; returns what it wrote, by line."""
     inputs = InputFolder(spark, data_dir)

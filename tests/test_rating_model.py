@@ -3,6 +3,9 @@
 import csv
 from collections import Counter, defaultdict
 from dataclasses import replace
+from datetime import datetime
+from functools import cache
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -10,7 +13,10 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from starcast.jobs import deliveries, prediction, tables, tuning
+from starcast.jobs.promotion import retrain_and_promote
 from starcast.models import blending, diagnostics, feature_trials
+from starcast.models.backtest import yearly_backtest
+from starcast.models.explanations import shapley_parts
 from starcast.models.neural import NeuralModel
 from starcast.models.recommendations import recommend
 from starcast.models.stages import rating_estimator
@@ -21,12 +27,20 @@ from starcast.operators.features import FeatureSpace, FeatureTables
 from starcast.operators.pairs import labelled_pairs, rated_pairs
 from starcast.plans.catalog import equivalent_sql
 from starcast.sources.inputs import InputFolder, SiteRecords
-from starcast.sources.schemas import BUSINESSES, JSON_LINES, RECORD_TABLES, TEST_PAIRS, TRAIN_PAIRS
+from starcast.sources.schemas import (
+    BUSINESSES,
+    JSON_LINES,
+    RECORD_TABLES,
+    REVIEWS,
+    TEST_PAIRS,
+    TIPS,
+    TRAIN_PAIRS,
+)
 from starcast.sources.store import Store
 from starcast.streaming.runner import await_all, read_stream
 from starcast.streaming.scoring import score_arriving_pairs
 from starcast.workspace import materialize
-from tests.builders import frame, pair, settings, write_lines, write_parquet
+from tests.builders import business, delivered, frame, pair, settings, write_lines, write_parquet
 from tests.compare import assert_same_rows
 
 FEW_TREES = TreeSettings(tree_count=6)
@@ -266,8 +280,9 @@ def test_segments_add_up_to_the_overall_errors(model, rated, database):
     assert set(segments.user_band) == set(segments.business_band) == {"cold", "low", "mid", "high"}
 
 
-@pytest.mark.usefixtures("either_scale")
-def test_recommendations_equal_scoring_every_candidate(spark, inputs, model, training, database):
+@pytest.fixture(scope="module")
+def every_candidate(spark, model, training, database) -> tuple[dict, dict]:
+    """Each user's home city, and all their candidates with negated scores."""
     profiles = database.execute(equivalent_sql("current_businesses")).df().set_index("business_id")
     city = profiles.city.str.strip(" ").str.lower().replace("", None).dropna().to_dict()
     is_open = (profiles.is_open == 1).to_dict()
@@ -289,6 +304,12 @@ def test_recommendations_equal_scoring_every_candidate(spark, inputs, model, tra
     options = defaultdict(list)
     for user, business, score in scored.select("user_id", "business_id", "prediction").collect():
         options[user].append((-score, business))
+    return homes, options
+
+
+@pytest.mark.usefixtures("either_scale")
+def test_recommendations_equal_scoring_every_candidate(inputs, model, training, every_candidate):
+    homes, options = every_candidate
     expected = [
         (user, rank, homes[user], len(choices), business, -score)
         for user, choices in options.items()
@@ -299,6 +320,88 @@ def test_recommendations_equal_scoring_every_candidate(spark, inputs, model, tra
     assert_same_rows(recommend(model, training.tables, given, businesses, block_size=25), expected)
 
 
+def test_lists_are_judged_as_by_hand(inputs, model, rated, every_candidate, database, tmp_path):
+    profiles = database.execute(equivalent_sql("current_businesses")).df()
+    reviews = dict(zip(profiles.business_id, profiles.review_count))
+    likes = set(map(tuple, rated.where("label >= 4").select("user_id", "business_id").collect()))
+
+    def judged(listed: list, liked: set) -> tuple:
+        gains = 1 / np.log2(np.arange(2, 12))
+        hits = [place for place, business in enumerate(listed) if business in liked]
+        return len(hits), float(gains[hits].sum() / gains[: len(liked)].sum())
+
+    expected = []
+    for user, choices in every_candidate[1].items():
+        ranked = [business for _, business in sorted(choices)]
+        if liked := {business for business in ranked if (user, business) in likes}:
+            popular = sorted(ranked, key=lambda business: (-reviews[business], business))
+            marks = *judged(ranked[:10], liked), *judged(popular[:10], liked)
+            expected.append((user, len(ranked), len(liked), ranked[:10], *marks))
+    test_file = inputs.parquet_path(TEST_PAIRS)
+    store = prediction.publish_list_evaluation(model, inputs, test_file, tmp_path)
+    assert_same_rows(store.read("list_evaluation"), expected)
+    means = np.mean([row[4:] for row in expected], axis=0).tolist()
+    assert_same_rows(store.read("list_evaluation_summary"), [(len(expected), *means)])
+
+
+def test_explanations_average_the_gains_over_all_orders(model, training, asked):
+    rows = sorted(shapley_parts(model, training.examples, asked).collect())
+    assert [sum(row[3:-1]) for row in rows] == pytest.approx([row.raw_score for row in rows])
+    examples = asked.orderBy("line_no").collect()
+    for part, feature in (("user_part", "u_average_stars"), ("business_part", "b_stars")):
+        assert np.corrcoef([r[part] for r in rows], [e[feature] for e in examples])[0, 1] > 0.5
+
+    means = np.mean([row.features for row in training.examples.collect()], axis=0)
+    group_of = np.repeat(range(6), [19, 3, len(model.space.vocabulary), 6, 1, 5])
+
+    @cache
+    def worth(*groups: int) -> float:
+        values = np.where(np.isin(group_of, groups), examples[0].features, means)
+        return model.trees.predict(Vectors.dense(values))
+
+    gains = np.zeros(6)
+    for order in permutations(range(6)):
+        gains[list(order)] += np.diff([worth(*sorted(order[:size])) for size in range(7)])
+    assert rows[0][3:-1] == pytest.approx([worth(), *gains / 720])
+
+
+def test_only_a_better_model_is_promoted(spark, inputs, training, model, tmp_path):
+    """The served model first learned the opposite of every rating."""
+    path, store_path = str(tmp_path / "model"), str(tmp_path / "store")
+    reversed_labels = training.examples.withColumn("label", 6 - F.col("label"))
+    RatingModel.fit(reversed_labels, model.space, TreeSettings(tree_count=2)).save(spark, path)
+    tables.build_feature_store(inputs, inputs.read(TEST_PAIRS), store_path, model.space)
+    giant = business("giant", review_count=10**12, stars=1.0)
+    lines = frame(spark, [delivered("business.json", giant)], JSON_LINES)
+
+    def retrain() -> list:
+        test_file = inputs.parquet_path(TEST_PAIRS)
+        return retrain_and_promote(inputs, lines, test_file, path, store_path).collect()
+
+    current, candidate = retrain()
+    served = RatingModel.load(spark, path)
+    assert (current.is_served, current.mu) == (False, model.space.mu)
+    assert candidate.is_served and served.space.mu == candidate.mu == pytest.approx(1, abs=1e-5)
+    assert prediction.rescore(served, spark, store_path).read("predictions").count() > 0
+
+    current, again = retrain()
+    assert (current.is_served, again.is_served, again.mu) == (True, False, candidate.mu)
+    assert RatingModel.load(spark, path).trees.uid == served.trees.uid
+
+
+def test_a_backtest_learns_from_earlier_years_alone(spark):
+    given = [(2018, "u1", 2.0)] * 8 + [(2020, "u1", 5.0), (2020, "u2", 5.0), (2021, "u2", 2.6)]
+    reviews = [
+        (f"r{number}", user, "b", stars, None, 0, 0, 0, datetime(year, 12, 31))
+        for number, (year, user, stars) in enumerate(given)
+    ]
+    no_tips = frame(spark, [], TIPS)
+    report = yearly_backtest(frame(spark, reviews[::-1] * 2, REVIEWS), no_tips, FEW_TREES).collect()
+    assert_same_rows([row[:5] for row in report], [(2020, 8, 2, 1, 3.0), (2021, 10, 1, 0, 0.0)])
+    assert report[0].model_rmse == pytest.approx(3)
+    assert yearly_backtest(frame(spark, [], REVIEWS), no_tips, FEW_TREES).collect() == []
+
+
 def test_the_network_beats_the_mean(training, asked, check_predictions):
     network = NeuralModel.fit(training_layout(training.examples))
     check_predictions(network.score(asked.drop("label")).collect())
