@@ -5,6 +5,7 @@ reports on every row of its table, with digests in place of bulky outputs.
 """
 
 import zlib
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -115,6 +116,11 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(0.85))
 
 
+def equivalent_sql(name: str) -> str:
+    """DuckDB SQL that states the result of the query called ``name`` by brute force."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
