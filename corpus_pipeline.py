@@ -4,6 +4,8 @@ Each stage is a function of (spark, docs, data_dir). All but the last return doc
 columns that they were given. ``data_dir`` holds the tables ``documents`` and ``labels``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from starcast.llm.mixing import capped_weights, mixture
 from starcast.llm.near_duplicates import drop_near_duplicates
 from starcast.llm.substrings import remove_repeated_passages
 from starcast.llm.toxicity import drop_toxic
+from starcast.session import build_session
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -69,3 +72,17 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline in a session of its own, and write the packed pieces to a new path."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where the packed pieces go, as Parquet")
+    args = parser.parse_args()
+    with build_session("starcast-corpus") as spark:
+        run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
