@@ -1,7 +1,9 @@
 """Reading tables as streams, and applying each micro-batch to a store exactly once."""
 
 import posixpath
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 def read_stream(
     spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
@@ -77,15 +81,8 @@ def write_to_store(
             stage_batch(store, batch).with_properties(**{progress: batch_id}).publish()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
-    unset = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_ON_DISK[key])
-    try:
+    with _default_settings(spark, STATE_ON_DISK):
         return start(writer, path, name, interval)
-    finally:
-        # A started query has its own copy of the settings.
-        for key in unset:
-            spark.conf.unset(key)
 
 
 def progress_property(name: str) -> str:
@@ -112,3 +109,17 @@ def await_all(queries: list[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session lacks while a query starts and takes its own copy."""
+    with _STARTING:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -5,7 +5,6 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,22 +16,22 @@ MAX_CONCURRENT_ACTIONS = 8
 
 _RUN_NAME = f"starcast-{uuid.uuid4().hex}"
 _scope_name = ContextVar("scope_name", default="unscoped")
+_made_folders: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder or, where it has none, its warehouse folder."""
-    return (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    is_own_choice = not named or _RUN_NAME in named
+    return spark.conf.get("spark.sql.warehouse.dir") if is_own_choice else named
 
 
-@cache
 def run_folder(spark: SparkSession) -> str:
     """This run's own part of the shared folder, which is removed when the application exits."""
     folder = f"{shared_folder(spark)}/{_RUN_NAME}"
-    filesystem.make_transient_folder(spark, folder)
+    if folder not in _made_folders:
+        filesystem.make_transient_folder(spark, folder)
+        _made_folders.add(folder)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder
