@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -13,7 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starcast.plans.catalog import named_queries
 from starcast.sources.schemas import INTEGER, USERS, Table
+from starcast.workspace import materialize
+
+# Settings that send small test data down the paths that large data takes.
+LARGE_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def user(user_id: str, **fields) -> dict:
@@ -82,6 +91,13 @@ def open_database(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def run_side_by_side(spark: SparkSession, names: Iterable[str], folder: str) -> dict[str, Future]:
+    """Run named queries to their end, which overlaps their many small jobs. Each fails alone."""
+    queries = named_queries()
+    with ThreadPoolExecutor(6) as pool:
+        return {n: pool.submit(lambda n=n: materialize(queries[n](spark, folder))) for n in names}
+
+
 def executed_plan(result: DataFrame) -> str:
     """The final physical plan, after running ``result``."""
     result.collect()

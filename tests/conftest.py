@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from starcast.session import build_session
 from starcast.sources.inputs import InputFolder
 from tests.awkward_site import write_awkward_site
-from tests.builders import open_database, settings
+from tests.builders import LARGE_SCALE, open_database, settings
 
 
 @pytest.fixture(scope="session")
@@ -59,11 +59,7 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def nothing_fits_broadcast(spark):
     """Send small test data down the paths that large data takes."""
-    large_scale = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large_scale):
+    with settings(spark, LARGE_SCALE):
         yield
 
 

@@ -7,25 +7,27 @@ import pandas as pd
 import pytest
 
 from starcast.models.trees import PRODUCTION_TREES
-from starcast.plans.catalog import equivalent_sql, named_queries
+from starcast.plans.catalog import equivalent_sql, has_sql, named_queries
 from starcast.plans.prediction import queries as prediction_queries
 from starcast.plans.streams import queries as stream_queries
-from tests.builders import open_database
+from tests.builders import open_database, run_side_by_side
 
-QUERIES = named_queries()
+NAMES = [
+    *(n for n, query in named_queries().items() if query.__module__ == prediction_queries.__name__),
+    "latent_factor_predictions",
+    "stream_score_pairs",
+]
 
 
-@pytest.fixture(autouse=True)
-def few_trees(monkeypatch):
-    small = replace(PRODUCTION_TREES, tree_count=2, max_depth=3)
-    monkeypatch.setattr(prediction_queries, "PRODUCTION_TREES", replace(small, tree_count=10))
-    monkeypatch.setattr(prediction_queries, "SHORT_TREES", small)
-    monkeypatch.setattr(stream_queries, "SHORT_TREES", small)
-
-
-@pytest.fixture
+@pytest.fixture(scope="module")
 def run(spark, awkward_dir):
-    return lambda name: QUERIES[name](spark, awkward_dir).toPandas()
+    small = replace(PRODUCTION_TREES, tree_count=2, max_depth=3)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(prediction_queries, "PRODUCTION_TREES", replace(small, tree_count=10))
+        patch.setattr(prediction_queries, "SHORT_TREES", small)
+        patch.setattr(stream_queries, "SHORT_TREES", small)
+        results = run_side_by_side(spark, [n for n in NAMES if not has_sql(n)], awkward_dir)
+    return lambda name: results[name].result().toPandas()
 
 
 @pytest.fixture(scope="module")
@@ -134,3 +136,31 @@ def test_a_search_marks_its_one_best_setting(run, sql, name, error, tried):
     [best] = rows[error][rows.is_best]
     assert len(rows) == tried
     assert best == rows[error].min() < sql("rated_train_pairs").label.std(ddof=0)
+
+
+def test_every_pair_is_explained_and_equal_pairs_alike(run, asked):
+    rows = run("explain_predictions")
+    assert ids_of(rows) == ids_of(asked) and rows.base_score.nunique() == 1
+    assert np.allclose(rows.base_score + rows.filter(like="_part").sum(axis=1), rows.raw_score)
+    alike = rows.drop(columns="line_no").drop_duplicates()
+    assert not alike.duplicated(["user_id", "business_id"]).any()
+
+
+def test_the_lists_that_are_evaluated_are_the_recommended_ones(run):
+    lists = run("top_businesses_per_user").sort_values("list_rank").groupby("user_id").business_id
+    judged = run("evaluate_recommendations").set_index("user_id").model_list
+    assert len(judged) and judged.map(list).to_dict().items() <= lists.agg(list).to_dict().items()
+
+
+def test_the_model_with_the_lower_error_is_served(run, sql, constant_rmse):
+    rows = run("retrain_and_promote_model").set_index("model")
+    wins = rows.test_rmse.candidate < rows.test_rmse.current
+    assert rows.is_served.to_dict() == {"current": not wins, "candidate": wins}
+    assert rows.mu.current == sql("global_mean_rating").mu[0] != rows.mu.candidate
+    assert (rows.test_rmse < constant_rmse).all()
+
+
+def test_each_backtested_year_joins_the_next_ones_training(run, sql):
+    years = run("backtest_rating_model").sort_values("test_year")
+    totals = (years.train_rows + years.test_rows).tolist()
+    assert totals == [*years.train_rows[1:], len(sql("point_in_time_features"))]

@@ -3,22 +3,32 @@
 import pytest
 
 from starcast.plans import catalog
-from tests.builders import open_database
+from tests.builders import LARGE_SCALE, open_database, run_side_by_side, settings
 from tests.compare import assert_matches_sql
 
 QUERIES = catalog.named_queries()
 STATED_IN_SQL = [name for name in QUERIES if catalog.has_sql(name)]
 
 
+@pytest.fixture(scope="module")
+def on_shared_tables(spark, data_dir):
+    return run_side_by_side(spark, STATED_IN_SQL, data_dir)
+
+
+@pytest.fixture(scope="module")
+def on_dirty_tables(spark, awkward_dir):
+    with settings(spark, LARGE_SCALE):
+        return run_side_by_side(spark, STATED_IN_SQL, awkward_dir)
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_matches_sql_on_the_shared_tables(spark, data_dir, database, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), database, catalog.equivalent_sql(name))
+def test_matches_sql_on_the_shared_tables(on_shared_tables, database, name):
+    assert_matches_sql(on_shared_tables[name].result(), database, catalog.equivalent_sql(name))
 
 
-@pytest.mark.usefixtures("nothing_fits_broadcast")
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_matches_sql_on_dirty_skewed_tables_without_broadcasts(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
+def test_matches_sql_on_dirty_skewed_tables_without_broadcasts(on_dirty_tables, awkward_dir, name):
+    result = on_dirty_tables[name].result()
     assert_matches_sql(result, open_database(awkward_dir), catalog.equivalent_sql(name))
 
 
