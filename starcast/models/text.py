@@ -149,8 +149,8 @@ def _commonest_words(documents: DataFrame, buckets: list[int]) -> dict[int, str]
     uses = documents.select(F.explode("words").alias("word")).groupBy("word").count()
     hashed = _hashed(uses.withColumn("words", F.array("word")), "words")
     placed = hashed.withColumn("bucket", F.unwrap_udt("counts").indices[0])
-    commonest = F.expr("min_by(word, struct(-count, word))")
-    return dict(placed.where(F.col("bucket").isin(buckets)).groupBy("bucket").agg(commonest).collect())
+    wanted = placed.where(F.col("bucket").isin(buckets)).groupBy("bucket")
+    return dict(wanted.agg(F.expr("min_by(word, struct(-count, word))")).collect())
 
 
 def _hashed(texts: DataFrame, terms: str) -> DataFrame:

@@ -17,7 +17,7 @@ def business_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Businesses with largely the same raters, found through their rarer ones and counted exactly."""
+    """Businesses with largely the same raters, found exactly through their rarer raters."""
     return similarity.overlapping_businesses(_ratings(InputFolder(spark, data_dir)))
 
 

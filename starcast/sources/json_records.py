@@ -18,7 +18,7 @@ OK = "ok"
 BLANK = "blank"
 QUARANTINE = "quarantine"
 
-# What an export calls declared fields, per file: {"checkin.json": {"time_slots": "time"}}. Each line
+# What an export calls declared fields, per file: {"checkin.json": {"time_slots": "time"}}. A line
 # is resolved alone. The declared name counts if the line has it, even as null; else the other does.
 OtherNames = Mapping[str, Mapping[str, str]]
 
