@@ -19,6 +19,7 @@ from starcast.llm.common.components import local_components
 from starcast.llm.common.runtime import map_groups, stored
 from starcast.llm.near_duplicates.similarity import Similarity
 from starcast.operators.joins import lookup, tiled_join
+from starcast.operators.records import stack
 
 # A block, and a party of visitors to it, each hold about so many shingles and documents at most.
 BLOCK_SHINGLES = 2**19
@@ -104,42 +105,23 @@ class Crowd:
 
         From there on it has only so many shingles left to share, which limits the size of that
         partner to ``reach``. A document with too many shingles of its own has no prefix at all.
+        Shingles are counted per block first, so one that all copies have travels once per block.
         """
-        above, below = self.similarity.ratio
-        shingles = self.members.select(
-            "doc_id", "size", "block", F.explode("shingles").alias("shingle")
-        )
+        sets = self.members.select("block", "doc_id", "shingles")
+        tallies = stored(map_groups(sets, "block", _tally, "block long, shingle long, count long"))
         in_several_blocks = stored(
-            shingles.groupBy("shingle")
-            .agg(F.count("*").alias("count"), (F.min("block") < F.max("block")).alias("crosses"))
-            .where("crosses")
-            .drop("crosses")
-        )
-        rarest_first = (
-            lookup(shingles, {"shingle": in_several_blocks}, "inner", ["doc_id"])
-            .groupBy("doc_id", "size", "block")
-            .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("shared"))
-        )
-        length = f"greatest(size(shared) - ({above} * size - 1) DIV {below}, 0)"
-        prefixes = rarest_first.selectExpr(
-            "doc_id",
-            "size",
-            "block",
-            "bigint(size(shared)) AS shared",
-            f"slice(shared.shingle, 1, int({length})) AS prefix",
+            tallies.groupBy("shingle")
+            .agg(F.sum("count").alias("count"), F.count("*").alias("blocks"))
+            .where("blocks > 1")
+            .drop("blocks")
         )
-        return (
-            prefixes.join(groups.toDF("doc_id", "component"), "doc_id", "left")
-            .select("*", F.posexplode("prefix").alias("place", "shingle"))
-            .selectExpr(
-                "shingle",
-                "doc_id",
-                "size",
-                "block",
-                "coalesce(component, doc_id) AS component",
-                f"(shared - place) * {above + below} DIV {above} - size AS reach",
-            )
+        shared = lookup(tallies.drop("count"), {"shingle": in_several_blocks}, "inner", ["block"])
+        labelled = sets.join(groups.toDF("doc_id", "component"), "doc_id", "left").withColumn(
+            "component", F.coalesce("component", "doc_id")
         )
+        schema = "shingle long, doc_id long, size long, block long, component long, reach long"
+        prefixes = partial(_block_prefixes, self.similarity)
+        return map_groups(stack(labelled, shared), "block", prefixes, schema)
 
     def _links(self, hosts: DataFrame, guests: DataFrame) -> DataFrame:
         forest = partial(_spanning_forest, self.similarity)
@@ -154,6 +136,35 @@ def _in_parts(docs: DataFrame, key: str, name: str) -> DataFrame:
     return lookup(docs, {key: parts}, "inner", ["doc_id"]).withColumn(name, part).drop("parts")
 
 
+def _tally(block: pa.Table) -> pa.Table:
+    shingles, counts = np.unique(arrays.from_lists(block["shingles"])[1], return_counts=True)
+    own = pa.repeat(block["block"][0], len(shingles))
+    return pa.table({"block": own, "shingle": shingles, "count": counts})
+
+
+def _block_prefixes(similarity: Similarity, block: pa.Table) -> pa.Table:
+    """``block`` has a row per document, and a row per shingle that other blocks have too."""
+    docs = block.filter(block["doc_id"].is_valid())
+    shared = block.filter(block["shingle"].is_valid()).select(["shingle", "count"])
+    known, counts = (column.to_numpy() for column in shared.sort_by("shingle").columns)
+    sizes, shingles = arrays.from_lists(docs["shingles"])
+    is_shared = arrays.contains(known, shingles)
+    owners, shingles = arrays.owners_of(sizes)[is_shared], shingles[is_shared]
+    rarest_first = shingles[np.lexsort([shingles, counts[np.searchsorted(known, shingles)], owners])]
+
+    above, below = similarity.ratio
+    remaining = np.searchsorted(owners, owners, "right") - np.arange(len(owners))
+    in_prefix = remaining * below >= sizes[owners] * above
+    owners = owners[in_prefix]
+    columns = {
+        "shingle": rarest_first[in_prefix],
+        "size": sizes[owners],
+        "reach": remaining[in_prefix] * (above + below) // above - sizes[owners],
+        **{name: docs[name].take(owners) for name in ("doc_id", "block", "component")},
+    }
+    return pa.table(columns)
+
+
 def _spanning_forest(similarity: Similarity, tile: pa.Table) -> pa.Table:
     """Compare the full sets of a tile exactly, and return at most one link per document."""
     ids = tile["doc_id"].to_numpy()
