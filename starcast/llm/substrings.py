@@ -24,12 +24,13 @@ from starcast.operators.sizing import across_cores
 # Windows are counted in buckets, one for each so many bytes of text. That bounds a task's memory.
 TEXT_BYTES_PER_BUCKET = 2**22
 # A map task compares so many windows among themselves before it sends them on.
-WINDOWS_PER_BATCH = 2**20
+WINDOWS_PER_BATCH = 2**19
 
 # A window is known by two independent hashes: `route` picks its bucket, and `fingerprint` tells
 # it from the others there.
 _WINDOW = np.dtype([("fingerprint", "<i8"), ("route", "<u8"), ("doc_id", "<i8")])
 _SIGHTING = np.dtype([("fingerprint", "<i8"), ("doc_id", "<i8"), ("is_repeat", "?")])
+_PACKED = "bucket long, sightings binary"
 _BUCKETS_PER_PARTITION = 4
 _CUT = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
@@ -64,17 +65,16 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 
     Windows travel packed by bucket, at about nine bytes each. Of equal windows in one batch only
     the first goes to their bucket, so a passage in most documents arrives there once per batch.
+    The repeats travel back in the same form, in buckets of documents.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(
         _BUCKETS_PER_PARTITION * shuffle_partitions(docs), text_bytes // TEXT_BYTES_PER_BUCKET
     )
-    packed = map_batches(texts, partial(_scatter, window, buckets), "bucket long, sightings binary")
-    later = map_groups(packed, "bucket", _later_sightings, "doc_id long, fingerprints array<long>")
-    # Merging as a set keeps the list within the document's size, however often its row repeats.
-    merged = F.flatten(F.collect_set("fingerprints")).alias("fingerprints")
-    return later.repartition("doc_id").groupBy("doc_id").agg(merged)
+    by_window = map_batches(texts, partial(_scatter, window, buckets), _PACKED)
+    by_document = map_groups(by_window, "bucket", partial(_later_sightings, buckets), _PACKED)
+    return map_groups(by_document, "bucket", _per_document, "doc_id long, fingerprints array<long>")
 
 
 def _window_starts(words: Words, window: int, wanted=True) -> tuple[np.ndarray, np.ndarray]:
@@ -97,52 +97,73 @@ def _scatter(window: int, buckets: int, batches: Iterator[pa.RecordBatch]):
             pending.append(windows)
             count += len(windows)
             if count >= WINDOWS_PER_BATCH:
-                yield _pack(np.concatenate(pending), buckets)
+                yield _first_sightings(np.concatenate(pending), buckets)
                 pending, count = [], 0
     if count:
-        yield _pack(np.concatenate(pending), buckets)
+        yield _first_sightings(np.concatenate(pending), buckets)
 
 
-def _pack(windows: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket. Windows already known to repeat need no bucket, and go by document."""
+def _first_sightings(windows: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Pack a batch. Windows already known to repeat need no counting, and go by document."""
     windows = windows.take(np.argsort(windows["fingerprint"]))
     is_first = arrays.run_starts(windows["fingerprint"], windows["route"])
-    earliest = np.minimum.reduceat(windows["doc_id"], np.flatnonzero(is_first))
-    repeats = windows[windows["doc_id"] > earliest[np.cumsum(is_first) - 1]]
+    earliest, is_later = _earliest_ids(windows["doc_id"], is_first)
+    repeats = _once_per_document(windows[is_later])
 
     sightings = np.empty(len(earliest) + len(repeats), _SIGHTING)
     sightings["fingerprint"] = np.r_[windows["fingerprint"][is_first], repeats["fingerprint"]]
     sightings["doc_id"] = np.r_[earliest, repeats["doc_id"]]
     sightings["is_repeat"] = np.arange(len(sightings)) >= len(earliest)
-    routes = np.r_[windows["route"][is_first], arrays.mix(repeats["doc_id"].astype(np.uint64))]
-    targets = (routes % np.uint64(buckets)).view(np.int64)
+    return _pack(sightings, np.r_[windows["route"][is_first], _document_routes(repeats)], buckets)
+
+
+def _later_sightings(buckets: int, bucket: pa.Table) -> pa.Table:
+    sightings = _unpack(bucket)
+    undecided = sightings.compress(~sightings["is_repeat"])
+    undecided = undecided.take(np.argsort(undecided["fingerprint"]))
+    _, is_later = _earliest_ids(undecided["doc_id"], arrays.run_starts(undecided["fingerprint"]))
+    later = np.concatenate([undecided[is_later], sightings[sightings["is_repeat"]]])
+    return pa.table(_pack(later, _document_routes(later), buckets))
+
+
+def _per_document(bucket: pa.Table) -> pa.Table:
+    repeats = _once_per_document(_unpack(bucket))
+    firsts = np.flatnonzero(arrays.run_starts(repeats["doc_id"]))
+    lists = arrays.to_lists(np.r_[firsts, len(repeats)], repeats["fingerprint"].copy())
+    return pa.table({"doc_id": repeats["doc_id"][firsts], "fingerprints": lists})
+
+
+def _earliest_ids(doc_ids: np.ndarray, is_first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id in each run of equal windows, and a mask of the windows with a larger one."""
+    earliest = np.minimum.reduceat(doc_ids, np.flatnonzero(is_first))
+    return earliest, doc_ids > earliest[np.cumsum(is_first) - 1]
 
-    # In id order and byte by byte, the ids of a bucket compress to almost nothing.
+
+def _once_per_document(windows: np.ndarray) -> np.ndarray:
+    windows = windows.take(np.lexsort([windows["fingerprint"], windows["doc_id"]]))
+    return windows.compress(arrays.run_starts(windows["doc_id"], windows["fingerprint"]))
+
+
+def _document_routes(windows: np.ndarray) -> np.ndarray:
+    return arrays.mix(windows["doc_id"].astype(np.uint64))
+
+
+def _pack(sightings: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row per bucket. In id order and byte by byte, its ids compress to almost nothing."""
+    targets = (routes % np.uint64(buckets)).view(np.int64)
     order = np.argsort(targets << 32 | sightings["doc_id"] & 0xFFFFFFFF)
     cuts = np.flatnonzero(arrays.run_starts(targets[order]))
     cells = sightings.take(order).view(np.uint8).reshape(-1, _SIGHTING.itemsize)
-    blobs = [part.T.tobytes() for part in np.split(cells, cuts[1:])]
+    blobs = pa.array([part.T.tobytes() for part in np.split(cells, cuts)[1:]], pa.binary())
     return pa.record_batch({"bucket": targets[order[cuts]], "sightings": blobs})
 
 
-def _later_sightings(bucket: pa.Table) -> pa.Table:
+def _unpack(bucket: pa.Table) -> np.ndarray:
     planes = [
         np.frombuffer(blob.as_buffer(), np.uint8).reshape(_SIGHTING.itemsize, -1)
         for blob in bucket["sightings"]
     ]
-    sightings = np.ascontiguousarray(np.hstack(planes).T).view(_SIGHTING).ravel()
-    undecided = sightings[~sightings["is_repeat"]]
-    undecided = undecided.take(np.argsort(undecided["fingerprint"]))
-    is_first = arrays.run_starts(undecided["fingerprint"])
-    earliest = np.minimum.reduceat(undecided["doc_id"], np.flatnonzero(is_first))
-    is_later = undecided["doc_id"] > earliest[np.cumsum(is_first) - 1]
-
-    later = np.concatenate([undecided[is_later], sightings[sightings["is_repeat"]]])
-    later = later.take(np.lexsort([later["fingerprint"], later["doc_id"]]))
-    later = later[arrays.run_starts(later["doc_id"], later["fingerprint"])]
-    firsts = np.flatnonzero(arrays.run_starts(later["doc_id"]))
-    lists = arrays.to_lists(np.r_[firsts, len(later)], later["fingerprint"].copy())
-    return pa.table({"doc_id": later["doc_id"][firsts], "fingerprints": lists})
+    return np.ascontiguousarray(np.hstack(planes).T).view(_SIGHTING).ravel()
 
 
 def _cut(window: int, column: pa.Array, fingerprints: pa.Array) -> pa.Array:
