@@ -72,6 +72,13 @@ def to_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def to_binaries(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """An Arrow column with the bytes of each list."""
+    byte_offsets = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
+    buffers = [None, byte_offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def from_lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The lengths and the elements of an Arrow column of lists. A null list is empty."""
     lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

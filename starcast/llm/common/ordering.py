@@ -1,55 +1,39 @@
 """Laying rows end to end in a global order, without sending them through one task."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starcast.llm.common.arrays import offsets_of
 from starcast.llm.common.runtime import map_batches, stored
 
-Batches = Iterator[pa.RecordBatch]
 
+def lay_end_to_end(rows: DataFrame, order: Sequence[str], size: str) -> DataFrame:
+    """Add ``position``: the total ``size`` of all rows that come before each in ``order``.
 
-def lay_end_to_end(
-    rows: DataFrame,
-    order: Sequence[str],
-    size: str,
-    prepare: Callable[[Batches], Batches] = iter,
-    prepared_schema: str | None = None,
-) -> DataFrame:
-    """Range-sort ``rows`` and add ``position``: the total ``size`` of all rows before each.
-
-    ``prepare`` may turn the sorted batches into others, of ``prepared_schema``, in the same pass;
-    ``size`` is then one of their columns. Rows that tie in ``order`` may fall into different
-    ranges, so no number of ties overloads a task. One total per range is collected and broadcast.
+    The rows are stored with a number, and only their keys are range-sorted. That number breaks
+    ties, alike in a retried task, so that any amount of ties spreads over many ranges. One total
+    per range is collected and broadcast.
     """
-
-    def accumulate(batches: Batches) -> Batches:
-        own_range, before = TaskContext.get().partitionId(), 0
-        for batch in prepare(batches):
-            offsets = before + offsets_of(batch[size].to_numpy())
-            before = offsets[-1]
-            batch = batch.append_column("_range", pa.array(np.full(len(batch), own_range)))
-            yield batch.append_column("position", pa.array(offsets[:-1]))
-
-    in_order = (
-        rows.withColumn("_tie", F.monotonically_increasing_id())
-        .repartitionByRange(*order, "_tie")
-        .drop("_tie")
-        .sortWithinPartitions(*order)
-    )
-    fields = StructType.fromDDL(prepared_schema) if prepared_schema else rows.schema
-    schema = StructType([*fields, *StructType.fromDDL("_range long, position long")])
-    laid = stored(map_batches(in_order, accumulate, schema))
-    totals = laid.groupBy("_range").agg(F.sum(size).alias("total")).toArrow().sort_by("_range")
-    starts = {"_range": totals["_range"], "_start": offsets_of(totals["total"].to_numpy())[:-1]}
-    return (
-        laid.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(starts))), "_range")
-        .withColumn("position", F.col("_start") + F.col("position"))
-        .drop("_range", "_start")
-    )
+    numbered = stored(rows.withColumn("_row", F.monotonically_increasing_id()))
+    in_order = numbered.repartitionByRange(*order, "_row").sortWithinPartitions(*order, "_row")
+    sizes = in_order.select("_row", F.col(size).cast("long").alias("size"))
+    laid = stored(map_batches(sizes, _accumulate, "_row long, size long, range long, offset long"))
+    totals = laid.groupBy("range").agg(F.sum("size").alias("size")).toArrow().sort_by("range")
+    starts = {"range": totals["range"], "start": offsets_of(totals["size"].to_numpy())[:-1]}
+    positions = laid.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(starts))), "range")
+    placed = numbered.join(positions.selectExpr("_row", "start + offset AS position"), "_row")
+    return placed.drop("_row")
+
+
+def _accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    own_range, before = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        offsets = before + offsets_of(batch["size"].to_numpy())
+        before = offsets[-1]
+        batch = batch.append_column("range", pa.array(np.full(len(batch), own_range)))
+        yield batch.append_column("offset", pa.array(offsets[:-1]))

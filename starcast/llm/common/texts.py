@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from starcast.llm.common.arrays import GOLDEN, mix, offsets_of, row_slices
+from starcast.llm.common.arrays import GOLDEN, mix, offsets_of, row_slices, to_binaries
 
 # Texts are handled in slices of this size, which bounds temporaries and keeps them in the cache.
 SLICE_BYTES = 2**19
@@ -40,8 +40,7 @@ class Texts:
 
     def to_arrow(self) -> pa.Array:
         """The texts as a string column."""
-        buffers = [None, pa.py_buffer(self.offsets.astype(np.int32)), pa.py_buffer(self.data)]
-        return pa.Array.from_buffers(pa.string(), len(self), buffers)
+        return to_binaries(self.offsets, self.data).view(pa.string())
 
     def ascii_lower(self) -> "Texts":
         """The texts with A to Z in lower case."""

@@ -7,13 +7,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.common import arrays
 from starcast.llm.common.ordering import lay_end_to_end
 from starcast.llm.common.pretokens import Encoder, HashTable, broadcast_tokenizer, worker_cache
-from starcast.llm.common.runtime import map_batches, map_columns
+from starcast.llm.common.runtime import map_batches
 from starcast.llm.common.texts import Texts, Words
 from starcast.operators.sizing import across_cores
 
@@ -23,9 +23,10 @@ CACHE_IDS = 2**24
 
 _LENGTH_BITS = 6
 _IDS_PER_BATCH = 2**20
+_ENCODED = "doc_id long, text_hash long, curve_key long, doc_tokens long, ids binary"
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
-    "curve_key long, ids array<int>"
+    "curve_key long, ids binary"
 )
 
 
@@ -40,9 +41,9 @@ class Curve:
         if not 0 < self.dimensions * self.bits < 64:
             raise ValueError("A curve key must have between 1 and 63 bits.")
 
-    def key(self, text: Column) -> Column:
-        """Where a text lies on the curve. Texts with similar words tend to lie close together."""
-        return map_columns(self._text_keys, "long", text)
+    def keys(self, texts: Texts) -> np.ndarray:
+        """Where each text lies on the curve. Texts with similar words tend to lie close together."""
+        return self.distances(self.cells(texts))
 
     def cells(self, texts: Texts) -> np.ndarray:
         """Each text's cell, as one row per axis.
@@ -56,7 +57,7 @@ class Curve:
         terms, counts = np.unique(owners << 32 | words.hashes >> 32, return_counts=True)
         owners = (terms >> 32).view(np.int64)
         weights = np.sqrt(counts / words.counts[owners])
-        signs = arrays.mix(terms << 32)
+        signs = arrays.mix(terms << 32).view(np.int64)
         totals = np.bincount(owners, weights, len(texts))
         projections = [
             2 * np.bincount(owners, weights * (signs >> axis & 1), len(texts)) - totals
@@ -82,10 +83,6 @@ class Curve:
                 key = key << 1 | (key ^ axis >> level) & 1
         return key
 
-    def _text_keys(self, column: pa.Array) -> pa.Array:
-        cells = np.hstack([self.cells(texts) for _, texts in Texts.slices(column)])
-        return pa.array(self.distances(cells))
-
 
 def pack_documents(
     docs: DataFrame,
@@ -100,7 +97,8 @@ def pack_documents(
     one row per piece of a document in a sequence:
 
     - ``doc_id``, ``doc_tokens`` (its ids, with the end) and ``curve_key``;
-    - ``start`` in the document, ``length``, and the ``ids`` themselves;
+    - ``start`` in the document, ``length``, and the ``ids``, as little-endian unsigned 32-bit
+      integers that a data loader can map directly;
     - ``sequence_id``, from 0 along the curve, and ``offset`` in that sequence.
 
     A null or empty text is just ``end_id``. Every row is packed, whether or not its id repeats or
@@ -108,16 +106,9 @@ def pack_documents(
     on the layout of the input.
     """
     tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
-    keyed = across_cores(docs.select(F.col("doc_id").cast("long"), "text")).withColumns(
-        {"curve_key": curve.key(F.col("text")), "text_hash": F.xxhash64("text")}
-    )
-    laid = lay_end_to_end(
-        keyed,
-        order=["curve_key", "doc_id", "text_hash"],
-        size="doc_tokens",
-        prepare=partial(_tokenize, tokenizer, end_id),
-        prepared_schema="doc_id long, curve_key long, doc_tokens long, ids binary",
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+    encoded = map_batches(across_cores(texts), partial(_encode, tokenizer, end_id, curve), _ENCODED)
+    laid = lay_end_to_end(encoded, ["curve_key", "doc_id", "text_hash"], "doc_tokens")
     return map_batches(laid, partial(_cut, sequence_length), _PIECES)
 
 
@@ -127,14 +118,16 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 20
     ``length`` counts the ids before the padding. A sequence whose length is a power of two already
     suits the hardware, and isn't padded.
     """
-    in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
-    sequences = pieces.groupBy("sequence_id").agg(in_order, F.sum("length").alias("length"))
-    padding = F.when(F.bit_count("length") == 1, 0).otherwise(sequence_length - F.col("length"))
-    ids = F.concat(F.flatten("pieces.ids"), F.array_repeat(F.lit(pad_id), padding.cast("int")))
+    sequences = pieces.groupBy("sequence_id").agg(
+        F.sum("length").alias("length"),
+        F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset) AS ids"),
+        F.sort_array(F.collect_list(F.struct("offset", "doc_id"))).alias("pieces"),
+    )
+    padded_bytes = F.expr(f"int(4 * if(bit_count(length) = 1, length, {sequence_length}))")
     return sequences.select(
         "sequence_id",
         "length",
-        ids.alias("ids"),
+        F.rpad("ids", padded_bytes, F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),
     )
@@ -145,13 +138,13 @@ class IdCache:
 
     def __init__(self, encoder: Encoder):
         self.encoder = encoder
-        self._clear(CACHE_IDS)
+        self._clear()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts``, and each text's offsets in them."""
         pretokens = self.encoder.split(texts)
         if self._used > CACHE_IDS * 0.9:
-            self._clear(CACHE_IDS)
+            self._clear()
         entries = self._table.get(pretokens.hashes)
         places, lengths = entries >> _LENGTH_BITS, entries & (2**_LENGTH_BITS - 1)
 
@@ -173,9 +166,9 @@ class IdCache:
         self._pool[place : self._used] = ids
         return place
 
-    def _clear(self, size: int) -> None:
+    def _clear(self) -> None:
         self._table = HashTable(CACHE_SLOTS)
-        self._pool = np.empty(size, _id_type(self.encoder.vocabulary_size))
+        self._pool = np.empty(CACHE_IDS, _id_type(self.encoder.vocabulary_size))
         self._used = 0
 
 
@@ -183,7 +176,7 @@ def _id_type(id_count: int) -> np.dtype:
     return np.dtype("<u2" if id_count <= 2**16 else "<u4")
 
 
-def _tokenize(tokenizer: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]):
+def _encode(tokenizer: Broadcast, end_id: int, curve: Curve, batches: Iterator[pa.RecordBatch]):
     cache = worker_cache(IdCache, tokenizer.value)
     id_type = _id_type(max(cache.encoder.vocabulary_size, end_id + 1))
     for batch in batches:
@@ -193,9 +186,10 @@ def _tokenize(tokenizer: Broadcast, end_id: int, batches: Iterator[pa.RecordBatc
             offsets = offsets + np.arange(len(offsets))
             columns = {
                 "doc_id": batch["doc_id"][rows],
-                "curve_key": batch["curve_key"][rows],
+                "text_hash": batch["text_hash"][rows],
+                "curve_key": curve.keys(texts),
                 "doc_tokens": np.diff(offsets),
-                "ids": [part.tobytes() for part in np.split(ids, offsets[1:-1])],
+                "ids": arrays.to_binaries(offsets, ids),
             }
             yield pa.record_batch(columns)
 
@@ -216,7 +210,7 @@ def _pieces(docs: pa.RecordBatch, sequence_length: int) -> pa.RecordBatch:
     starts = np.maximum(firsts[owners], sequences * sequence_length)
     lengths = np.minimum(ends[owners], (sequences + 1) * sequence_length) - starts
     content = b"".join(docs["ids"].to_pylist())
-    ids = np.frombuffer(content, f"<u{len(content) // sizes.sum()}").astype(np.int32)
+    ids = np.frombuffer(content, f"<u{len(content) // sizes.sum()}").astype("<u4")
     columns = {
         "doc_id": docs["doc_id"].take(owners),
         "start": starts - firsts[owners],
@@ -225,6 +219,6 @@ def _pieces(docs: pa.RecordBatch, sequence_length: int) -> pa.RecordBatch:
         "sequence_id": sequences,
         "offset": starts - sequences * sequence_length,
         "curve_key": docs["curve_key"].take(owners),
-        "ids": arrays.to_lists(arrays.offsets_of(lengths), ids),
+        "ids": arrays.to_binaries(arrays.offsets_of(lengths), ids),
     }
     return pa.record_batch(columns)

@@ -4,17 +4,12 @@
 reports on every row of its table, with digests in place of bulky outputs.
 """
 
-import zlib
 from importlib import resources
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm.common.arrays import from_lists, offsets_of
 from starcast.llm.common.pretokens import tokenizer_path
-from starcast.llm.common.runtime import map_columns
 from starcast.llm.exact_search import exact_top_k
 from starcast.llm.graph_search import build_index, search_index
 from starcast.llm.language import identify_languages, train_languages
@@ -135,16 +130,10 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 def pack_for_training(docs: DataFrame) -> DataFrame:
     """The pieces of ``docs`` in production sequences, with the CRC-32 of each piece's ids."""
     pieces = pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT, SEQUENCE_LENGTH)
-    checksum = map_columns(_checksums, "long", F.col("ids")).alias("ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(*pieces.columns[:3], checksum, *pieces.columns[3:])
 
 
-def _checksums(column: pa.Array) -> pa.Array:
-    lengths, ids = from_lists(column)
-    parts = np.split(ids.astype("<i4", copy=False), offsets_of(lengths)[1:-1])
-    return pa.array(map(zlib.crc32, parts), pa.int64())
-
-
 def _query_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0)
 
