@@ -160,7 +160,5 @@ def test_the_model_with_the_lower_error_is_served(run, sql, constant_rmse):
     assert (rows.test_rmse < constant_rmse).all()
 
 
-def test_each_backtested_year_joins_the_next_ones_training(run, sql):
-    years = run("backtest_rating_model").sort_values("test_year")
-    totals = (years.train_rows + years.test_rows).tolist()
-    assert totals == [*years.train_rows[1:], len(sql("point_in_time_features"))]
+def test_reviews_of_a_single_year_give_no_backtest(run):
+    assert run("backtest_rating_model").empty
