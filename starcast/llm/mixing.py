@@ -10,13 +10,13 @@ import heapq
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import batched
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm.common.arrays import offsets_of, ranges
+from starcast.llm.common.arrays import offsets_of
 from starcast.llm.common.ordering import lay_end_to_end
 from starcast.llm.common.rows import Passengers
 
@@ -31,6 +31,8 @@ MIN_NAMED_SHARE = 1e-4
 Weights = Mapping[object, float]
 RESULTS = ("target_weight", "block", "release", "deadline", "slot", "position", "selected")
 
+_SLOTS_PER_PAGE = 256
+
 
 def mix_sources(
     docs: DataFrame,
@@ -71,19 +73,18 @@ def mix_sources(
     timetable = earliest_deadline_first(shares)
     horizon = _first_unfilled_slot(timetable, [-(-supply // block_size) for supply in supplies])
 
-    per_stream = {"_share": shares, "_origin": offsets_of(supplies)[:-1]}
-    per_turn = {
-        "_stream": np.repeat(np.arange(len(shares)), shares),
-        "_turn": ranges(np.zeros(len(shares), np.int64), shares),
-        "_first_slot": [slot for slots in timetable for slot in slots],
-    }
+    streams = pa.table(
+        [range(len(shares)), shares, offsets_of(supplies)[:-1]], ["_stream", "_share", "_origin"]
+    )
+    streams = spark.createDataFrame(streams, "_stream long, _share long, _origin long")
+    first_slot = f"_slots[block % _share % {_SLOTS_PER_PAGE}]"
     blocks = (
-        laid.join(_small_table(spark, _stream=range(len(shares)), **per_stream), "_stream", "left")
+        laid.join(F.broadcast(streams), "_stream", "left")
         .withColumn("_place", F.expr("if(_share > 0, position - _origin, NULL)"))
         .withColumn("block", F.expr(f"_place DIV {block_size}"))
-        .withColumn("_turn", F.expr("block % _share"))
-        .join(_small_table(spark, **per_turn), ["_stream", "_turn"], "left")
-        .withColumn("slot", F.expr(f"block DIV _share * {period} + _first_slot"))
+        .withColumn("_page", F.expr(f"block % _share DIV {_SLOTS_PER_PAGE}"))
+        .join(F.broadcast(_in_pages(spark, timetable)), ["_stream", "_page"], "left")
+        .withColumn("slot", F.expr(f"block DIV _share * {period} + {first_slot}"))
     )
     scheduled = blocks.withColumns(
         {
@@ -180,6 +181,12 @@ def _with_stream(rows: DataFrame, names: list) -> DataFrame:
     return rows.join(named, matches, "left").drop("_name").fillna({"_stream": unnamed})
 
 
-def _small_table(spark: SparkSession, **columns: Sequence[int]) -> DataFrame:
-    table = pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()})
-    return F.broadcast(spark.createDataFrame(table))
+def _in_pages(spark: SparkSession, timetable: list[list[int]]) -> DataFrame:
+    """The timetable with many slots to a row, which keeps it to about a megabyte."""
+    pages = [
+        {"_stream": stream, "_page": page, "_slots": own}
+        for stream, slots in enumerate(timetable)
+        for page, own in enumerate(batched(slots, _SLOTS_PER_PAGE))
+    ]
+    schema = pa.schema({"_stream": pa.int64(), "_page": pa.int64(), "_slots": pa.list_(pa.int32())})
+    return spark.createDataFrame(pa.Table.from_pylist(pages, schema))
