@@ -64,12 +64,15 @@ def map_batches(
 def map_groups(
     frame: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Apply ``function`` to each group, whose size the caller has bounded.
+    """Apply ``function`` to the rows of each integer ``key``, whose number the caller has bounded.
 
-    The partition count is fixed, since few bytes may stand for much work.
+    The partition count is fixed, since few bytes may stand for much work, and consecutive keys go
+    to consecutive partitions, where hashing would give some several and others none.
     """
     _ship_library(frame.sparkSession.sparkContext)
-    groups = frame.repartition(shuffle_partitions(frame), key).groupBy(key)
+    partitions = shuffle_partitions(frame)
+    placed = frame.withColumn("_partition", F.pmod(key, F.lit(partitions)).cast("int"))
+    groups = placed.repartitionById(partitions, "_partition").groupBy("_partition", key)
     return groups.applyInArrow(lambda group: function(group), schema)
 
 
