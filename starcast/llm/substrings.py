@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.common import arrays
 from starcast.llm.common.rows import Passengers
-from starcast.llm.common.runtime import (
-    map_batches,
-    map_columns,
-    map_groups,
-    shuffle_partitions,
-    stored,
-)
+from starcast.llm.common.runtime import map_batches, map_columns, map_groups, stored
 from starcast.llm.common.texts import Texts, Words
 from starcast.operators.joins import lookup
 from starcast.operators.sizing import across_cores
@@ -31,7 +25,6 @@ WINDOWS_PER_BATCH = 2**19
 _WINDOW = np.dtype([("fingerprint", "<i8"), ("route", "<u8"), ("doc_id", "<i8")])
 _SIGHTING = np.dtype([("fingerprint", "<i8"), ("doc_id", "<i8"), ("is_repeat", "?")])
 _PACKED = "bucket long, sightings binary"
-_BUCKETS_PER_PARTITION = 4
 _CUT = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
@@ -69,9 +62,8 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(
-        _BUCKETS_PER_PARTITION * shuffle_partitions(docs), text_bytes // TEXT_BYTES_PER_BUCKET
-    )
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    buckets = max(cores, text_bytes // TEXT_BYTES_PER_BUCKET)
     by_window = map_batches(texts, partial(_scatter, window, buckets), _PACKED)
     by_document = map_groups(by_window, "bucket", partial(_later_sightings, buckets), _PACKED)
     return map_groups(by_document, "bucket", _per_document, "doc_id long, fingerprints array<long>")
