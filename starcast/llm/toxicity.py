@@ -26,6 +26,8 @@ SHARD_ROWS = 4000
 
 # A clean text may use an n-gram so many times as often as clean texts do on average.
 _ALLOWANCE = 3
+# The hash space is bounded, and each of so many tasks nominates its best n-grams.
+_RANKING_TASKS = 6
 
 
 @dataclass(frozen=True)
@@ -157,6 +159,7 @@ def typical_ngrams(sample: DataFrame, toxic: int, clean: int, settings: Toxicity
     prior = 2 * settings.smoothing / (toxic + clean)
     strongest = (
         totals.where(in_toxic > in_clean)
+        .coalesce(_RANKING_TASKS)
         .orderBy(association.desc(), "hash")
         .limit(settings.max_features)
         .select(
