@@ -3,7 +3,7 @@
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,13 @@ from starcast.sources import filesystem
 # The largest tokenizer file that is broadcast.
 MAX_TOKENIZER_BYTES = 2**26
 
+# The library keeps some hundred bytes per token, so a long text's misses go to it in parts.
+_PRETOKENS_PER_CALL = 2048
 # The first bytes of all white space beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_PROBE = "It's  a\n\n test, of 12 cuts.  Café é   x\tIT'S a.b,c... \r\nend "
+_PROBE = "It's  a\n\n test, of 12 cuts.  Café é   x\tIT'S a.b,c... \r\nend "
+
+_worker_caches: WeakKeyDictionary = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -73,9 +77,13 @@ class Encoder:
 
     def encode(self, pretokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids that each pre-token has, and all their ids."""
-        encoding = self._tokenizer.encode(pretokens, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pretokens))
-        return lengths, np.array(encoding.ids, np.int32)
+        lengths, ids = np.zeros(len(pretokens), np.int64), []
+        for first in range(0, len(pretokens), _PRETOKENS_PER_CALL):
+            some = pretokens[first : first + _PRETOKENS_PER_CALL]
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            np.add.at(lengths, first + np.array(encoding.word_ids, np.int64), 1)
+            ids += encoding.ids
+        return lengths, np.array(ids, np.int32)
 
     def _verify(self, text: str) -> None:
         [(_, texts)] = Texts.slices(pa.array([text]))
@@ -129,7 +137,8 @@ def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(definition)
 
 
-@lru_cache(maxsize=1)
-def worker_cache[Cache](kind: Callable[[Encoder], Cache], definition: str) -> Cache:
-    """The one cache that a Python worker keeps from task to task."""
-    return kind(Encoder(definition))
+def worker_cache[Cache](kind: Callable[[Encoder], Cache], tokenizer: Broadcast) -> Cache:
+    """A cache that a Python worker keeps from task to task, until it turns to other work."""
+    if tokenizer not in _worker_caches:
+        _worker_caches[tokenizer] = kind(Encoder(tokenizer.value))
+    return _worker_caches[tokenizer]

@@ -12,6 +12,7 @@ from starcast.llm.common.arrays import GOLDEN, mix, offsets_of, row_slices, to_b
 SLICE_BYTES = 2**19
 SLICE_ROWS = 1024
 
+_SPANS_PER_STEP = 2**15
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -53,16 +54,13 @@ class Texts:
 
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of the bytes of each non-empty span, read eight at a time."""
-        if not len(starts):
-            return np.zeros(0, np.uint64)
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         lanes = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        lane_counts = (ends - starts + 7) >> 3
-        firsts = offsets_of(lane_counts)
-        places = np.repeat(starts - 8 * firsts[:-1], lane_counts) + np.arange(0, 8 * firsts[-1], 8)
-        bytes_left = np.repeat(ends, lane_counts) - places
-        chunks = lanes[places] & _LOW_BYTES[np.minimum(bytes_left, 8)]
-        return np.add.reduceat(mix(chunks + bytes_left.view(np.uint64) * GOLDEN), firsts[:-1])
+        hashes = np.empty(len(starts), np.uint64)
+        for first in range(0, len(starts), _SPANS_PER_STEP):
+            step = slice(first, first + _SPANS_PER_STEP)
+            hashes[step] = _lane_sums(lanes, starts[step], ends[step])
+        return hashes
 
 
 @dataclass(frozen=True)
@@ -106,3 +104,13 @@ class Words:
 
     def _powers(self, base: int) -> np.ndarray:
         return np.cumprod(np.full(len(self.hashes), base, np.uint64))
+
+
+def _lane_sums(lanes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each span's sum over its eight-byte lanes, mixed with their distance from the span's end."""
+    lane_counts = (ends - starts + 7) >> 3
+    firsts = offsets_of(lane_counts)
+    places = np.repeat(starts - 8 * firsts[:-1], lane_counts) + np.arange(0, 8 * firsts[-1], 8)
+    bytes_left = np.repeat(ends, lane_counts) - places
+    chunks = lanes[places] & _LOW_BYTES[np.minimum(bytes_left, 8)]
+    return np.add.reduceat(mix(chunks + bytes_left.view(np.uint64) * GOLDEN), firsts[:-1])

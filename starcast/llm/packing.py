@@ -42,7 +42,7 @@ class Curve:
             raise ValueError("A curve key must have between 1 and 63 bits.")
 
     def keys(self, texts: Texts) -> np.ndarray:
-        """Where each text lies on the curve. Texts with similar words tend to lie close together."""
+        """Where each text lies on the curve. Texts with similar words tend to lie close."""
         return self.distances(self.cells(texts))
 
     def cells(self, texts: Texts) -> np.ndarray:
@@ -177,7 +177,7 @@ def _id_type(id_count: int) -> np.dtype:
 
 
 def _encode(tokenizer: Broadcast, end_id: int, curve: Curve, batches: Iterator[pa.RecordBatch]):
-    cache = worker_cache(IdCache, tokenizer.value)
+    cache = worker_cache(IdCache, tokenizer)
     id_type = _id_type(max(cache.encoder.vocabulary_size, end_id + 1))
     for batch in batches:
         for rows, texts in Texts.slices(batch["text"]):

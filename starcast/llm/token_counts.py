@@ -24,7 +24,7 @@ from starcast.operators.sizing import across_cores
 # The slots of a worker's cache, at 12 bytes each.
 CACHE_SLOTS = 2**22
 # The tasks that each report their most frequent pre-tokens.
-SURVEY_TASKS = 8
+WARM_UP_TASKS = 8
 
 
 def count_tokens(
@@ -54,9 +54,9 @@ def frequent_lengths(
     """The token counts of the ``table_size`` commonest pre-tokens in a sample of ``docs``."""
     texts = docs.select("text")
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    sample = texts.sample(min(warm_up_bytes / text_bytes, 1.0), seed=0).repartition(SURVEY_TASKS)
-    survey = partial(_survey, tokenizer, table_size)
-    reports = map_batches(sample, survey, "hash long, length int, count long").toArrow()
+    sample = texts.sample(min(warm_up_bytes / text_bytes, 1.0), seed=0).repartition(WARM_UP_TASKS)
+    tally = partial(_tally, tokenizer, table_size)
+    reports = map_batches(sample, tally, "hash long, length int, count long").toArrow()
     commonest = _commonest(reports, table_size)
     table = HashTable(4 * table_size)
     table.put(commonest["hash"].to_numpy().view(np.uint64), commonest["length"].to_numpy())
@@ -81,7 +81,7 @@ class _LengthCache:
 
 
 def _count(tokenizer: Broadcast, frequent: Broadcast, column: pa.Array) -> pa.Array:
-    cache = worker_cache(_LengthCache, tokenizer.value)
+    cache = worker_cache(_LengthCache, tokenizer)
     counts = np.zeros(len(column), np.int64)
     for rows, texts in Texts.slices(column):
         pretokens = cache.encoder.split(texts)
@@ -92,8 +92,8 @@ def _count(tokenizer: Broadcast, frequent: Broadcast, column: pa.Array) -> pa.Ar
     return pa.array(counts)
 
 
-def _survey(tokenizer: Broadcast, table_size: int, batches: Iterator[pa.RecordBatch]):
-    cache = worker_cache(_LengthCache, tokenizer.value)
+def _tally(tokenizer: Broadcast, table_size: int, batches: Iterator[pa.RecordBatch]):
+    cache = worker_cache(_LengthCache, tokenizer)
     tallies = []
     for batch in batches:
         for _, texts in Texts.slices(batch["text"]):
