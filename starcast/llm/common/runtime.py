@@ -1,6 +1,7 @@
 """Running Arrow functions on executors, and storing the results between steps."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -16,6 +17,7 @@ from starcast.sources import filesystem
 from starcast.workspace import materialize, run_folder
 
 _PACKAGE = "starcast"
+_SHIPPING = threading.Lock()
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -76,15 +78,20 @@ def map_groups(
     return groups.applyInArrow(lambda group: function(group), schema)
 
 
-@cache
 def _ship_library(context: SparkContext) -> None:
     """Let Python workers import this library, whether or not it is installed on their machines."""
+    with _SHIPPING:
+        _ship_once(context)
+
+
+@cache
+def _ship_once(context: SparkContext) -> None:
     spark = SparkSession.active()
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _sources(resources.files(_PACKAGE), _PACKAGE):
             archive.writestr(name, source.read_bytes())
-    path = f"{run_folder(spark)}/{_PACKAGE}-workers.zip"
+    path = f"{run_folder(spark)}/{_PACKAGE}-{context.applicationId}.zip"
     filesystem.write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)
 
