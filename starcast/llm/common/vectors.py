@@ -65,7 +65,8 @@ def search_shards(
         blocks.withColumns({"shard": every(shard_count), "is_query": F.lit(True)}), True
     )
     tiles = rows.withColumn("tile", F.col("shard") * block_count + F.col("block"))
-    found = map_groups(tiles, "tile", search_tile, f"query_id long, vec_id long, score {score_type}")
+    schema = f"query_id long, vec_id long, score {score_type}"
+    found = map_groups(tiles, "tile", search_tile, schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

@@ -25,7 +25,7 @@ def exact_top_k(
     scale: float | None = None,
     shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
-    """For each query, the ``k`` rows of ``vectors`` with the largest inner product, or all if fewer.
+    """Per query, the ``k`` rows of ``vectors`` with the largest inner product, or all if fewer.
 
     The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller
     id, and a query never finds its own id. With ``scale``, each component ``x`` first becomes

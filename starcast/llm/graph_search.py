@@ -51,7 +51,7 @@ def build_index(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
 
 
 def search_index(index: DataFrame, queries: DataFrame, k: int, width: int = 96) -> DataFrame:
-    """For each usable query, the ``k`` nearest rows that a beam of ``width`` finds, or all if fewer.
+    """Per usable query, the ``k`` nearest rows that a beam of ``width`` finds, or all if fewer.
 
     The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``: the cosine, in double
     precision. Ties go to the smaller id, and a query never finds its own id.
@@ -194,7 +194,7 @@ def _build_shard(settings: GraphSettings, shard: pa.Table) -> pa.Table:
     vectors, node_of = vectors[shuffled], np.argsort(shuffled)[copy_of.ravel()]
     graph = Graph.build(np.divide(*_rescaled(vectors)), settings)
 
-    # Pruning can take every edge into a node. An edge from each node to the next keeps all in reach.
+    # Pruning can take every edge into a node. One from each node to the next keeps all in reach.
     following = np.arange(1, graph.size + 1)[:, None]
     edges = np.hstack([np.where(graph.edges == following, graph.size, graph.edges), following])
     is_edge = edges < graph.size

@@ -2,11 +2,11 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.common.arrays import from_lists
@@ -101,7 +101,7 @@ def train_languages(
         [(group, rest) for group, rest in zip(groups, rests) if rest],
         *([([one], [other]) for one, other in combinations(group, 2)] for group in groups),
     ]
-    weights = _fit_contests(sample, [c for contests in rounds for c in contests], texts_per_language)
+    weights = _fit_contests(sample, list(chain(*rounds)), texts_per_language)
     per_round = np.split(weights, np.cumsum([len(contests) for contests in rounds])[:-1])
     family_weights, *pair_weights = (np.ascontiguousarray(part.T) for part in per_round)
     return LanguageModel(groups, family_weights, pair_weights)
@@ -126,7 +126,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return passengers.alight(chosen.withColumns(results), *results)
 
 
-def _has_letter():
+def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
@@ -156,10 +156,10 @@ def _fit_contests(sample: DataFrame, contests: list[Contest], texts_per_side: in
     if not contests:
         return np.zeros((0, 2**HASH_BITS), np.float32)
     entries = [
-        {"contest": number, "lang": language, "sign": sign, "quota": -(-texts_per_side // len(side))}
+        {"contest": number, "lang": lang, "sign": sign, "quota": -(-texts_per_side // len(side))}
         for number, sides in enumerate(contests)
         for side, sign in zip(sides, (1, -1))
-        for language in side
+        for lang in side
     ]
     line_up = F.broadcast(sample.sparkSession.createDataFrame(pa.Table.from_pylist(entries)))
     examples = sample.join(line_up, "lang").where("rank <= quota")

@@ -19,7 +19,7 @@ from starcast.operators.sizing import across_cores
 MAX_TEMPLATE_CHARACTERS = 2**23
 
 _WORD = r"[\p{L}\p{N}]+"
-# What separates paragraphs (a line without words, such as a bare comment mark), lines and sentences.
+# What ends paragraphs (a line without words, such as a bare comment mark), lines and sentences.
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"\n|[.!?]\s")
 _TEMPLATES = "array<struct<licence: string, terms: string, bigrams: array<string>>>"
 _MATCHES = "array<struct<licence: string, terms: string, dice: double>>"

@@ -72,8 +72,8 @@ distribute, sublicense, and/or sell copies of the Software, and to permit person
 Software is furnished to do so, subject to the following conditions:"""
 _MIT_REST = """The above copyright notice and this permission notice shall be included in all copies
 or substantial portions of the Software. The Software is provided "as is", without warranty of any
-kind, express or implied, including but not limited to the warranties of merchantability, fitness for
-a particular purpose and noninfringement. In no event shall the authors or copyright holders be
+kind, express or implied, including but not limited to the warranties of merchantability, fitness
+for a particular purpose and noninfringement. In no event shall the authors or copyright holders be
 liable for any claim, damages or other liability, whether in an action of contract, tort or
 otherwise, arising from, out of or in connection with the Software or the use or other dealings in
 the Software."""
@@ -92,8 +92,9 @@ merchantability and fitness for a particular purpose are disclaimed. In no event
 holder or contributors be liable for any direct, indirect, incidental, special, exemplary, or
 consequential damages (including, but not limited to, procurement of substitute goods or services;
 loss of use, data, or profits; or business interruption) however caused and on any theory of
-liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising
-in any way out of the use of this software, even if advised of the possibility of such damage."""
+liability, whether in contract, strict liability, or tort (including negligence or otherwise)
+arising in any way out of the use of this software, even if advised of the possibility of such
+damage."""
 _ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
 with or without fee is hereby granted, provided that the above copyright notice and this permission
 notice appear in all copies."""

@@ -42,7 +42,7 @@ class Crowd:
         The leader of an inverted list is its most central document, and a document follows the
         leader of most of its lists. In a group of near copies, that is the closest to the original.
         """
-        postings = crowded.select("doc_id", "size", "centrality", F.explode("common").alias("value"))
+        postings = crowded.selectExpr("doc_id", "size", "centrality", "explode(common) AS value")
         most_central = F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("leader")
         leaders = stored(postings.groupBy("value").agg(most_central))
         followers = stored(
@@ -53,7 +53,7 @@ class Crowd:
         return cls(stored(_in_parts(followers, "leader", "block").join(sets, "doc_id")), similarity)
 
     def links_within_blocks(self) -> DataFrame:
-        """Links that span each block. Its leader takes part, and so ties sibling blocks together."""
+        """Links that span each block. Its leader takes part, and so joins sibling blocks."""
         seats = self.members.selectExpr("leader AS doc_id", "block AS tile").distinct()
         leaders = seats.join(self.members.select("doc_id", "shingles"), "doc_id")
         return self._links(self.members.selectExpr("doc_id", "block AS tile", "shingles"), leaders)
@@ -129,7 +129,7 @@ class Crowd:
 
 
 def _in_parts(docs: DataFrame, key: str, name: str) -> DataFrame:
-    """Split the documents of each ``key`` into parts of a block's size, known by column ``name``."""
+    """Split the documents of each ``key`` into parts of a block's size, in column ``name``."""
     load = F.sum(F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS)))
     parts = docs.groupBy(key).agg(F.ceil(load / BLOCK_SHINGLES).alias("parts"))
     part = F.xxhash64(key, F.pmod(F.xxhash64("doc_id", key), F.col("parts")))
@@ -150,7 +150,8 @@ def _block_prefixes(similarity: Similarity, block: pa.Table) -> pa.Table:
     sizes, shingles = arrays.from_lists(docs["shingles"])
     is_shared = arrays.contains(known, shingles)
     owners, shingles = arrays.owners_of(sizes)[is_shared], shingles[is_shared]
-    rarest_first = shingles[np.lexsort([shingles, counts[np.searchsorted(known, shingles)], owners])]
+    frequencies = counts[np.searchsorted(known, shingles)]
+    rarest_first = shingles[np.lexsort([shingles, frequencies, owners])]
 
     above, below = similarity.ratio
     remaining = np.searchsorted(owners, owners, "right") - np.arange(len(owners))

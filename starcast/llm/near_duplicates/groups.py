@@ -65,11 +65,11 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _components(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """Link the likeliest pairs first; then look only at pairs that are still in different groups."""
+    """Link the likeliest pairs first; then look only at pairs still in different groups."""
     suspects = stored(_suspects(originals, similarity))
     candidates = stored(candidate_pairs(suspects, similarity))
     crowded = suspects.where("size(common) >= needed")
-    involved = crowded.select("doc_id").union(candidates.select(F.explode(F.array("left", "right"))))
+    involved = crowded.select("doc_id").union(candidates.selectExpr("explode(array(left, right))"))
     sets = stored(
         texts.join(stored(involved.distinct()), "doc_id", "left_semi").select(
             "doc_id", similarity.shingles(F.col("text")).alias("shingles")
@@ -146,5 +146,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
 
 def _at_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Look up an (id, value) table for both ends. Short lists bound the pairs that an id is in."""
-    with_left = pairs.select("left", "right").join(values.toDF("left", "left_value"), "left", "left")
-    return with_left.join(values.toDF("right", "right_value"), "right", "left")
+    joined = pairs.select("left", "right")
+    for end in ("left", "right"):
+        joined = joined.join(values.toDF(end, f"{end}_value"), on=end, how="left")
+    return joined

@@ -100,7 +100,7 @@ def mixing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in 50-word repeats, and a digest of the other words."""
-    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     single_spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\t-\r ]{2,}|[\t-\r]", " ")
     digest = F.sha2(F.trim(single_spaced), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
@@ -129,7 +129,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def pack_for_training(docs: DataFrame) -> DataFrame:
     """The pieces of ``docs`` in production sequences, with the CRC-32 of each piece's ids."""
-    pieces = pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT, SEQUENCE_LENGTH)
+    vocabulary = tokenizer_path(PACKING_TOKENIZER)
+    pieces = pack_documents(docs, vocabulary, END_OF_DOCUMENT, SEQUENCE_LENGTH)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(*pieces.columns[:3], checksum, *pieces.columns[3:])
 

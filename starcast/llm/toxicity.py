@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm.common.arrays import from_lists, offsets_of, owners_of
+from starcast.llm.common.arrays import offsets_of, owners_of
 from starcast.llm.common.logistic import fit_logistic, sigmoid
 from starcast.llm.common.ngrams import ngram_counts
 from starcast.llm.common.rows import sample_per_class
@@ -56,7 +56,7 @@ class Ngrams:
     ratios: np.ndarray
     clean_rates: np.ndarray
 
-    def vectors(self, column: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    def vectors(self, column: pa.Array) -> Iterator[tuple]:
         """Per slice of texts: its rows, and their sparse vectors as offsets, places and values.
 
         A value is an n-gram's ratio times the logarithm of how far its count exceeds what a clean
@@ -71,7 +71,8 @@ class Ngrams:
             usual = self.clean_rates[places] * np.repeat(np.diff(texts.offsets), np.diff(offsets))
             excess = np.log2((1 + counts) / (1 + _ALLOWANCE * usual))
             kept = excess > 0
-            yield rows, offsets_of(kept)[offsets], places[kept], (self.ratios[places] * excess)[kept]
+            values = self.ratios[places[kept]] * excess[kept]
+            yield rows, offsets_of(kept)[offsets], places[kept], values
 
 
 @dataclass(frozen=True)
@@ -131,10 +132,11 @@ def train_toxicity(
     if toxic <= SHARD_ROWS // 4:
         # Few toxic texts would leave a shard too little to learn from, so each gets them all.
         own_or_all = f"explode(if(toxic = 1, sequence(0L, {shards - 1}), array(shard)))"
-        sample, importance[1] = sample.withColumn("shard", F.expr(own_or_all)), importance[1] / shards
+        sample = sample.withColumn("shard", F.expr(own_or_all))
+        importance[1] /= shards
     fit = partial(_fit_shard, ngrams, importance, settings.penalty)
     fitted = map_groups(sample, "shard", fit, "shard long, weights array<double>").toArrow()
-    weights = from_lists(fitted.sort_by("shard")["weights"])[1].reshape(len(fitted), -1).mean(axis=0)
+    weights = np.mean(fitted.sort_by("shard")["weights"].to_pylist(), axis=0)
     return ToxicityModel(ngrams, weights[:-1], float(weights[-1]))
 
 
@@ -151,7 +153,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
 def typical_ngrams(sample: DataFrame, toxic: int, clean: int, settings: ToxicitySettings) -> Ngrams:
     """The n-grams that set the sample's toxic texts apart most surely, by chi-squared."""
     clean_bytes = sample.where("toxic = 0").agg(F.sum(F.octet_length("text"))).first()[0]
-    counts = map_groups(sample, "shard", _tallies, "hash long, toxic int, clean int, clean_uses int")
+    schema = "hash long, toxic int, clean int, clean_uses int"
+    counts = map_groups(sample, "shard", _tallies, schema)
     totals = counts.groupBy("hash").sum(*counts.columns[1:]).toDF(*counts.columns)
     in_toxic, in_clean = F.col("toxic") / toxic, F.col("clean") / clean
     in_any = (F.col("toxic") + F.col("clean")) / (toxic + clean)

@@ -78,4 +78,5 @@ def integer_product(left, right) -> int:
 
 def cosine(left, right) -> float:
     shared = min(len(left), len(right))
-    return float(np.dot(left[:shared], right[:shared]) / np.linalg.norm(left) / np.linalg.norm(right))
+    lengths = np.linalg.norm(left) * np.linalg.norm(right)
+    return float(np.dot(left[:shared], right[:shared]) / lengths)

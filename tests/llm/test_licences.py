@@ -67,7 +67,8 @@ def test_templates_can_come_from_files(spark, tmp_path):
 
 def test_the_scan_is_one_native_projection(spark):
     templates = [Template("X", "unknown", "a b")]
-    docs = corpus.with_clashing_columns(frame(spark, [(None, "a b")] * 2, "doc_id long, text string"))
+    repeated = frame(spark, [(None, "a b")] * 2, "doc_id long, text string")
+    docs = corpus.with_clashing_columns(repeated)
     scanned = scan_licences(docs.coalesce(1), templates)
     assert not re.search("Exchange|Python|Arrow|Join", executed_plan(scanned))
     assert scanned.where("licences[0].dice = 1").count() == 2

@@ -46,7 +46,8 @@ def test_groups_of_every_shape_match_brute_force(spark, monkeypatch, visits, eit
     texts = [edited(base, 2 + n % 3, n) for n in range(300)]
     texts += [boilerplate + corpus.words(n % 30, n) for n in range(150)]
     texts += [chain[at : at + 100] for at in range(0, 400, 7)]
-    texts += [edited(corpus.words(40 + 9 * n, n), m % 3, (n, m)) for n in range(25) for m in range(n)]
+    for size in range(25):
+        texts += [edited(corpus.words(40 + 9 * size, size), n % 3, (size, n)) for n in range(size)]
     rows = shuffled_rows(texts) + list(enumerate(corpus.ODD_TEXTS * 2, 2**40))
     result = near_duplicate_groups(corpus.documents(spark, rows), Similarity(0.85))
     assert_same_rows(result, brute_force.near_duplicate_rows(rows, "0.85"))

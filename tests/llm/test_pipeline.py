@@ -38,8 +38,9 @@ PLANTED = {
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory) -> str:
+    sources = ["hot", "hot", "b", None]
     rows = [
-        (n, own, None, ["hot", "hot", "b", None][(n or 0) % 4], len(own or ""), *corpus.CLASHING_NAMES)
+        (n, own, None, sources[(n or 0) % 4], len(own or ""), *corpus.CLASHING_NAMES)
         for n, own in (CLEAN | TOXIC | PLANTED).items()
     ]
     schema = ", ".join([DOCUMENTS, *(f"`{name}` string" for name in corpus.CLASHING_NAMES)])
@@ -56,10 +57,11 @@ def steps(spark, folder) -> dict:
     given = {}
 
     def watched(name, stage):
-        return name, lambda spark, docs, data_dir: stage(spark, given.setdefault(name, docs), data_dir)
+        return name, lambda spark, docs, path: stage(spark, given.setdefault(name, docs), path)
 
+    stages = [watched(name, stage) for name, stage in corpus_pipeline.STAGES]
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(corpus_pipeline, "STAGES", [watched(*pair) for pair in corpus_pipeline.STAGES])
+        patch.setattr(corpus_pipeline, "STAGES", stages)
         result = corpus_pipeline.run(spark, folder)
     return given | {"result": result}
 

@@ -56,8 +56,8 @@ def test_graph_search_on_copies_ties_and_odd_rows(spark, tmp_path):
     points = unit_vectors(300, 8) * 7
     points[::3] = points[0]
     usable = dict(enumerate(points)) | {310: [2.0]}
-    rows = corpus.vectors(spark, [*usable.items(), *UNUSABLE, (310, [2.0]), (320, [0, 0]), (330, [])])
-    rows = corpus.with_clashing_columns(rows)
+    odd = [*UNUSABLE, (310, [2.0]), (320, [0, 0]), (330, [])]
+    rows = corpus.with_clashing_columns(corpus.vectors(spark, [*usable.items(), *odd]))
     build_index(rows, GraphSettings(shard_rows=100)).write.parquet(str(tmp_path / "index"))
     index = spark.read.parquet(str(tmp_path / "index"))
     found = search_index(index, rows.where("vec_id % 10 = 0"), 5)

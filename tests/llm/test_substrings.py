@@ -9,7 +9,7 @@ from tests.llm import brute_force, corpus
 
 def assert_matches_brute_force(spark, rows, window):
     result = remove_repeated_passages(corpus.documents(spark, rows), window).collect()
-    found = [(r.doc_id, " ".join(brute_force.split(r.text)), r.n_words, r.n_removed) for r in result]
+    found = [(row.doc_id, " ".join(brute_force.split(row.text)), *row[2:4]) for row in result]
     expected = [
         (doc_id, " ".join(kept), total := len(brute_force.split(text)), total - len(kept))
         for (doc_id, text), kept in zip(rows, brute_force.kept_words(rows, window))
