@@ -136,15 +136,14 @@ def rescore(model: RatingModel, spark: SparkSession, path: str) -> Store:
     """
     store = Store.open(spark, path)
     model.check_space(stored_space(store))
-    examples = store.read("scoring_examples")
 
     def predictions(rows: DataFrame) -> DataFrame:
         return model.score(rows).select(*PAIR_ROW, "prediction")
 
     if "predictions" not in store.tables or store.properties.get("scored_by") != model.trees.uid:
-        change = Replace("predictions", predictions(examples))
+        change = Replace("predictions", predictions(store.read("scoring_examples")))
     elif "pairs_to_rescore" in store.tables:
-        pending = examples.join(store.read("pairs_to_rescore"), "line_no", "left_semi")
+        pending = store.read("scoring_examples", store.read("pairs_to_rescore").select("line_no"))
         change = Upsert("predictions", predictions(pending), "line_no")
     else:
         return store
