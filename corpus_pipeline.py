@@ -5,13 +5,14 @@ columns that they were given. ``data_dir`` holds the tables ``documents`` and ``
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm import queries
 from starcast.llm.common.rows import Passengers
-from starcast.llm.common.runtime import stored
+from starcast.llm.common.runtime import stored_result
 from starcast.llm.mixing import capped_weights, mixture
 from starcast.llm.near_duplicates import drop_near_duplicates
 from starcast.llm.substrings import remove_repeated_passages
@@ -70,7 +71,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each reads the Parquet table that the one before wrote."""
     docs = queries.read_table(spark, data_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir))
+        docs = stored_result(spark, partial(stage, spark, docs, data_dir))
     return docs
 
 

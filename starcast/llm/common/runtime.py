@@ -4,6 +4,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.sources import filesystem
-from starcast.workspace import materialize, run_folder
+from starcast.workspace import materialize, run_folder, scratch_path, scratch_scope
 
 _PACKAGE = "starcast"
 _SHIPPING = threading.Lock()
@@ -26,13 +27,17 @@ def stored(frame: DataFrame) -> DataFrame:
 
     A job of several steps then needs local disk for its largest shuffle, not for their sum.
     """
-    conf = frame.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLE_FILES)
-    conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with _freeing_shuffle_files(frame.sparkSession):
         return materialize(frame)
-    finally:
-        conf.set(_FREE_SHUFFLE_FILES, before)
+
+
+def stored_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``job`` returns, and remove the tables that it stored on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark), _freeing_shuffle_files(spark):
+        result = job()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
@@ -78,6 +83,16 @@ def map_groups(
     return groups.applyInArrow(lambda group: function(group), schema)
 
 
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+
+
 def _ship_library(context: SparkContext) -> None:
     """Let Python workers import this library, whether or not it is installed on their machines."""
     with _SHIPPING:

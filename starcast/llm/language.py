@@ -91,7 +91,7 @@ def train_languages(
 
     Rows without a language, or without a letter in their text, are ignored. A tag such as ``pt-BR``
     is in the family of its first part. Each machine is fitted by one task, on about
-    ``texts_per_language`` texts per side.
+    ``texts_per_language`` texts per side. More than ``MAX_CLASSES`` languages are refused.
     """
     sample = stored(sample_per_class(docs.where(_has_letter()), "lang", "text", texts_per_language))
     languages = sorted(row.lang for row in sample.select("lang").distinct().collect())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.common.components import connected_components
 from starcast.llm.common.rows import Passengers, one_row_per_id
-from starcast.llm.common.runtime import stored
+from starcast.llm.common.runtime import stored, stored_result
 from starcast.llm.near_duplicates.crowds import Crowd
 from starcast.llm.near_duplicates.similarity import Similarity
 from starcast.operators.joins import lookup
@@ -27,14 +27,18 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     nothing, and kept.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return _groups(one_row_per_id(texts, "doc_id", "text"), similarity)
+    texts = one_row_per_id(texts, "doc_id", "text")
+    return stored_result(docs.sparkSession, lambda: _groups(texts, similarity))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents that ``near_duplicate_groups`` keeps, unchanged and once each."""
     rows, passengers = Passengers.board(one_row_per_id(docs, "doc_id", "text"), "doc_id", "text")
-    groups = _groups(rows.select(F.col("doc_id").cast("long"), "text"), similarity)
-    copies = stored(groups.where("NOT kept").select("doc_id", "kept"))
+    texts = rows.select(F.col("doc_id").cast("long"), "text")
+    copies = stored_result(
+        docs.sparkSession,
+        lambda: _groups(texts, similarity).where("NOT kept").select("doc_id", "kept"),
+    )
     marked = lookup(rows, {"doc_id": copies}, spread_by=["text"])
     return passengers.alight(marked.where("kept IS NULL"))
 

@@ -18,6 +18,7 @@ from starcast.llm.common.runtime import map_columns, map_groups, stored
 from starcast.llm.common.texts import Texts
 from starcast.operators.sizing import across_cores
 from starcast.sources import filesystem
+from starcast.workspace import scratch_scope
 
 NGRAM_SIZES = range(4, 8)
 HASH_BITS = 22
@@ -118,7 +119,21 @@ def train_toxicity(
     ways counts once, as toxic. Without examples of both classes, every text gets the same score:
     the smoothed share of toxic examples, which is 0.5 if there are none at all.
     """
-    sample = stored(_labelled_sample(docs, labels, settings.rows_per_class))
+    with scratch_scope(docs.sparkSession):
+        return _fit(stored(_labelled_sample(docs, labels, settings.rows_per_class)), settings)
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Every row of ``docs``, whatever its id, with the ``toxicity`` of its ``text`` from 0 to 1."""
+    return across_cores(docs).withColumn("toxicity", model.score(F.col("text")))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, unchanged."""
+    return across_cores(docs).where(model.score(F.col("text")) < threshold)
+
+
+def _fit(sample: DataFrame, settings: ToxicitySettings) -> ToxicityModel:
     toxic, clean = sample.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
     shards = (toxic + clean) // SHARD_ROWS + 1
     sample = sample.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)))
@@ -140,16 +155,6 @@ def train_toxicity(
     return ToxicityModel(ngrams, weights[:-1], float(weights[-1]))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Every row of ``docs``, whatever its id, with the ``toxicity`` of its ``text`` from 0 to 1."""
-    return across_cores(docs).withColumn("toxicity", model.score(F.col("text")))
-
-
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``, unchanged."""
-    return across_cores(docs).where(model.score(F.col("text")) < threshold)
-
-
 def typical_ngrams(sample: DataFrame, toxic: int, clean: int, settings: ToxicitySettings) -> Ngrams:
     """The n-grams that set the sample's toxic texts apart most surely, by chi-squared."""
     clean_bytes = sample.where("toxic = 0").agg(F.sum(F.octet_length("text"))).first()[0]
