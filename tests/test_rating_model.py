@@ -99,6 +99,7 @@ def scores(model: RatingModel, examples) -> list[tuple]:
     return sorted(map(tuple, model.score(examples).select("line_no", "prediction").collect()))
 
 
+@pytest.mark.usefixtures("spark")
 def test_the_production_settings():
     estimator = PRODUCTION_TREES.estimator()
     assert (estimator.getMaxIter(), estimator.getMaxDepth()) == (500, 7)
@@ -450,7 +451,7 @@ def test_the_grid_stores_its_best_setting(spark, training, tmp_path):
     [best] = [row for row in rows if row.is_best]
     assert best.cv_rmse == min(row.cv_rmse for row in rows) < best.label_stddev
     assert tuning.best_settings(spark, tmp_path) == TreeSettings(
-        2, best.max_depth, best.learning_rate_percent / 100
+        500, best.max_depth, best.learning_rate_percent / 100
     )
 
 
