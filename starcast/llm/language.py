@@ -1,12 +1,14 @@
 """Language identification in two steps: first the family, then the language within it."""
 
+import io
+import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.common.arrays import from_lists
@@ -16,10 +18,14 @@ from starcast.llm.common.rows import Passengers, sample_per_class
 from starcast.llm.common.runtime import map_columns, map_groups, stored
 from starcast.llm.common.texts import Texts
 from starcast.operators.sizing import across_cores
+from starcast.sources import filesystem
+from starcast.workspace import scratch_scope
 
 UNDETERMINED = "und"
 NGRAM_SIZES = range(1, 5)
 HASH_BITS = 15
+# A machine takes 128 KB, so a model, which is broadcast, takes 128 MB at most.
+MAX_MACHINES = 2**10
 
 # Groups of related languages, by ISO 639-1 code. Any other language is a family of its own.
 FAMILIES = {
@@ -65,6 +71,21 @@ class LanguageModel:
         choices = [self._choose(*vector) for vector in _vectors(column)]
         return pa.array(choices, pa.struct({"language": pa.string(), "score": pa.float64()}))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one new NumPy archive."""
+        content = io.BytesIO()
+        matrices = self.family_weights, *self.pair_weights
+        np.savez_compressed(content, *matrices, families=json.dumps(self.families))
+        filesystem.write_bytes(spark, path, content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Read what ``save`` wrote."""
+        saved = dict(np.load(io.BytesIO(filesystem.read_bytes(spark, path))))
+        families = json.loads(saved.pop("families").item())
+        family_weights, *pair_weights = saved.values()
+        return cls(families, family_weights, pair_weights)
+
     def _choose(self, features: np.ndarray, values: np.ndarray) -> tuple[str, float]:
         if not self.families:
             return UNDETERMINED, 0.0
@@ -91,20 +112,12 @@ def train_languages(
 
     Rows without a language, or without a letter in their text, are ignored. A tag such as ``pt-BR``
     is in the family of its first part. Each machine is fitted by one task, on about
-    ``texts_per_language`` texts per side. More than ``MAX_CLASSES`` languages are refused.
+    ``texts_per_language`` texts per side. More than ``MAX_CLASSES`` languages are refused, as are
+    families so large that their pairs would need more than ``MAX_MACHINES`` machines.
     """
-    sample = stored(sample_per_class(docs.where(_has_letter()), "lang", "text", texts_per_language))
-    languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
-    groups = _by_family(languages, families)
-    rests = [[other for other in languages if other not in group] for group in groups]
-    rounds = [
-        [(group, rest) for group, rest in zip(groups, rests) if rest],
-        *([([one], [other]) for one, other in combinations(group, 2)] for group in groups),
-    ]
-    weights = _fit_contests(sample, list(chain(*rounds)), texts_per_language)
-    per_round = np.split(weights, np.cumsum([len(contests) for contests in rounds])[:-1])
-    family_weights, *pair_weights = (np.ascontiguousarray(part.T) for part in per_round)
-    return LanguageModel(groups, family_weights, pair_weights)
+    with scratch_scope(docs.sparkSession):
+        sample = sample_per_class(docs.where(_has_letter()), "lang", "text", texts_per_language)
+        return _fit(stored(sample), texts_per_language, families)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -152,7 +165,23 @@ def _vectors(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield from zip(np.split(features, offsets[1:-1]), np.split(values, offsets[1:-1]))
 
 
+def _fit(sample: DataFrame, texts_per_side: int, families: Mapping[str, str]) -> LanguageModel:
+    languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
+    groups = _by_family(languages, families)
+    rests = [[other for other in languages if other not in group] for group in groups]
+    rounds = [
+        [(group, rest) for group, rest in zip(groups, rests) if rest],
+        *([([one], [other]) for one, other in combinations(group, 2)] for group in groups),
+    ]
+    weights = _fit_contests(sample, list(chain(*rounds)), texts_per_side)
+    per_round = np.split(weights, np.cumsum([len(contests) for contests in rounds])[:-1])
+    family_weights, *pair_weights = (np.ascontiguousarray(part.T) for part in per_round)
+    return LanguageModel(groups, family_weights, pair_weights)
+
+
 def _fit_contests(sample: DataFrame, contests: list[Contest], texts_per_side: int) -> np.ndarray:
+    if len(contests) > MAX_MACHINES:
+        raise ValueError(f"These families need over {MAX_MACHINES} machines. Split the largest.")
     if not contests:
         return np.zeros((0, 2**HASH_BITS), np.float32)
     entries = [

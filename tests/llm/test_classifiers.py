@@ -8,7 +8,7 @@ from starcast.llm import toxicity
 from starcast.llm.common.ngrams import ngram_counts
 from starcast.llm.common.rows import sample_per_class
 from starcast.llm.common.texts import Texts
-from starcast.llm.language import identify_languages, train_languages
+from starcast.llm.language import LanguageModel, identify_languages, train_languages
 from starcast.llm.toxicity import (
     ToxicityModel,
     ToxicitySettings,
@@ -124,6 +124,19 @@ def test_only_texts_without_a_letter_are_undetermined(spark, language_model):
     corpus.assert_extras_survive(found)
 
 
+def test_a_saved_language_model_predicts_alike(spark, language_model, tmp_path):
+    language_model.save(spark, str(tmp_path / "model.npz"))
+    loaded = LanguageModel.load(spark, str(tmp_path / "model.npz"))
+    texts = pa.array([corpus.prose(syllables, 20, "saved") for syllables in SYLLABLES.values()])
+    assert loaded.predict(texts) == language_model.predict(texts)
+
+
+def test_a_language_model_too_large_to_broadcast_is_refused(spark):
+    dialects = corpus.documents(spark, [(n, "a", f"en-{n}") for n in range(50)], "lang string")
+    with pytest.raises(ValueError, match="machines"):
+        train_languages(dialects)
+
+
 @pytest.mark.parametrize(("rows", "choice"), [([], ("und", 0.0)), ([(1, "a", "en")], ("en", 1.0))])
 def test_models_of_one_language_or_none(spark, rows, choice):
     model = train_languages(corpus.documents(spark, rows, "lang string"))
