@@ -19,8 +19,9 @@ from starcast.operators.sizing import across_cores
 MAX_TEMPLATE_CHARACTERS = 2**23
 
 _WORD = r"[\p{L}\p{N}]+"
-# What ends paragraphs (a line without words, such as a bare comment mark), lines and sentences.
-_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"\n|[.!?]\s")
+# What ends blocks (a blank line), paragraphs (a line without words, such as a bare comment mark),
+# lines and sentences. A comment of several paragraphs is one block.
+_BREAKS = (r"\n[ \t\r]*+\n", r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"\n|[.!?]\s")
 _TEMPLATES = "array<struct<licence: string, terms: string, bigrams: array<string>>>"
 _MATCHES = "array<struct<licence: string, terms: string, dice: double>>"
 
@@ -30,9 +31,10 @@ def scan_licences(
 ) -> DataFrame:
     """Every row of ``docs`` with ``licences``: those that its ``text`` states, best match first.
 
-    The whole text and each of its paragraphs, lines and sentences is normalised to lower-case words
-    of letters and digits. Each such passage states the licence of the template closest to it, if
-    twice their shared bigrams are at least ``min_dice`` of the two sets' sizes together.
+    The whole text and each of its blocks, paragraphs, lines and sentences is normalised to
+    lower-case words of letters and digits. Each such passage states the licence of the template
+    closest to it, if twice their shared bigrams are at least ``min_dice`` of the two sets' sizes
+    together.
 
     An entry has the ``licence``, its kind of ``terms``, and the best ``dice`` of any passage. Ties
     go to the licence that sorts first. A text that is null, or has under two words, states none.

@@ -40,6 +40,14 @@ def test_notices_headers_and_whole_texts_are_found(spark):
     ]
 
 
+@pytest.mark.parametrize("newline", ["\n", "\r\n"])
+def test_a_comment_of_several_paragraphs_above_code_is_matched_whole(spark, newline):
+    paragraphs = re.split(r" (?=[12]\. |This software)", WORDINGS["BSD-2-Clause"][0])
+    header = "\n#\n".join(textwrap.indent(textwrap.fill(text), "# ") for text in paragraphs)
+    program = f"{header}\n\n{' '.join(corpus.words(500, 'code'))}"
+    assert stated(spark, [program.replace("\n", newline)]) == [["BSD-2-Clause"]]
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8])
 def test_pruning_loses_no_match(spark, min_dice):
     templates, draw = built_in_templates(), random.Random(0)
