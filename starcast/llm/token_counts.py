@@ -1,6 +1,7 @@
 """Exact token counts from a two-tier lookup of pre-token lengths, entirely on the map side."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.common.arrays import offsets_of
+from starcast.llm.common.arrays import offsets_of, to_binaries
 from starcast.llm.common.pretokens import (
     Encoder,
     HashTable,
@@ -17,50 +18,56 @@ from starcast.llm.common.pretokens import (
     broadcast_tokenizer,
     worker_cache,
 )
-from starcast.llm.common.runtime import map_batches, map_columns
+from starcast.llm.common.runtime import map_batches, map_columns, stored
 from starcast.llm.common.texts import Texts
 from starcast.operators.sizing import across_cores
+from starcast.workspace import scratch_scope
 
 # The slots of a worker's cache, at 12 bytes each.
 CACHE_SLOTS = 2**22
-# The tasks that each report their most frequent pre-tokens.
-WARM_UP_TASKS = 8
+# Longer pre-tokens are left to the workers' caches, which bounds the bytes of a summary.
+MAX_FREQUENT_BYTES = 32
+# One task merges about so many full summaries into one.
+SUMMARIES_PER_MERGE = 64
 
+_SUMMARY = "pretoken binary, count long"
+# A summary may grow to so many times its size before it is trimmed.
+_SUMMARY_SLACK = 4
 
-def count_tokens(
-    docs: DataFrame, tokenizer_file: str, table_size: int = 2**17, warm_up_bytes: int = 2**25
-) -> DataFrame:
+
+def count_tokens(docs: DataFrame, tokenizer_file: str, table_size: int = 2**17) -> DataFrame:
     """``docs`` with ``n_tokens``: how many ids the tokenizer gives each whole ``text``.
 
     No special token is added, and nothing is truncated or padded. A special string inside a text
     is one token. A null or empty text has none. Each row is counted on its own, whatever its id.
 
-    A pre-token's length comes from a broadcast table of at most ``table_size`` frequent ones,
-    failing that from the worker's cache, and failing that from the tokenizer. The table is filled
-    from about ``warm_up_bytes`` of text. It only saves time: no count depends on what it holds.
+    A pre-token's length comes from a broadcast table of at most ``table_size`` that are frequent
+    in ``docs``, failing that from the worker's cache, and failing that from the tokenizer. The
+    table only saves time: no count depends on what it holds.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, across_cores(docs)
     tokenizer = broadcast_tokenizer(spark, tokenizer_file)
-    frequent = spark.sparkContext.broadcast(
-        frequent_lengths(docs, tokenizer, table_size, warm_up_bytes)
-    )
+    commonest = frequent_pretokens(docs, tokenizer, table_size)["pretoken"]
+    frequent = spark.sparkContext.broadcast(_length_table(commonest, Encoder(tokenizer.value)))
     count = map_columns(partial(_count, tokenizer, frequent), "long", F.col("text"))
-    return across_cores(docs).withColumn("n_tokens", count)
-
-
-def frequent_lengths(
-    docs: DataFrame, tokenizer: Broadcast, table_size: int, warm_up_bytes: int
-) -> HashTable:
-    """The token counts of the ``table_size`` commonest pre-tokens in a sample of ``docs``."""
-    texts = docs.select("text")
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    sample = texts.sample(min(warm_up_bytes / text_bytes, 1.0), seed=0).repartition(WARM_UP_TASKS)
-    tally = partial(_tally, tokenizer, table_size)
-    reports = map_batches(sample, tally, "hash long, length int, count long").toArrow()
-    commonest = _commonest(reports, table_size)
-    table = HashTable(4 * table_size)
-    table.put(commonest["hash"].to_numpy().view(np.uint64), commonest["length"].to_numpy())
-    return table
+    return docs.withColumn("n_tokens", count)
+
+
+def frequent_pretokens(docs: DataFrame, tokenizer: Broadcast, size: int) -> pa.Table:
+    """Up to ``size`` rows of ``pretoken`` and ``count`` over all of ``docs``, commonest first.
+
+    Each task reduces its texts to one Misra-Gries summary, and the stored summaries merge in a
+    tree without a shuffle (Agarwal et al., 2012). Of ``n`` pre-tokens in all, a count falls short
+    by at most ``n / (size + 1)``, so none that occurs more often than that is missing.
+    """
+    with scratch_scope(docs.sparkSession):
+        summarise = partial(_summarise, tokenizer, size)
+        summaries = stored(map_batches(docs.select("text"), summarise, _SUMMARY))
+        while (tasks := math.ceil(summaries.count() / size / SUMMARIES_PER_MERGE)) > 1:
+            merged = map_batches(summaries.coalesce(tasks), partial(_merge, size), _SUMMARY)
+            summaries = stored(merged)
+        summary = map_batches(summaries.coalesce(1), partial(_merge, size), _SUMMARY).toArrow()
+    return summary.sort_by([("count", "descending"), ("pretoken", "ascending")])
 
 
 class _LengthCache:
@@ -92,20 +99,44 @@ def _count(tokenizer: Broadcast, frequent: Broadcast, column: pa.Array) -> pa.Ar
     return pa.array(counts)
 
 
-def _tally(tokenizer: Broadcast, table_size: int, batches: Iterator[pa.RecordBatch]):
-    cache = worker_cache(_LengthCache, tokenizer)
-    tallies = []
-    for batch in batches:
-        for _, texts in Texts.slices(batch["text"]):
-            pretokens = cache.encoder.split(texts)
-            hashes, first, counts = np.unique(pretokens.hashes, True, return_counts=True)
-            columns = [hashes.view(np.int64), cache.lengths(pretokens, first), counts]
-            tallies.append(pa.table(columns, ["hash", "length", "count"]))
-    if tallies:
-        yield from _commonest(pa.concat_tables(tallies), table_size).to_batches()
-
-
-def _commonest(tallies: pa.Table, size: int) -> pa.Table:
-    totals = tallies.group_by(["hash", "length"], use_threads=False).aggregate([("count", "sum")])
-    named = totals.rename_columns({"count_sum": "count"})
-    return named.sort_by([("count", "descending")]).slice(0, size)
+def _length_table(pretokens: pa.ChunkedArray, encoder: Encoder) -> HashTable:
+    table = HashTable(4 * len(pretokens) + 1)
+    for rows, texts in Texts.slices(pretokens):
+        strings = [content.decode(errors="replace") for content in pretokens[rows].to_pylist()]
+        lengths, _ = encoder.encode(strings)
+        table.put(texts.span_hashes(texts.offsets[:-1], texts.offsets[1:]), lengths)
+    return table
+
+
+def _summarise(tokenizer: Broadcast, size: int, batches: Iterator[pa.RecordBatch]):
+    encoder = worker_cache(_LengthCache, tokenizer).encoder
+    slices = (texts for batch in batches for _, texts in Texts.slices(batch["text"]))
+    return _merge(size, (_tally(encoder.split(texts)) for texts in slices))
+
+
+def _tally(pretokens: PreTokens) -> pa.RecordBatch:
+    is_short = np.diff(pretokens.bounds) <= MAX_FREQUENT_BYTES
+    counted = to_binaries(pretokens.bounds, pretokens.texts.data).filter(is_short).value_counts()
+    return pa.record_batch(counted.flatten(), ["pretoken", "count"])
+
+
+def _merge(size: int, summaries: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pending, rows = [], 0
+    for summary in summaries:
+        pending.append(summary)
+        rows += len(summary)
+        if rows > _SUMMARY_SLACK * size:
+            pending, rows = _trimmed(pending, size), size
+    if pending:
+        yield from _trimmed(pending, size)
+
+
+def _trimmed(summaries: list[pa.RecordBatch], size: int) -> list[pa.RecordBatch]:
+    """Add up the counts, and lower them all by the largest that finds no room."""
+    by_pretoken = pa.Table.from_batches(summaries).group_by("pretoken", use_threads=False)
+    totals = by_pretoken.aggregate([("count", "sum")])
+    counts = totals["count_sum"].to_numpy()
+    if len(counts) > size:
+        counts = counts - np.partition(counts, -size - 1)[-size - 1]
+    lowered = pa.table({"pretoken": totals["pretoken"], "count": counts})
+    return lowered.filter(counts > 0).to_batches()
