@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from weakref import WeakKeyDictionary
 
 import numpy as np
@@ -35,9 +36,13 @@ class PreTokens:
 
     texts: Texts
     bounds: np.ndarray
-    hashes: np.ndarray
     offsets: np.ndarray
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each pre-token."""
+        return self.texts.span_hashes(self.bounds[:-1], self.bounds[1:])
+
     def strings(self, places: np.ndarray) -> list[str]:
         """The pre-tokens at ``places``."""
         content = self.texts.data.tobytes()
@@ -72,8 +77,7 @@ class Encoder:
         is_cut[1:-1] |= follows_letter & ((after == ord(".")) | (after == ord(",")))
         is_cut[texts.offsets] = True
         bounds = np.flatnonzero(is_cut)
-        hashes = texts.span_hashes(bounds[:-1], bounds[1:])
-        return PreTokens(texts, bounds, hashes, np.searchsorted(bounds, texts.offsets))
+        return PreTokens(texts, bounds, np.searchsorted(bounds, texts.offsets))
 
     def encode(self, pretokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids that each pre-token has, and all their ids."""
