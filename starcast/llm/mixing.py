@@ -8,9 +8,8 @@ has had ``w * t`` blocks, give or take less than one.
 
 import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,19 +18,19 @@ from pyspark.sql import functions as F
 from starcast.llm.common.arrays import offsets_of
 from starcast.llm.common.ordering import lay_end_to_end
 from starcast.llm.common.rows import Passengers
+from starcast.llm.common.runtime import map_batches, stored
 
 # In a mapping of weights, this key stands for all sources that aren't named, as if they were one.
 OTHER_SOURCES = ...
-# The schedule repeats after at most so many slots. Weights that would need more are rounded down
-# to that resolution. It bounds the timetable, which is broadcast.
-MAX_PERIOD = 2**18
 # `capped_weights` names the sources with at least this share of the corpus: 10,000 at most.
 MIN_NAMED_SHARE = 1e-4
 
 Weights = Mapping[object, float]
 RESULTS = ("target_weight", "block", "release", "deadline", "slot", "position", "selected")
 
-_SLOTS_PER_PAGE = 256
+# A task works out so many slots at a time. That bounds its memory; no result depends on it.
+_SLOTS_PER_RANGE = 2**16
+_TIMETABLE = ("_stream", "_turn", "release", "deadline", "slot")
 
 
 def mix_sources(
@@ -59,6 +58,9 @@ def mix_sources(
 
     A source without weight has nulls there and isn't selected. Equal deadlines go to the source
     named first. Rows with equal or null ids are all scheduled, next to each other in any order.
+
+    No weight is rounded. Tasks work out each slot up to the last deadline or the end of one period,
+    whichever comes first, so a tiny weight that stretches both costs time.
     """
     if block_size < 1:
         raise ValueError("block_size must be positive.")
@@ -66,31 +68,36 @@ def mix_sources(
     shares = period_shares(list(weights.values()))
     period = max(sum(shares), 1)
     rows, passengers = _with_size(docs, size)
-    drawn = rows.withColumn("_draw", F.xxhash64("doc_id", F.lit(seed)))
-    laid = lay_end_to_end(_with_stream(drawn, list(weights)), ["_stream", "_draw"], "_size")
+    numbered = stored(rows.withColumn("_number", F.monotonically_increasing_id()))
+    keys = _with_stream(numbered, list(weights)).select(
+        "_number", "_stream", "_size", F.xxhash64("doc_id", F.lit(seed)).alias("_draw")
+    )
+    laid = lay_end_to_end(keys, ["_stream", "_draw"], "_size")
     totals = dict(laid.groupBy("_stream").sum("_size").collect())
     supplies = [totals.get(stream, 0) for stream in range(len(shares))]
-    timetable = earliest_deadline_first(shares)
-    horizon = _first_unfilled_slot(timetable, [-(-supply // block_size) for supply in supplies])
+    block_counts = [-(-supply // block_size) for supply in supplies]
+    span = _slots_needed(shares, block_counts)
+    timetable = _timetable(spark, shares, span)
 
-    streams = pa.table(
-        [range(len(shares)), shares, offsets_of(supplies)[:-1]], ["_stream", "_share", "_origin"]
-    )
-    streams = spark.createDataFrame(streams, "_stream long, _share long, _origin long")
-    first_slot = f"_slots[block % _share % {_SLOTS_PER_PAGE}]"
+    streams = {
+        "_stream": pa.array(range(len(shares)), pa.int64()),
+        "_origin": pa.array(offsets_of(supplies)[:-1], pa.int64()),
+        "_blocks": pa.array(block_counts, pa.int64()),
+        # A share can exceed 64 bits, but all divisors above a source's block count divide alike.
+        "_turns": pa.array([min(s, n + 1) for s, n in zip(shares, block_counts)], pa.int64()),
+        "target_weight": pa.array([share / period for share in shares], pa.float64()),
+    }
+    streams = spark.createDataFrame(pa.table(streams)).where("_turns > 0")
+    first_missing = _with_slots(streams.withColumnRenamed("_blocks", "block"), timetable, span)
+    horizon = first_missing.agg(F.min("slot")).first()[0] or 0
     blocks = (
-        laid.join(F.broadcast(streams), "_stream", "left")
-        .withColumn("_place", F.expr("if(_share > 0, position - _origin, NULL)"))
+        laid.join(F.broadcast(streams), "_stream")
+        .withColumn("_place", F.expr("position - _origin"))
         .withColumn("block", F.expr(f"_place DIV {block_size}"))
-        .withColumn("_page", F.expr(f"block % _share DIV {_SLOTS_PER_PAGE}"))
-        .join(F.broadcast(_in_pages(spark, timetable)), ["_stream", "_page"], "left")
-        .withColumn("slot", F.expr(f"block DIV _share * {period} + {first_slot}"))
     )
-    scheduled = blocks.withColumns(
+    scheduled = numbered.join(_with_slots(blocks, timetable, span), "_number", "left").withColumns(
         {
-            "target_weight": F.coalesce("_share", F.lit(0)) / period,
-            "release": F.expr(f"block * {period} DIV _share"),
-            "deadline": F.expr(f"((block + 1) * {period} + _share - 1) DIV _share"),
+            "target_weight": F.coalesce("target_weight", F.lit(0.0)),
             "position": F.col("slot") * block_size + F.col("_place") % block_size,
             "selected": F.coalesce(F.col("slot") < horizon, F.lit(False)),
         }
@@ -125,42 +132,125 @@ def capped_weights(docs: DataFrame, max_share: float = 0.05, size: Column | None
 
 
 def period_shares(weights: Sequence[float]) -> list[int]:
-    """How many slots of one period each weight gets: exactly in proportion, where that fits."""
-    if len(weights) > MAX_PERIOD or not all(0 <= weight < math.inf for weight in weights):
-        raise ValueError(f"Give at most {MAX_PERIOD} weights, all finite and not negative.")
-    total = sum(map(Fraction, weights)) or 1
-    shares = [(Fraction(weight) / total).limit_denominator(MAX_PERIOD**2) for weight in weights]
-    period = 1
-    for share in shares:
-        period = min(math.lcm(period, share.denominator), MAX_PERIOD)
+    """The smallest whole numbers in proportion to ``weights``. A float counts as it is printed."""
+    if not all(0 <= weight < math.inf for weight in weights):
+        raise ValueError("Weights must be finite and not negative.")
+    exact = [Fraction(str(weight)) for weight in weights]
+    total = sum(exact) or 1
+    shares = [weight / total for weight in exact]
+    period = math.lcm(*(share.denominator for share in shares))
     return [int(share * period) for share in shares]
 
 
-def earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
-    """For each source, the slots that it gets in one period of ``sum(shares)`` slots."""
+def earliest_deadline_first(
+    shares: Sequence[int], served: Sequence[int] | None = None, stop: int | None = None
+) -> list[list[int]]:
+    """For each source, the slots that it gets before ``stop``, or in one period of ``sum(shares)``.
+
+    With ``served``, the schedule resumes where each source has had so many blocks.
+    """
     period = sum(shares)
+    served = list(served or [0] * len(shares))
     slots: list[list[int]] = [[] for _ in shares]
-    waiting = [(0, source) for source, share in enumerate(shares) if share]
+    waiting = sorted(
+        (_release(served[source], share, period), source)
+        for source, share in enumerate(shares)
+        if share
+    )
     released: list[tuple[int, int]] = []
-    for slot in range(period):
+    for slot in range(sum(served), period if stop is None else stop):
         while waiting and waiting[0][0] <= slot:
             _, source = heapq.heappop(waiting)
-            deadline = -(-(len(slots[source]) + 1) * period // shares[source])
-            heapq.heappush(released, (deadline, source))
+            heapq.heappush(released, (_deadline(served[source], shares[source], period), source))
         _, source = heapq.heappop(released)
         slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // shares[source], source))
+        served[source] += 1
+        heapq.heappush(waiting, (_release(served[source], shares[source], period), source))
     return slots
 
 
-def _first_unfilled_slot(timetable: list[list[int]], block_counts: Sequence[int]) -> int:
-    period = sum(map(len, timetable))
-    first_missing = (
-        blocks // len(slots) * period + slots[blocks % len(slots)]
-        for slots, blocks in zip(timetable, block_counts)
-        if slots
+def served_before(shares: Sequence[int], slot: int) -> list[int]:
+    """How many blocks each source has had before ``slot``, without running the schedule up to it.
+
+    Every block that is due has been placed. A source with a remainder has one more that is released
+    but not due, and the spare slots went to the most urgent of those that fit. So the releases are
+    walked backwards: whenever more blocks came than slots were left, the least urgent still waits.
+    """
+    period = sum(shares)
+    served = [slot * share // period for share in shares]
+    unseen = {source for source, share in enumerate(shares) if slot * share % period}
+
+    def urgency(source: int) -> tuple[int, int]:
+        return -_deadline(served[source], shares[source], period), -source
+
+    def backwards(source: int, blocks: int) -> Iterator[tuple[int, int]]:
+        for block in reversed(range(blocks)):
+            yield _release(block, shares[source], period), source
+
+    histories = [backwards(source, due + (source in unseen)) for source, due in enumerate(served)]
+    releases = heapq.merge(*histories, reverse=True)
+    early: list[tuple[int, int]] = []
+    placed = 0
+    # With one remainder left, the spare slots are a tighter bound than any earlier release.
+    while len(unseen) > 1:
+        release, source = next(releases)
+        if source in unseen:
+            unseen.remove(source)
+            heapq.heappush(early, urgency(source))
+        if placed < slot - release:
+            placed += 1
+        else:
+            heapq.heappop(early)
+    for _, negated in heapq.nlargest(slot - sum(served), [*early, *map(urgency, unseen)]):
+        served[-negated] += 1
+    return served
+
+
+def _release(block: int, share: int, period: int) -> int:
+    return block * period // share
+
+
+def _deadline(block: int, share: int, period: int) -> int:
+    return -(-(block + 1) * period // share)
+
+
+def _slots_needed(shares: Sequence[int], block_counts: Sequence[int]) -> int:
+    """Enough slots for all blocks and the first missing one, or one period, which then repeats."""
+    period = sum(shares)
+    weighted = [(blocks, share) for blocks, share in zip(block_counts, shares) if share]
+    last = max((_deadline(blocks - 1, share, period) for blocks, share in weighted), default=0)
+    missing = min((_deadline(blocks, share, period) for blocks, share in weighted), default=0)
+    return min(period, max(last, missing))
+
+
+def _timetable(spark: SparkSession, shares: Sequence[int], span: int) -> DataFrame:
+    """One row for each of the first ``span`` slots, worked out in ranges that need no other."""
+    step = _SLOTS_PER_RANGE
+    period = sum(shares)
+
+    def schedule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start in (start for batch in batches for start in batch["id"].to_pylist()):
+            served = served_before(shares, start)
+            slots = earliest_deadline_first(shares, served, min(start + step, span))
+            turns = [
+                (stream, turn, _release(turn, share, period), _deadline(turn, share, period), slot)
+                for stream, share in enumerate(shares)
+                for turn, slot in enumerate(slots[stream], served[stream])
+            ]
+            yield pa.record_batch(dict(zip(_TIMETABLE, zip(*turns))))
+
+    tasks = min(span // step + 1, spark.sparkContext.defaultParallelism)
+    schema = ", ".join(f"{name} long" for name in _TIMETABLE)
+    return stored(map_batches(spark.range(0, span, step, tasks), schedule, schema))
+
+
+def _with_slots(blocks: DataFrame, timetable: DataFrame, span: int) -> DataFrame:
+    """Add the ``release``, ``deadline`` and ``slot`` of each ``block``."""
+    turns = blocks.withColumn("_turn", F.expr("block % _turns"))
+    elapsed = F.expr("block DIV _turns") * span
+    return turns.join(timetable, ["_stream", "_turn"]).withColumns(
+        {name: elapsed + F.col(name) for name in ("release", "deadline", "slot")}
     )
-    return min(first_missing, default=0)
 
 
 def _with_size(docs: DataFrame, size: Column | None) -> tuple[DataFrame, Passengers]:
@@ -179,14 +269,3 @@ def _with_stream(rows: DataFrame, names: list) -> DataFrame:
     named = F.broadcast(rows.sparkSession.createDataFrame(table))
     matches = F.col("source").cast("string").eqNullSafe(F.col("_name"))
     return rows.join(named, matches, "left").drop("_name").fillna({"_stream": unnamed})
-
-
-def _in_pages(spark: SparkSession, timetable: list[list[int]]) -> DataFrame:
-    """The timetable with many slots to a row, which keeps it to about a megabyte."""
-    pages = [
-        {"_stream": stream, "_page": page, "_slots": own}
-        for stream, slots in enumerate(timetable)
-        for page, own in enumerate(batched(slots, _SLOTS_PER_PAGE))
-    ]
-    schema = pa.schema({"_stream": pa.int64(), "_page": pa.int64(), "_slots": pa.list_(pa.int32())})
-    return spark.createDataFrame(pa.Table.from_pylist(pages, schema))

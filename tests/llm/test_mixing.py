@@ -1,6 +1,7 @@
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -34,13 +35,53 @@ def test_any_weights_are_followed_within_one_block(shares):
     assert_fair([owners[slot] for slot in range(sum(shares))], dict(enumerate(shares)))
 
 
-def test_weights_are_exact_where_a_period_fits():
+@settings(max_examples=150, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from([0, 1, 1, 1, 2, 3, 7, 40]), min_size=1, max_size=12))
+def test_the_schedule_can_resume_at_any_slot(shares):
+    stop = 2 * sum(shares)
+    whole = mixing.earliest_deadline_first(shares, stop=stop)
+    for start in range(stop):
+        served = [sum(slot < start for slot in slots) for slots in whole]
+        assert mixing.served_before(shares, start) == served
+
+
+def test_weights_are_exact():
     assert mixing.period_shares([0.5, 0.3, 0.2, 0]) == [5, 3, 2, 0]
-    assert mixing.MAX_PERIOD - 2 <= sum(mixing.period_shares([2**0.5, 1])) <= mixing.MAX_PERIOD
+    assert mixing.period_shares([10**7, 1]) == [10**7, 1]
+    assert Fraction(*mixing.period_shares([2**0.5, 1])) == Fraction("1.4142135623730951")
     with pytest.raises(ValueError):
         mixing.period_shares([1, -1])
 
 
+def test_large_weights_are_followed_within_one_block_over_several_periods(spark):
+    weights = {"a": 200_003, "b": 70_001, "rare": 1}
+    period = sum(weights.values())
+    source = f"CASE WHEN id < 3 THEN 'rare' WHEN id < {3 + 3 * weights['a']} THEN 'a' ELSE 'b' END"
+    docs = spark.range(3 * period).selectExpr("id AS doc_id", f"{source} AS source")
+    rows = mix_sources(docs, weights, block_size=1).toArrow().sort_by("slot").to_pandas()
+    assert rows.selected.all() and np.array_equal(rows.slot, np.arange(3 * period))
+    for name, weight in weights.items():
+        served, own = (rows.source == name).cumsum(), rows[rows.source == name]
+        assert (abs(served * period - (rows.slot + 1) * weight) < period).all()
+        assert (own.target_weight == weight / period).all()
+        assert (own.release == own.block * period // weight).all()
+        assert (own.deadline == -(-(own.block + 1) * period // weight)).all()
+
+
+def test_ranges_join_up_even_if_the_period_exceeds_64_bits(spark, either_scale, monkeypatch):
+    monkeypatch.setattr(mixing, "_SLOTS_PER_RANGE", 97)
+    weights = {"a": 2**70, "b": 3**43, "c": 5**27, "absent": 7**22}
+    sizes = {"a": 900, "b": 200, "c": 6, "absent": 0}
+    whole = dict(zip(weights, mixing.earliest_deadline_first(list(weights.values()), stop=3000)))
+    rows = mix_sources(sourced(spark, sizes), weights, block_size=1)
+    expected = [
+        (name, block, slot, slot < whole["absent"][0])
+        for name, size in sizes.items()
+        for block, slot in enumerate(whole[name][:size])
+    ]
+    assert_same_rows(rows.select("source", "block", "slot", "selected"), expected)
+
+
 def test_the_selected_stream_follows_the_weights_until_a_source_runs_out(spark, either_scale):
     docs = sourced(spark, {"hot": 3000, "books": 120, None: 200, "x": 50, "y": 50, "spam": 9})
     weights = {"hot": 5, "books": 3, None: 1, OTHER_SOURCES: 1, "spam": 0}
