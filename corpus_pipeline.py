@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starcast.llm import queries
 from starcast.llm.common.rows import Passengers
 from starcast.llm.common.runtime import stored_result
-from starcast.llm.mixing import capped_weights, mixture
+from starcast.llm.mixing import BLOCK_SIZE, capped_weights, mixture
 from starcast.llm.near_duplicates import drop_near_duplicates
 from starcast.llm.substrings import remove_repeated_passages
 from starcast.llm.toxicity import drop_toxic
@@ -50,7 +50,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     A null source is a source like any other, and repeated rows each count.
     """
-    return mixture(docs, capped_weights(docs))
+    return mixture(docs, capped_weights(docs, block_size=BLOCK_SIZE))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ from starcast.llm.common.runtime import map_batches, stored
 
 # In a mapping of weights, this key stands for all sources that aren't named, as if they were one.
 OTHER_SOURCES = ...
+# How many documents of one source share a slot, unless the caller says otherwise.
+BLOCK_SIZE = 4
 # `capped_weights` names the sources with at least this share of the corpus: 10,000 at most.
 MIN_NAMED_SHARE = 1e-4
 
@@ -36,7 +38,7 @@ _TIMETABLE = ("_stream", "_turn", "release", "deadline", "slot")
 def mix_sources(
     docs: DataFrame,
     weights: Weights,
-    block_size: int = 4,
+    block_size: int = BLOCK_SIZE,
     size: Column | None = None,
     seed: int = 0,
 ) -> DataFrame:
@@ -112,12 +114,19 @@ def mixture(docs: DataFrame, weights: Weights, size: Column | None = None, **opt
     return passengers.alight(scheduled.where("selected").orderBy("position"))
 
 
-def capped_weights(docs: DataFrame, max_share: float = 0.05, size: Column | None = None) -> Weights:
+def capped_weights(
+    docs: DataFrame, max_share: float = 0.05, size: Column | None = None, block_size: int = 1
+) -> Weights:
     """Weights in proportion to each source's size, which counts as ``max_share`` of all at most.
 
     With so few sources that an equal share is larger, that is the cap. Sources below
     ``MIN_NAMED_SHARE`` are pooled under ``OTHER_SOURCES``, which isn't capped.
+
+    Sizes are counted in whole blocks of ``block_size``. Give the mixture's own, and every source
+    under the cap is selected whole, with its last, partial block.
     """
+    if block_size < 1:
+        raise ValueError("block_size must be positive.")
     rows = _with_size(docs, size)[0].selectExpr("string(source) AS source", "_size AS size")
     total = rows.agg(F.sum("size")).first()[0]
     if not total:
@@ -128,7 +137,8 @@ def capped_weights(docs: DataFrame, max_share: float = 0.05, size: Column | None
     pooled = total - sum(row.size for row in named)
     cap = math.ceil(total * max(max_share, 1 / (len(named) + bool(pooled))))
     weights = {row.source: min(row.size, cap) for row in named}
-    return weights | ({OTHER_SOURCES: pooled} if pooled else {})
+    weights |= {OTHER_SOURCES: pooled} if pooled else {}
+    return {source: -(-weight // block_size) for source, weight in weights.items()}
 
 
 def period_shares(weights: Sequence[float]) -> list[int]:

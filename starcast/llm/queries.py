@@ -14,7 +14,7 @@ from starcast.llm.exact_search import exact_top_k
 from starcast.llm.graph_search import build_index, search_index
 from starcast.llm.language import identify_languages, train_languages
 from starcast.llm.licences import scan_licences
-from starcast.llm.mixing import capped_weights, mix_sources
+from starcast.llm.mixing import BLOCK_SIZE, capped_weights, mix_sources
 from starcast.llm.near_duplicates import Similarity, near_duplicate_groups
 from starcast.llm.packing import pack_documents
 from starcast.llm.substrings import remove_repeated_passages
@@ -95,7 +95,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its place in a stream in which no source outweighs the others."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
-    return mix_sources(docs, capped_weights(docs))
+    return mix_sources(docs, capped_weights(docs, block_size=BLOCK_SIZE))
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:

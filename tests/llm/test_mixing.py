@@ -7,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starcast.llm import mixing
+import corpus_pipeline
+from starcast.llm import mixing, queries
 from starcast.llm.mixing import OTHER_SOURCES, capped_weights, mix_sources, mixture
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -110,6 +111,19 @@ def test_a_dominant_source_is_capped_and_tiny_ones_are_pooled(spark, monkeypatch
     assert capped_weights(docs) == {"a": 16, "hot": 25, None: 10, OTHER_SOURCES: 4}
 
 
+def test_sources_under_the_cap_are_selected_whole(spark, tmp_path):
+    small = {f"s{number}": number % 5 + 1 for number in range(2000)}
+    docs = sourced(spark, {"hot": 3000} | small)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for selected in (
+        corpus_pipeline.mix_to_target_weights(spark, docs, str(tmp_path)),
+        queries.mixing_schedule(spark, str(tmp_path)).where("selected"),
+    ):
+        kept = Counter(row.source for row in selected.collect())
+        assert (len(small.keys() - kept.keys()), (Counter(small) - kept).total()) == (0, 0)
+        assert kept["hot"] == pytest.approx(0.05 * 9000, abs=2 * mixing.BLOCK_SIZE)
+
+
 def test_repeated_rows_extra_columns_and_empty_tables(spark):
     rows = [(1, "a"), (1, "a"), (None, "b"), (None, "b")]
     docs = corpus.with_clashing_columns(frame(spark, rows, "doc_id long, source string"))
