@@ -1,11 +1,12 @@
 import random
 import re
 import textwrap
+from pathlib import Path
 
 import pytest
 
 from starcast.llm.licences import Template, built_in_templates, read_templates, scan_licences
-from starcast.llm.licences.templates import WORDINGS
+from starcast.llm.licences.templates import LICENCES, WORDINGS
 from tests.builders import executed_plan, frame
 from tests.compare import assert_same_rows
 from tests.llm import corpus
@@ -40,6 +41,19 @@ def test_notices_headers_and_whole_texts_are_found(spark):
     ]
 
 
+def test_long_texts_without_a_notice_are_found(spark):
+    licences, folder = ["CC0-1.0", "LGPL-3.0"], Path(__file__).parent / "licence_texts"
+    texts = [(folder / f"{licence}.txt").read_text() for licence in licences]
+    on_one_line = [" ".join(text.split()) for text in texts]
+    assert stated(spark, texts + on_one_line) == [[licence] for licence in licences] * 2
+
+
+def test_every_licence_is_told_from_the_others_by_its_wording(spark):
+    filler = corpus.prose("ta ri mo", 500, 0)
+    texts = [f"{filler}\n\n{textwrap.fill(WORDINGS[name][-1])}\n\n{filler}" for name in LICENCES]
+    assert stated(spark, texts) == [[name] for name in LICENCES]
+
+
 @pytest.mark.parametrize("newline", ["\n", "\r\n"])
 def test_a_comment_of_several_paragraphs_above_code_is_matched_whole(spark, newline):
     paragraphs = re.split(r" (?=[12]\. |This software)", WORDINGS["BSD-2-Clause"][0])
