@@ -1,5 +1,6 @@
 """Cutting texts where a tokenizer would, so that repeated pre-tokens are encoded only once."""
 
+import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ MAX_TOKENIZER_BYTES = 2**26
 _PRETOKENS_PER_CALL = 2048
 # The first bytes of all white space beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+_CONTRACTIONS = "'s 't 're 've 'm 'll 'd".split()
 _PROBE = "It's  a\n\n test, of 12 cuts.  Café é   x\tIT'S a.b,c... \r\nend "
 
 _worker_caches: WeakKeyDictionary = WeakKeyDictionary()
@@ -65,16 +67,24 @@ class Encoder:
         # White space joins the word after it, unless more white space or a special string follows.
         self._starts_word = np.arange(256) > ord(" ")
         self._starts_word[[*_WIDE_SPACE_LEADS, *(text.encode()[0] for text in special)]] = False
+        self._is_seam = _seams(json.loads(definition))
         self._verify(_PROBE + "".join(f"a\n\n{text} b{text}{text}. " for text in special))
 
     def split(self, texts: Texts) -> PreTokens:
-        """Cut before the white space that leads a word, and between a letter and ``.`` or ``,``."""
+        """Cut before the white space that leads a word, and between a letter and ``.`` or ``,``.
+
+        A byte-level model's words are also cut wherever no token can span. The parts repeat far
+        more often than whole rare words, or than sentences of a script without spaces.
+        """
         before, after = texts.data[:-1], texts.data[1:]
         is_cut = np.zeros(len(texts.data) + 1, bool)
         is_cut[: len(before)] = texts.is_space()[:-1] & self._starts_word.take(after)
         is_cut[texts.offsets - 1] = False
         follows_letter = ((before | 32) - ord("a")) < 26
         is_cut[1:-1] |= follows_letter & ((after == ord(".")) | (after == ord(",")))
+        if self._is_seam is not None:
+            seams = np.flatnonzero(self._is_seam.take(before.astype(np.uint16) << 8 | after))
+            is_cut[seams[~_may_end_wide_space(texts.data, seams)] + 1] = True
         is_cut[texts.offsets] = True
         bounds = np.flatnonzero(is_cut)
         return PreTokens(texts, bounds, np.searchsorted(bounds, texts.offsets))
@@ -146,3 +156,43 @@ def worker_cache[Cache](kind: Callable[[Encoder], Cache], tokenizer: Broadcast)
     if tokenizer not in _worker_caches:
         _worker_caches[tokenizer] = kind(Encoder(tokenizer.value))
     return _worker_caches[tokenizer]
+
+
+def _seams(definition: dict) -> np.ndarray | None:
+    """A mask of the byte pairs between which a text can be cut without changing its ids.
+
+    No merge joins two bytes that stand side by side in no token. That only settles it for plain
+    byte-level BPE, which neither rewrites a text nor marks the ends of words; others give None.
+    """
+    model, added = definition["model"], definition.get("added_tokens", [])
+    splitter = definition.get("pre_tokenizer") or {}
+    options = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges", "unk_token")
+    if (
+        (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel")
+        or definition.get("normalizer")
+        or splitter.get("add_prefix_space")
+        or any(map(model.get, options))
+        or any(token.get(rule) for token in added for rule in ("single_word", "lstrip", "rstrip"))
+    ):
+        return None
+    # In such a vocabulary, visible Latin-1 bytes stand for themselves, and the others follow.
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = dict(enumerate(sorted(set(range(256)) - set(visible)), 256))
+    if not all(chr(letter) in model["vocab"] for letter in (*visible, *byte_of)):
+        return None
+    tokens = [token.translate(byte_of).encode("latin-1", "replace") for token in model["vocab"]]
+    tokens += [text.encode() for text in (*_CONTRACTIONS, *(token["content"] for token in added))]
+    firsts = np.frombuffer(b"".join(token[:-1] for token in tokens), np.uint8)
+    seconds = np.frombuffer(b"".join(token[1:] for token in tokens), np.uint8)
+    is_seam = np.ones((256, 256), bool)
+    is_seam[firsts, seconds] = False
+    # Characters stay whole. White space is grouped by what follows it, an apostrophe by what leads.
+    is_seam[:, 0x80:0xC0] = is_seam[: ord(" ") + 1] = is_seam[:, ord("'")] = False
+    return is_seam.ravel()
+
+
+def _may_end_wide_space(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A mask of the ``places`` at which a white space character beyond ASCII could end."""
+    two_byte_leads, three_byte_leads = (data.take(places - back, mode="clip") for back in (1, 2))
+    is_short = two_byte_leads == _WIDE_SPACE_LEADS[0]
+    return is_short | np.isin(three_byte_leads, list(_WIDE_SPACE_LEADS[1:]))
