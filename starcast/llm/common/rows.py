@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.common.runtime import stored
 
 # The most labels that a classifier is trained for. It bounds what sampling broadcasts.
 MAX_CLASSES = 300
+# The bits of the filter that `split_by_ids` broadcasts. A prime spreads ids of any stride.
+ID_FILTER_BITS = 16_777_213
 
 _HASH_RANGE = 2**62
 
@@ -52,6 +54,19 @@ def one_row_per_id(frame: DataFrame, key: str, value: str) -> DataFrame:
     return passengers.alight(stored(chosen.unionByName(rows.where(F.col(key).isNull()))))
 
 
+def id_filter(ids: DataFrame, key: str) -> DataFrame:
+    """A stored bit set of bounded size with each integer ``key``. It may seem to hold more."""
+    word, bit = _filter_place(key)
+    return stored(ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+
+
+def split_by_ids(rows: DataFrame, key: str, id_bits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose integer ``key`` may be in an ``id_filter``, and the rest. None is shuffled."""
+    word, bit = _filter_place(key)
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return tuple(rows.join(F.broadcast(id_bits), is_set, how) for how in ("semi", "anti"))
+
+
 def sample_per_class(rows: DataFrame, label: str, item: str, size: int) -> DataFrame:
     """Up to ``size`` distinct values of ``item`` per ``label``, with their ``rank`` from 1.
 
@@ -69,3 +84,8 @@ def sample_per_class(rows: DataFrame, label: str, item: str, size: int) -> DataF
     rank = F.row_number().over(Window.partitionBy(label).orderBy(draw, item))
     ranked = plenty.select(label, item).distinct().withColumn("rank", rank)
     return ranked.where(F.col("rank") <= size)
+
+
+def _filter_place(key: str) -> tuple[Column, Column]:
+    slot = f"pmod(bigint({key}), {ID_FILTER_BITS})"
+    return F.expr(f"{slot} div 64"), F.expr(f"shiftleft(1L, int({slot} % 64))")

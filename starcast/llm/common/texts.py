@@ -52,6 +52,13 @@ class Texts:
         """A mask of the bytes that are ASCII white space: the space, and tab to carriage return."""
         return (self.data == ord(" ")) | ((self.data - ord("\t")) < 5)
 
+    def word_counts(self) -> np.ndarray:
+        """The number of runs between ASCII white space in each text."""
+        space = self.is_space()
+        may_start = np.r_[True, space]
+        may_start[self.offsets] = True
+        return np.diff(np.searchsorted(np.flatnonzero(may_start[:-1] & ~space), self.offsets))
+
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of the bytes of each non-empty span, read eight at a time."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])

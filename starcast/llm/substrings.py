@@ -1,6 +1,6 @@
 """Removing passages that repeat across documents (Lee et al., 2022), by Rabin-Karp hashes."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.common import arrays
-from starcast.llm.common.rows import Passengers
+from starcast.llm.common.rows import Passengers, id_filter, split_by_ids
 from starcast.llm.common.runtime import map_batches, map_columns, map_groups, stored
 from starcast.llm.common.texts import Texts, Words
 from starcast.operators.joins import lookup
@@ -25,7 +25,8 @@ WINDOWS_PER_BATCH = 2**19
 _WINDOW = np.dtype([("fingerprint", "<i8"), ("route", "<u8"), ("doc_id", "<i8")])
 _SIGHTING = np.dtype([("fingerprint", "<i8"), ("doc_id", "<i8"), ("is_repeat", "?")])
 _PACKED = "bucket long, sightings binary"
-_CUT = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
+_INTERVALS = "array<struct<start: long, end: long>>"
+_CUT = f"text string, n_words long, n_removed long, removed {_INTERVALS}"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -47,66 +48,142 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     rows, passengers = Passengers.board(docs, "doc_id", "text")
     rows = across_cores(rows)
     repeats = stored(repeated_windows(rows, window))
-    marked = lookup(rows, {"doc_id": repeats}, spread_by=["text"])
+    touched, whole = split_by_ids(rows, "doc_id", id_filter(repeats, "doc_id"))
+    marked = lookup(touched, {"doc_id": repeats}, spread_by=["text"])
     cut = map_columns(partial(_cut, window), _CUT, F.col("text"), F.col("fingerprints"))
     results = marked.withColumn("_cut", cut).drop("text").select("*", "_cut.*")
-    return passengers.alight(results, "n_words", "n_removed", "removed")
+    whole = whole.select(
+        "*",
+        map_columns(_word_counts, "long", F.col("text")).alias("n_words"),
+        F.lit(0).cast("long").alias("n_removed"),
+        F.array().cast(_INTERVALS).alias("removed"),
+    )
+    both = results.select(*whole.columns).union(whole)
+    return passengers.alight(both, "n_words", "n_removed", "removed")
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """Per ``doc_id`` that has any, the ``fingerprints`` of its windows that a smaller id has too.
 
+    Equal windows have the same anchor, and neighbouring windows mostly share one. So the few
+    anchors are compared first, and only documents with one in common send their windows.
+
     Windows travel packed by bucket, at about nine bytes each. Of equal windows in one batch only
     the first goes to their bucket, so a passage in most documents arrives there once per batch.
     The repeats travel back in the same form, in buckets of documents.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    buckets = max(cores, text_bytes // TEXT_BYTES_PER_BUCKET)
-    by_window = map_batches(texts, partial(_scatter, window, buckets), _PACKED)
+    sizes = stored(texts.select("doc_id", F.octet_length("text").alias("bytes")))
+
+    buckets = _bucket_count(sizes, TEXT_BYTES_PER_BUCKET * (_anchor_choices(window) + 1) // 2)
+    scatter = partial(_scatter, partial(_anchors, window), partial(_anchor_sightings, buckets))
+    sharing = map_groups(map_batches(texts, scatter, _PACKED), "bucket", _sharers, "doc_id long")
+    suspects = id_filter(sharing, "doc_id")
+    texts, sizes = (split_by_ids(rows, "doc_id", suspects)[0] for rows in (texts, sizes))
+
+    buckets = _bucket_count(sizes, TEXT_BYTES_PER_BUCKET)
+    scatter = partial(_scatter, partial(_windows, window), partial(_first_sightings, buckets))
+    by_window = map_batches(texts, scatter, _PACKED)
     by_document = map_groups(by_window, "bucket", partial(_later_sightings, buckets), _PACKED)
     return map_groups(by_document, "bucket", _per_document, "doc_id long, fingerprints array<long>")
 
 
+def _bucket_count(sizes: DataFrame, bytes_per_bucket: int) -> int:
+    text_bytes = sizes.agg(F.sum("bytes")).first()[0] or 0
+    return max(sizes.sparkSession.sparkContext.defaultParallelism, text_bytes // bytes_per_bucket)
+
+
 def _window_starts(words: Words, window: int, wanted=True) -> tuple[np.ndarray, np.ndarray]:
     """The first word of each window of the ``wanted`` texts, and the text that it is in."""
     counts = np.maximum(words.counts - window + 1, 0) * wanted
     return arrays.ranges(words.offsets[:-1], counts), arrays.owners_of(counts)
 
 
-def _scatter(window: int, buckets: int, batches: Iterator[pa.RecordBatch]):
+def _windows(window: int, words: Words, doc_ids: np.ndarray) -> np.ndarray:
+    firsts, owners = _window_starts(words, window)
+    windows = np.empty(len(firsts), _WINDOW)
+    windows["fingerprint"] = words.window_hashes(firsts, window, seed=0).view(np.int64)
+    windows["route"] = words.window_hashes(firsts, window, seed=1)
+    windows["doc_id"] = doc_ids[owners]
+    return windows
+
+
+def _anchor_choices(window: int) -> int:
+    """How many runs of words a window picks its anchor from. Each covers two thirds of it."""
+    return max(window // 3, 1)
+
+
+def _anchors(window: int, words: Words, doc_ids: np.ndarray) -> np.ndarray:
+    """Of each window, the shorter run of words with the lowest hash (Schleimer et al., 2003)."""
+    choices, compared = _anchor_choices(window), 1
+    width = window - choices + 1
+    lowest = words.window_hashes(np.arange(len(words.hashes) - width + 1), width, seed=0)
+    while compared < choices:
+        step = min(compared, choices - compared)
+        lowest, compared = np.minimum(lowest[:-step], lowest[step:]), compared + step
+    firsts, owners = _window_starts(words, window)
+    changes = np.flatnonzero(arrays.run_starts(lowest[firsts], owners))
+    anchors = np.empty(len(changes), _WINDOW)
+    anchors["route"] = lowest[firsts[changes]]
+    anchors["fingerprint"] = anchors["route"].view(np.int64)
+    anchors["doc_id"] = doc_ids[owners[changes]]
+    return anchors
+
+
+def _scatter(find: Callable, pack: Callable, batches: Iterator[pa.RecordBatch]):
     pending, count = [], 0
     for batch in batches:
         doc_ids = batch["doc_id"].to_numpy()
         for rows, texts in Texts.slices(batch["text"]):
-            words = Words.of(texts)
-            firsts, owners = _window_starts(words, window)
-            windows = np.empty(len(firsts), _WINDOW)
-            windows["fingerprint"] = words.window_hashes(firsts, window, seed=0).view(np.int64)
-            windows["route"] = words.window_hashes(firsts, window, seed=1)
-            windows["doc_id"] = doc_ids[rows][owners]
-            pending.append(windows)
-            count += len(windows)
+            pending.append(find(Words.of(texts), doc_ids[rows]))
+            count += len(pending[-1])
             if count >= WINDOWS_PER_BATCH:
-                yield _first_sightings(np.concatenate(pending), buckets)
+                yield pack(np.concatenate(pending))
                 pending, count = [], 0
     if count:
-        yield _first_sightings(np.concatenate(pending), buckets)
+        yield pack(np.concatenate(pending))
+
+
+def _anchor_sightings(buckets: int, anchors: np.ndarray) -> pa.RecordBatch:
+    """Pack a batch: each anchor once, and each document that already shares one in it once."""
+    anchors, is_first, is_shared = _shared_runs(anchors)
+    ids = arrays.distinct(anchors["doc_id"][is_shared])
+    known = np.zeros(len(ids), _WINDOW)
+    known["doc_id"] = ids
+    return _pack_with_repeats(anchors.compress(is_first), known, buckets)
+
+
+def _sharers(bucket: pa.Table) -> pa.Table:
+    sightings = _unpack(bucket)
+    undecided, _, is_shared = _shared_runs(sightings.compress(~sightings["is_repeat"]))
+    ids = np.r_[undecided["doc_id"][is_shared], sightings["doc_id"][sightings["is_repeat"]]]
+    return pa.table({"doc_id": arrays.distinct(ids)})
 
 
-def _first_sightings(windows: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _shared_runs(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors in order, a mask of the first of equal ones, and of those under several ids."""
+    anchors = anchors.take(np.argsort(anchors["fingerprint"]))
+    is_first = arrays.run_starts(anchors["fingerprint"])
+    _, is_later = _earliest_ids(anchors["doc_id"], is_first)
+    has_later = np.logical_or.reduceat(is_later, np.flatnonzero(is_first))
+    return anchors, is_first, has_later[np.cumsum(is_first) - 1]
+
+
+def _first_sightings(buckets: int, windows: np.ndarray) -> pa.RecordBatch:
     """Pack a batch. Windows already known to repeat need no counting, and go by document."""
     windows = windows.take(np.argsort(windows["fingerprint"]))
     is_first = arrays.run_starts(windows["fingerprint"], windows["route"])
-    earliest, is_later = _earliest_ids(windows["doc_id"], is_first)
-    repeats = _once_per_document(windows[is_later])
+    firsts = windows.compress(is_first)
+    firsts["doc_id"], is_later = _earliest_ids(windows["doc_id"], is_first)
+    return _pack_with_repeats(firsts, _once_per_document(windows[is_later]), buckets)
+
 
-    sightings = np.empty(len(earliest) + len(repeats), _SIGHTING)
-    sightings["fingerprint"] = np.r_[windows["fingerprint"][is_first], repeats["fingerprint"]]
-    sightings["doc_id"] = np.r_[earliest, repeats["doc_id"]]
-    sightings["is_repeat"] = np.arange(len(sightings)) >= len(earliest)
-    return _pack(sightings, np.r_[windows["route"][is_first], _document_routes(repeats)], buckets)
+def _pack_with_repeats(firsts: np.ndarray, repeats: np.ndarray, buckets: int) -> pa.RecordBatch:
+    sightings = np.empty(len(firsts) + len(repeats), _SIGHTING)
+    sightings["fingerprint"] = np.r_[firsts["fingerprint"], repeats["fingerprint"]]
+    sightings["doc_id"] = np.r_[firsts["doc_id"], repeats["doc_id"]]
+    sightings["is_repeat"] = np.arange(len(sightings)) >= len(firsts)
+    return _pack(sightings, np.r_[firsts["route"], _document_routes(repeats)], buckets)
 
 
 def _later_sightings(buckets: int, bucket: pa.Table) -> pa.Table:
@@ -158,6 +235,10 @@ def _unpack(bucket: pa.Table) -> np.ndarray:
     return np.ascontiguousarray(np.hstack(planes).T).view(_SIGHTING).ravel()
 
 
+def _word_counts(column: pa.Array) -> pa.Array:
+    return pa.array(np.concatenate([texts.word_counts() for _, texts in Texts.slices(column)]))
+
+
 def _cut(window: int, column: pa.Array, fingerprints: pa.Array) -> pa.Array:
     parts = []
     for rows, texts in Texts.slices(column):

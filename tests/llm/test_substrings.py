@@ -2,7 +2,10 @@ import random
 
 import pytest
 
-from starcast.llm.substrings import remove_repeated_passages
+from starcast.llm.common import rows as row_rules
+from starcast.llm.substrings import remove_repeated_passages, repeated_windows
+from starcast.workspace import materialize
+from tests.builders import shuffled_rows
 from tests.compare import assert_same_rows
 from tests.llm import brute_force, corpus
 
@@ -65,3 +68,19 @@ def test_empty_tables_and_extra_columns(spark, nothing_fits_broadcast):
     assert remove_repeated_passages(corpus.documents(spark, [])).collect() == []
     docs = corpus.with_clashing_columns(corpus.documents(spark, [(1, "a b"), (2, "a b")]))
     corpus.assert_extras_survive(remove_repeated_passages(docs, 2))
+
+
+def test_documents_that_share_nothing_are_not_shuffled(spark, nothing_fits_broadcast):
+    texts = [corpus.words(80, n) for n in range(300)] + [corpus.words(50, "twice")] * 2
+    docs = materialize(corpus.documents(spark, enumerate(map(" ".join, texts))))
+    assert shuffled_rows(repeated_windows(docs, 50)) <= 3
+    assert shuffled_rows(remove_repeated_passages(docs)) <= 2
+
+
+@pytest.mark.parametrize("filter_bits", [131, 1_000_003])
+def test_a_single_shared_window_is_found_at_any_place(spark, monkeypatch, filter_bits):
+    monkeypatch.setattr(row_rules, "ID_FILTER_BITS", filter_bits)
+    sources = [corpus.words(90, n) for n in range(41)]
+    quotes = [corpus.words(n % 3, -n) + source[n : n + 50] for n, source in enumerate(sources)]
+    texts = [*sources, *quotes, sources[0][:49], corpus.words(70, "alone")]
+    assert_matches_brute_force(spark, [(7 * n - 99, " ".join(t)) for n, t in enumerate(texts)], 50)
