@@ -3,29 +3,24 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import ElementwiseProduct, HashingTF, NGram, Normalizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import HashingTF, NGram, Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.arithmetic import is_finite
 from starcast.functions.ratings import FALLBACK_MEAN_RATING, clip_rating
+from starcast.models.themes import Themes
 from starcast.operators.activity import distinct_reviews
 from starcast.operators.records import complete_rows, stack
 from starcast.operators.sizing import across_cores
 from starcast.sources.schemas import TIPS
-from starcast.workspace import checkpoint, materialize
+from starcast.workspace import materialize
 
 # A run of letters, marks and digits in any script, or a single symbol such as an emoji.
 WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 HASH_BUCKETS = 2**17
 
-# Just above the least that the fit accepts, so that even a short text can have one clear theme.
-_CONCENTRATION = 1.1
-
 
 @dataclass(frozen=True)
 class SentimentSettings:
@@ -40,8 +35,8 @@ class TopicSettings:
     """Latent Dirichlet allocation over hashed words, with every text in every iteration.
 
     Words found in more than ``max_text_share`` of the texts say nothing about a theme. Leaving
-    them out needs no stop-word list, and so works in any language. The fit starts from random
-    values that are drawn per partition, so ``texts_per_partition`` is one of its settings.
+    them out needs no stop-word list, and so works in any language. The fit takes a task for
+    every ``texts_per_partition`` texts, up to one per core; that doesn't shape the themes.
     """
 
     topics: int = 8
@@ -103,10 +98,7 @@ def topic_mixtures(
         complete_rows(tips, TIPS).select(*columns),
     )
     once = materialize(texts.groupBy(*columns).agg(F.count("*").alias("repeats")))
-    partitions = once.count() // settings.texts_per_partition + 1
-    ordered = once.repartition(partitions, *columns).sortWithinPartitions(*columns)
-    documents = checkpoint(ordered.withColumn("words", _words()).drop("text"))
-    weighted, theme_words = _fit_themes(documents, settings)
+    weighted, theme_words = _fit_themes(across_cores(once).withColumn("words", _words()), settings)
     owners = "explode(map('user', user_id, 'business', business_id)) AS (kind, entity_id)"
     owned = weighted.selectExpr(owners, "repeats", "weights").where(F.isnotnull("entity_id"))
     words = F.lit(theme_words).cast("array<array<string>>")
@@ -116,30 +108,23 @@ def topic_mixtures(
 
 def _fit_themes(documents: DataFrame, settings: TopicSettings) -> tuple[DataFrame, list[list[str]]]:
     """The documents with their ``weights`` of the themes, and each theme's leading words."""
-    hashed = _hashed(documents, "words")
-    used = hashed.select(F.explode(F.unwrap_udt("counts").indices).alias("bucket"))
+    counts = F.unwrap_udt("counts")
+    bag = counts["indices"].alias("buckets"), counts["values"].cast("array<int>").alias("uses")
+    hashed = _hashed(documents, "words").select("user_id", "business_id", "repeats", *bag)
+    bags = materialize(hashed)
+    text_count = bags.count()
+    used = bags.select(F.explode("buckets").alias("bucket"))
     frequencies = used.groupBy("bucket").count().toArrow()
     texts_with = np.bincount(frequencies["bucket"], frequencies["count"], HASH_BUCKETS)
-    most_texts = max(settings.max_text_share * documents.count(), settings.min_texts)
+    most_texts = max(settings.max_text_share * text_count, settings.min_texts)
     is_telling = (settings.min_texts <= texts_with) & (texts_with <= most_texts)
     if not is_telling.any():
-        return documents.withColumn("weights", F.lit([0.0] * settings.topics)), []
-    counted = ElementwiseProduct(
-        scalingVec=Vectors.dense(is_telling), inputCol="counts", outputCol="features"
-    ).transform(hashed)
-    learner = LDA(
-        optimizer="em",
-        k=settings.topics,
-        maxIter=settings.iterations,
-        docConcentration=[_CONCENTRATION],
-        # Unused buckets mustn't add to the prior, or it outweighs a small corpus.
-        topicConcentration=1 + (_CONCENTRATION - 1) * is_telling.mean(),
-        seed=settings.seed,
-    )
-    themes = learner.fit(counted).toLocal()
-    weighted = themes.transform(counted).withColumn("weights", vector_to_array("topicDistribution"))
-    leading = sorted(themes.describeTopics(settings.listed_words).collect())
-    buckets = [[bucket for bucket in theme.termIndices if is_telling[bucket]] for theme in leading]
+        return bags.withColumn("weights", F.lit([0.0] * settings.topics)), []
+    # Each task sends a sum for every word, so more tasks than cores only add to the shuffle.
+    cores = bags.sparkSession.sparkContext.defaultParallelism
+    dealt = bags.coalesce(min(text_count // settings.texts_per_partition + 1, cores))
+    themes = Themes.fit(dealt, is_telling, settings.topics, settings.iterations, settings.seed)
+    weighted, buckets = themes.weigh(bags), themes.leading_buckets(settings.listed_words)
     word_of = _commonest_words(documents, sum(buckets, []))
     return weighted, [[word_of[bucket] for bucket in theme] for theme in buckets]
 

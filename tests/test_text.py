@@ -7,7 +7,7 @@ from starcast.models.text import TopicSettings, tip_sentiment, topic_mixtures
 from starcast.plans.activity import queries
 from starcast.plans.catalog import equivalent_sql
 from starcast.sources.schemas import REVIEWS, TIPS
-from tests.builders import frame, settings, tip
+from tests.builders import frame, settings, shuffled_bytes, tip
 from tests.compare import assert_same_rows
 
 
@@ -95,3 +95,15 @@ def test_every_author_and_business_of_the_shared_tables_gets_a_mixture(spark, da
     )
     assert_same_rows([row[:3] for row in rows], expected.fetchall())
     assert np.sum([row.topic_mixture for row in rows], axis=1) == pytest.approx(1)
+
+
+def test_further_iterations_shuffle_no_texts(spark):
+    generator, words = random.Random(2), [f"w{number}" for number in range(60)]
+    texts = [review(n, "b", " ".join(generator.choices(words, k=6))) for n in range(5000)]
+    tables = frame(spark, texts, REVIEWS), frame(spark, [], TIPS)
+
+    def cost(iterations: int) -> int:
+        chosen = TopicSettings(iterations=iterations)
+        return shuffled_bytes(spark, lambda: topic_mixtures(*tables, chosen).collect())
+
+    assert 0 < (cost(4) - cost(1)) / 3 < 4 * len(texts)
