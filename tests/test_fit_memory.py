@@ -48,3 +48,9 @@ def test_variants_take_turns_with_the_same_errors(examples, monkeypatch):
     together = feature_trials.compare_variants(examples, examples, variants, STUMP).collect()
     leave_room_for_one_fit(monkeypatch, feature_trials)
     assert_same_rows(feature_trials.compare_variants(examples, examples, variants, STUMP), together)
+
+
+def test_folds_take_turns_with_the_same_errors(examples, monkeypatch):
+    together = tuning.Folds(examples, 2).held_out_rmse([STUMP])
+    leave_room_for_one_fit(monkeypatch, tuning)
+    assert tuning.Folds(examples, 2).held_out_rmse([STUMP]) == pytest.approx(together)
