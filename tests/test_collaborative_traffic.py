@@ -44,3 +44,12 @@ def test_businesses_that_share_one_rater_are_not_shuffled(spark):
 def test_overlaps_through_ordinary_and_prolific_raters_are_all_found(spark, prolific):
     found = similarity.overlapping_businesses(frame(spark, random_ratings(), MATRIX), 0.2, prolific)
     assert_same_rows(found, overlaps(random_ratings()))
+
+
+def test_long_ids_add_little_to_the_cost_of_neighbours(spark):
+    def cost(name: str) -> int:
+        ratings = scattered_ratings(spark, 100, 60, 300, name)
+        asked = ratings.selectExpr("xxhash64(user_id, business_id) AS line_no", "*")
+        return shuffled_bytes(spark, lambda: neighbour_predictions(asked, ratings).collect())
+
+    assert cost("sha2(string({}), 512)") < 1.3 * cost("string({})")
