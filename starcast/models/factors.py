@@ -1,8 +1,8 @@
 """Matrix factorisation with user and business offsets, by alternating least squares.
 
 Spark ML's ALS learns no offsets, needs integer ids and keeps all ratings of a business in one
-block. Here each side's normal equations are plain sums, which Spark adds up before the shuffle, so
-a hot business is spread like any other.
+block. Here each side's normal equations are plain sums, which for a hot business are added up in
+many pieces first, so that it is spread like any other.
 """
 
 from dataclasses import dataclass
@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import clip_rating
-from starcast.operators.joins import PinnedFacts, lookup, pinned
+from starcast.operators.joins import PinnedFacts, Salting, lookup, pinned
 from starcast.operators.pairs import PAIR, PAIR_ROW, mean_rating
+from starcast.operators.sizing import partitions_for
 from starcast.workspace import materialize
 
 _INITIAL_SPREAD = 0.5
@@ -51,10 +52,15 @@ class FactorModel:
             pinned(residuals, "business_id", ["user_id"]) as by_business,
             pinned(residuals, "user_id", ["business_id"]) as by_user,
         ):
+
+            def best(own: PinnedFacts, other: PinnedFacts, weights: DataFrame) -> DataFrame:
+                tasks = partitions_for(residuals)
+                return _best_weights(other.join(weights), own.salting, tasks, settings)
+
             for _ in range(settings.sweeps):
-                users = _best_weights(by_business, businesses, "user_id", settings)
-                businesses = materialize(_best_weights(by_user, users, "business_id", settings))
-            users = materialize(_best_weights(by_business, businesses, "user_id", settings))
+                users = best(by_user, by_business, businesses)
+                businesses = materialize(best(by_business, by_user, users))
+            users = materialize(best(by_user, by_business, businesses))
         return cls(mean, settings.rank, users, businesses)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
@@ -84,9 +90,13 @@ def _initial_weights(settings: FactorSettings) -> Column:
 
 
 def _best_weights(
-    ratings: PinnedFacts, other_side: DataFrame, key: str, settings: FactorSettings
+    ratings: DataFrame, side: Salting, tasks: int, settings: FactorSettings
 ) -> DataFrame:
-    """The ridge solution for every ``key`` while the other side's weights stand still."""
+    """The ridge solution for every id of one ``side``, from ratings with the other's ``weights``.
+
+    The ratings are shuffled before they are multiplied out. Few of one id share a partition, so
+    summing them first would send nearly as many rows, each with a whole matrix.
+    """
     size = settings.rank + 1
     rows, columns = np.triu_indices(size)
     ridge = np.diag([settings.offset_penalty] + [settings.factor_penalty] * settings.rank)
@@ -98,9 +108,17 @@ def _best_weights(
         gram[:, rows, columns] = gram[:, columns, rows] = packed[:, size:]
         return pd.Series(list(np.linalg.solve(gram + ridge, packed[:, :size, None])[..., 0]))
 
-    inputs = ["1D", *[f"weights[{place}]" for place in range(1, size)]]
-    products = [f"{value} * (residual - weights[0])" for value in inputs]
+    inputs = ["1D", *[f"factor_{place}" for place in range(1, size)]]
+    products = [f"{value} * target" for value in inputs]
     products += [f"{inputs[row]} * {inputs[column]}" for row, column in zip(rows, columns)]
-    sums = F.expr(f"array({', '.join(f'sum({product})' for product in products)}) AS sums")
-    totals = ratings.join(other_side).groupBy(key).agg(sums)
-    return totals.select(key, solve("sums").alias("weights"))
+    sums = {f"sum_{place}": F.sum(F.expr(product)) for place, product in enumerate(products)}
+    terms = side.spread(ratings, PAIR).selectExpr(
+        *side.join_columns,
+        "residual - weights[0] AS target",
+        *[f"weights[{place}] AS {inputs[place]}" for place in range(1, size)],
+    )
+    pieces = terms.repartition(tasks, *side.join_columns).groupBy(*side.join_columns)
+    totals = pieces.agg(*[total.alias(name) for name, total in sums.items()])
+    if side.salts:
+        totals = totals.groupBy(*side.columns).agg(*[F.sum(name).alias(name) for name in sums])
+    return totals.select(*side.columns, solve(F.array(*sums)).alias("weights"))

@@ -53,3 +53,9 @@ def test_long_ids_add_little_to_the_cost_of_neighbours(spark):
         return shuffled_bytes(spark, lambda: neighbour_predictions(asked, ratings).collect())
 
     assert cost("sha2(string({}), 512)") < 1.3 * cost("string({})")
+
+
+def test_ratings_travel_without_their_products(spark):
+    ratings, settings = scattered_ratings(spark, 3000, 2, 3000), FactorSettings(rank=8, sweeps=1)
+    cost = shuffled_bytes(spark, lambda: FactorModel.fit(ratings, settings))
+    assert 0 < cost / (3 * ratings.count()) < 250
