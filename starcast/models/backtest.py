@@ -4,7 +4,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.models.trees import TreeSettings, fit_trees, score_with_trees, training_layout
+from starcast.models.trees import (
+    TreeSettings,
+    fit_trees,
+    fits_at_once,
+    score_with_trees,
+    training_layout,
+)
 from starcast.operators.errors import rmse
 from starcast.operators.history import PRIOR_FEATURES, point_in_time_features
 from starcast.workspace import map_concurrently, materialize
@@ -37,4 +43,5 @@ def yearly_backtest(reviews: DataFrame, tips: DataFrame, settings: TreeSettings)
         return year, train_rows, *score_with_trees(trees, present).agg(*measures).first()
 
     years = sorted(row.year for row in examples.select("year").distinct().collect())
-    return spark.createDataFrame(map_concurrently(spark, judge, years[1:]), _REPORT)
+    at_once = fits_at_once(spark, examples.count(), len(PRIOR_FEATURES))
+    return spark.createDataFrame(map_concurrently(spark, judge, years[1:], at_once), _REPORT)

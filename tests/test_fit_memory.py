@@ -54,3 +54,14 @@ def test_folds_take_turns_with_the_same_errors(examples, monkeypatch):
     together = tuning.Folds(examples, 2).held_out_rmse([STUMP])
     leave_room_for_one_fit(monkeypatch, tuning)
     assert tuning.Folds(examples, 2).held_out_rmse([STUMP]) == pytest.approx(together)
+
+
+def test_years_take_turns(spark, monkeypatch):
+    ids = {"user_id": "u", "business_id": "b"}
+    reviews = [
+        {**ids, "review_id": f"r{n}", "stars": n % 5 + 1.0, "posted_at": datetime(year, 1, n + 1)}
+        for n, year in enumerate([2015, 2016, 2017] * 8)
+    ]
+    leave_room_for_one_fit(monkeypatch, backtest)
+    report = backtest.yearly_backtest(frame(spark, reviews, REVIEWS), frame(spark, [], TIPS), STUMP)
+    assert_same_rows(report.select("test_year", "train_rows"), [(2016, 8), (2017, 16)])
