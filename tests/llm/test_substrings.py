@@ -71,10 +71,11 @@ def test_empty_tables_and_extra_columns(spark, nothing_fits_broadcast):
 
 
 def test_documents_that_share_nothing_are_not_shuffled(spark, nothing_fits_broadcast):
-    texts = [corpus.words(80, n) for n in range(300)] + [corpus.words(50, "twice")] * 2
+    texts = [corpus.words(80, n) for n in range(3000)] + [corpus.words(50, "twice")] * 2
     docs = materialize(corpus.documents(spark, enumerate(map(" ".join, texts))))
     assert shuffled_rows(repeated_windows(docs, 50)) <= 3
-    assert shuffled_rows(remove_repeated_passages(docs)) <= 2
+    # One text travels, and its repeats once for each salt of its id.
+    assert shuffled_rows(remove_repeated_passages(docs)) <= 1 + 256
 
 
 @pytest.mark.parametrize("filter_bits", [131, 1_000_003])
