@@ -12,7 +12,7 @@ from starcast.functions.ratings import written_rating
 from starcast.jobs import prediction, promotion, tuning
 from starcast.jobs.deliveries import apply_delivery
 from starcast.jobs.prediction import TrainingData
-from starcast.jobs.tables import build_feature_store, scoring_examples
+from starcast.jobs.tables import build_feature_store, derive_feature_tables, scoring_examples
 from starcast.models import blending, diagnostics, feature_trials
 from starcast.models.backtest import yearly_backtest
 from starcast.models.explanations import shapley_parts
@@ -23,7 +23,15 @@ from starcast.operators import errors, profiles
 from starcast.operators.pairs import PAIR_ROW, labelled_pairs, rated_pairs
 from starcast.sources.inputs import InputFolder
 from starcast.sources.prediction_csv import with_written_prediction
-from starcast.sources.schemas import BUSINESSES, CSV_LINES, JSON_LINES, REVIEWS, TEST_PAIRS, TIPS
+from starcast.sources.schemas import (
+    BUSINESSES,
+    CSV_LINES,
+    JSON_LINES,
+    REVIEWS,
+    TEST_PAIRS,
+    TIPS,
+    TRAIN_PAIRS,
+)
 from starcast.workspace import concurrently, materialize, scratch_path
 
 
@@ -51,13 +59,9 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescore_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test pair's stored prediction before and after a delivery, which rescores only some."""
-    inputs, training = _prepare(spark, data_dir)
-    path, pairs = scratch_path(spark, "feature_store"), inputs.read(TEST_PAIRS)
-    model, _ = concurrently(
-        spark,
-        lambda: training.fit(SHORT_TREES),
-        lambda: build_feature_store(inputs, pairs, path, training.tables.space),
-    )
+    path = scratch_path(spark, "feature_store")
+    inputs, training = _prepare_with_store(spark, data_dir, path)
+    model = training.fit(SHORT_TREES)
     before = prediction.rescore(model, spark, path).read("predictions")
     apply_delivery(inputs.read(JSON_LINES), path)
     after = prediction.rescore(model, spark, path).read("predictions")
@@ -212,6 +216,15 @@ def _prepare(spark: SparkSession, data_dir: str) -> tuple[InputFolder, TrainingD
     return inputs, TrainingData.build(inputs)
 
 
+def _prepare_with_store(
+    spark: SparkSession, data_dir: str, path: str
+) -> tuple[InputFolder, TrainingData]:
+    """Publish a feature store, and train from its profiles rather than derive them again."""
+    inputs = InputFolder(spark, data_dir)
+    store = build_feature_store(inputs, inputs.read(TEST_PAIRS), path)
+    return inputs, TrainingData.of(derive_feature_tables(store), inputs.read(TRAIN_PAIRS))
+
+
 def _asked(inputs: InputFolder, training: TrainingData) -> DataFrame:
     return scoring_examples(training.tables, inputs.read(TEST_PAIRS))
 
