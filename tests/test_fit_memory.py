@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from starcast.models import backtest, feature_trials, trees, tuning
+from starcast.models import backtest, blending, feature_trials, trees, tuning
 from starcast.operators.sizing import cache_bytes
 from starcast.sources.schemas import REVIEWS, TIPS
 from tests.builders import frame
@@ -56,6 +56,12 @@ def test_folds_take_turns_with_the_same_errors(examples, monkeypatch):
     assert tuning.Folds(examples, 2).held_out_rmse([STUMP]) == pytest.approx(together)
 
 
+def test_the_ensembles_fits_take_turns_with_the_same_result(examples, monkeypatch):
+    together = blending.blend_with_network(examples, examples, STUMP).collect()
+    leave_room_for_one_fit(monkeypatch, blending)
+    assert_same_rows(blending.blend_with_network(examples, examples, STUMP), together)
+
+
 def test_years_take_turns(spark, monkeypatch):
     ids = {"user_id": "u", "business_id": "b"}
     reviews = [
