@@ -12,6 +12,7 @@ from starcast.operators.features import FeatureSpace, FeatureTables
 from starcast.operators.pairs import rated_pairs
 from starcast.operators.records import stack
 from starcast.sources.inputs import InputFolder, open_pairs
+from starcast.sources.json_records import classify_lines
 from starcast.sources.schemas import BUSINESSES, TRAIN_PAIRS
 
 # The latest candidate is saved in this subfolder of the served model, whether or not it wins.
@@ -37,8 +38,9 @@ def retrain_and_promote(
     """
     spark = inputs.spark
     current = RatingModel.load(spark, model_path)
-    ingest_delivery(lines, store_path, other_names=inputs.other_names)
-    store = apply_delivery(lines, store_path, inputs.other_names)
+    classified = classify_lines(lines, other_names=inputs.other_names)
+    ingest_delivery(lines, store_path, classified=classified)
+    store = apply_delivery(lines, store_path, classified=classified)
 
     all_records = stack(inputs.read(BUSINESSES), store.read(BUSINESSES.name))
     space = FeatureSpace.fit(all_records, current=store.read("business_profiles"))
