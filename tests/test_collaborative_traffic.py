@@ -1,5 +1,8 @@
 """What similarities and factors send through shuffles. All ids and ratings are made up."""
 
+from collections import Counter
+from unittest.mock import Mock
+
 import pytest
 
 from starcast.models.factors import FactorModel, FactorSettings
@@ -46,6 +49,17 @@ def test_overlaps_through_ordinary_and_prolific_raters_are_all_found(spark, prol
     assert_same_rows(found, overlaps(random_ratings()))
 
 
+@pytest.mark.usefixtures("either_scale")
+def test_only_prolific_raters_are_looked_up_again(spark, monkeypatch):
+    busy = [("busy", business, 3.0) for business in {row[1] for row in random_ratings()}]
+    given, looked_up = [*random_ratings(), *busy], Mock(wraps=similarity.common_members)
+    prolific = {user for user, count in Counter(row[0] for row in given).items() if count > 10}
+    monkeypatch.setattr(similarity, "common_members", looked_up)
+    found = similarity.overlapping_businesses(frame(spark, given, MATRIX), 0.2, 10)
+    assert_same_rows(found, overlaps(given))
+    assert {row.user_id for row in looked_up.call_args.args[1].collect()} == prolific
+
+
 def test_long_ids_add_little_to_the_cost_of_neighbours(spark):
     def cost(name: str) -> int:
         ratings = scattered_ratings(spark, 100, 60, 300, name)
