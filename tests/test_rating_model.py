@@ -130,6 +130,12 @@ def test_the_stored_order_of_examples_does_not_change_the_model(model, training,
     assert_same_rows(scores(refitted, asked), scores(model, asked))
 
 
+def test_fitting_straight_from_pairs_gives_the_same_model(inputs, model, training, asked):
+    direct = prediction.fit_on_pairs(training.tables, inputs.read(TRAIN_PAIRS), FEW_TREES)
+    assert direct.settings == model.settings
+    assert_same_rows(scores(direct, asked), scores(model, asked))
+
+
 def test_cores_and_broadcast_limits_do_not_change_the_model(spark, training, asked, monkeypatch):
     four_times = F.expr("explode(sequence(line_no * 4, line_no * 4 + 3))")
     copies = training.examples.withColumn("line_no", four_times)
